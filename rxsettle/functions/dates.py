@@ -26,7 +26,8 @@ def utc_to_business_time(time: Column | str) -> Column:
 
 def hyphenate_date(text: Column | str) -> Column:
     """``yyyyMMdd`` text as ``yyyy-MM-dd`` text, unchecked."""
-    return F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    hyphen = F.lit("-")
+    return F.overlay(F.overlay(text, hyphen, 7, 0), hyphen, 5, 0)
 
 
 def parse_compact_date(text: Column | str) -> Column:
@@ -59,10 +60,9 @@ def from_microseconds(count: Column) -> Column:
     return wall_clock(_EPOCH) + seconds.cast("interval second")
 
 
-def time_slot(time: Column | str, minutes: int) -> Column:
+def time_slot(time: str, minutes: int) -> Column:
     """The number of the slot that holds ``time``, when the clock is cut every ``minutes``."""
-    day = F.unix_date(F.to_date(time)).cast("bigint")
-    return F.floor((day * 1440 + F.hour(time) * 60 + F.minute(time)) / minutes)
+    return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div INTERVAL {minutes} MINUTES")
 
 
 def hour_start(time: Column | str) -> Column:

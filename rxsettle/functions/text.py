@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that a claim field may not hold, under the usual and the strict rule.
-SPECIAL_CHARACTER = "[^a-zA-Z0-9 .-]"
-NOT_ALPHANUMERIC = "[^a-zA-Z0-9]"
+# The characters that a claim field may hold, under the usual and the strict rule.
+PLAIN = "[a-zA-Z0-9 .-]"
+ALPHANUMERIC = "[a-zA-Z0-9]"
 
 
 def is_blank(text: Column | str) -> Column:
@@ -26,15 +26,27 @@ def matches(text: Column | str, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def has_special(fields: Iterable[str], pattern: str = SPECIAL_CHARACTER) -> Column:
-    """Whether any field holds a forbidden character. Nulls pass, and the answer is never null."""
-    return F.concat_ws("", *fields).rlike(pattern)
+def is_special(text: Column | str, allowed: str = PLAIN) -> Column:
+    """Whether ``text`` holds a character that is not allowed.
+
+    One anchored run over the allowed characters is several times faster than a search for others.
+    """
+    return ~matches(text, f"{allowed}*+")
+
+
+def has_special(fields: Iterable[str], allowed: str = PLAIN) -> Column:
+    """Whether any field ``is_special``. Nulls pass, and the answer is never null."""
+    return is_special(F.concat_ws("", *fields), allowed)
 
 
-def special_by_field(fields: Iterable[str], pattern: str = SPECIAL_CHARACTER) -> dict[str, Column]:
-    """``has_special`` field by field, to name the culprits in the few rows that fail it."""
-    forbidden = F.lit(pattern)
-    return {name: F.rlike(name, forbidden) for name in fields}
+def special_fields(fields: Sequence[str], allowed: str = PLAIN) -> Column:
+    """The names of the fields that are special, for the few rows that ``has_special`` finds."""
+    verdicts = F.zip_with(
+        F.array(*fields),
+        F.lit(list(fields)),
+        lambda value, name: F.when(is_special(value, allowed), name),
+    )
+    return F.array_compact(verdicts)
 
 
 def zero_pad(text: Column | str, width: int) -> Column:

@@ -2,83 +2,106 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsettle.functions.dates import time_slot
-from rxsettle.operators.running import MIN, SUM, running
+from rxsettle.operators.running import MIN, SUM, running, running_in_small_groups
+from rxsettle.operators.skew import split_hot_keys
 
+# A hot key's timeline is cut into slots of this length.
 _SLOT_MINUTES = 10
 
 
-def state_periods(events: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
+def state_periods(
+    events: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    state: str,
+    summarize: Callable[[DataFrame], DataFrame] = lambda periods: periods,
+) -> DataFrame:
     """One row per run of events with equal ``state``, ordered by ``time``, then ``state``.
 
     Returns ``keys``, ``state``, ``period_start``, and the ``period_end`` and ``next_state`` that
-    the following run gives, null for the last. Events must be distinct, with no null in ``time``
-    or ``state``.
-
-    Runs are first found within ten-minute slots. Only the first and last run of a slot can touch
-    another slot, so only those meet in the key's own task to be stitched together.
+    the following run gives, null for the last. ``time`` and ``state`` must not be null.
+    ``summarize`` gets the periods while they are still partitioned by key, so that grouping them
+    by key costs no further shuffle.
     """
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time, state)
-    event = F.struct(time, state)
-    runs = (
-        events.select(*keys, time, state, time_slot(time, _SLOT_MINUTES).alias("_slot"))
-        .withColumn("_before", F.lag(state).over(in_slot))
+    ordinary, hot = split_hot_keys(events.select(*keys, time, state), keys)
+    slotted = hot.distinct().withColumn("_slot", time_slot(time, _SLOT_MINUTES))
+    parts = (
+        _runs(ordinary, keys, time, state),
+        _stitch(_runs(slotted, [*keys, "_slot"], time, state), keys, state),
+    )
+    columns = [*keys, state, "period_start", "period_end", "next_state"]
+    return DataFrame.union(*(summarize(part.select(*columns)) for part in parts))
+
+
+def _runs(events: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
+    timeline = Window.partitionBy(*keys).orderBy(time, state)
+    return (
+        events.withColumn("_before", F.lag(state).over(timeline))
         .where(~F.col(state).eqNullSafe(F.col("_before")))
         .select(
             *keys,
-            time,
             state,
-            "_slot",
-            F.isnull("_before").alias("_opens_slot"),
-            F.lead(event).over(in_slot).alias("_next"),
+            F.col(time).alias("period_start"),
+            F.lead(time).over(timeline).alias("period_end"),
+            F.lead(state).over(timeline).alias("next_state"),
+            F.isnull("_before").alias("_is_first"),
         )
-        .withColumn("_inner_slot", F.expr("IF(_opens_slot OR _next IS NULL, NULL, _slot)"))
     )
-    stitched = Window.partitionBy(*keys, "_inner_slot").orderBy(time, state)
-    continues = F.col("_opens_slot") & F.col(state).eqNullSafe(F.lag(state).over(stitched))
-    so_far = stitched.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _stitch(runs: DataFrame, keys: Sequence[str], state: str) -> DataFrame:
+    """Join up runs that were found slot by slot.
+
+    Only a slot's first and last run can touch another slot, so only those meet in one task.
+    """
+    inner_slot = F.expr("IF(_is_first OR period_end IS NULL, NULL, _slot)")
+    timeline = Window.partitionBy(*keys, "_inner_slot").orderBy("period_start", state)
+    continues = F.col("_is_first") & F.col(state).eqNullSafe(F.lag(state).over(timeline))
     return (
-        runs.withColumns(
+        runs.withColumn("_inner_slot", inner_slot)
+        .withColumns(
             {
-                "_start": F.when(~continues, F.col(time)),
-                "_next": F.coalesce("_next", F.lead(event).over(stitched)),
+                "_opening": F.when(~continues, F.col("period_start")),
+                "period_end": F.coalesce("period_end", F.lead("period_start").over(timeline)),
+                "next_state": F.coalesce("next_state", F.lead(state).over(timeline)),
             }
         )
-        .select(
-            *keys,
-            state,
-            F.max("_start").over(so_far).alias("period_start"),
-            F.col("_next")[time].alias("period_end"),
-            F.col("_next")[state].alias("next_state"),
-        )
+        .withColumn("period_start", F.max("_opening").over(timeline))
         .where(~F.col(state).eqNullSafe(F.col("next_state")))
     )
 
 
-def bursts(events: DataFrame, keys: Sequence[str], time: str, gap_minutes: int) -> DataFrame:
-    """Chains of a key's distinct times that lie at most ``gap_minutes`` apart.
+def bursts(
+    events: DataFrame, keys: Sequence[str], time: str, gap_minutes: int, min_times: int
+) -> DataFrame:
+    """Chains of at least ``min_times`` distinct times, each within ``gap_minutes`` of the last.
 
     Returns ``keys``, ``burst_start``, ``burst_end`` and ``time_count``. Times within one slot of
-    the gap's length always share a burst, so a key's window sees one row per slot.
+    the gap's length always share a burst, so a hot key is first reduced to one span per slot.
     """
-    slots = (
-        events.select(*keys, time)
-        .distinct()
+    ordinary, hot = split_hot_keys(events.select(*keys, time), keys)
+    spans = ordinary.selectExpr(*keys, f"{time} AS _from", f"{time} AS _to", "1L AS _times").union(
+        hot.distinct()
         .groupBy(*keys, time_slot(time, gap_minutes).alias("_slot"))
-        .agg(F.min(time).alias("_from"), F.max(time).alias("_to"), F.count("*").alias("_times"))
+        .agg(F.min(time), F.max(time), F.count("*"))
+        .drop("_slot")
     )
-    timeline = Window.partitionBy(*keys).orderBy("_slot")
-    reach = F.lag("_to").over(timeline) + F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    timeline = Window.partitionBy(*keys).orderBy("_from")
+    gap = f"INTERVAL {gap_minutes} MINUTES"
     return (
-        slots.withColumn("_opens", F.coalesce(F.col("_from") > reach, F.lit(True)))
-        .withColumn("burst_start", F.max(F.expr("IF(_opens, _from, NULL)")).over(timeline))
+        spans.withColumns({"_last": F.lag("_to").over(timeline), "_next": F.lead("_from").over(timeline)})
+        .where(f"_from <= _last + {gap} OR _next <= _to + {gap} OR _times >= {min_times}")
+        .withColumn("_opening", F.expr(f"IF(_from <= _last + {gap}, NULL, _from)"))
+        .withColumn("burst_start", F.max("_opening").over(timeline))
         .groupBy(*keys, "burst_start")
-        .agg(F.max("_to").alias("burst_end"), F.sum("_times").alias("time_count"))
+        .agg(F.max("_to").alias("burst_end"), F.expr("sum(IF(_from = _last, 0, _times)) AS time_count"))
+        .where(F.col("time_count") >= min_times)
     )
 
 
@@ -102,28 +125,35 @@ def merge_date_ranges(ranges: DataFrame, keys: Sequence[str], start: str, end: s
 
 
 def events_within(
-    starts: DataFrame, events: DataFrame, keys: Sequence[str], time: str, weight: str, length: Column
+    timeline: DataFrame, keys: Sequence[str], time: str, opens: str, weight: str, length: Column
 ) -> DataFrame:
-    """For each distinct start, its key's events from then until ``length`` later, both included.
+    """For each distinct time that ``opens`` a period, the key's events until ``length`` later.
 
-    Returns ``keys``, ``time``, the events' total ``weight`` as ``event_count``, and ``first_event``.
-    Starts are never paired with events. One pass backwards in time sums up the events that lie
-    ahead, and a count is the difference of that sum between a period's two ends.
+    A row counts as ``weight`` events, and both ends of a period are included. Returns ``keys``,
+    ``time``, ``event_count`` and ``first_event``. Periods are never paired with events: one pass
+    backwards sums up what lies ahead, and a count is that sum's difference between the two ends.
     """
-    ends = starts.withColumn("_end", F.col(time) + length).selectExpr(
-        *keys, f"{time} AS _start", f"stack(2, {time}, 1, _end, -1) AS (_at, _sign)"
-    )
-    happenings = events.selectExpr(*keys, f"{time} AS _at", "0 AS _sign", f"{weight} AS _weight")
-    ahead = running(
-        ends.unionByName(happenings, allowMissingColumns=True),
-        keys,
-        block=-time_slot("_at", 60),
-        order=[F.desc("_at"), "_sign"],
-        folds={"_ahead": (SUM, F.col("_weight")), "_next": (MIN, F.expr("IF(_sign = 0, _at, NULL)"))},
-    )
-    return (
-        ahead.where("_sign <> 0")
-        .groupBy(*keys, F.col("_start").alias(time))
-        .agg(F.expr("coalesce(sum(_sign * _ahead), 0) AS event_count"), F.min("_next").alias("_next"))
-        .selectExpr(*keys, time, "event_count", "IF(event_count > 0, _next, NULL) AS first_event")
+    backwards = [F.desc("_at"), "_side"]
+    folds = {"_ahead": (SUM, F.col("_weight")), "_next": (MIN, F.expr("IF(_weight > 0, _at, NULL)"))}
+
+    def points(rows: DataFrame) -> DataFrame:
+        """Side -1 is the end of a period, 0 an event and 1 the start: their order at equal times."""
+        sides = f"stack(3, -1, _end, 0L, 0, {time}, {weight}, 1, {time}, 0L) AS (_side, _at, _weight)"
+        return (
+            rows.withColumn("_end", F.col(time) + length)
+            .selectExpr(*keys, time, opens, sides)
+            .where(f"IF(_side = 0, _weight > 0, {opens})")
+        )
+
+    def counted(summed: DataFrame) -> DataFrame:
+        return (
+            summed.where("_side <> 0")
+            .groupBy(*keys, time)
+            .agg(F.expr("max(_ahead) - min(_ahead) AS event_count"), F.min("_next").alias("_next"))
+            .selectExpr(*keys, time, "event_count", "IF(event_count > 0, _next, NULL) AS first_event")
+        )
+
+    ordinary, hot = map(points, split_hot_keys(timeline, keys))
+    return counted(running_in_small_groups(ordinary, keys, backwards, folds)).union(
+        counted(running(hot, keys, -time_slot("_at", _SLOT_MINUTES), backwards, folds))
     )

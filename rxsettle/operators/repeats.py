@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsettle.operators.running import hash_block
+from rxsettle.session import materialize
 
 
 def mark_repeats(
@@ -20,7 +21,8 @@ def mark_repeats(
     of ``order`` must be unique within a group.
 
     Groups are salted by that column. Each part is summed up on its own, only the summaries of a
-    group meet in one task, and the totals join back part by part.
+    group meet in one task, and the totals join back part by part. They are stored first, so that
+    Spark knows their true size and, if they are few, need not shuffle ``rows`` at all.
     """
     group = ["_digest", "_group"]
     part = [*group, "_salt"]
@@ -33,7 +35,7 @@ def mark_repeats(
         }
     )
     whole = Window.partitionBy(*group)
-    repeated = (
+    repeated = materialize(
         salted.groupBy(*part)
         .agg(F.count("*").alias("_size"), F.min(F.struct(*order)).alias("_first"))
         .select(

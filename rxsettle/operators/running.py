@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from rxsettle.operators.skew import part_count
 from rxsettle.session import materialize
 
 BLOCK = "_block"
@@ -41,7 +42,7 @@ def id_block(row_id: Column | str) -> Column:
 
 def hash_block(spark: SparkSession, *row_id: str) -> Column:
     """Even blocks in no particular order, a few per shuffle partition, the same on every retry."""
-    return F.pmod(F.xxhash64(*row_id), 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return F.pmod(F.xxhash64(*row_id), part_count(spark))
 
 
 def running(
@@ -72,6 +73,16 @@ def running(
     return carried.withColumns(results).drop(BLOCK, *map(_carry, folds))
 
 
+def running_in_small_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], folds: Folds
+) -> DataFrame:
+    """``running`` by one plain window, for keys that are known not to be hot."""
+    so_far = _preceding(Window.partitionBy(*keys).orderBy(*order), Window.currentRow)
+    return rows.withColumns(
+        {name: fold.aggregate(value).over(so_far) for name, (fold, value) in folds.items()}
+    )
+
+
 def running_overall(rows: DataFrame, order: Sequence[Column | str], folds: Folds) -> DataFrame:
     """``running`` over the whole table, for any unique ``order``.
 

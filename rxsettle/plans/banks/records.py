@@ -81,7 +81,7 @@ def payee_account_history(spark: SparkSession, source: Source) -> DataFrame:
         .where(f"{_NAMES_ORGANIZATION} AND refresh_ts IS NOT NULL")
         .select(*ORGANIZATION, *CHANGE_ORDER, state.alias("state"))
     )
-    moments = latest_by(changes, [*ORGANIZATION, "refresh_ts"], ["bank_file_dtl_id"])
+    moments = materialize(latest_by(changes, [*ORGANIZATION, "refresh_ts"], ["bank_file_dtl_id"]))
     return (
         state_periods(moments, ORGANIZATION, "refresh_ts", "state")
         .where("NOT state.removed")

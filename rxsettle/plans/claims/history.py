@@ -7,8 +7,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rxsettle.functions.dates import microseconds
 from rxsettle.operators.latest import latest_by
 from rxsettle.operators.periods import bursts, state_periods
+from rxsettle.operators.skew import split_hot_keys
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.sources.schemas import CLAIM_KEY
 from rxsettle.sources.tables import Source, Tables
@@ -23,19 +25,26 @@ def located_moves(history: DataFrame) -> DataFrame:
 
 def location_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How often claims move between each two locations, and how long they wait before."""
-    moves = located_moves(Tables(spark, source)["claim_history"]).distinct()
     route = ["from_loctn_cd", "to_loctn_cd"]
+
+    def per_claim(stays: DataFrame) -> DataFrame:
+        wait = (microseconds(F.col("period_end")) - microseconds(F.col("period_start"))) / 1e6
+        return (
+            stays.where("next_state IS NOT NULL")
+            .withColumnsRenamed(dict(zip(["claim_loctn_cd", "next_state"], route)))
+            .groupBy(*CLAIM_KEY, *route)
+            .agg(F.count("*").alias("moves"), F.sum(wait).alias("total"), F.max(wait).alias("longest"))
+        )
+
+    moves = located_moves(Tables(spark, source)["claim_history"])
     return (
-        state_periods(moves, CLAIM_KEY, *MOVE_ORDER)
-        .where("next_state IS NOT NULL")
-        .withColumnsRenamed(dict(zip(["claim_loctn_cd", "next_state"], route)))
-        .withColumn("wait", F.expr("double(CAST(period_end - period_start AS decimal(18,6)))"))
+        state_periods(moves, CLAIM_KEY, *MOVE_ORDER, summarize=per_claim)
         .groupBy(*route)
         .agg(
-            F.count("*").alias("move_count"),
-            F.count_distinct(*CLAIM_KEY).alias("claim_count"),
-            F.avg("wait").alias("mean_wait_seconds"),
-            F.max("wait").alias("max_wait_seconds"),
+            F.sum("moves").alias("move_count"),
+            F.count("*").alias("claim_count"),
+            (F.sum("total") / F.sum("moves")).alias("mean_wait_seconds"),
+            F.max("longest").alias("max_wait_seconds"),
         )
     )
 
@@ -46,7 +55,8 @@ def daily_location_backlog(
     """How many claims stood at each location at the end of every day before the run.
 
     Days begin at ``first_day``, or with the year. Claims are never expanded to days: their
-    arrivals and departures are netted per day and location, and the nets are summed up.
+    arrivals and departures are netted per day and location, and the nets are summed up. A claim
+    with very many moves is first reduced to its last move of each day.
     """
     last_day = run.time.date() - timedelta(days=1)
     first_day = first_day or last_day.replace(month=1, day=1)
@@ -55,11 +65,12 @@ def daily_location_backlog(
         .withColumn("day", F.greatest(F.to_date("insert_ts"), F.lit(first_day)))
         .where(F.col("day") <= last_day)
     )
-    by_claim = Window.partitionBy(*CLAIM_KEY).orderBy("day")
+    ordinary, hot = split_hot_keys(moves, CLAIM_KEY)
+    by_claim = Window.partitionBy(*CLAIM_KEY).orderBy(*MOVE_ORDER)
     by_location = Window.partitionBy("claim_loctn_cd").orderBy("day")
     until = F.coalesce(F.date_sub(F.lead("day").over(by_location), 1), F.lit(last_day))
     return (
-        latest_by(moves, [*CLAIM_KEY, "day"], MOVE_ORDER)
+        ordinary.unionByName(latest_by(hot, [*CLAIM_KEY, "day"], MOVE_ORDER))
         .withColumn("left_loctn_cd", F.lag("claim_loctn_cd").over(by_claim))
         .selectExpr("day", "stack(2, claim_loctn_cd, 1, left_loctn_cd, -1) AS (claim_loctn_cd, step)")
         .where("claim_loctn_cd IS NOT NULL")
@@ -95,5 +106,5 @@ def claim_retry_bursts(
 ) -> DataFrame:
     """Bursts in which one message was logged again and again for one claim."""
     messages = Tables(spark, source)["claim_history"].where("claim_msg_cd IS NOT NULL")
-    found = bursts(messages, [*CLAIM_KEY, "claim_msg_cd"], "insert_ts", gap_minutes)
-    return found.where(F.col("time_count") >= min_attempts).withColumnRenamed("time_count", "attempts")
+    found = bursts(messages, [*CLAIM_KEY, "claim_msg_cd"], "insert_ts", gap_minutes, min_attempts)
+    return found.withColumnRenamed("time_count", "attempts")

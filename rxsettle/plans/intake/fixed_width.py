@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsettle.functions.rules import first_that_applies
-from rxsettle.functions.text import SPECIAL_CHARACTER, has_special, special_by_field
+from rxsettle.functions.text import PLAIN, has_special, special_fields
 from rxsettle.job import Job, Summary
 from rxsettle.operators.columns import project, tally
 from rxsettle.operators.repeats import mark_repeats
@@ -27,7 +27,7 @@ _REFUSAL = [*_PLACE, "reason", "field_name", "body"]
 
 
 def screen_lines(
-    lines: DataFrame, layout: Sequence[Slice] = CLAIM_LINE, forbidden: str = SPECIAL_CHARACTER
+    lines: DataFrame, layout: Sequence[Slice] = CLAIM_LINE, allowed: str = PLAIN
 ) -> DataFrame:
     """Each line's fields and, if it is refused, the ``reason``, guilty ``field_name`` and ``body``.
 
@@ -38,13 +38,13 @@ def screen_lines(
     refusals = {
         "unparsable": ~F.col("parsable"),
         "duplicate": F.expr("first.line_no < line_no"),
-        "special_char": has_special(texts, forbidden),
+        "special_char": has_special(texts, allowed),
     }
     reason = F.col("reason")
     culprit = (
         F.when(reason == "unparsable", F.col("unparsable_field"))
         .when(reason == "duplicate", CONTROL_NUMBER)
-        .when(reason == "special_char", first_that_applies(special_by_field(texts, forbidden)))
+        .when(reason == "special_char", F.get(special_fields(texts, allowed), 0))
     )
     marked = mark_repeats(parsed, ["file_name", CONTROL_NUMBER, "parsable"], ["line_no"])
     return project(
@@ -63,11 +63,11 @@ class FixedWidthLoad(Job):
     name = "fixed_width_load"
 
     layout: Sequence[Slice] = CLAIM_LINE
-    forbidden: str = SPECIAL_CHARACTER
+    allowed: str = PLAIN
 
     def select(self) -> DataFrame:
         lines = FileLedger(self).pending(self.tables.feed("claim"))
-        return screen_lines(lines, self.layout, self.forbidden)
+        return screen_lines(lines, self.layout, self.allowed)
 
     def rows(self, condition: str) -> DataFrame:
         return self.plan.where(condition).drop("reason", "field_name", "body", "repeated")
@@ -95,10 +95,10 @@ def fixed_width_claim_load(
     output: str | None = None,
     run: Run = DEFAULT_RUN,
     layout: Sequence[Slice] = CLAIM_LINE,
-    forbidden: str = SPECIAL_CHARACTER,
+    allowed: str = PLAIN,
 ) -> DataFrame:
     """Load fixed-width claim files without duplicates and special characters; returns the rows."""
-    job = FixedWidthLoad(Workspace(spark, source, output), run, layout=layout, forbidden=forbidden)
+    job = FixedWidthLoad(Workspace(spark, source, output), run, layout=layout, allowed=allowed)
     job.execute()
     return job.rows("reason IS NULL")
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rxsettle.functions.dates import utc_to_business_time
 from rxsettle.functions.numbers import parse_digits
-from rxsettle.functions.text import NOT_ALPHANUMERIC, SPECIAL_CHARACTER
+from rxsettle.functions.text import ALPHANUMERIC, has_special, is_special
+from rxsettle.operators.columns import with_parsed
 from rxsettle.operators.joins import lookup
 from rxsettle.plans.intake.screening import DEFAULT_SOURCE_CODE, with_source_code
 from rxsettle.run import DEFAULT_RUN, Run
@@ -72,25 +73,41 @@ def landing_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def landing_character_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Nulls, blanks and special characters per landed file and field, under both rules."""
-    value = F.col("value")
-    values = (
-        Tables(spark, source)["claim_landing"]
-        .select("file_name", F.posexplode(F.array(*LANDING_FIELDS)).alias("field_no", "value"))
-        .withColumn("strict", value.rlike(NOT_ALPHANUMERIC))
+    """Nulls, blanks and special characters per landed file and field, under both rules.
+
+    Nulls and lengths are counted across the whole record. Only the few values that are empty or
+    not alphanumeric become rows of their own to be looked at closely.
+    """
+    records = Tables(spark, source)["claim_landing"]
+    field = ["file_name", "field_no"]
+    sizes = ", ".join(
+        f"struct('{name}' AS name, count({name}) AS filled, max(length({name})) AS longest)"
+        for name in LANDING_FIELDS
     )
-    counts = {
-        "records": F.count("*"),
-        "null_count": F.count_if(value.isNull()),
-        "blank_count": F.count_if(F.trim(value) == ""),
-        "special_count": F.count_if(F.col("strict") & value.rlike(SPECIAL_CHARACTER)),
-        "strict_count": F.count_if("strict"),
-        "max_length": F.max(F.length(value)),
+    fields = (
+        records.groupBy("file_name")
+        .agg(F.count("*").alias("records"), F.expr(f"array({sizes}) AS sizes"))
+        .selectExpr("file_name", "records", "posexplode(sizes) AS (field_no, size)")
+    )
+    oddities = {
+        "blank_count": F.trim("value") == "",
+        "special_count": is_special("value"),
+        "strict_count": F.col("value") != "",
     }
-    return (
-        values.groupBy("file_name", "field_no")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .select("file_name", F.get(F.lit(LANDING_FIELDS), "field_no").alias("field_name"), *counts)
+    odd_values = (
+        with_parsed(records, "suspect", has_special(LANDING_FIELDS, ALPHANUMERIC))
+        .select("file_name", "suspect", F.posexplode(F.array(*LANDING_FIELDS)).alias("field_no", "value"))
+        .where((F.col("value") == "") | (F.col("suspect") & is_special("value", ALPHANUMERIC)))
+        .groupBy(*field)
+        .agg(*(F.count_if(applies).alias(name) for name, applies in oddities.items()))
+    )
+    return fields.join(odd_values, field, "left").selectExpr(
+        "file_name",
+        "size.name AS field_name",
+        "records",
+        "records - size.filled AS null_count",
+        *(f"coalesce({name}, 0) AS {name}" for name in oddities),
+        "size.longest AS max_length",
     )
 
 

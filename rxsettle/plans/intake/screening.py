@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsettle.functions.rules import all_that_apply, first_that_applies
-from rxsettle.functions.text import has_special, special_by_field
+from rxsettle.functions.rules import first_that_applies
+from rxsettle.functions.text import has_special, special_fields
 from rxsettle.operators.repeats import mark_repeats
-from rxsettle.operators.running import SUM, id_block, running_overall
+from rxsettle.operators.running import SUM, id_block, running, running_overall
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.sources.file_names import source_name
 from rxsettle.sources.schemas import LANDING_FIELDS
@@ -48,26 +48,30 @@ def with_received_ids(records: DataFrame, positions: DataFrame, last_id: int) ->
     """Number ``records`` by file and row, on from ``last_id``.
 
     ``positions`` lists, cheaply, the ``file_name`` and ``row_no`` of the files that get numbers;
-    records of other files get null. Only counts per block of rows are put in global order.
+    records of other files get null. Only the files' sizes are put in global order, and the records
+    themselves are ranked only if some file's row numbers have gaps.
     """
-    block = ["file_name", "row_block"]
-    sizes = positions.groupBy("file_name", id_block("row_no").alias("row_block")).count()
-    offsets = running_overall(sizes, block, {"through": (SUM, F.col("count"))}).select(
-        *block, (F.col("through") - F.col("count") + last_id).alias("offset")
+    files = positions.groupBy("file_name").agg(
+        F.count("*").alias("size"), F.min("row_no").alias("low"), F.max("row_no").alias("high")
     )
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("row_no"))
+    files = running_overall(files, ["file_name"], {"through": (SUM, F.col("size"))})
+    if files.where("high - low + 1 <> size").isEmpty():
+        rank = F.expr("row_no - low + 1")
+    else:
+        counter = {"rank": (SUM, F.lit(1))}
+        records = running(records, ["file_name"], id_block("row_no"), ["row_no"], counter)
+        rank = F.col("rank")
     return (
-        records.withColumn("row_block", id_block("row_no"))
-        .join(offsets, block, "left")
-        .withColumn("received_id", F.col("offset") + in_block)
-        .drop("row_block", "offset")
+        records.join(files, "file_name", "left")
+        .withColumn("received_id", F.expr("through - size") + rank + last_id)
+        .drop("size", "low", "high", "through", "rank")
     )
 
 
 def refused_records(screened: DataFrame) -> DataFrame:
     """The whole refused records; ``bad_fields`` names the fields that hold special characters."""
     culprits = F.when(
-        F.col("reason") == "special_char", all_that_apply(special_by_field(LANDING_FIELDS))
+        F.col("reason") == "special_char", F.array_join(special_fields(LANDING_FIELDS), ",")
     )
     return screened.where("reason IS NOT NULL").withColumn("bad_fields", culprits)
 

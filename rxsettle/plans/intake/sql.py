@@ -18,7 +18,7 @@ _SENT_AT = """CASE WHEN NOT regexp_matches(file_name, '_0000[0-9]{4}[._][0-9]{6}
     THEN try_strptime(regexp_replace(file_name, '.*_([0-9]{8})[._]([0-9]{6})[.][a-z]+', '\\1\\2'),
                       '%Y%m%d%H%M%S') END"""
 
-_SCREENED_RECORDS = f"""
+SCREENED_RECORDS = f"""
 WITH judged AS (
     SELECT *, {_SOURCE_CODE} AS data_src_cd,
            first_value(row_no) OVER (PARTITION BY file_name, clm_cntl_num
@@ -47,23 +47,15 @@ FROM (
            concat_ws('-', data_src_cd || '0', '2026182', digits[:-7], digits[-6:-4], digits[-3:])
                AS internal_claim_num,
            data_src_cd, 'INJ' AS curr_claim_stus_cd, {each("@", CLAIM_FIELDS)}
-    FROM ({_SCREENED_RECORDS}) WHERE reason IS NULL
+    FROM ({SCREENED_RECORDS}) WHERE reason IS NULL
 )
 """
 
-INGEST_LEDGER = f"""
-SELECT file_name, min(received_id) AS first_received_id, max(received_id) AS last_received_id,
-       count(*) FILTER (reason IS NULL) AS loaded,
-       count(*) FILTER (reason = 'duplicate') AS duplicates,
-       count(*) FILTER (reason = 'special_char') AS special_chars, loaded AS messages
-FROM ({_SCREENED_RECORDS}) WHERE data_src_cd IS NOT NULL GROUP BY file_name
-"""
-
 LANDING_QUARANTINE = f"""
 SELECT file_name, row_no, clm_cntl_num, reason,
        CASE WHEN reason = 'duplicate' THEN first_row_no END AS kept_row_no,
        CASE WHEN reason = 'special_char' THEN special_fields END AS bad_fields
-FROM ({_SCREENED_RECORDS}) WHERE reason IS NOT NULL
+FROM ({SCREENED_RECORDS}) WHERE reason IS NOT NULL
 """
 
 CLAIM_RECORD_LOAD = f"""

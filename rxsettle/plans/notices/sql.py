@@ -76,15 +76,6 @@ WITH lines AS MATERIALIZED (
 {VIOLATIONS_OF_LINES}
 """
 
-NOTICE_FILES = f"""
-SELECT mfr_id, drug_id,
-       coalesce(mfr_ref_id, mfr_id) || '_' || drug_id || '_MRN_prod_20260701_063000.parquet'
-           AS claim_file_name,
-       '004' AS claim_file_type_cd, 'COMPLETED' AS claim_file_stus_cd, count(*) AS file_rec_cnt,
-       count(*) AS rows_stored, bool_and(line_kind = 'placeholder') AS placeholder
-FROM ({CLAIM_NOTICE_JOB}) GROUP BY ALL
-"""
-
 NOTICED_CLAIMS = f"""
 SELECT received_id, received_dt, internal_claim_num, mfr_id, drug_id, transaction_cd,
        CASE WHEN {mapped("txn_reply", "transaction_cd")} = 'Y' THEN '051' ELSE '052' END AS claim_msg_cd

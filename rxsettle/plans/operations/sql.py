@@ -1,6 +1,7 @@
 """What the operations jobs return, stated in plain SQL (DuckDB) for the tests."""
 
 from rxsettle.plans.banks.sql import BANK_CHANGE_EXTRACT
+from rxsettle.plans.intake.sql import SCREENED_RECORDS
 from rxsettle.plans.notices.sql import CLAIM_NOTICE_JOB, NOTICED_CLAIMS
 from rxsettle.plans.payments.sql import PAYMENT_REQUEST_JOB
 from rxsettle.plans.results.sql import CLAIM_RESULT_JOB
@@ -24,6 +25,28 @@ SELECT stage,
 FROM stages
 """
 
+INGEST_LEDGER = f"""
+SELECT file_name, min(received_id) AS first_received_id, max(received_id) AS last_received_id,
+       count(*) FILTER (reason IS NULL) AS loaded,
+       count(*) FILTER (reason = 'duplicate') AS duplicates,
+       count(*) FILTER (reason = 'special_char') AS special_chars, loaded AS messages
+FROM ({SCREENED_RECORDS}) WHERE data_src_cd IS NOT NULL GROUP BY file_name
+"""
+
+NOTICE_FILES = f"""
+SELECT mfr_id, drug_id,
+       coalesce(mfr_ref_id, mfr_id) || '_' || drug_id || '_MRN_prod_20260701_063000.parquet'
+           AS claim_file_name,
+       '004' AS claim_file_type_cd, 'COMPLETED' AS claim_file_stus_cd, count(*) AS file_rec_cnt,
+       count(*) AS rows_stored, bool_and(line_kind = 'placeholder') AS placeholder
+FROM ({CLAIM_NOTICE_JOB}) GROUP BY ALL
+"""
+
+PAYMENTS_BY_PAYEE = f"""
+SELECT payee_id, count(*) AS payments, sum(disb_amt) AS disb_total
+FROM ({PAYMENT_REQUEST_JOB}) WHERE claim_msg_cd = '201' GROUP BY payee_id
+"""
+
 URL_HOST_EXTRACT = """
 WITH authorities AS (
     SELECT page_id, string_split(

@@ -42,11 +42,6 @@ SELECT *,
 FROM payments WHERE payment_category IS NOT NULL
 """
 
-PAYMENTS_BY_PAYEE = f"""
-SELECT payee_id, count(*) AS payments, sum(disb_amt) AS disb_total
-FROM ({PAYMENT_REQUEST_JOB}) WHERE claim_msg_cd = '201' GROUP BY payee_id
-"""
-
 PAYMENT_MESSAGE_REPLACE = f"""
 WITH fresh AS (
     SELECT received_id, received_dt, internal_claim_num, claim_msg_cd,

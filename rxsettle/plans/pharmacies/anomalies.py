@@ -13,9 +13,9 @@ from rxsettle.sources.tables import Source, Tables
 
 # What is compared, per claim. Amounts are on a log scale, so that one huge claim cannot decide.
 MEASURES = {
-    "quantity": "asinh(quantity_dispensed)",
+    "quantity": "sign(quantity_dispensed) * log1p(abs(quantity_dispensed))",
     "adjustment": "CAST(src_claim_type_cd IN ('A', 'D') AS double)",
-    "refund": "asinh(sdra_amt)",
+    "refund": "sign(sdra_amt) * log1p(abs(sdra_amt))",
 }
 # Added to the peers' variance, so that peers who all bill alike still give a finite score.
 VARIANCE_FLOOR = 0.01

@@ -38,8 +38,9 @@ WITH classes AS (
 ), measured AS (
     SELECT srvc_npi_num, coalesce(dspnsr_cls_cd, 'unknown') AS peer_class, drug_id,
            unnest(['quantity', 'adjustment', 'refund']) AS measure,
-           unnest([asinh(quantity_dispensed), (src_claim_type_cd IN ('A', 'D'))::DOUBLE,
-                   asinh(sdra_amt)]) AS x
+           unnest([sign(quantity_dispensed) * ln(1 + abs(quantity_dispensed)),
+                   (src_claim_type_cd IN ('A', 'D'))::DOUBLE,
+                   sign(sdra_amt) * ln(1 + abs(sdra_amt))]) AS x
     FROM claims LEFT JOIN claim_details USING (received_id, received_dt)
     LEFT JOIN classes ON npi = srvc_npi_num WHERE srvc_npi_num IS NOT NULL AND drug_id IS NOT NULL
 ), compared AS (

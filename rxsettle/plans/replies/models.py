@@ -9,19 +9,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsettle.operators.joins import lookup
 from rxsettle.plans.replies.latest import keyed_replies
 from rxsettle.run import DEFAULT_RUN, Run
-from rxsettle.session import materialize_counting
+from rxsettle.session import materialize
 from rxsettle.sources.schemas import CLAIM_KEY
 from rxsettle.sources.tables import Source, Tables
+from rxsettle.storage import Storage
 from rxsettle.workspace import Workspace
 
 DEFAULT_SPLIT = date(2026, 5, 1)
@@ -40,10 +40,11 @@ REFUSAL_INPUTS = {
     "filed_late": "(datediff(received_dt, srvc_dt) > 30) IS TRUE",
     "high_dose": "(try_divide(quantity_dispensed, days_supply) >= 4) IS TRUE",
 }
-# How strongly effects are pulled towards zero: the inverse of their assumed variance.
-EFFECT_PRECISION = 4.0
-
-_HASHED_FEATURES = 1 << 13
+# How strongly effects are pulled towards zero, counted in claims that show no effect.
+REFUSAL_SHRINKAGE = 4.0
+DELAY_SHRINKAGE = 1.0
+# The commonest input values get an effect of their own; rarer ones count as average.
+MAX_TERMS = 2000
 
 
 def reply_refusal_model(
@@ -61,40 +62,22 @@ def reply_refusal_model(
     """
     workspace = Workspace(spark, source, output)
     storage, folder = workspace.storage, workspace.path("models", "reply_refusal", run.id)
-    labels = (
-        keyed_replies(workspace["claim_replies"], ["mra_error_cd_1"])
-        .groupBy(*CLAIM_KEY)
-        .agg(F.min_by(F.isnotnull("mra_error_cd_1"), "mra_received_id").alias("refused"))
+    refused = F.min_by(F.isnotnull("mra_error_cd_1"), "mra_received_id").alias("refused")
+    is_past = (F.col("received_dt") < split).alias("is_past")
+    claims = materialize(
+        _claims_with(workspace, refused).select(
+            "received_id", "srvc_npi_num", "refused", is_past, _terms(REFUSAL_INPUTS)
+        )
     )
-    claims, counts = materialize_counting(
-        _labelled_claims(workspace, labels).select(
-            "received_id", "srvc_npi_num", "refused", *_inputs(REFUSAL_INPUTS),
-            (F.col("received_dt") < split).alias("is_past"),
-        ),
-        known="is_past AND refused IS NOT NULL",
+    known = claims.where("is_past AND refused IS NOT NULL").selectExpr("*", "double(refused) label")
+    model = _stored_model(storage, f"{folder}/regression", known, "binomial", REFUSAL_SHRINKAGE)
+    offset = f"sum(label - prediction) / (sum(prediction * (1 - prediction)) + {REFUSAL_SHRINKAGE})"
+    offsets = storage.stored(
+        f"{folder}/pharmacies",
+        lambda: model.transform(known).groupBy("srvc_npi_num").agg(F.expr(f"{offset} AS offset")),
     )
-    known = claims.where("is_past AND refused IS NOT NULL").withColumn("label", F.expr("double(refused)"))
-
-    def fit(path: str) -> None:
-        cells = known.groupBy(*REFUSAL_INPUTS, "label").count()
-        learner = LogisticRegression(family="binomial", **_ridge(counts["known"]))
-        learner.fit(_hashed(_with_prior(cells, 0.0, 1.0), REFUSAL_INPUTS)).save(path)
-
-    storage.publish(f"{folder}/regression", fit)
-    model = LogisticRegressionModel.load(f"{folder}/regression")
-
-    def with_log_odds(rows: DataFrame) -> DataFrame:
-        scored = model.transform(_hashed(rows, REFUSAL_INPUTS))
-        return scored.withColumn("log_odds", vector_to_array("rawPrediction")[1])
-
-    def pharmacy_offsets() -> DataFrame:
-        chance = 1 / (1 + F.exp(-F.col("log_odds")))
-        offset = F.sum(F.col("label") - chance) / (F.sum(chance * (1 - chance)) + EFFECT_PRECISION)
-        return with_log_odds(known).groupBy("srvc_npi_num").agg(offset.alias("offset"))
-
-    offsets = storage.stored(f"{folder}/pharmacies", pharmacy_offsets)
-    return lookup(with_log_odds(claims.where("NOT is_past")), offsets, ["srvc_npi_num"]).selectExpr(
-        "received_id", "refused", "1 / (1 + exp(-log_odds - coalesce(offset, 0))) AS score"
+    return lookup(model.transform(claims.where("NOT is_past")), offsets, ["srvc_npi_num"]).selectExpr(
+        "received_id", "refused", "1 / (1 + exp(-linear - coalesce(offset, 0))) AS score"
     )
 
 
@@ -111,64 +94,58 @@ def reply_delay_model(
     and on that scale the fit aims at their median.
     """
     workspace = Workspace(spark, source, output)
-    path = workspace.path("models", "reply_delay", run.id)
-    labels = (
-        keyed_replies(workspace["claim_replies"], ["insert_ts"])
-        .groupBy(*CLAIM_KEY)
-        .agg(F.min("insert_ts").alias("first_reply_ts"))
-    )
-    claims, counts = materialize_counting(
-        _labelled_claims(workspace, labels)
+    claims = materialize(
+        _claims_with(workspace, F.min("insert_ts").alias("first_reply_ts"))
         .where("mrn_process_dt IS NOT NULL")
         .select(
             "received_id",
             F.datediff("first_reply_ts", "mrn_process_dt").alias("actual_days"),
             (F.col("mrn_process_dt") < split).alias("is_past"),
-            *_inputs(DELAY_INPUTS),
-        ),
-        known="is_past AND actual_days IS NOT NULL",
-    )
-
-    def fit(draft: str) -> None:
-        cells = (
-            claims.where("is_past AND actual_days IS NOT NULL")
-            .groupBy(*DELAY_INPUTS)
-            .agg(F.expr("avg(log1p(greatest(actual_days, 0))) AS label"), F.count("*").alias("count"))
+            _terms(DELAY_INPUTS),
         )
-        learner = LinearRegression(solver="l-bfgs", **_ridge(counts["known"] * 40))
-        learner.fit(_hashed(_with_prior(cells, 0.0, 4.0), DELAY_INPUTS)).save(draft)
-
-    workspace.storage.publish(path, fit)
-    forecast = LinearRegressionModel.load(path).transform(_hashed(claims.where("NOT is_past"), DELAY_INPUTS))
-    return forecast.selectExpr("received_id", "actual_days", "greatest(expm1(prediction), 0D) AS predicted_days")
-
-
-def _labelled_claims(tables: Tables, labels: DataFrame) -> DataFrame:
-    return tables.with_details(tables["claims"]).join(labels, CLAIM_KEY, "left")
+    )
+    known = claims.where("is_past AND actual_days IS NOT NULL").selectExpr(
+        "terms", "log1p(greatest(actual_days, 0)) AS label"
+    )
+    path = workspace.path("models", "reply_delay", run.id)
+    model = _stored_model(workspace.storage, path, known, "gaussian", DELAY_SHRINKAGE)
+    return model.transform(claims.where("NOT is_past")).selectExpr(
+        "received_id", "actual_days", "greatest(expm1(prediction), 0D) AS predicted_days"
+    )
 
 
-def _inputs(inputs: Mapping[str, str]) -> list:
-    return [F.expr(f"CAST({value} AS string) AS {name}") for name, value in inputs.items()]
+def _claims_with(tables: Tables, outcome: Column) -> DataFrame:
+    """Claims with their details and an ``outcome`` that is aggregated from their replies."""
+    replies = keyed_replies(tables["claim_replies"], ["mra_error_cd_1", "insert_ts"])
+    outcomes = replies.groupBy(*CLAIM_KEY).agg(outcome)
+    return tables.with_details(tables["claims"]).join(outcomes, CLAIM_KEY, "left")
 
 
-def _hashed(rows: DataFrame, inputs: Mapping[str, str]) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(rows)
+def _terms(inputs: Mapping[str, str]) -> Column:
+    """A claim's inputs as words like ``sender=4``; a missing value is a word of its own."""
+    words = (f"concat_ws('=', '{name}', string({value}))" for name, value in inputs.items())
+    return F.expr(f"array({', '.join(words)}) AS terms")
 
 
-def _with_prior(cells: DataFrame, *labels: float) -> DataFrame:
-    """Add half a claim without inputs per label, so that a fit exists however little is known."""
-    prior = cells.sparkSession.range(1).select(
-        F.explode(F.lit(list(labels))).alias("label"), F.lit(0.5).alias("count")
-    )
-    return cells.unionByName(prior, allowMissingColumns=True)
+def _stored_model(
+    storage: Storage, path: str, known: DataFrame, family: str, shrinkage: float
+) -> PipelineModel:
+    """The model at ``path``, fitted to ``known`` and stored first if it is not there yet."""
 
+    def fit(draft: str) -> None:
+        # One neutral claim makes sure that a fit exists, however little is known.
+        prior = storage.spark.range(1).selectExpr("array('prior')", "0.5D", "1L")
+        cells = known.groupBy("terms").agg(F.avg("label").alias("label"), F.count("*").alias("claims"))
+        cells = materialize(cells.union(prior))
+        regression = GeneralizedLinearRegression(
+            family=family,
+            weightCol="claims",
+            linkPredictionCol="linear",
+            regParam=shrinkage / cells.select(F.sum("claims")).first()[0],
+            tol=1e-3,
+        )
+        words = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
+        Pipeline(stages=[words, regression]).fit(cells).save(draft)
 
-def _ridge(claim_count: int) -> dict:
-    return {
-        "weightCol": "count",
-        "standardization": False,
-        "regParam": EFFECT_PRECISION / (claim_count + 1),
-        "maxIter": 50,
-        "tol": 1e-4,
-    }
+    storage.publish(path, fit)
+    return PipelineModel.load(path)

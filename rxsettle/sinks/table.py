@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -47,9 +48,9 @@ class Table:
         self.origin = origin
         self.max_upserts = max_upserts
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the result."""
-        loads = self._live_loads()
+    def read(self, before: str | None = None) -> DataFrame:
+        """The table as it is now, or was ``before`` a label. Later writes do not change it."""
+        loads = self._live_loads(before)
         overruled_by: dict[tuple[str, ...], list[str]] = defaultdict(list)
         upserts: tuple[str, ...] = ()
         for load in reversed(loads):
@@ -104,8 +105,8 @@ class Table:
         names = self.storage.names(self.path)
         return [Load(*name.split("-", 2)[1:], f"{self.path}/{name}") for name in names]
 
-    def _live_loads(self) -> list[Load]:
-        loads = self._loads()
+    def _live_loads(self, before: str | None = None) -> list[Load]:
+        loads = list(takewhile(lambda load: load.label != before, self._loads()))
         return loads[max((n for n, load in enumerate(loads) if load.kind == REPLACE), default=0) :]
 
     def _scan(self, paths: Sequence[str]) -> DataFrame:

@@ -65,15 +65,15 @@ CLAIM_LINE = (
 def parse_fixed_width(lines: DataFrame, layout: Sequence[Slice]) -> DataFrame:
     """Add the fields cut from ``body``, and ``unparsable_field``: the leftmost bad one, or null.
 
-    Missing characters count as spaces, and those beyond the layout mean nothing.
+    Missing characters count as spaces, and those beyond the layout mean nothing. A line of pure
+    ASCII is cut by bytes, which spares counting characters from its start for every field.
     """
     starts = accumulate((field.width for field in layout), initial=1)
-    cut = lines.selectExpr(
-        "*",
-        *(
-            f"trim(substring(coalesce(body, ''), {start}, {field.width})) AS `{field.name}`"
-            for field, start in zip(layout, starts)
-        ),
+    piece = "trim(coalesce(string(substring(ascii, {0}, {1})), substring(body, {0}, {1}), '')) AS `{2}`"
+    cut = (
+        lines.withColumn("ascii", F.expr("IF(length(body) = octet_length(body), binary(body), NULL)"))
+        .selectExpr("*", *(piece.format(at, part.width, part.name) for part, at in zip(layout, starts)))
+        .drop("ascii")
     )
     typed = {field.name: field.parse(F.col(field.name)) for field in layout if field.kind != "string"}
     unparsable = first_that_applies({name: F.isnull(name) for name in typed})

@@ -16,7 +16,7 @@ def read_claim_files(spark: SparkSession, folder: str) -> DataFrame:
     return _claim_records(spark.read.schema(text_columns(LANDING_FIELDS)).parquet(folder))
 
 
-def stream_claim_files(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_claim_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """``read_claim_files`` as a stream. A batch always holds whole files."""
     reader = spark.readStream.schema(text_columns(LANDING_FIELDS))
     return _claim_records(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder))

@@ -39,6 +39,14 @@ class BankBatchExtract(BankExtract):
         return super().file_name.replace(".parquet", f"_{batch_number(self.label)}.parquet")
 
 
+def stream_bank_table(
+    spark: SparkSession, source: str, output: str | None = None, run: Run = DEFAULT_RUN
+) -> DataFrame:
+    """Send the bank every change that is added to ``payee_banks``, however late it comes."""
+    changes = stream_table(spark, source, "payee_banks")
+    return export_bank_stream(Workspace(spark, source, output), changes, run)
+
+
 def export_bank_stream(workspace: Workspace, changes: DataFrame, run: Run = DEFAULT_RUN) -> DataFrame:
     """Send the bank a file per batch of ``changes``; returns the journal of what became of each.
 

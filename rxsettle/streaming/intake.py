@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rxsettle.plans.intake.ingest import ClaimIngest
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import cached
+from rxsettle.sources.landing import stream_claim_files
 from rxsettle.sources.messages import DELIVERY, dead_letters, decode_deliveries
-from rxsettle.sources.tables import Tables
+from rxsettle.sources.tables import Source, Tables
 from rxsettle.streaming.runner import run_stream, stream_table
 from rxsettle.workspace import Workspace
 
@@ -18,6 +19,19 @@ _INGESTED = """
 """
 
 
+def stream_claim_folder(
+    spark: SparkSession,
+    source: Source,
+    landing: str,
+    output: str | None = None,
+    run: Run = DEFAULT_RUN,
+    files_per_batch: int = 1000,
+) -> DataFrame:
+    """Ingest the Parquet claim files in ``landing`` as they come, every record exactly once."""
+    records = stream_claim_files(spark, landing, files_per_batch)
+    return ingest_claim_stream(Workspace(spark, source, output), records, run)
+
+
 def ingest_claim_stream(workspace: Workspace, records: DataFrame, run: Run = DEFAULT_RUN) -> DataFrame:
     """Run the claim ingest on every batch of ``records``; returns a digest of the ingest table.
 

@@ -21,7 +21,7 @@ from rxsettle.streaming.runner import run_stream, stream_table, upsert_aggregate
 from rxsettle.workspace import Workspace
 
 _KEY = "received_id bigint, received_dt date"
-_EVENTS = f"{_KEY}, insert_ts timestamp_ntz, notices bigint, replies bigint"
+_EVENTS = f"{_KEY}, insert_ts timestamp_ntz, noticed boolean, replies bigint"
 _MATCHES = f"{_KEY}, notice_ts timestamp_ntz, reply_count bigint, first_reply_ts timestamp_ntz"
 _RESOLUTIONS = "dedupe_id string, received_id bigint, event_ts timestamp_ntz"
 
@@ -103,13 +103,15 @@ def stream_notice_reply_match(
 
     def match(batch: DataFrame, label: str) -> None:
         counts = batch.groupBy(*CLAIM_KEY, "insert_ts").agg(
-            F.count_if("is_notice").alias("notices"), F.count_if(~F.col("is_notice")).alias("replies")
+            F.bool_or("is_notice").alias("noticed"), F.expr("count_if(NOT is_notice) AS replies")
         )
         events.append(counts, label)
-        touched = events.read_load(label).select(*CLAIM_KEY).distinct()
-        known = materialize(lookup(events.read(), touched, CLAIM_KEY, "left_semi"))
-        notices = known.where("notices > 0").select(*CLAIM_KEY, "insert_ts").distinct()
-        found = events_within(notices, known.where("replies > 0"), CLAIM_KEY, "insert_ts", "replies", deadline)
+        fresh = events.read_load(label)
+        touched = fresh.select(*CLAIM_KEY).distinct()
+        earlier = materialize(lookup(events.read(before=label), touched, CLAIM_KEY, "left_semi"))
+        found = events_within(
+            fresh.unionByName(earlier), CLAIM_KEY, "insert_ts", "noticed", "replies", deadline
+        )
         matches.upsert(found.toDF(*matches.schema.names), label)
 
     history = stream_table(spark, source, "claim_history")
