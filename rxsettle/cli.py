@@ -63,7 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     choices = parser.add_subparsers(required=True, metavar="job")
     for name, function in commands().items():
         description = inspect.getdoc(function).replace("%", "%%").replace("``", "")
-        command = choices.add_parser(name, help=description.splitlines()[0], description=description)
+        command = choices.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.set_defaults(function=function, claim_files=None, text_files=[])
         _add_arguments(command, function)
     return parser

@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions and give null, not an error, on bad input."""
+"""Column expressions. All are built from Spark functions; bad input gives null, not an error."""

@@ -50,6 +50,8 @@ def pharmacy_ids(
 
     def of_kind(wanted: tuple[str, ...], opposite: tuple[str, ...]) -> Column:
         complement = translate_code(qualifier, dict(zip(opposite, wanted)))
-        return F.when(qualifier.isin(*wanted), main_id).when(other_qualifier == complement, other_id)
+        return F.when(qualifier.isin(*wanted), main_id).when(
+            other_qualifier == complement, other_id
+        )
 
     return of_kind(NPI_QUALIFIERS, NCPDP_QUALIFIERS), of_kind(NCPDP_QUALIFIERS, NPI_QUALIFIERS)

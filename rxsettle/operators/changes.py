@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from rxsettle.operators.joins import lookup
+
 
 def absent_from(offered: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The offered rows whose key ``existing`` lacks: what an insert that ignores conflicts adds.
@@ -17,7 +19,7 @@ def absent_from(offered: DataFrame, existing: DataFrame, keys: Sequence[str]) ->
 
 def without_keys(existing: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``existing`` after deleting every row whose key occurs in ``removed``."""
-    kept = existing.join(removed.select(*keys), list(keys), "left_anti")
+    kept = lookup(existing, removed.select(*keys), keys, "left_anti")
     return kept.selectExpr(*existing.columns)
 
 

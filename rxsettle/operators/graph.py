@@ -23,7 +23,9 @@ def chain_roots(links: DataFrame) -> DataFrame:
     settles nobody, all that remain are caught in loops. A hot ancestor is a skewed join between
     two stored tables, which Spark splits.
     """
-    unsettled = materialize(links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done"))
+    unsettled = materialize(
+        links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done")
+    )
     settled = unsettled.limit(0)
     while True:
         ahead = unsettled.union(settled).selectExpr(
@@ -74,7 +76,9 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     labels = edges.limit(0).selectExpr("a AS node", "b AS label")
     for renaming in reversed(renamings):
         later = labels.selectExpr("node AS label", "label AS final")
-        labels = lookup(renaming, later, ["label"]).selectExpr("node", "coalesce(final, label) AS label")
+        labels = lookup(renaming, later, ["label"]).selectExpr(
+            "node", "coalesce(final, label) AS label"
+        )
     return labels
 
 

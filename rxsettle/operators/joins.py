@@ -13,7 +13,9 @@ from rxsettle.operators.latest import latest_by
 _CALENDAR_BITS = 22
 
 
-def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join ``rows``, where a key may be hot, to ``entries``, which hold one row per key.
 
     Spark broadcasts ``entries`` if their measured size allows, and otherwise splits the partition

@@ -20,6 +20,7 @@ class Field:
     name: str
     data_type: str = "string"
     mandatory: bool = False
+    max_length: int | None = None
     reported_as: str | None = None
 
 
@@ -30,10 +31,6 @@ def names(layout: Layout) -> list[str]:
     return [field.name for field in layout]
 
 
-def mandatory_names(layout: Layout) -> list[str]:
-    return [field.name for field in layout if field.mandatory]
-
-
 def conform(rows: DataFrame, layout: Layout, exact_types: bool = False) -> DataFrame:
     """Add the fields that ``rows`` lack as typed nulls; with ``exact_types``, cast the others."""
     types = dict(rows.dtypes)
@@ -50,7 +47,8 @@ def violations(rows: DataFrame, layout: Layout, file_keys: Sequence[str]) -> Dat
     """Count, in one pass, the breaches per file and field.
 
     Rule ``null`` is a missing mandatory value. Rule ``range`` is a value that the field's type
-    cannot hold unchanged, because it is too large or has too many decimals.
+    cannot hold unchanged, because it is too large or has too many decimals. Rule ``length`` is a
+    text longer than the field.
     """
     types = dict(rows.dtypes)
     checks = []
@@ -61,6 +59,8 @@ def violations(rows: DataFrame, layout: Layout, file_keys: Sequence[str]) -> Dat
         if types.get(field.name, field.data_type) != field.data_type:
             fits = f"try_cast({field.name} AS {field.data_type}) <=> {field.name}"
             checks.append((column, "range", f"NOT ({fits})"))
+        if field.max_length is not None:
+            checks.append((column, "length", f"length({field.name}) > {field.max_length}"))
     counts = ", ".join(
         f"struct('{column}' AS field_name, '{rule}' AS rule, count_if({breach}) AS violations)"
         for column, rule, breach in checks

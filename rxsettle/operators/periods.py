@@ -7,12 +7,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxsettle.functions.dates import time_slot
+from rxsettle.functions.dates import microseconds, time_slot
 from rxsettle.operators.running import MIN, SUM, running, running_in_small_groups
-from rxsettle.operators.skew import split_hot_keys
-
-# A hot key's timeline is cut into slots of this length.
-_SLOT_MINUTES = 10
+from rxsettle.operators.skew import split_hot_keys, with_even_slots
 
 
 def state_periods(
@@ -27,10 +24,10 @@ def state_periods(
     Returns ``keys``, ``state``, ``period_start``, and the ``period_end`` and ``next_state`` that
     the following run gives, null for the last. ``time`` and ``state`` must not be null.
     ``summarize`` gets the periods while they are still partitioned by key, so that grouping them
-    by key costs no further shuffle.
+    by key costs no further shuffle. A hot key's timeline is worked on in slots.
     """
     ordinary, hot = split_hot_keys(events.select(*keys, time, state), keys)
-    slotted = hot.distinct().withColumn("_slot", time_slot(time, _SLOT_MINUTES))
+    slotted = with_even_slots(hot, "_slot", microseconds(F.col(time))).distinct()
     parts = (
         _runs(ordinary, keys, time, state),
         _stitch(_runs(slotted, [*keys, "_slot"], time, state), keys, state),
@@ -95,12 +92,17 @@ def bursts(
     timeline = Window.partitionBy(*keys).orderBy("_from")
     gap = f"INTERVAL {gap_minutes} MINUTES"
     return (
-        spans.withColumns({"_last": F.lag("_to").over(timeline), "_next": F.lead("_from").over(timeline)})
+        spans.withColumns(
+            {"_last": F.lag("_to").over(timeline), "_next": F.lead("_from").over(timeline)}
+        )
         .where(f"_from <= _last + {gap} OR _next <= _to + {gap} OR _times >= {min_times}")
         .withColumn("_opening", F.expr(f"IF(_from <= _last + {gap}, NULL, _from)"))
         .withColumn("burst_start", F.max("_opening").over(timeline))
         .groupBy(*keys, "burst_start")
-        .agg(F.max("_to").alias("burst_end"), F.expr("sum(IF(_from = _last, 0, _times)) AS time_count"))
+        .agg(
+            F.max("_to").alias("burst_end"),
+            F.expr("sum(IF(_from = _last, 0, _times)) AS time_count"),
+        )
         .where(F.col("time_count") >= min_times)
     )
 
@@ -134,14 +136,17 @@ def events_within(
     backwards sums up what lies ahead, and a count is that sum's difference between the two ends.
     """
     backwards = [F.desc("_at"), "_side"]
-    folds = {"_ahead": (SUM, F.col("_weight")), "_next": (MIN, F.expr("IF(_weight > 0, _at, NULL)"))}
+    folds = {
+        "_ahead": (SUM, F.col("_weight")),
+        "_next": (MIN, F.expr("IF(_weight > 0, _at, NULL)")),
+    }
 
     def points(rows: DataFrame) -> DataFrame:
-        """Side -1 is the end of a period, 0 an event and 1 the start: their order at equal times."""
-        sides = f"stack(3, -1, _end, 0L, 0, {time}, {weight}, 1, {time}, 0L) AS (_side, _at, _weight)"
+        """At equal times a period's end (side -1) comes first, then events, then its start."""
+        sides = f"stack(3, -1, _end, 0L, 0, {time}, {weight}, 1, {time}, 0L)"
         return (
             rows.withColumn("_end", F.col(time) + length)
-            .selectExpr(*keys, time, opens, sides)
+            .selectExpr(*keys, time, opens, f"{sides} AS (_side, _at, _weight)")
             .where(f"IF(_side = 0, _weight > 0, {opens})")
         )
 
@@ -150,10 +155,13 @@ def events_within(
             summed.where("_side <> 0")
             .groupBy(*keys, time)
             .agg(F.expr("max(_ahead) - min(_ahead) AS event_count"), F.min("_next").alias("_next"))
-            .selectExpr(*keys, time, "event_count", "IF(event_count > 0, _next, NULL) AS first_event")
+            .selectExpr(
+                *keys, time, "event_count", "IF(event_count > 0, _next, NULL) AS first_event"
+            )
         )
 
     ordinary, hot = map(points, split_hot_keys(timeline, keys))
+    slotted = with_even_slots(hot, "_slot", microseconds(F.col("_at")))
     return counted(running_in_small_groups(ordinary, keys, backwards, folds)).union(
-        counted(running(hot, keys, -time_slot("_at", _SLOT_MINUTES), backwards, folds))
+        counted(running(slotted, keys, -F.col("_slot"), backwards, folds))
     )

@@ -117,7 +117,9 @@ def forward_fill(
 
 def _carry_within_keys(summaries: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:
     earlier = _preceding(Window.partitionBy(*keys).orderBy(BLOCK), -1)
-    carries = {_carry(name): fold.aggregate(name).over(earlier) for name, (fold, _) in folds.items()}
+    carries = {
+        _carry(name): fold.aggregate(name).over(earlier) for name, (fold, _) in folds.items()
+    }
     return summaries.withColumns(carries).drop(*folds).dropna("all", subset=list(carries))
 
 

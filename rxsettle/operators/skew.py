@@ -1,10 +1,12 @@
-"""Finding the keys that are too large for one task."""
+"""Finding the keys that are too large for one task, and cutting them up."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.002
@@ -29,3 +31,19 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     found = sizes.where(F.col("count") >= F.greatest(share, F.lit(MIN_SAMPLED_ROWS))).collect()
     is_hot = digest.isin([row.digest for row in found]) if found else F.lit(False)
     return rows.where(~is_hot), rows.where(is_hot)
+
+
+def with_even_slots(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Number consecutive ranges of ``value`` that hold about equally many rows, however it clumps.
+
+    There are at most ``part_count`` ranges. Their bounds are quantiles of a sample, fixed here.
+    """
+    parts = part_count(rows.sparkSession)
+    valued = rows.withColumn("_value", value.cast("double"))
+    shares = ", ".join(f"{part} / {parts}" for part in range(1, parts))
+    quantiles = F.expr(f"percentile_approx(_value, array({shares}), {4 * parts})")
+    bounds = valued.select("_value").sample(SAMPLE_FRACTION, 0).select(quantiles).first()[0]
+    splits = [-inf, *sorted(set(bounds or [0.0])), inf]
+    return Bucketizer(
+        splits=splits, inputCol="_value", outputCol=name
+    ).transform(valued).drop("_value")

@@ -110,7 +110,9 @@ def bank_extract_backfill(
     assigned = lookup(changes, materialize(covering), ["refresh_ts"])
 
     run_name = F.translate(F.col("run_ts").cast("string"), " -:", "_").alias("run")
-    extracts = assigned.where("run_ts IS NOT NULL").select(*changes.drop(*OWN_COLUMNS).columns, run_name)
+    extracts = assigned.where("run_ts IS NOT NULL").select(
+        *changes.drop(*OWN_COLUMNS).columns, run_name
+    )
     table = workspace.table("bank_backfill", extracts.schema)
     table.replace(extracts.hint("rebalance", "run"), run.id, partition_by=["run"])
 

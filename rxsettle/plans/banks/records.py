@@ -143,6 +143,8 @@ def linked_payee_groups(spark: SparkSession, source: Source) -> DataFrame:
         .distinct()
         .join(linked, "payeeid", "left")
         .selectExpr(
-            "payeeid", "coalesce(least, payeeid) AS group_payeeid", "coalesce(size, 1) AS group_size"
+            "payeeid",
+            "coalesce(least, payeeid) AS group_payeeid",
+            "coalesce(size, 1) AS group_size",
         )
     )

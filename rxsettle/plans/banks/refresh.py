@@ -90,13 +90,17 @@ class BankRefresh(Job):
         return project(
             compared,
             [*changes.drop("bank_file_dtl_id").columns, "refresh_action"],
-            recordoperation=F.coalesce(translate_code("refresh_action", OPERATIONS), "recordoperation"),
+            recordoperation=F.coalesce(
+                translate_code("refresh_action", OPERATIONS), "recordoperation"
+            ),
             payeeid=on("added", "payeeid", identifier),
             organizationnpi=on("added", "organizationnpi", identifier),
             paymentmode=on("added", "paymentmode", "CHK"),
             effectivestartdate=on("added", "effectivestartdate", today),
             effectiveenddate=on("removed", "effectiveenddate", F.least("effectiveenddate", today)),
-            refresh_ts=F.when(F.col("refresh_action") == "unchanged", F.col("refresh_ts")).otherwise(
+            refresh_ts=F.when(
+                F.col("refresh_action") == "unchanged", F.col("refresh_ts")
+            ).otherwise(
                 F.greatest("refresh_ts", self.run.now)
             ),
             **{field: F.coalesce(f"enrolled_{field}", field) for field in ENROLLED_FIELDS},
@@ -109,7 +113,9 @@ class BankRefresh(Job):
             last_id = table.read().selectExpr("coalesce(max(bank_file_dtl_id), 0)").scalar()
             changed = self.plan.where("refresh_action <> 'unchanged'")
             numbered = number_in_any_order(changed, "position", ["organizationidentifier"])
-            table.append(numbered.withColumn("bank_file_dtl_id", last_id + F.col("position")), self.label)
+            table.append(
+                numbered.withColumn("bank_file_dtl_id", last_id + F.col("position")), self.label
+            )
         return summary
 
 

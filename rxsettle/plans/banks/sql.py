@@ -18,7 +18,8 @@ BANK_CHANGE_EXTRACT = f"SELECT * EXCLUDE (refresh_ts) {_CHANGED} AND {IS_COMPLET
 
 BANK_EXTRACT_REJECTS = f"""
 SELECT bank_file_dtl_id, payeeid, organizationidentifier, refresh_ts,
-       concat_ws(',', {each("CASE WHEN @ IS NULL THEN '@' END", MANDATORY_COLUMNS)}) AS missing_fields
+       concat_ws(',', {each("CASE WHEN @ IS NULL THEN '@' END", MANDATORY_COLUMNS)})
+           AS missing_fields
 {_CHANGED} AND missing_fields <> ''
 """
 
@@ -28,7 +29,8 @@ SELECT *, CASE WHEN refresh_ts IS NULL THEN 'undated' WHEN run_ts IS NULL THEN '
 FROM (
     SELECT bank_file_dtl_id, payeeid, refresh_ts,
            (SELECT min(insert_ts) FROM file_log
-            WHERE claim_file_type_cd = '006' AND insert_ts + INTERVAL 5 MINUTE >= refresh_ts) AS run_ts
+            WHERE claim_file_type_cd = '006' AND insert_ts + INTERVAL 5 MINUTE >= refresh_ts)
+                AS run_ts
     FROM payee_banks
 )
 """
@@ -80,7 +82,8 @@ holdings AS (
     SELECT payeeid, [routingtransitnumber, accountnumber] FROM records
     WHERE trim(routingtransitnumber, ' ') <> '' AND trim(accountnumber, ' ') <> ''
 ), links AS (
-    SELECT DISTINCT a.payeeid AS one, b.payeeid AS other FROM holdings a JOIN holdings b USING (held)
+    SELECT DISTINCT a.payeeid AS one, b.payeeid AS other FROM holdings a JOIN holdings b
+               USING (held)
 ), reach AS (
     SELECT DISTINCT payeeid, payeeid AS reached FROM records
     UNION

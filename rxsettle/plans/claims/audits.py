@@ -31,7 +31,8 @@ def orphan_row_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The claim keys in details, replies and history that name no stored claim."""
     tables = Tables(spark, source)
     references = (
-        tables[name].withColumnsRenamed(TO_CLAIM_KEY).select(F.lit(name).alias("table_name"), *CLAIM_KEY)
+        tables[name].withColumnsRenamed(TO_CLAIM_KEY)
+        .select(F.lit(name).alias("table_name"), *CLAIM_KEY)
         for name in ["claim_details", "claim_replies", "claim_history"]
     )
     reasons = {
@@ -73,7 +74,10 @@ def refund_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         .where("paid_amt IS NOT NULL")
         .join(newest_replies(tables, ["mra_rfnd_amt"]), CLAIM_KEY, "left")
         .selectExpr(
-            *["received_id", "mfr_id", "mra_rfnd_amt AS offered_amt", "paid_amt"],
+            "received_id",
+            "mfr_id",
+            "mra_rfnd_amt AS offered_amt",
+            "paid_amt",
             *(f"CAST({gap} AS decimal(38,2)) AS {name}" for name, gap in MONEY_GAPS.items()),
         )
         .where(" OR ".join(f"{name} IS DISTINCT FROM 0" for name in MONEY_GAPS))
@@ -94,7 +98,9 @@ def adjustment_chain_roots(spark: SparkSession, source: Source) -> DataFrame:
     )
     references = materialize(lookup(adjustments, owners, ["number"]).drop("number"))
     dangling = references.where("parent IS NULL").selectExpr("node", "node AS root", "0L AS depth")
-    status = first_that_applies({"loop": F.isnull("root"), "dangling": F.col("dangles")}, "complete")
+    status = first_that_applies(
+        {"loop": F.isnull("root"), "dangling": F.col("dangles")}, "complete"
+    )
     chains = (
         chain_roots(references.where("parent IS NOT NULL"))
         .unionByName(dangling)

@@ -33,7 +33,11 @@ def location_transitions(spark: SparkSession, source: Source) -> DataFrame:
             stays.where("next_state IS NOT NULL")
             .withColumnsRenamed(dict(zip(["claim_loctn_cd", "next_state"], route)))
             .groupBy(*CLAIM_KEY, *route)
-            .agg(F.count("*").alias("moves"), F.sum(wait).alias("total"), F.max(wait).alias("longest"))
+            .agg(
+                F.count("*").alias("moves"),
+                F.sum(wait).alias("total"),
+                F.max(wait).alias("longest"),
+            )
         )
 
     moves = located_moves(Tables(spark, source)["claim_history"])
@@ -72,7 +76,9 @@ def daily_location_backlog(
     return (
         ordinary.unionByName(latest_by(hot, [*CLAIM_KEY, "day"], MOVE_ORDER))
         .withColumn("left_loctn_cd", F.lag("claim_loctn_cd").over(by_claim))
-        .selectExpr("day", "stack(2, claim_loctn_cd, 1, left_loctn_cd, -1) AS (claim_loctn_cd, step)")
+        .selectExpr(
+            "day", "stack(2, claim_loctn_cd, 1, left_loctn_cd, -1) AS (claim_loctn_cd, step)"
+        )
         .where("claim_loctn_cd IS NOT NULL")
         .groupBy("claim_loctn_cd", "day")
         .agg(F.sum("step").alias("net"))

@@ -8,8 +8,9 @@ _MOVES = "FROM claim_history WHERE claim_loctn_cd IS NOT NULL"
 _BY_CLAIM = f"(PARTITION BY {_KEY} ORDER BY insert_ts, claim_loctn_cd)"
 
 LOCATION_TRANSITIONS = f"""
-WITH stays AS ({_MOVES} QUALIFY claim_loctn_cd IS DISTINCT FROM lag(claim_loctn_cd) OVER {_BY_CLAIM}),
-moves AS (
+WITH stays AS (
+    {_MOVES} QUALIFY claim_loctn_cd IS DISTINCT FROM lag(claim_loctn_cd) OVER {_BY_CLAIM}
+), moves AS (
     SELECT {_KEY}, claim_loctn_cd AS from_loctn_cd, lead(claim_loctn_cd) OVER w AS to_loctn_cd,
            (epoch_us(lead(insert_ts) OVER w) - epoch_us(insert_ts)) / 1e6 AS wait
     FROM stays WINDOW w AS {_BY_CLAIM}
@@ -89,7 +90,8 @@ SELECT received_id, mfr_id, mra_rfnd_amt AS offered_amt, paid_amt,
        (paid_amt - disb_amt)::DECIMAL(38,2) AS payment_gap,
        (monies_paid + coalesce(credit_applied, 0) - paid_amt)::DECIMAL(38,2) AS cash_gap
 FROM claims JOIN claim_details USING ({_KEY})
-LEFT JOIN ({LATEST_REPLY_STRICT}) ON received_id = claim_received_id AND received_dt = claim_received_dt
+LEFT JOIN ({LATEST_REPLY_STRICT}) ON received_id = claim_received_id
+    AND received_dt = claim_received_dt
 WHERE paid_amt IS NOT NULL
   AND (offer_gap = 0 AND request_gap = 0 AND payment_gap = 0 AND cash_gap = 0) IS NOT TRUE
 """
@@ -97,7 +99,8 @@ WHERE paid_amt IS NOT NULL
 ADJUSTMENT_CHAIN_ROOTS = """
 WITH RECURSIVE parents AS (
     SELECT c.received_id, c.xref_internal_claim_num AS xref, min(p.received_id) AS parent
-    FROM claims c LEFT JOIN claims p ON p.internal_claim_num = c.xref_internal_claim_num GROUP BY ALL
+    FROM claims c LEFT JOIN claims p ON p.internal_claim_num = c.xref_internal_claim_num
+    GROUP BY ALL
 ), descent AS (
     SELECT received_id, received_id AS root_received_id, 0 AS depth,
            CASE WHEN xref IS NULL THEN 'complete' ELSE 'dangling' END AS status

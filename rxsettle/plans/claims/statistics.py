@@ -35,7 +35,9 @@ def manufacturer_drug_pairs(spark: SparkSession, source: Source) -> DataFrame:
     number = parse_digits("mfr_id", "bigint", max_digits=18)
     return (
         number_in_order(pairs, "sort_no", [number.asc_nulls_last(), *PAIR])
-        .join(tables.codes("mfr", "mfr_id", maps_to="mfr_ref_id", label="mfr_name"), "mfr_id", "left")
+        .join(
+            tables.codes("mfr", "mfr_id", maps_to="mfr_ref_id", label="mfr_name"), "mfr_id", "left"
+        )
         .select(*PAIR, "mfr_ref_id", "mfr_name", "listed", "claim_count", "sort_no")
     )
 
@@ -111,6 +113,10 @@ def approx_settlement_quantiles(
         )
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("n", "percentile"))
         .selectExpr(
-            "mfr_id", "percentile", "claim_count", "amounts[n] AS paid_amt", "days[n] AS days_to_pay"
+            "mfr_id",
+            "percentile",
+            "claim_count",
+            "amounts[n] AS paid_amt",
+            "days[n] AS days_to_pay",
         )
     )

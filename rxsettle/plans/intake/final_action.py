@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rxsettle.functions.dates import wall_clock
 from rxsettle.job import Job, Summary
+from rxsettle.operators.joins import lookup
 from rxsettle.operators.latest import latest_by
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.sinks.file_ledger import COMPLETED, FileLedger
@@ -63,8 +64,7 @@ class FinalActionMerge(Job):
         file_count = self.plan.count()
         if file_count:
             actions = (
-                self.tables["claim_landing"]
-                .join(self.plan, "file_name", "left_semi")
+                lookup(self.tables["claim_landing"], self.plan, ["file_name"], "left_semi")
                 .selectExpr(
                     *(f"trim({name}) AS {name}" for name in FILL + _CONTENT),
                     *_ARRIVAL,

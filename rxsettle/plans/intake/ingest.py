@@ -51,7 +51,9 @@ class ClaimIngest(Job):
             self.plan.where("reason IS NULL"),
             [*_IDENTITY, "data_src_cd", "curr_claim_stus_cd", *LANDING_FIELDS],
             received_dt=self.run.today,
-            internal_claim_num=claim_number(F.col("data_src_cd"), self.run.time, F.col("received_id")),
+            internal_claim_num=claim_number(
+                F.col("data_src_cd"), self.run.time, F.col("received_id")
+            ),
             curr_claim_stus_cd=F.lit(INGESTED_STATUS),
             pde_rcvd_dt=parse_compact_date("pde_rcvd_dt"),
             dos=parse_compact_date("dos"),

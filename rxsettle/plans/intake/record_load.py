@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,15 @@ from rxsettle.functions.dates import parse_compact_date
 from rxsettle.functions.numbers import parse_digits, parse_thousandths
 from rxsettle.job import Job, Summary
 from rxsettle.operators.columns import project, tally
+from rxsettle.operators.joins import lookup
+from rxsettle.operators.layout import Field, violations
 from rxsettle.plans.intake.screening import DEFAULT_SOURCE_CODE, with_source_code
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.sinks.file_ledger import COMPLETED, REJECTED, FileLedger, file_outcomes
 from rxsettle.sinks.table import Table
 from rxsettle.sources.file_names import CLAIM_FILE
 from rxsettle.sources.schemas import CLAIM_WARNING_COLUMNS, WARNING_CODE_FIELDS
-from rxsettle.sources.tables import Source
+from rxsettle.sources.tables import Source, Tables
 from rxsettle.workspace import Workspace
 
 LOADED_STATUS = "ING"
@@ -46,6 +49,20 @@ TRIMMED_FIELDS = {
     "pkg_audt_key_id": "pkg_audt_key_id",
     "phrmcy_srvc_type_cd": "phrmcy_srvc_type_cd",
 }
+# How many characters the text columns of the claim table hold.
+COLUMN_LENGTHS = {
+    "src_claim_stus_ref_cd": 255,
+    "rx_srvc_ref_num": 255,
+    "ndc_cd": 255,
+    "orig_submitting_contract_num": 255,
+    "claim_control_num": 255,
+    "card_holder_id": 255,
+    "prescriber_id": 255,
+    **dict.fromkeys(CLAIM_WARNING_COLUMNS, 255),
+    "pde_rcvd_dt": 8,
+    "pde_rcvd_tm": 6,
+    "phrmcy_srvc_type_cd": 2,
+}
 _COLUMNS = f"""
     file_name row_no received_dt file_header_ts data_src_cd curr_claim_stus_cd
     medicare_src_of_coverage src_claim_stus_ref_cd srvc_dt rx_srvc_ref_num fill_num srvc_npi_num
@@ -55,8 +72,19 @@ _COLUMNS = f"""
 """.split()
 
 
-def typed_claims(records: DataFrame, run: Run) -> DataFrame:
-    """Map records, which carry ``file_header_ts`` and ``data_src_cd``; a bad value gives null."""
+def claim_files(tables: Tables) -> DataFrame:
+    """The landed claim files, each with its status and what its name says."""
+    return (
+        with_source_code(tables, file_outcomes(tables["claim_landing"], CLAIM_FILE.accepted))
+        .fillna(DEFAULT_SOURCE_CODE, ["data_src_cd"])
+        .withColumn("file_header_ts", CLAIM_FILE.sent_at)
+    )
+
+
+def typed_claims(tables: Tables, files: DataFrame, run: Run) -> DataFrame:
+    """The records of the well-named ``files`` as claims. A bad value gives null."""
+    accepted = files.where(F.col("status") == COMPLETED)
+    records = lookup(tables["claim_landing"], accepted, ["file_name"], "inner")
     npi, ncpdp_id = pharmacy_ids(
         F.col("srvc_prov_id_qlfr"),
         F.trim("srvc_prov_id"),
@@ -74,51 +102,68 @@ def typed_claims(records: DataFrame, run: Run) -> DataFrame:
         src_claim_type_cd=claim_type("adjstmt_dltn_cd"),
         quantity_dispensed=parse_thousandths("quantity_dispensed"),
         indicator_340b_yn=parse_flag("indicator_340b_yn"),
-        **{name: parse_digits(name, "int") for name in ["fill_num", "days_supply", "pde_error_cnt"]},
-        **{name: parse_digits(name, "bigint") for name in ["srvc_npi_num", "ncpdp_id", "pkg_audt_key_id"]},
+        **{
+            name: parse_digits(name, "int") for name in ["fill_num", "days_supply", "pde_error_cnt"]
+        },
+        **{
+            name: parse_digits(name, "bigint")
+            for name in ["srvc_npi_num", "ncpdp_id", "pkg_audt_key_id"]
+        },
     )
 
 
+@dataclass
 class RecordLoad(Job):
-    """Append the records of new, well-named files to ``loaded_claims``.
+    """Append the records of new, well-named files to the table ``target``.
 
     The plan is only the list of files, so each name is parsed once and each record written once.
     """
 
     name = "record_load"
 
+    target: str = "loaded_claims"
+
     def select(self) -> DataFrame:
-        landed = FileLedger(self).pending(self.tables["claim_landing"])
-        return (
-            with_source_code(self.tables, file_outcomes(landed, CLAIM_FILE.accepted))
-            .fillna(DEFAULT_SOURCE_CODE, ["data_src_cd"])
-            .withColumn("file_header_ts", CLAIM_FILE.sent_at)
-        )
+        return FileLedger(self).pending(claim_files(self.tables))
 
     @cached_property
     def claims(self) -> DataFrame:
-        accepted = self.plan.where(F.col("status") == COMPLETED)
         user, now = F.lit(LOAD_USER_ID).cast("bigint"), self.run.now
         audit = {"insert_user_id": user, "insert_ts": now, "update_user_id": user, "update_ts": now}
-        records = self.tables["claim_landing"].join(accepted, "file_name")
-        return typed_claims(records, self.run).withColumns(audit)
+        return typed_claims(self.tables, self.plan, self.run).withColumns(audit)
 
     @property
-    def target(self) -> Table:
-        return self.workspace.table("loaded_claims", self.claims.schema)
+    def table(self) -> Table:
+        return self.workspace.table(self.target, self.claims.schema)
 
     def deliver(self) -> Summary:
-        summary = tally(self.plan, **{state: f"status = '{state}'" for state in (COMPLETED, REJECTED)})
+        summary = tally(
+            self.plan, **{state: f"status = '{state}'" for state in (COMPLETED, REJECTED)}
+        )
         if any(summary.values()):
-            self.target.append(self.claims, self.label)
+            self.table.append(self.claims, self.label)
             FileLedger(self).record(self.plan)
         return summary
 
 
 def claim_record_load(
-    spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run: Run = DEFAULT_RUN,
+    target: str = RecordLoad.target,
 ) -> DataFrame:
-    """Load landed records as typed claims, with source and time from the file name; returns them."""
-    job = RecordLoad(Workspace(spark, source, output), run)
+    """Load landed records as typed claims, dated by their file's name; returns them."""
+    job = RecordLoad(Workspace(spark, source, output), run, target=target)
     job.execute()
-    return job.target.read_load(job.label).selectExpr(*_COLUMNS)
+    return job.table.read_load(job.label).selectExpr(*_COLUMNS)
+
+
+def claim_length_check(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Count, per landed file and claim column, the values that are too long for that column.
+
+    Parquet takes any length, but a claim database would refuse the whole load for one of them.
+    """
+    tables = Tables(spark, source)
+    layout = [Field(name, max_length=length) for name, length in COLUMN_LENGTHS.items()]
+    return violations(typed_claims(tables, claim_files(tables), run), layout, ["file_name"])

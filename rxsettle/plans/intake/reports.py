@@ -24,7 +24,7 @@ PARQUET_FEED = "parquet"
 def landing_file_gate(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """Accept or reject claim and feedback files by name; the rejected are listed under ``error``."""
+    """Accept or reject claim and feedback files by name; rejects are listed under ``error``."""
     workspace = Workspace(spark, source, output)
     claim_files = with_source_code(
         workspace, _named_files(workspace["claim_landing"], PARQUET_FEED, CLAIM_FILE)
@@ -32,7 +32,11 @@ def landing_file_gate(
     feedback_files = _named_files(workspace.feed("feedback"), "feedback", FEEDBACK_FILE)
     files = materialize(
         claim_files.unionByName(feedback_files, allowMissingColumns=True).selectExpr(
-            *["feed", "file_name", "accepted", "env", "file_ts"],
+            "feed",
+            "file_name",
+            "accepted",
+            "env",
+            "file_ts",
             "IF(accepted, data_src_cd, NULL) AS data_src_cd",
             "row_count",
         )
@@ -96,7 +100,11 @@ def landing_character_profile(spark: SparkSession, source: Source) -> DataFrame:
     }
     odd_values = (
         with_parsed(records, "suspect", has_special(LANDING_FIELDS, ALPHANUMERIC))
-        .select("file_name", "suspect", F.posexplode(F.array(*LANDING_FIELDS)).alias("field_no", "value"))
+        .select(
+            "file_name",
+            "suspect",
+            F.posexplode(F.array(*LANDING_FIELDS)).alias("field_no", "value"),
+        )
         .where((F.col("value") == "") | (F.col("suspect") & is_special("value", ALPHANUMERIC)))
         .groupBy(*field)
         .agg(*(F.count_if(applies).alias(name) for name, applies in oddities.items()))
@@ -123,8 +131,14 @@ def landing_error_codes(spark: SparkSession, source: Source) -> DataFrame:
         .selectExpr("*", f"posexplode(array({codes})) AS (position, error_cd)")
         .where("error_cd IS NOT NULL")
         .selectExpr(
-            *["file_name", "row_no", "position + 1 AS slot", "clm_cntl_num", "error_cd"],
-            *["codes_found", "codes_declared", "codes_found <=> codes_declared AS count_matches"],
+            "file_name",
+            "row_no",
+            "position + 1 AS slot",
+            "clm_cntl_num",
+            "error_cd",
+            "codes_found",
+            "codes_declared",
+            "codes_found <=> codes_declared AS count_matches",
         )
     )
 
@@ -188,5 +202,10 @@ def approx_heavy_pharmacies(spark: SparkSession, source: Source, percent: int =
 def _named_files(landed: DataFrame, feed: str, name: FileName) -> DataFrame:
     files = landed.groupBy("file_name").agg(F.count("*").alias("row_count"))
     return files.withColumns(
-        {"feed": F.lit(feed), "accepted": name.accepted, "env": name.environment, "file_ts": name.sent_at}
+        {
+            "feed": F.lit(feed),
+            "accepted": name.accepted,
+            "env": name.environment,
+            "file_ts": name.sent_at,
+        }
     )

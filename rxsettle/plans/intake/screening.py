@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxsettle.functions.rules import first_that_applies
 from rxsettle.functions.text import has_special, special_fields
+from rxsettle.operators.joins import lookup
 from rxsettle.operators.repeats import mark_repeats
 from rxsettle.operators.running import SUM, id_block, running, running_overall
 from rxsettle.run import DEFAULT_RUN, Run
@@ -62,7 +63,7 @@ def with_received_ids(records: DataFrame, positions: DataFrame, last_id: int) ->
         records = running(records, ["file_name"], id_block("row_no"), ["row_no"], counter)
         rank = F.col("rank")
     return (
-        records.join(files, "file_name", "left")
+        lookup(records, files, ["file_name"])
         .withColumn("received_id", F.expr("through - size") + rank + last_id)
         .drop("size", "low", "high", "through", "rank")
     )

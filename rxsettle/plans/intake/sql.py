@@ -2,13 +2,15 @@
 
 from itertools import accumulate
 
+from rxsettle.plans.intake.record_load import COLUMN_LENGTHS
 from rxsettle.sources.fixed_width import CLAIM_LINE
 from rxsettle.sources.schemas import CLAIM_FIELDS, LANDING_FIELDS, WARNING_CODE_FIELDS
 from rxsettle.sources.sql import CLAIM_FILE_NAME, FEEDBACK_FILE_NAME, compact_date, each
 
 
 def _number(text: str, data_type: str) -> str:
-    return f"CASE WHEN trim({text}, ' ') SIMILAR TO '[0-9]+' THEN try_cast({text} AS {data_type}) END"
+    return f"""CASE WHEN trim({text}, ' ') SIMILAR TO '[0-9]+'
+                    THEN try_cast({text} AS {data_type}) END"""
 
 
 _SOURCE_CODE = """(SELECT maps_to FROM ref_codes
@@ -31,7 +33,8 @@ SELECT *,
             WHEN first_row_no <> row_no THEN 'duplicate'
             WHEN special_fields <> '' THEN 'special_char' END AS reason,
        (SELECT coalesce(max(received_id), 0) FROM claims)
-       + row_number() OVER (PARTITION BY data_src_cd IS NULL ORDER BY file_name, row_no) AS received_id
+       + row_number() OVER (PARTITION BY data_src_cd IS NULL ORDER BY file_name, row_no)
+           AS received_id
 FROM judged
 """
 
@@ -92,6 +95,13 @@ SELECT file_name, row_no, DATE '2026-07-01' AS received_dt, {_SENT_AT} AS file_h
 FROM records
 """
 
+CLAIM_LENGTH_CHECK = f"WITH typed AS MATERIALIZED ({CLAIM_RECORD_LOAD}) " + " UNION ALL ".join(
+    f"""SELECT file_name, '{name}' AS field_name, 'length' AS rule,
+               count(*) FILTER (length({name}) > {length}) AS violations, count(*) AS file_lines
+        FROM typed GROUP BY file_name HAVING violations > 0"""
+    for name, length in COLUMN_LENGTHS.items()
+)
+
 _LINE_FIELDS = [part.name for part in CLAIM_LINE]
 _CUTS = ", ".join(
     f"trim(substr(coalesce(body, ''), {start}, {part.width}), ' ') AS {part.name}"
@@ -148,7 +158,8 @@ WITH files AS (
 )
 SELECT feed, file_name, accepted, CASE WHEN accepted THEN split_part(file_name, '_', 2) END AS env,
        CASE WHEN accepted THEN {_SENT_AT} END AS file_ts,
-       CASE WHEN accepted AND feed = 'parquet' THEN coalesce({_SOURCE_CODE}, '0') END AS data_src_cd,
+       CASE WHEN accepted AND feed = 'parquet' THEN coalesce({_SOURCE_CODE}, '0') END
+           AS data_src_cd,
        row_count
 FROM files
 """
@@ -220,7 +231,8 @@ FROM arrivals GROUP BY ALL
 """
 
 HEAVY_PHARMACIES = """
-SELECT id AS srvc_prov_id, count(*) AS record_count, (sum(count(*)) OVER ())::BIGINT AS total_records
+SELECT id AS srvc_prov_id, count(*) AS record_count, (sum(count(*)) OVER ())::BIGINT
+           AS total_records
 FROM (SELECT trim(srvc_prov_id, ' ') AS id FROM claim_landing) WHERE id <> '' GROUP BY id
 QUALIFY record_count * 100 >= total_records
 """

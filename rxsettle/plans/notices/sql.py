@@ -20,7 +20,8 @@ FROM ({DETAILED_CLAIMS}) WHERE curr_loctn_cd = '011' AND mfr_ref_id IS NOT NULL
 """
 
 RENOTICE_ROWS = f"""
-SELECT received_id, received_dt, mfr_id, mfr_ref_id, mfr_name, drug_id, mrn_process_dt AS process_dt,
+SELECT received_id, received_dt, mfr_id, mfr_ref_id, mfr_name, drug_id, mrn_process_dt
+           AS process_dt,
        '090' AS transaction_cd, internal_claim_num, {LINE_FIELDS}, {each("@", REPLY_ERROR_COLUMNS)}
 FROM ({DETAILED_CLAIMS}) JOIN ({AGREED_LATEST_REPLIES}) USING (received_id, received_dt)
 WHERE curr_loctn_cd = '012' AND mfr_ref_id IS NOT NULL
@@ -53,7 +54,8 @@ WITH reported AS (
         FROM ({REPLY_ERROR_ROWS}) n JOIN claim_replies USING (mra_received_id)
     ) WHERE mfr_id IS NOT NULL AND drug_id IS NOT NULL AND internal_claim_num IS NOT NULL
 )
-SELECT ['first', 'repeat', 'error'][kind_no] AS line_kind, received_id, received_dt, mra_received_id,
+SELECT ['first', 'repeat', 'error'][kind_no] AS line_kind, received_id, received_dt,
+       mra_received_id,
        * EXCLUDE (kind_no, received_id, received_dt, mra_received_id) REPLACE (
            last_value(process_dt IGNORE NULLS) OVER (
                PARTITION BY mfr_id, drug_id
@@ -78,7 +80,8 @@ WITH lines AS MATERIALIZED (
 
 NOTICED_CLAIMS = f"""
 SELECT received_id, received_dt, internal_claim_num, mfr_id, drug_id, transaction_cd,
-       CASE WHEN {mapped("txn_reply", "transaction_cd")} = 'Y' THEN '051' ELSE '052' END AS claim_msg_cd
+       CASE WHEN {mapped("txn_reply", "transaction_cd")} = 'Y' THEN '051' ELSE '052' END
+           AS claim_msg_cd
 FROM (FROM ({FIRST_NOTICE_ROWS}) UNION ALL BY NAME FROM ({RENOTICE_ROWS}))
 WHERE drug_id IS NOT NULL AND internal_claim_num IS NOT NULL
 """
@@ -86,7 +89,8 @@ WHERE drug_id IS NOT NULL AND internal_claim_num IS NOT NULL
 NOTICE_STATE_UPDATE = f"""
 SELECT received_id, received_dt, claim_msg_cd,
        coalesce({mapped("msg_loctn", "claim_msg_cd")}, curr_loctn_cd) AS curr_loctn_cd,
-       coalesce(mrn_process_dt, CASE WHEN claim_msg_cd IS NOT NULL THEN {RUN_DAY} END) AS mrn_process_dt,
+       coalesce(mrn_process_dt, CASE WHEN claim_msg_cd IS NOT NULL THEN {RUN_DAY} END)
+           AS mrn_process_dt,
        CASE WHEN claim_msg_cd IS NULL THEN update_ts ELSE {RUN_TIME} END AS update_ts
 FROM claims LEFT JOIN ({NOTICED_CLAIMS}) USING (received_id, received_dt)
 """

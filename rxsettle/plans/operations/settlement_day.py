@@ -50,10 +50,20 @@ def settlement_day_run(
             failure = StageFailed(stage.name, completed)
             log.error("%s: %s", run.id, failure)
             raise failure from error
+    report = _report(spark, completed).withColumn("run_ts", run.now)
+    days = workspace.table("settlement_days", report.schema)
+    days.append(report, run.id)
+    return days.read_load(run.id).drop("run_ts")
+
+
+def _report(spark: SparkSession, completed: dict[str, Summary]) -> DataFrame:
+    def status(summary: Summary) -> str:
+        return "done" if any(summary[figure] for figure in FIGURES) else "skipped"
+
     rows = (
         F.struct(
             F.lit(name).alias("stage"),
-            F.lit("done" if any(summary[figure] for figure in FIGURES) else "skipped").alias("status"),
+            F.lit(status(summary)).alias("status"),
             *(F.lit(summary[figure]).cast("bigint").alias(figure) for figure in FIGURES),
         )
         for name, summary in completed.items()

@@ -12,7 +12,8 @@ WITH stages(stage, rows_written, claims_moved, manifest_rows) AS (
            count(DISTINCT (mfr_id, drug_id))
     FROM ({CLAIM_NOTICE_JOB})
     UNION ALL
-    SELECT 'payment', count(*) FILTER (claim_msg_cd = '201') AS paid, count(claim_msg_cd), least(paid, 1)
+    SELECT 'payment', count(*) FILTER (claim_msg_cd = '201') AS paid, count(claim_msg_cd),
+           least(paid, 1)
     FROM ({PAYMENT_REQUEST_JOB})
     UNION ALL
     SELECT 'result', count(*), count(*), count(DISTINCT (mfr_id, drug_id)) FROM ({CLAIM_RESULT_JOB})
@@ -20,7 +21,8 @@ WITH stages(stage, rows_written, claims_moved, manifest_rows) AS (
     SELECT 'bank', count(*), 0, least(count(*), 1) FROM ({BANK_CHANGE_EXTRACT})
 )
 SELECT stage,
-       CASE WHEN rows_written + claims_moved + manifest_rows = 0 THEN 'skipped' ELSE 'done' END AS status,
+       CASE WHEN rows_written + claims_moved + manifest_rows = 0 THEN 'skipped' ELSE 'done' END
+           AS status,
        rows_written, claims_moved, manifest_rows
 FROM stages
 """

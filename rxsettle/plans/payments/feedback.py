@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,14 @@ _VALID = "outcome = 'valid'"
 _UNKNOWN = "outcome = 'unknown_payee'"
 
 
+@dataclass
 class FeedbackLoad(Job):
     """Append the reports on known payees from well-named files to the feedback table."""
 
     name = "feedback_load"
 
+    target: str = "bank_feedback"
+
     def select(self) -> DataFrame:
         lines = FileLedger(self).pending(self.tables.feed("feedback"))
         return screen_feedback(lines, self.tables["payee_banks"]).drop("body")
@@ -48,7 +53,7 @@ class FeedbackLoad(Job):
             invalid_folder = self.workspace.path("invalid", self.label)
             together(
                 self.spark,
-                lambda: self.workspace.append("bank_feedback", self.reports, self.label),
+                lambda: self.workspace.append(self.target, self.reports, self.label),
                 lambda: self.storage.publish_csv(unknown, invalid_folder, "file_name"),
             )
             FileLedger(self).record(file_outcomes(self.plan, FEEDBACK_FILE.accepted))
@@ -56,10 +61,14 @@ class FeedbackLoad(Job):
 
 
 def feedback_file_load(
-    spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run: Run = DEFAULT_RUN,
+    target: str = FeedbackLoad.target,
 ) -> DataFrame:
     """Load the bank's feedback files; returns the records that were appended."""
-    job = FeedbackLoad(Workspace(spark, source, output), run)
+    job = FeedbackLoad(Workspace(spark, source, output), run, target=target)
     job.execute()
     return job.reports.drop("insert_ts")
 

@@ -30,7 +30,9 @@ _NEVER_HELD = "hold_dt IS NULL AND release_dt IS NULL"
 
 def by_release(today: Column) -> Column:
     """A payee that was ever held is paid only once its release date has come."""
-    return first_that_applies({IMMEDIATE: F.expr(_NEVER_HELD), DUE: F.col("release_dt") <= today}, HELD)
+    return first_that_applies(
+        {IMMEDIATE: F.expr(_NEVER_HELD), DUE: F.col("release_dt") <= today}, HELD
+    )
 
 
 def by_hold_date(today: Column) -> Column:
@@ -111,7 +113,9 @@ class HoldRelease(Job):
         released, *_ = together(
             self.spark,
             moves.count,
-            lambda: move_claims(workspace, moves, [Location.HELD], label, **updated_by_job(self.run)),
+            lambda: move_claims(
+                workspace, moves, [Location.HELD], label, **updated_by_job(self.run)
+            ),
             lambda: workspace.append("claim_history", history, label),
             lambda: workspace.append("claim_messages", history, label),
         )

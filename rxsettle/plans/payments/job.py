@@ -81,7 +81,9 @@ class PaymentJob(Job):
         return payment_decisions(self.tables, self.run, self.hold_rule)
 
     def deliver(self) -> Summary:
-        summary = tally(self.plan, rows_written=_PAID, claims_moved=_MOVED, invalid=f"NOT ({_MOVED})")
+        summary = tally(
+            self.plan, rows_written=_PAID, claims_moved=_MOVED, invalid=f"NOT ({_MOVED})"
+        )
         steps = []
         if summary["rows_written"]:
             file = self.publish()
@@ -96,7 +98,9 @@ class PaymentJob(Job):
     def publish(self) -> DataFrame:
         """Write the bank's file."""
         name = f"hub_{self.run.environment}_PaymentRequestData_{self.run.stamp}.parquet"
-        return publish_file(self, self.plan.where(_PAID).select(*FILE_COLUMNS), PAYMENT_FOLDER, name)
+        return publish_file(
+            self, self.plan.where(_PAID).select(*FILE_COLUMNS), PAYMENT_FOLDER, name
+        )
 
     def _move_claims(self) -> None:
         workspace, label = self.workspace, self.label

@@ -30,11 +30,13 @@ def pharmacy_billing_anomalies(
 
     A pharmacy's claims for a drug are compared with all other claims for that drug from the same
     class of dispenser, so neither its mix of drugs nor its own weight moves the benchmark. Each
-    ``*_z`` is its total excess in standard errors. ``score`` is the greatest in size, ``main_signal``
-    names that one, and ``flagged`` says whether it reaches ``threshold``.
+    ``*_z`` is its total excess in standard errors. ``score`` is the greatest in size,
+    ``main_signal`` names that one, and ``flagged`` says whether it reaches ``threshold``.
     """
     tables = Tables(spark, source)
-    versions = tables["pharmacies"].selectExpr("npi AS srvc_npi_num", "hstry_vrsn_dt", "dspnsr_cls_cd")
+    versions = tables["pharmacies"].selectExpr(
+        "npi AS srvc_npi_num", "hstry_vrsn_dt", "dspnsr_cls_cd"
+    )
     classes = latest_by(versions, ["srvc_npi_num"], ["hstry_vrsn_dt", "dspnsr_cls_cd"])
     moments = {
         f"{name}_{power}": F.expr(f"coalesce(sum(pow({value}, {power})), 0)")
@@ -42,7 +44,9 @@ def pharmacy_billing_anomalies(
         for power in range(3)
     }
     own = (
-        tables.with_details(tables["claims"].where("srvc_npi_num IS NOT NULL AND drug_id IS NOT NULL"))
+        tables.with_details(
+            tables["claims"].where("srvc_npi_num IS NOT NULL AND drug_id IS NOT NULL")
+        )
         .groupBy("srvc_npi_num", "drug_id")
         .agg(F.count("*").alias("claims"), *(total.alias(name) for name, total in moments.items()))
     )

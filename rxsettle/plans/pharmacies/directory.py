@@ -47,11 +47,17 @@ def pharmacy_directory_changes(spark: SparkSession, source: Source) -> DataFrame
         .agg(*(F.max(name).alias(name) for name in WATCHED_FIELDS))
         .withColumn("previous", F.lag(F.struct("hstry_vrsn_dt", *WATCHED_FIELDS)).over(timeline))
         .where("previous IS NOT NULL")
-        .selectExpr("*", f"stack({len(WATCHED_FIELDS)}, {pairs}) AS (field_name, old_value, new_value)")
+        .selectExpr(
+            "*", f"stack({len(WATCHED_FIELDS)}, {pairs}) AS (field_name, old_value, new_value)"
+        )
         .where("old_value IS DISTINCT FROM new_value")
         .selectExpr(
-            *["ncpdp_id", "hstry_vrsn_dt", "field_name"],
-            *["previous.hstry_vrsn_dt AS previous_vrsn_dt", "old_value", "new_value"],
+            "ncpdp_id",
+            "hstry_vrsn_dt",
+            "field_name",
+            "previous.hstry_vrsn_dt AS previous_vrsn_dt",
+            "old_value",
+            "new_value",
         )
     )
 
@@ -78,5 +84,7 @@ def claim_pharmacy_check(spark: SparkSession, source: Source) -> DataFrame:
         lookup(tables["claims"], entries, ["srvc_npi_num"])
         .withColumn("problem", first_that_applies(problems))
         .where("problem IS NOT NULL")
-        .select("received_id", "srvc_npi_num", "srvc_dt", "problem", "store_open_dt", "store_clsr_dt")
+        .select(
+            "received_id", "srvc_npi_num", "srvc_dt", "problem", "store_open_dt", "store_clsr_dt"
+        )
     )

@@ -63,5 +63,6 @@ SELECT srvc_npi_num, peer_class, claim_count,
        CASE score WHEN abs(quantity_z) THEN 'quantity' WHEN abs(adjustment_z) THEN 'adjustment'
             WHEN abs(refund_z) THEN 'refund' END AS main_signal,
        score >= 4 AS flagged
-FROM (SELECT * REPLACE (round(z, 4) AS z) FROM scored) GROUP BY srvc_npi_num, peer_class, claim_count
+FROM (SELECT * REPLACE (round(z, 4) AS z) FROM scored)
+GROUP BY srvc_npi_num, peer_class, claim_count
 """

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from rxsettle.sources.tables import Source, Tables
 from rxsettle.workspace import Workspace
 
 
+@dataclass
 class PriceLoad(Job):
     """Judge every new ``.psv`` file, and let the newest sound one replace the price table.
 
@@ -26,9 +29,11 @@ class PriceLoad(Job):
 
     name = "price_load"
 
+    target: str = "negotiated_prices"
+
     @property
-    def target(self) -> Table:
-        return self.workspace.table("negotiated_prices", PRICE_SCHEMA)
+    def table(self) -> Table:
+        return self.workspace.table(self.target, PRICE_SCHEMA)
 
     def select(self) -> DataFrame:
         verdicts = price_file_verdicts(FileLedger(self).pending(self.tables.feed("price")))
@@ -41,19 +46,23 @@ class PriceLoad(Job):
             newest, loaded = _newest_completed(self.plan), _newest_completed(ledger.table.read())
             if loaded is None or newest > loaded:
                 lines = self.tables.feed("price").where(F.col("file_name") == newest)
-                self.target.replace(price_rows(lines), self.label)
+                self.table.replace(price_rows(lines), self.label)
         if any(summary.values()):
             ledger.record(self.plan)
         return summary
 
 
 def price_file_load(
-    spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run: Run = DEFAULT_RUN,
+    target: str = PriceLoad.target,
 ) -> DataFrame:
     """Load negotiated price files, of which a faulty one changes nothing; returns the table."""
-    job = PriceLoad(Workspace(spark, source, output), run)
+    job = PriceLoad(Workspace(spark, source, output), run, target=target)
     job.execute()
-    return job.target.read()
+    return job.table.read()
 
 
 def price_file_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,9 +95,14 @@ def price_file_changes(spark: SparkSession, source: Source) -> DataFrame:
         .where("change_kind IS NOT NULL AND file_no > 1")
         .join(files, "file_no")
         .selectExpr(
-            *["file_name", "ndc_cd", "mfp_eff_dt", "change_kind"],
-            *["old.mfp_per_unit AS old_per_unit", "new.mfp_per_unit AS new_per_unit"],
-            *["old.mfp_end_dt AS old_end_dt", "new.mfp_end_dt AS new_end_dt"],
+            "file_name",
+            "ndc_cd",
+            "mfp_eff_dt",
+            "change_kind",
+            "old.mfp_per_unit AS old_per_unit",
+            "new.mfp_per_unit AS new_per_unit",
+            "old.mfp_end_dt AS old_end_dt",
+            "new.mfp_end_dt AS new_end_dt",
         )
     )
 

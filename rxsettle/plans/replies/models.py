@@ -76,7 +76,9 @@ def reply_refusal_model(
         f"{folder}/pharmacies",
         lambda: model.transform(known).groupBy("srvc_npi_num").agg(F.expr(f"{offset} AS offset")),
     )
-    return lookup(model.transform(claims.where("NOT is_past")), offsets, ["srvc_npi_num"]).selectExpr(
+    return lookup(
+        model.transform(claims.where("NOT is_past")), offsets, ["srvc_npi_num"]
+    ).selectExpr(
         "received_id", "refused", "1 / (1 + exp(-linear - coalesce(offset, 0))) AS score"
     )
 
@@ -135,7 +137,9 @@ def _stored_model(
     def fit(draft: str) -> None:
         # One neutral claim makes sure that a fit exists, however little is known.
         prior = storage.spark.range(1).selectExpr("array('prior')", "0.5D", "1L")
-        cells = known.groupBy("terms").agg(F.avg("label").alias("label"), F.count("*").alias("claims"))
+        cells = known.groupBy("terms").agg(
+            F.avg("label").alias("label"), F.count("*").alias("claims")
+        )
         cells = materialize(cells.union(prior))
         regression = GeneralizedLinearRegression(
             family=family,

@@ -46,12 +46,14 @@ WHERE claim_file_metadata_id IS NOT NULL GROUP BY claim_file_metadata_id
 REPLY_ERROR_RANKING = f"""
 WITH carried AS (
     SELECT DISTINCT mfr_id, date_trunc('month', mra_received_dt)::DATE AS reply_month,
-           mra_received_id, internal_claim_num, unnest([{each("@", REPLY_ERROR_COLUMNS)}]) AS error_cd
+           mra_received_id, internal_claim_num, unnest([{each("@", REPLY_ERROR_COLUMNS)}])
+               AS error_cd
     FROM claim_replies JOIN file_log USING (claim_file_metadata_id)
     WHERE mfr_id IS NOT NULL AND mra_received_dt IS NOT NULL
 )
 SELECT mfr_id, reply_month,
-       (row_number() OVER (PARTITION BY mfr_id, reply_month ORDER BY count(*) DESC, error_cd))::INTEGER
+       (row_number() OVER (PARTITION BY mfr_id, reply_month ORDER BY count(*) DESC,
+           error_cd))::INTEGER
            AS rank_no,
        error_cd, count(*) AS row_count, count(DISTINCT internal_claim_num) AS claim_count
 FROM carried WHERE trim(error_cd, ' ') <> '' GROUP BY mfr_id, reply_month, error_cd

@@ -13,6 +13,7 @@ from rxsettle.plans.sql import (
 from rxsettle.sources.schemas import REPLY_ERROR_COLUMNS
 from rxsettle.sources.sql import each
 
+_REQUIRED = REQUIRED_OF_CLAIM + REQUIRED_OF_REPLY
 _PAYMENT_RESPONSE = """
     paid_amt credit_applied credit_bal monies_paid mfr_820_trace_num mfr_820_pull_dt pymt_stus_dt
     sort_key
@@ -20,8 +21,9 @@ _PAYMENT_RESPONSE = """
 
 _SETTLED_CLAIMS = f"""
 SELECT *,
-       concat_ws(',', {each("CASE WHEN @ IS NULL THEN '@' END", REQUIRED_OF_CLAIM + REQUIRED_OF_REPLY)},
-                 CASE WHEN curr_loctn_cd = '083' AND sort_key IS NULL THEN 'sort_key' END) AS missing,
+       concat_ws(',', {each("CASE WHEN @ IS NULL THEN '@' END", _REQUIRED)},
+                 CASE WHEN curr_loctn_cd = '083' AND sort_key IS NULL THEN 'sort_key' END)
+                     AS missing,
        CASE WHEN mfr_ref_id IS NULL THEN 'no_manufacturer' WHEN pymt_pref IS NULL THEN 'no_payee'
             WHEN replied IS NULL THEN 'no_reply' WHEN mra_received_id IS NULL THEN 'no_latest_reply'
             WHEN missing <> '' THEN 'incomplete' END AS reason

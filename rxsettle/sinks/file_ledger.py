@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsettle.job import Job
+from rxsettle.operators.changes import without_keys
 
 COMPLETED, REJECTED, FAILED = "completed", "rejected", "failed"
 
@@ -21,7 +22,7 @@ class FileLedger:
 
     def pending(self, landed: DataFrame) -> DataFrame:
         """The rows of ``landed`` whose file has not been handled."""
-        return landed.join(self.table.read(), "file_name", "left_anti")
+        return without_keys(landed, self.table.read(), ["file_name"])
 
     def record(self, files: DataFrame) -> None:
         """Enter ``files`` (name, status, record count). Call it after their rows are stored."""

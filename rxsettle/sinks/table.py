@@ -18,6 +18,7 @@ APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
 
 class Load(NamedTuple):
+    number: str
     kind: str
     label: str
     path: str
@@ -98,12 +99,13 @@ class Table:
     def _add(self, kind: str, rows: DataFrame, label: str, *partition_by: str) -> None:
         loads = self._loads()
         if all(load.label != label for load in loads):
-            path = f"{self.path}/{len(loads) + 1:08d}-{kind}-{label}"
+            number = int(loads[-1].number) + 1 if loads else 1
+            path = f"{self.path}/{number:08d}-{kind}-{label}"
             self.storage.publish_parquet(rows.to(self.schema), path, *partition_by)
 
     def _loads(self) -> list[Load]:
         names = self.storage.names(self.path)
-        return [Load(*name.split("-", 2)[1:], f"{self.path}/{name}") for name in names]
+        return [Load(*name.split("-", 2), f"{self.path}/{name}") for name in names]
 
     def _live_loads(self, before: str | None = None) -> list[Load]:
         loads = list(takewhile(lambda load: load.label != before, self._loads()))

@@ -68,13 +68,14 @@ def parse_fixed_width(lines: DataFrame, layout: Sequence[Slice]) -> DataFrame:
     Missing characters count as spaces, and those beyond the layout mean nothing. A line of pure
     ASCII is cut by bytes, which spares counting characters from its start for every field.
     """
-    starts = accumulate((field.width for field in layout), initial=1)
-    piece = "trim(coalesce(string(substring(ascii, {0}, {1})), substring(body, {0}, {1}), '')) AS `{2}`"
-    cut = (
-        lines.withColumn("ascii", F.expr("IF(length(body) = octet_length(body), binary(body), NULL)"))
-        .selectExpr("*", *(piece.format(at, part.width, part.name) for part, at in zip(layout, starts)))
-        .drop("ascii")
+    starts = accumulate((part.width for part in layout), initial=1)
+    fields = (
+        f"""trim(coalesce(string(substring(ascii, {start}, {part.width})),
+                          substring(body, {start}, {part.width}), '')) AS {part.name}"""
+        for part, start in zip(layout, starts)
     )
-    typed = {field.name: field.parse(F.col(field.name)) for field in layout if field.kind != "string"}
+    ascii_bytes = F.expr("IF(length(body) = octet_length(body), binary(body), NULL)")
+    cut = lines.withColumn("ascii", ascii_bytes).selectExpr(*lines.columns, *fields)
+    typed = {part.name: part.parse(F.col(part.name)) for part in layout if part.kind != "string"}
     unparsable = first_that_applies({name: F.isnull(name) for name in typed})
     return cut.withColumns(typed).withColumn("unparsable_field", unparsable)

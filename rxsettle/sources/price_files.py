@@ -38,7 +38,7 @@ NDC_WIDTH = 11
 
 
 def price_file_verdicts(lines: DataFrame) -> DataFrame:
-    """Per ``.psv`` file its ``record_count``, and whether it is ``sound``: not empty, no bad line."""
+    """Per ``.psv`` file its ``record_count``; it is ``sound`` if it has data and no bad line."""
     return (
         _parsed(lines)
         .groupBy("file_name")

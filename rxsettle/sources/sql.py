@@ -19,12 +19,14 @@ def compact_date(text: str) -> str:
 
 def us_date(text: str) -> str:
     return f"""CASE WHEN regexp_full_match({text}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
-                     AND right({text}, 4) <> '0000' THEN try_strptime({text}, '%m/%d/%Y')::DATE END"""
+                     AND right({text}, 4) <> '0000'
+                         THEN try_strptime({text}, '%m/%d/%Y')::DATE END"""
 
 
 CLAIM_FILE_NAME = r"[A-Za-z0-9]+_[A-Za-z0-9]+_[0-9]{8}\.[0-9]{6}\.parquet"
 FEEDBACK_FILE_NAME = r"hub_[A-Za-z0-9]+_PaymentFeedback_[0-9]{8}_[0-9]{6}\.csv"
 
+_EMPTY_OR_AMOUNT = "(@ IS NULL OR @ SIMILAR TO '[0-9]{1,8}([.][0-9]{1,6})?')"
 SOUND_PRICE_LINES = f"""
 WITH cut AS (
     SELECT file_name, line_no, string_split(body, '|') AS parts,
@@ -35,7 +37,7 @@ WITH cut AS (
     SELECT file_name FROM cut GROUP BY file_name
     HAVING bool_and(len(parts) = 15
         AND {each(f"(@ IS NULL OR {compact_date('@')} IS NOT NULL)", DATE_FIELDS, " AND ")}
-        AND {each("(@ IS NULL OR @ SIMILAR TO '[0-9]{1,8}([.][0-9]{1,6})?')", AMOUNT_FIELDS, " AND ")})
+        AND {each(_EMPTY_OR_AMOUNT, AMOUNT_FIELDS, " AND ")})
 )
 SELECT * EXCLUDE (parts) REPLACE (
     repeat('0', 11 - length(ndc_cd)) || ndc_cd AS ndc_cd,

@@ -47,7 +47,9 @@ def stream_bank_table(
     return export_bank_stream(Workspace(spark, source, output), changes, run)
 
 
-def export_bank_stream(workspace: Workspace, changes: DataFrame, run: Run = DEFAULT_RUN) -> DataFrame:
+def export_bank_stream(
+    workspace: Workspace, changes: DataFrame, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Send the bank a file per batch of ``changes``; returns the journal of what became of each.
 
     The stream's progress takes the place of the time mark, so a change that comes late is sent.
@@ -56,7 +58,9 @@ def export_bank_stream(workspace: Workspace, changes: DataFrame, run: Run = DEFA
     outcome = F.when(all_present(MANDATORY_COLUMNS), "exported").otherwise("quarantined")
 
     def export(batch: DataFrame, label: str) -> None:
-        job = BankBatchExtract(workspace, run, Tables(workspace.spark, {"payee_banks": batch}), label)
+        job = BankBatchExtract(
+            workspace, run, Tables(workspace.spark, {"payee_banks": batch}), label
+        )
         job.execute()
         entries = job.plan.withColumns({"outcome": outcome, "batch_no": F.lit(batch_number(label))})
         journal.append(entries, label)
@@ -86,4 +90,6 @@ def stream_payee_holds(
     feedback = stream_table(spark, source, "landed_lines").where("feed = 'feedback'")
     run_stream(workspace, "payee_holds", feedback, apply)
     on_hold = (by_release(run.today) == HELD).alias("on_hold")
-    return status.read().select("payee_id", "reason_txt", "hold_dt", "release_dt", on_hold, "report_count")
+    return status.read().select(
+        "payee_id", "reason_txt", "hold_dt", "release_dt", on_hold, "report_count"
+    )

@@ -32,7 +32,9 @@ def stream_claim_folder(
     return ingest_claim_stream(Workspace(spark, source, output), records, run)
 
 
-def ingest_claim_stream(workspace: Workspace, records: DataFrame, run: Run = DEFAULT_RUN) -> DataFrame:
+def ingest_claim_stream(
+    workspace: Workspace, records: DataFrame, run: Run = DEFAULT_RUN
+) -> DataFrame:
     """Run the claim ingest on every batch of ``records``; returns a digest of the ingest table.
 
     A batch must hold whole files, as those of ``stream_claim_files`` do. Each batch takes its ids
@@ -64,5 +66,7 @@ def stream_message_decode(spark: SparkSession, source: str, output: str | None =
     return (
         decoded.read()
         .unionByName(dead.read(), allowMissingColumns=True)
-        .select(*DELIVERY, "outcome", "received_id", "internal_claim_num", "clm_cntl_num", "cardhldr_id")
+        .select(
+            *DELIVERY, "outcome", "received_id", "internal_claim_num", "clm_cntl_num", "cardhldr_id"
+        )
     )

@@ -48,17 +48,23 @@ def stream_hourly_moves(spark: SparkSession, source: str, output: str | None = N
     counts = (
         stream_table(spark, source, "claim_history")
         .where("claim_loctn_cd IS NOT NULL")
-        .join(workspace.codes("msg_loctn", "claim_msg_cd", maps_to="mapped"), "claim_msg_cd", "left")
+        .join(
+            workspace.codes("msg_loctn", "claim_msg_cd", maps_to="mapped"), "claim_msg_cd", "left"
+        )
         .groupBy(hour_start("insert_ts").alias("hour_start"), "claim_loctn_cd")
         .agg(
             F.count("*").alias("event_count"),
             F.expr("count_if(mapped IS DISTINCT FROM claim_loctn_cd) AS off_map_count"),
         )
     )
-    return upsert_aggregate(workspace, "hourly_moves", counts, ["hour_start", "claim_loctn_cd"]).read()
+    return upsert_aggregate(
+        workspace, "hourly_moves", counts, ["hour_start", "claim_loctn_cd"]
+    ).read()
 
 
-def stream_resolution_dedupe(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_resolution_dedupe(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Emit each resolution message once, however often its move is logged; returns the outbox.
 
     The outbox itself is the memory of what was sent, so repeats may lie any time apart.

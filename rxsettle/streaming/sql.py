@@ -32,7 +32,8 @@ QUALIFY row_number() OVER (PARTITION BY dedupe_id ORDER BY event_ts, received_id
 
 PAYEE_HOLDS = f"""
 SELECT payee_id, reason_txt, hold_dt, release_dt,
-       CASE WHEN release_dt IS NULL THEN hold_dt IS NOT NULL ELSE release_dt > {RUN_DAY} END AS on_hold,
+       CASE WHEN release_dt IS NULL THEN hold_dt IS NOT NULL ELSE release_dt > {RUN_DAY} END
+           AS on_hold,
        count(*) OVER (PARTITION BY payee_id) AS report_count
 FROM ({FEEDBACK_RECORDS}) WHERE known
 QUALIFY row_number() OVER (

@@ -42,7 +42,9 @@ class AwkwardTables:
         lists = {**build.CODE_LISTS, "msg_loctn": {"001": "011", "051": "020", "301": "095"}}
         return {
             "ref_codes": build.code_rows(lists),
-            "claims": [self.claim(n) for n in range(CLAIM_COUNT)] + [build.claim(99_999_950, "005")],
+            "claims": [self.claim(n) for n in range(CLAIM_COUNT)] + [
+                build.claim(99_999_950, "005")
+            ],
             "claim_details": [self.details(n) for n in range(15, CLAIM_COUNT + 10)],
             "claim_replies": [self.reply(n) for n in range(900)],
             "claim_history": [self.move() for _ in range(2500)],
@@ -52,7 +54,12 @@ class AwkwardTables:
             "pharmacies": [self.pharmacy() for _ in range(40)],
             "ndc_prices": [self.list_price() for _ in range(80)],
             "claim_landing": self.records(),
-            "landed_lines": self.claim_lines() + self.price_lines() + self.feedback() + self.queue(),
+            "landed_lines": [
+                *self.claim_lines(),
+                *self.price_lines(),
+                *self.feedback(),
+                *self.queue(),
+            ],
             "pages": self.pages(),
         }
 
@@ -61,7 +68,9 @@ class AwkwardTables:
 
     def some(self, chance: float, **options: list) -> dict:
         """Each named column with the given chance, set to one of its options."""
-        return {name: self.one(pool) for name, pool in options.items() if self.random.random() < chance}
+        return {
+            name: self.one(pool) for name, pool in options.items() if self.random.random() < chance
+        }
 
     def claim_id(self) -> int:
         return self.random.randrange(3 if self.random.random() < 0.3 else CLAIM_COUNT + 20)
@@ -90,7 +99,9 @@ class AwkwardTables:
                 fill_num=[127, 128, -128, -129, None],
                 quantity_dispensed=[Decimal("0.005"), Decimal("9999999.999"), Decimal(-1), None],
             ),
-            **self.some(0.05, internal_claim_num=numbers, prescriber_id=["", None], received_dt=DATES[:3]),
+            **self.some(
+                0.05, internal_claim_num=numbers, prescriber_id=["", None], received_dt=DATES[:3]
+            ),
         )
 
     def details(self, number: int) -> dict:
@@ -163,7 +174,9 @@ class AwkwardTables:
         )
 
     def hold(self) -> dict:
-        return build.hold(self.one(PAYEES), self.one(DATES), self.one(DATES), self.one(TIMES[14:17]))
+        return build.hold(
+            self.one(PAYEES), self.one(DATES), self.one(DATES), self.one(TIMES[14:17])
+        )
 
     def pharmacy(self) -> dict:
         return self.some(
@@ -200,10 +213,16 @@ class AwkwardTables:
         qualifiers = ["01", "07", "1", "7", " 1", None]
         numbers = ["fill_num", "qty_dspnsd", "days_suply", "err_rec_cnt", "pkg_audt_key_id"]
         return [
-            build.record(row_no, name, cardhldr_id="H", pres_srvc_ref_no=str(row_no % 9), fill_num="1")
+            build.record(
+                row_no, name, cardhldr_id="H", pres_srvc_ref_no=str(row_no % 9), fill_num="1"
+            )
             | self.some(0.02, **dict.fromkeys(LANDING_FIELDS, TEXTS))
-            | self.some(0.3, clm_cntl_num=TEXTS, dos=DATE_TEXTS, pde_rcvd_dt=DATE_TEXTS, landed_ts=TIMES)
-            | self.some(0.4, **dict.fromkeys([*numbers, "srvc_prov_id", "alt_srvc_prov_id"], NUMBER_TEXTS))
+            | self.some(
+                0.3, clm_cntl_num=TEXTS, dos=DATE_TEXTS, pde_rcvd_dt=DATE_TEXTS, landed_ts=TIMES
+            )
+            | self.some(
+                0.4, **dict.fromkeys([*numbers, "srvc_prov_id", "alt_srvc_prov_id"], NUMBER_TEXTS)
+            )
             | self.some(
                 0.7,
                 srvc_prov_id_qlfr=qualifiers,
@@ -219,8 +238,24 @@ class AwkwardTables:
     def claim_lines(self) -> list[dict]:
         def line() -> str | None:
             text = build.claim_line(
-                claim_control_no=self.one(["", "c1", f"C{self.random.randrange(200)}"] * 2 + [f"U{self.random.random()}"] * 6),
-                qty_dispensed=self.one(["", "12345", "12345678", "9999999999", "1.23456", ".5", "999999999.", ".", "1.2.3"]),
+                claim_control_no=self.one(
+                    ["", "c1", f"C{self.random.randrange(200)}"] * 2 + [
+                        f"U{self.random.random()}"
+                    ] * 6
+                ),
+                qty_dispensed=self.one(
+                    [
+                        "",
+                        "12345",
+                        "12345678",
+                        "9999999999",
+                        "1.23456",
+                        ".5",
+                        "999999999.",
+                        ".",
+                        "1.2.3",
+                    ]
+                ),
                 **self.some(
                     0.12,
                     sequence_no=[" 12", "9999999", "1 2", "-1"],
@@ -234,7 +269,9 @@ class AwkwardTables:
             return self.one([text] * 12 + [text[:250], text[:21], text + "é|surplus", "", None])
 
         return [
-            row for name in ("a.txt", "b.txt") for row in build.text_file("claim", name, *(line() for _ in range(150)))
+            row
+            for name in ("a.txt", "b.txt")
+            for row in build.text_file("claim", name, *(line() for _ in range(150)))
         ]
 
     def price_lines(self) -> list[dict]:
@@ -265,8 +302,18 @@ class AwkwardTables:
         def line() -> str | None:
             days = ["", "7/1/2026", "07/02/2026", "2/30/2026", "1/1/26", "1/1/0000", " 7/1/2026"]
             reason = self.one(['"Frozen, for now"', '"said ""no"""', " padded ", '""', "a\\"])
-            fields = [self.one(PAYEES) or "", reason, "EFT", "0001", "9", self.one(days), self.one(days)]
-            return self.one([",".join(fields)] * 6 + [fields[0], ",".join(fields * 2), ",", " ", None])
+            fields = [
+                self.one(PAYEES) or "",
+                reason,
+                "EFT",
+                "0001",
+                "9",
+                self.one(days),
+                self.one(days),
+            ]
+            return self.one(
+                [",".join(fields)] * 6 + [fields[0], ",".join(fields * 2), ",", " ", None]
+            )
 
         names = [build.FEEDBACK_FILE, "hub_x2_PaymentFeedback_20261308_000000.csv", "HUB_PROD.csv"]
         return [
@@ -282,9 +329,36 @@ class AwkwardTables:
             '{"received_id": 12, "clm_cntl_num": " C\\u00e9\\n\\" ", "cardhldr_id": null}',
             '{"received_id": -9007199254740993, "RECEIVED_DT": "x", "other": {"a": [1, {}]}}',
             ' {"internal_claim_num": "' + "long" * 2000 + '", "_seal": 1, "_corrupt": "x"}\n',
-            *["{}", '{"dos": ""}', "null", "17", '"text"', "[]", '[{"dos": "1"}]', "ping", "\t", " ", ""],
-            *['{"dos": "1"', '{"dos": "1', '{"dos": "1"} x', "{}{}", "{},{}", "{}]}", "{'dos': '1'}"],
-            *['{}],"items":[{},{}', '{"dos": "\\x"}', '{"other": "\\x"}', '{"dos": 01}', '{"dos": "a\tb"}', None],
+            *[
+                "{}",
+                '{"dos": ""}',
+                "null",
+                "17",
+                '"text"',
+                "[]",
+                '[{"dos": "1"}]',
+                "ping",
+                "\t",
+                " ",
+                "",
+            ],
+            *[
+                '{"dos": "1"',
+                '{"dos": "1',
+                '{"dos": "1"} x',
+                "{}{}",
+                "{},{}",
+                "{}]}",
+                "{'dos': '1'}",
+            ],
+            *[
+                '{}],"items":[{},{}',
+                '{"dos": "\\x"}',
+                '{"other": "\\x"}',
+                '{"dos": 01}',
+                '{"dos": "a\tb"}',
+                None,
+            ],
         ]
         return [
             row
@@ -294,7 +368,21 @@ class AwkwardTables:
 
     def pages(self) -> list[dict]:
         urls = [
-            *["jdbc:postgresql://Db.example:5432/claims?x=1", "a://user:made@up@host:080#f", "a://:80"],
-            *["a://h:123456", "a://h:1:2", "a://h:", "://h?x://y", "a:// h /@x", "a://h:80\n", "h", "", None],
+            *[
+                "jdbc:postgresql://Db.example:5432/claims?x=1",
+                "a://user:made@up@host:080#f",
+                "a://:80",
+            ],
+            *[
+                "a://h:123456",
+                "a://h:1:2",
+                "a://h:",
+                "://h?x://y",
+                "a:// h /@x",
+                "a://h:80\n",
+                "h",
+                "",
+                None,
+            ],
         ]
         return [{"page_id": number, "url": url} for number, url in enumerate(urls)]

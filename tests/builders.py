@@ -156,7 +156,9 @@ def reply_error(reply_id: int, received_id: int | None, /, **changes) -> dict:
     return reply(reply_id, received_id, **{**unsent, **changes})
 
 
-def move(received_id: int, message: str | None, location: str | None, time: datetime = NOON) -> dict:
+def move(
+    received_id: int, message: str | None, location: str | None, time: datetime = NOON
+) -> dict:
     return {
         "received_id": received_id,
         "received_dt": DAY,
@@ -198,7 +200,9 @@ def bank_record(record_id: int, payee: str | None, /, **changes) -> dict:
     }
 
 
-def hold(payee: str | None, held: date | None, released: date | None, time: datetime = NOON) -> dict:
+def hold(
+    payee: str | None, held: date | None, released: date | None, time: datetime = NOON
+) -> dict:
     dates = {"hold_dt": held, "release_dt": released}
     return {"payee_id": payee, **dates, "insert_user_id": 1, "insert_ts": time}
 
@@ -208,7 +212,9 @@ def record(row_no: int, file_name: str = CLAIM_FILE, /, **fields) -> dict:
     return {**place, "clm_cntl_num": f"C{row_no}", "dos": "20260308", **fields}
 
 
-def text_file(feed: str, file_name: str, *bodies: str | None, landed: datetime = NOON) -> list[dict]:
+def text_file(
+    feed: str, file_name: str, *bodies: str | None, landed: datetime = NOON
+) -> list[dict]:
     return [
         {"feed": feed, "file_name": file_name, "line_no": number, "landed_ts": landed, "body": body}
         for number, body in enumerate(bodies, 1)

@@ -35,5 +35,8 @@ def business_day() -> dict[str, list[dict]]:
         ],
         "file_log": [build.logged_file(1, "003")],
         "bank_feedback": [build.hold("P2", DAY, None), build.hold("P1", DAY, date(2026, 7, 1))],
-        "payee_banks": [build.bank_record(1, "P1"), build.bank_record(2, "P2", organizationname=None)],
+        "payee_banks": [
+            build.bank_record(1, "P1"),
+            build.bank_record(2, "P2", organizationname=None),
+        ],
     }

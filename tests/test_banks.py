@@ -11,9 +11,16 @@ HOUR = timedelta(hours=1)
 
 
 def test_a_late_older_change_neither_overwrites_nor_revives(spark, tables, output):
-    source = tables(payee_banks=[bank_record(1, "gone", recordoperation="D"), bank_record(2, "kept")])
+    source = tables(
+        payee_banks=[bank_record(1, "gone", recordoperation="D"), bank_record(2, "kept")]
+    )
     payee_bank_merge(spark, source, output)
-    tables(payee_banks=[bank_record(3, "gone", refresh_ts=None), bank_record(4, "kept", refresh_ts=NOON - HOUR)])
+    tables(
+        payee_banks=[
+            bank_record(3, "gone", refresh_ts=None),
+            bank_record(4, "kept", refresh_ts=NOON - HOUR),
+        ]
+    )
     assert values(payee_bank_merge(spark, source, output, NEXT_RUN), "bank_file_dtl_id") == [2]
 
 
@@ -26,7 +33,9 @@ def test_a_repeated_backfill_has_one_folder_per_run(spark, tables, output):
         bank_extract_backfill(spark, source, output)
 
     def payees(run: str) -> list[str]:
-        return sorted(row["payeeid"] for row in file_rows(output, f"tables/bank_backfill/*/run={run}"))
+        return sorted(
+            row["payeeid"] for row in file_rows(output, f"tables/bank_backfill/*/run={run}")
+        )
 
     assert (payees("20260308_120000"), payees("20260308_140000")) == (["P0"], ["P1", "P2"])
 
@@ -59,10 +68,14 @@ def test_the_refresh_follows_the_directory_and_the_extract_sends_its_changes(spa
         **{"2": "updated", "3": "removed", "4": "added"},
     }
     sent = bank_change_extract(spark, source, output)
-    assert values(sent, "payeeid", "recordoperation", "organizationname", "paymentmode", "accountnumber") == [
+    assert values(
+        sent, "payeeid", "recordoperation", "organizationname", "paymentmode", "accountnumber"
+    ) == [
         ("2", "U", "Renamed", "EFT", "A-2"),
         ("3", "D", "Corner Store", "EFT", "A-3"),
         ("4", "A", "Corner Store", "CHK", None),
     ]
     assert values(sent, "bank_file_dtl_id") == [9, 10, 11]
-    assert set(values(bank_view_refresh(spark, source, output, NEXT_RUN), "refresh_action")) == {"unchanged"}
+    assert set(
+        values(bank_view_refresh(spark, source, output, NEXT_RUN), "refresh_action")
+    ) == {"unchanged"}

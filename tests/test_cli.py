@@ -16,8 +16,12 @@ def test_help_describes_every_command(capsys):
 
 def test_a_report_sees_what_a_job_changed(spark, tables, output, tmp_path):
     places = ["--tables", tables(**business_day()), "--output", str(output)]
-    main(["payment_request_job", *places, "--environment", "test", "--run-time", "2026-07-02T03:00Z"])
-    assert (output / "payrequest/ready/hub_test_PaymentRequestData_20260701_230000.parquet").exists()
+    main(
+        ["payment_request_job", *places, "--environment", "test", "--run-time", "2026-07-02T03:00Z"]
+    )
+    assert (
+        output / "payrequest/ready/hub_test_PaymentRequestData_20260701_230000.parquet"
+    ).exists()
     main(["payment_hold_rules", *places, "--save", str(tmp_path / "report")])
     assert [row["received_id"] for row in file_rows(tmp_path, "report")] == [7]
 
@@ -27,4 +31,6 @@ def test_a_job_reads_a_landing_folder(spark, tables, output, tmp_path):
     (tmp_path / "prices/list.psv").write_text(f"header\n{price_line(ndc_cd='42')}\n")
     landed = ["--text-files", "price", str(tmp_path / "prices")]
     main(["price_file_load", "--tables", tables(), "--output", str(output), *landed])
-    assert [row["ndc_cd"] for row in file_rows(output, "tables/negotiated_prices/*")] == ["00000000042"]
+    assert [
+        row["ndc_cd"] for row in file_rows(output, "tables/negotiated_prices/*")
+    ] == ["00000000042"]

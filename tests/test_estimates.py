@@ -22,10 +22,15 @@ LATER = date(2026, 5, 1)
 def test_distinct_counts_are_close(spark, tables):
     rng = random.Random(1)
     claims = [
-        claim(n, "005", received_dt=rng.choice([DAY, LATER]), card_holder_id=str(rng.randrange(9000)))
+        claim(
+            n, "005", received_dt=rng.choice([DAY, LATER]), card_holder_id=str(rng.randrange(9000))
+        )
         for n in range(20_000)
     ]
-    claims += [claim(-1, "005", drug_id="D2", srvc_npi_num=None, card_holder_id=""), claim(-2, "005", drug_id=None)]
+    claims += [
+        claim(-1, "005", drug_id="D2", srvc_npi_num=None, card_holder_id=""),
+        claim(-2, "005", drug_id=None),
+    ]
     groups = defaultdict(list)
     for row in claims[:-1]:
         for period in (f"{row['received_dt']:%Y-%m}", "all"):
@@ -35,7 +40,9 @@ def test_distinct_counts_are_close(spark, tables):
     for estimate in estimates:
         group = groups[estimate.drug_id, estimate.period]
         assert estimate.claim_count == len(group)
-        assert estimate.card_holders == pytest.approx(len({r["card_holder_id"] for r in group}), rel=0.03)
+        assert estimate.card_holders == pytest.approx(
+            len({r["card_holder_id"] for r in group}), rel=0.03
+        )
         assert estimate.pharmacy_count == len({r["srvc_npi_num"] for r in group} - {None})
 
 
@@ -50,16 +57,22 @@ def test_quantiles_stand_near_their_rank(spark, tables):
         )
         for n in range(12_000)
     ]
-    source = tables(claims=[claim(n, "083") for n in range(-1, 12_000)], claim_details=[*paid, details(-1)])
+    source = tables(
+        claims=[claim(n, "083") for n in range(-1, 12_000)], claim_details=[*paid, details(-1)]
+    )
     estimates = approx_settlement_quantiles(spark, source).collect()
     assert len(estimates) == 6
     for estimate in estimates:
         group = [row for row in paid if row["mfr_id"] == estimate.mfr_id]
         share, size = estimate.percentile / 100, len(group)
-        near = slice(max(math.floor((share - 0.005) * size) - 1, 0), math.ceil((share + 0.005) * size))
+        near = slice(
+            max(math.floor((share - 0.005) * size) - 1, 0), math.ceil((share + 0.005) * size)
+        )
         assert estimate.claim_count == size
         assert estimate.paid_amt in sorted(row["paid_amt"] for row in group)[near]
-        assert estimate.days_to_pay in sorted((row["pymt_stus_dt"] - DAY).days for row in group)[near]
+        assert estimate.days_to_pay in sorted(
+            (row["pymt_stus_dt"] - DAY).days for row in group
+        )[near]
 
 
 def test_refusal_scores_rank_and_match_unseen_claims(spark, data_dir, output):
@@ -68,12 +81,14 @@ def test_refusal_scores_rank_and_match_unseen_claims(spark, data_dir, output):
     refused = [row.score for row in scored if row.refused]
     accepted = [row.score for row in scored if row.refused is False]
     assert mean((bad > good) + (bad == good) / 2 for bad in refused for good in accepted) > 0.72
-    assert mean(refused + accepted) == pytest.approx(len(refused) / len(refused + accepted), abs=0.06)
+    assert (
+        mean(refused + accepted) == pytest.approx(len(refused) / len(refused + accepted), abs=0.06)
+    )
     assert len(list(output.glob("models/reply_refusal/*/regression/metadata"))) == 1
 
 
 def replying_manufacturers(later_shift: int) -> dict[str, list[dict]]:
-    """A quick, lenient manufacturer and a slow, strict one; a shift falsifies the later outcomes."""
+    """A quick, lenient manufacturer and a slow, strict one; a shift falsifies later outcomes."""
     rng, rows = random.Random(3), defaultdict(list)
     for n in range(300):
         day, slow = rng.choice([DAY, LATER]), rng.random() < 0.5
@@ -92,7 +107,9 @@ def replying_manufacturers(later_shift: int) -> dict[str, list[dict]]:
             )
         )
     unknown = dict.fromkeys(["drug_id", "srvc_dt", "srvc_npi_num"])
-    rows["claims"].append(claim(-1, "020", received_dt=LATER, mrn_process_dt=LATER, days_supply=0, **unknown))
+    rows["claims"].append(
+        claim(-1, "020", received_dt=LATER, mrn_process_dt=LATER, days_supply=0, **unknown)
+    )
     return rows
 
 
@@ -116,7 +133,9 @@ def test_later_outcomes_do_not_leak_into_predictions(spark, tmp_path, model):
 
 @pytest.mark.parametrize("model", [reply_refusal_model, reply_delay_model])
 def test_a_model_predicts_even_with_nothing_to_learn_from(spark, tables, model):
-    [row] = model(spark, tables(claims=[claim(1, "020", received_dt=LATER, mrn_process_dt=LATER)])).collect()
+    [row] = model(
+        spark, tables(claims=[claim(1, "020", received_dt=LATER, mrn_process_dt=LATER)])
+    ).collect()
     assert row[1] is None and 0 <= row[2] <= 1
 
 

@@ -22,7 +22,10 @@ CASES = {
         dates.parse_compact_date,
         {"20240229": date(2024, 2, 29), "20230229": None, "00000101": None, "20240229\n": None},
     ),
-    "us_date": (dates.parse_us_date, {"2/03/2026": date(2026, 2, 3), "13/1/2026": None, "1/1/26": None}),
+    "us_date": (
+        dates.parse_us_date,
+        {"2/03/2026": date(2026, 2, 3), "13/1/2026": None, "1/1/26": None},
+    ),
     "compact_timestamp": (
         lambda x: dates.parse_compact_timestamp(F.lit("20260308"), x),
         {"023000": datetime(2026, 3, 8, 2, 30), "240000": None, "235960": None, "1200": None},

@@ -65,8 +65,12 @@ def test_ingest_accounts_for_every_record(spark, landing, output):
 def test_a_later_ingest_takes_new_files_only_and_goes_on_numbering(spark, landing, tables, output):
     claim_file_ingest(spark, landing, output)
     tables(claim_landing=[record(n, "HUB_A") for n in range(1, 26)])
-    assert values(claim_file_ingest(spark, landing, output, NEXT_RUN), "received_id") == list(range(104, 129))
-    places = [(row["batch_no"], row["entry_id"]) for row in file_rows(output, "tables/ingest_outbox/*")]
+    assert values(
+        claim_file_ingest(spark, landing, output, NEXT_RUN), "received_id"
+    ) == list(range(104, 129))
+    places = [
+        (row["batch_no"], row["entry_id"]) for row in file_rows(output, "tables/ingest_outbox/*")
+    ]
     assert len(set(places)) == 26 and len({entry for _, entry in places}) == 10
 
 
@@ -83,7 +87,9 @@ def test_record_load_adds_audit_columns_and_loads_a_file_once(spark, landing, ou
     claim_record_load(spark, landing, output)
     assert claim_record_load(spark, landing, output, NEXT_RUN).count() == 0
     stored = file_rows(output, "tables/loaded_claims/*")
-    assert [(row["insert_user_id"], row["update_ts"]) for row in stored] == [(1, DEFAULT_RUN.time)] * 3
+    assert (
+        [(row["insert_user_id"], row["update_ts"]) for row in stored] == [(1, DEFAULT_RUN.time)] * 3
+    )
     assert ledger(output, "record_load") == {CLAIM_FILE: "completed", "misnamed": "rejected"}
 
 
@@ -96,14 +102,22 @@ def test_a_late_older_file_neither_revives_nor_recounts_a_fill(spark, tables, ou
         ]
     )
     landing_final_action_merge(spark, source, output)
-    tables(claim_landing=[record(n, "a", pres_srvc_ref_no=rx, **fill) for n, rx in enumerate(["gone", "kept"])])
+    tables(
+        claim_landing=[
+            record(n, "a", pres_srvc_ref_no=rx, **fill) for n, rx in enumerate(["gone", "kept"])
+        ]
+    )
     standing = landing_final_action_merge(spark, source, output, NEXT_RUN)
     assert values(standing, "pres_srvc_ref_no", "file_name", "record_count") == [("kept", "b", 2)]
 
 
-def test_fixed_width_load_takes_any_layout_and_reports_whole_duplicate_groups(spark, tables, output):
+def test_fixed_width_load_takes_any_layout_and_reports_whole_duplicate_groups(
+    spark, tables, output
+):
     layout = [Slice("claim_control_no", 4), Slice("amount", 4, "decimal", 2)]
-    source = tables(landed_lines=text_file("claim", "f", "A   0150", "A   0250", "B-1 0100", "C   x"))
+    source = tables(
+        landed_lines=text_file("claim", "f", "A   0150", "A   0250", "B-1 0100", "C   x")
+    )
     loaded = fixed_width_claim_load(spark, source, output, layout=layout, allowed=ALPHANUMERIC)
     assert values(loaded, "line_no", "amount") == [(1, Decimal("1.5"))]
     assert len(file_rows(output, "tables/fixed_width_claims/*")) == 1
@@ -122,7 +136,11 @@ def test_a_faulty_or_older_price_file_changes_nothing(spark, tables, output):
         + text_file("price", "4.txt", "header", build.price_line())
     )
     assert values(price_file_load(spark, source, output, NEXT_RUN), "file_name") == ["2.psv"]
-    assert ledger(output, "price_load") == {"1.psv": "completed", "2.psv": "completed", "3.psv": "failed"}
+    assert ledger(output, "price_load") == {
+        "1.psv": "completed",
+        "2.psv": "completed",
+        "3.psv": "failed",
+    }
 
 
 def test_a_snapshot_is_replaced_but_never_emptied(spark, output):
@@ -165,32 +183,49 @@ def test_published_messages_fill_their_batches_and_decode_again(spark, tables, o
     assert {(m.batch_no, m.entry_id) for m in messages} == {
         (n // 10 + 1, f"msg-{n % 10 + 1}") for n in range(23)
     }
-    assert all(set(json.loads(m.body)) == {"received_id", "received_dt", "internal_claim_num"} for m in messages)
+    assert all(
+        set(json.loads(m.body)) == {"received_id", "received_dt", "internal_claim_num"}
+        for m in messages
+    )
 
-    tables(landed_lines=[row for m in messages for row in text_file("queue", f"m{m.received_id}", m.body)])
+    tables(
+        landed_lines=[
+            row for m in messages for row in text_file("queue", f"m{m.received_id}", m.body)
+        ]
+    )
     decoded = claim_message_consume(spark, source, output)
     assert set(values(decoded, "received_id", "received_dt", "internal_claim_num")) == {
         (str(claim["received_id"]), "2026-03-08", claim["internal_claim_num"]) for claim in claims
     }
 
 
-def test_a_later_delivery_replaces_a_stored_message_and_an_earlier_one_does_not(spark, tables, output):
+def test_a_later_delivery_replaces_a_stored_message_and_an_earlier_one_does_not(
+    spark, tables, output
+):
     bodies = ['{"dos": "first"}', '{"dos": "second"}', '{"dos": "cut']
     first_a, second_a, cut_a = text_file("queue", "a", *bodies)
     first_b, second_b, _ = text_file("queue", "b", *bodies)
     source = tables(landed_lines=[first_a, cut_a, second_b])
     claim_message_consume(spark, source, output)
     tables(landed_lines=[second_a, first_b])
-    assert values(claim_message_consume(spark, source, output, NEXT_RUN), "dos") == ["second", "second"]
+    assert values(
+        claim_message_consume(spark, source, output, NEXT_RUN), "dos"
+    ) == ["second", "second"]
     assert [row["body"] for row in file_rows(output, "quarantine/*/undecodable/*")] == [bodies[2]]
     assert len(file_rows(output, "tables/acknowledged/*")) == 5
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configured, tmp_path):
     configured({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    files = {"a b+c.txt": [f"line {n}" if n % 7 else "" for n in range(400)], "d.txt": ["only", "é"]}
+    files = {
+        "a b+c.txt": [f"line {n}" if n % 7 else "" for n in range(400)],
+        "d.txt": ["only", "é"],
+    }
     for name, lines in files.items():
         (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
-    assert values(read_text_files(spark, str(tmp_path), "claim"), "file_name", "line_no", "body") == [
-        (name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)
+    landed = read_text_files(spark, str(tmp_path), "claim")
+    assert values(landed, "file_name", "line_no", "body") == [
+        (name, number, line)
+        for name, lines in files.items()
+        for number, line in enumerate(lines, 1)
     ]

@@ -70,7 +70,9 @@ def test_state_periods(spark, rng):
     expected = []
     for key, events in by_key(rows).items():
         runs = [next(run) for _, run in groupby(sorted(events), key=lambda event: event[1])]
-        expected += [(key, state, start, *after) for (start, state), after in pairwise([*runs, (None, None)])]
+        expected += [
+            (key, state, start, *after) for (start, state), after in pairwise([*runs, (None, None)])
+        ]
     found = state_periods(frame(spark, "k int, t timestamp_ntz, s string", rows), ["k"], "t", "s")
     assert_same_rows(rows_of(found), expected)
 
@@ -85,7 +87,9 @@ def test_bursts(spark, rng, min_times):
             if not chains or time - chains[-1][-1] > timedelta(minutes=10):
                 chains.append([])
             chains[-1].append(time)
-        expected += [(key, chain[0], chain[-1], len(chain)) for chain in chains if len(chain) >= min_times]
+        expected += [
+            (key, chain[0], chain[-1], len(chain)) for chain in chains if len(chain) >= min_times
+        ]
     found = bursts(frame(spark, "k int, t timestamp_ntz, x int", rows), ["k"], "t", 10, min_times)
     assert_same_rows(rows_of(found), expected)
 
@@ -95,7 +99,9 @@ def test_events_within(spark, rng):
     expected = set()
     for key, events in by_key(rows).items():
         for start in (time for time, opens, _ in events if opens):
-            inside = [(t, n) for t, _, n in events if n and start <= t <= start + timedelta(minutes=25)]
+            inside = [
+                (t, n) for t, _, n in events if n and start <= t <= start + timedelta(minutes=25)
+            ]
             expected.add((key, start, sum(n for _, n in inside), min(inside, default=[None])[0]))
     timeline = frame(spark, "k int, t timestamp_ntz, opens boolean, n bigint", rows)
     found = events_within(timeline, ["k"], "t", "opens", "n", F.expr("INTERVAL 25 MINUTES"))
@@ -124,7 +130,9 @@ def test_forward_fill(spark, rng):
     for key, n, value in rows:
         last[key] = last.get(key) if value is None else value
         expected.append((key, n, last[key]))
-    filled = forward_fill(frame(spark, "k int, n bigint, v int", rows), "v", ["k"], id_block("n"), ["n"])
+    filled = forward_fill(
+        frame(spark, "k int, n bigint, v int", rows), "v", ["k"], id_block("n"), ["n"]
+    )
     assert_same_rows(rows_of(filled), expected)
 
 
@@ -133,7 +141,9 @@ def test_repeats(spark, rng):
     expected = []
     for group in by_key(rows).values():
         _, first = min((rank or 0, n) for rank, n in group)
-        expected += [(n, *((len(group), first) if len(group) > 1 else (None, None))) for _, n in group]
+        expected += [
+            (n, *((len(group), first) if len(group) > 1 else (None, None))) for _, n in group
+        ]
     marked = mark_repeats(frame(spark, "k int, r int, n int", rows), ["k"], ["r", "n"])
     assert_same_rows(rows_of(marked.select("n", "group_size", "first.n")), expected)
 
@@ -148,13 +158,25 @@ def test_lookups_by_day(spark, rng):
     asked = frame(spark, "n int, k int, day date", probes)
 
     covering = lookup_covering(
-        asked, frame(spark, "k int, a date, b date, rank int", ranges), ["k"], "day", ("a", "b"), ["rank"]
+        asked,
+        frame(spark, "k int, a date, b date, rank int", ranges),
+        ["k"],
+        "day",
+        ("a", "b"),
+        ["rank"],
     )
     assert values(covering, "n", "rank") == [
-        (n, max((rank for k, a, b, rank in ranges if k == key and on and a <= on <= b), default=None))
+        (
+            n,
+            max(
+                (rank for k, a, b, rank in ranges if k == key and on and a <= on <= b), default=None
+            ),
+        )
         for n, key, on in probes
     ]
-    in_force = lookup_as_of(asked, frame(spark, "k int, since date", versions), ["k"], "day", "since")
+    in_force = lookup_as_of(
+        asked, frame(spark, "k int, since date", versions), ["k"], "day", "since"
+    )
     assert values(in_force, "n", "since") == [
         (n, max((since for k, since in versions if k == key and on and since <= on), default=None))
         for n, key, on in probes
@@ -190,7 +212,9 @@ def test_connected_groups(spark, rng):
 def test_layout_counts_nulls_overflow_and_lost_decimals(spark):
     layout = [Field("name", mandatory=True), Field("amount", "decimal(4,2)"), Field("day", "date")]
     amounts = [Decimal("1.005"), Decimal(100), Decimal("99.99"), None]
-    rows = frame(spark, "name string, amount decimal(9,3)", list(zip([None, "", "a", "b"], amounts)))
+    rows = frame(
+        spark, "name string, amount decimal(9,3)", list(zip([None, "", "a", "b"], amounts))
+    )
     found = violations(rows, layout, [])
     assert_same_rows(rows_of(found), [("name", "null", 1, 4), ("amount", "range", 2, 4)])
     with pytest.raises(LayoutError, match="amount breaks rule range 2 times"):

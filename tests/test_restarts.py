@@ -23,7 +23,9 @@ def published(output: Path) -> dict[str, Counter]:
     """The rows of every finished folder, but for the jobs' own progress."""
     folders = {part.parent.relative_to(output) for part in output.rglob("part-*")}
     return {
-        str(folder): Counter(map(str, file_rows(output, str(folder)) + csv_rows(output, str(folder))))
+        str(folder): Counter(
+            map(str, file_rows(output, str(folder)) + csv_rows(output, str(folder)))
+        )
         for folder in folders
         if folder.parts[0] != "runs" and not any(name.startswith("_") for name in folder.parts)
     }
@@ -31,7 +33,13 @@ def published(output: Path) -> dict[str, Counter]:
 
 @pytest.mark.parametrize(
     "job",
-    [claim_file_ingest, claim_notice_job, payment_request_job, claim_result_job, bank_change_extract],
+    [
+        claim_file_ingest,
+        claim_notice_job,
+        payment_request_job,
+        claim_result_job,
+        bank_change_extract,
+    ],
 )
 def test_failing_at_every_write_changes_no_output(spark, tables, tmp_path, monkeypatch, job):
     source = tables(**business_day(), claim_landing=[record(1), record(2, clm_cntl_num="C1")])
@@ -46,7 +54,9 @@ def test_the_next_day_finishes_a_stopped_payment_run_instead_of_paying_again(spa
     source = tables(**business_day())
     workspace = Workspace(spark, source, output)
     PaymentJob(workspace).publish()
-    assert values(payment_request_job(spark, source, output, NEXT_RUN), "payment_state") == ["invalid"]
+    assert (
+        values(payment_request_job(spark, source, output, NEXT_RUN), "payment_state") == ["invalid"]
+    )
     assert [row["transaction_id"] for row in file_rows(output, "payrequest/ready/*")] == ["N5"]
     assert workspace["file_log"].where("claim_file_type_cd = '008'").count() == 1
 
@@ -59,6 +69,8 @@ def test_no_claim_moves_before_its_notice_is_out(spark, tables, output):
     assert values(workspace["claims"].where("claim_msg_cd IS NOT NULL"), "received_id") == [3]
 
     NoticeJob(workspace).execute()
-    assert values(workspace["claim_history"].where("insert_user_id = -1"), "received_id") == [1, 2, 3]
+    assert (
+        values(workspace["claim_history"].where("insert_user_id = -1"), "received_id") == [1, 2, 3]
+    )
     assert len(file_rows(output, "tables/resolution_outbox/*")) == 1
     assert workspace["file_log"].where("claim_file_type_cd = '004'").count() == 4

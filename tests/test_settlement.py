@@ -60,18 +60,24 @@ def test_moves_leave_other_columns_alone(spark, day, folder):
 def test_notice_files_are_sorted_filled_and_never_missing(day, folder):
     lines = file_rows(folder, f"mfr-7/mrn/D1/R7_D1_MRN_{ENDING}")
     assert list(lines[0]) == names(LAYOUT)
-    assert [(line["internal_claim_num"], line["srvc_prvdr_id"], line["process_dt"]) for line in lines] == [
+    assert [
+        (line["internal_claim_num"], line["srvc_prvdr_id"], line["process_dt"]) for line in lines
+    ] == [
         ("N11", "900", DAY),
         ("N1", "903", date(2026, 7, 1)),
         ("N2", None, DAY),
     ]
     for path in (f"mfr-23/mrn/D3/R23_D3_MRN_{ENDING}", f"mfr-777/mrn/D4/777_D4_MRN_{ENDING}"):
         [placeholder] = file_rows(folder, path)
-        assert (placeholder["transaction_cd"], placeholder["internal_claim_num"]) == ("099", "9" * 15)
+        assert (
+            (placeholder["transaction_cd"], placeholder["internal_claim_num"]) == ("099", "9" * 15)
+        )
 
 
 def test_the_bank_gets_due_payments_and_complete_records(day, folder):
-    [payment] = file_rows(folder, "payrequest/ready/hub_prod_PaymentRequestData_20260701_063000.parquet")
+    [payment] = file_rows(
+        folder, "payrequest/ready/hub_prod_PaymentRequestData_20260701_063000.parquet"
+    )
     assert list(payment) == FILE_COLUMNS and payment["transaction_id"] == "N5"
     [record] = file_rows(folder, "bankfile/ready/hub_prod_BankData_20260701_063000.parquet")
     assert len(record) == 30 and record["payeeid"] == "P1"
@@ -92,7 +98,12 @@ def test_the_manifest_describes_the_files_as_written(day, folder):
     log = day["file_log"].collect()
     assert len({entry.claim_file_metadata_id for entry in log}) == len(log)
     written = [entry for entry in log if entry.file_path]
-    assert Counter(entry.claim_file_type_cd for entry in written) == {"004": 4, "005": 1, "006": 1, "008": 1}
+    assert Counter(entry.claim_file_type_cd for entry in written) == {
+        "004": 4,
+        "005": 1,
+        "006": 1,
+        "008": 1,
+    }
     for entry in written:
         parts = (folder / entry.file_path).glob("part-*")
         assert entry.claim_file_size == sum(part.stat().st_size for part in parts)
@@ -119,7 +130,9 @@ def test_the_next_day_has_only_placeholders_to_send(spark, day, output):
 def test_a_failed_stage_stops_the_day(spark, tables, output, monkeypatch):
     monkeypatch.setattr(PaymentJob, "deliver", lambda job: 1 / 0)
     with pytest.raises(StageFailed) as failure:
-        settlement_day_run(spark, tables(ref_codes=[], payee_banks=[build.bank_record(1, "P1")]), output)
+        settlement_day_run(
+            spark, tables(ref_codes=[], payee_banks=[build.bank_record(1, "P1")]), output
+        )
     assert (failure.value.stage, list(failure.value.completed)) == ("payment", ["notice"])
     assert not (output / "bankfile").exists()
 
@@ -133,7 +146,9 @@ def test_a_strict_job_sends_nothing_that_breaks_the_layout(spark, tables, output
 
 def test_a_strict_job_writes_the_exact_types(spark, tables, output):
     source = tables(
-        claims=[build.claim(1, "083")], claim_details=[build.details(1)], claim_replies=[build.reply(1, 1)]
+        claims=[build.claim(1, "083")],
+        claim_details=[build.details(1)],
+        claim_replies=[build.reply(1, 1)],
     )
     claim_result_job(spark, source, output, strict=True)
     [part] = output.glob("mfr-7/mrr/D1/*/part-*")
@@ -146,14 +161,20 @@ def test_result_files_written_ahead_are_not_sent_again(spark, tables, output):
     [entry] = result_file_manifest(spark, source, output).collect()
     assert entry.file_path == f"mfr-7/mrr/D1/R7_D1_MRR_{ENDING}"
     assert (entry.file_rec_cnt, entry.insert_ts) == (2, DEFAULT_RUN.time)
-    assert [line["internal_claim_num"] for line in file_rows(output, entry.file_path)] == ["N9", "N8"]
+    assert (
+        [line["internal_claim_num"] for line in file_rows(output, entry.file_path)] == ["N9", "N8"]
+    )
     assert claim_result_job(spark, source, output, NEXT_RUN).count() == 0
     assert Workspace(spark, source, output).claims_at("095", "096").count() == 2
 
 
 def test_another_hold_rule_pays_what_the_usual_one_holds(spark, tables):
     decisions = payment_request_job(spark, tables(**business_day()), hold_rule="by_hold_date")
-    assert values(decisions, "received_id", "payment_state") == [(5, "due"), (6, "due"), (7, "invalid")]
+    assert values(decisions, "received_id", "payment_state") == [
+        (5, "due"),
+        (6, "due"),
+        (7, "invalid"),
+    ]
 
 
 def test_a_released_claim_is_stored_as_payable(spark, tables, output):
@@ -165,7 +186,9 @@ def test_a_released_claim_is_stored_as_payable(spark, tables, output):
 def test_resolution_messages_fill_their_batches_per_pair(spark, tables):
     drugs = ["D1"] * 23 + ["D2"] * 10
     claims = [build.claim(n, "011", drug_id=drug, mrn_txn_cd=None) for n, drug in enumerate(drugs)]
-    source = tables(claims=[*claims, build.claim(33, "011")], claim_details=list(map(build.details, range(34))))
+    source = tables(
+        claims=[*claims, build.claim(33, "011")], claim_details=list(map(build.details, range(34)))
+    )
     messages = sorted(resolution_messages(spark, source).collect())
     sizes = Counter((message.drug_id, message.batch_no) for message in messages)
     assert sizes == {("D1", 1): 10, ("D1", 2): 10, ("D1", 3): 3, ("D2", 1): 10}

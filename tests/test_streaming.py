@@ -53,7 +53,11 @@ def test_the_end_result_does_not_depend_on_batches(spark, tables, output, stream
 
 
 def test_a_resolution_is_emitted_once_across_batches(spark, tables, output):
-    claims = [build.claim(1, "070"), build.claim(2, "070", internal_claim_num="N1"), build.claim(3, "070")]
+    claims = [
+        build.claim(1, "070"),
+        build.claim(2, "070", internal_claim_num="N1"),
+        build.claim(3, "070"),
+    ]
     source = tables(claims=claims)
     for logged in ([2, 2], [1, 2, 3, 4]):
         tables(claim_history=[build.move(n, "052", "070") for n in logged])
@@ -86,7 +90,9 @@ def test_landed_files_are_numbered_on_across_batches(spark, tables, output, tmp_
         records = [{"clm_cntl_num": number, "dos": "20260308"} for number in numbers]
         schema = build.arrow_schema(text_columns(LANDING_FIELDS))
         pq.write_table(pa.Table.from_pylist(records, schema), landing / name)
-        ingested = until_it_succeeds(lambda: stream_claim_folder(spark, source, str(landing), output))
+        ingested = until_it_succeeds(
+            lambda: stream_claim_folder(spark, source, str(landing), output)
+        )
     assert values(ingested, "received_id", "file_name", "row_no", "dos") == [
         (11, "VMS_1.parquet", 1, date(2026, 3, 8)),
         (13, "VMS_1.parquet", 3, date(2026, 3, 8)),
