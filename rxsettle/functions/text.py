@@ -65,7 +65,7 @@ def path_component(name: Column) -> Column:
     Ordinary text stays as it is. A value that would leave its folder, hide itself, read as a glob
     or be too long is replaced by a digest of itself.
     """
-    ordinary = matches(name, r"(?![._])[^/%:\\*?\[\]{}\p{Cntrl}]+") & (F.octet_length(name) <= 240)
+    ordinary = matches(name, r"(?![._])[^/:\\*?\[\]{}\p{Cntrl}]*") & (F.octet_length(name) <= 240)
     return F.when(ordinary, name).otherwise(F.concat(F.lit("%"), F.sha2(name, 256)))
 
 

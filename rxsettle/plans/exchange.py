@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,10 +84,10 @@ def derived_claim_columns() -> dict[str, Column]:
     }
 
 
-def pair_folder(kind: str) -> Column:
-    """``mfr-<manufacturer>/<kind>/<drug>``."""
-    manufacturer = path_component(F.concat(F.lit("mfr-"), "mfr_id"))
-    return F.concat(manufacturer, F.lit(f"/{kind.lower()}/"), path_component(F.col("drug_id")))
+def pair_folder(kind: str, component: Callable[[Column], Column] = lambda name: name) -> Column:
+    """``mfr-<manufacturer>/<kind>/<drug>``, with ``component`` applied to the parts from data."""
+    manufacturer = component(F.concat(F.lit("mfr-"), "mfr_id"))
+    return F.concat(manufacturer, F.lit(f"/{kind.lower()}/"), component(F.col("drug_id")))
 
 
 def layout_violations(lines: DataFrame) -> DataFrame:
@@ -104,10 +106,9 @@ def stage_pair_files(job: Job, lines: DataFrame, kind: str, exact_types: bool) -
         "drug_id",
         F.lit(f"_{kind}_{job.run.environment}_{job.run.stamp}.parquet"),
     )
-    addressed = (
-        conform(lines, LAYOUT, exact_types)
-        .withColumn("claim_file_name", path_component(name))
-        .withColumn("file_path", F.concat(pair_folder(kind), F.lit("/"), "claim_file_name"))
+    path = F.concat_ws("/", pair_folder(kind, path_component), path_component(name))
+    addressed = conform(lines, LAYOUT, exact_types).withColumns(
+        {"claim_file_name": name, "file_path": path}
     )
     order = [F.asc_nulls_last("srvc_prvdr_id"), "internal_claim_num", "received_id"]
     return stage_files(job, addressed, names(LAYOUT), order, [*PAIR, "claim_file_name"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,18 +32,23 @@ REPORT_FOLDERS = {"duplicate": "duplicates", "special_char": "special_chars"}
 _IDENTITY = ["file_name", "row_no", *CLAIM_KEY, "internal_claim_num"]
 
 
+@dataclass
 class ClaimIngest(Job):
     """Number the records of new files, load and announce the clean ones, and report the rest.
 
-    Ids are given out in the stored plan, so a restart can neither lose nor change one.
+    Ids are given out in the stored plan, so a restart can neither lose nor change one. Without
+    ``close_gaps``, a file's ids follow its row numbers even where those skip.
     """
 
     name = "claim_ingest"
 
+    close_gaps: bool = True
+
     def select(self) -> DataFrame:
         landed = FileLedger(self).pending(self.tables["claim_landing"])
         listed = with_source_code(self.tables, landed).where("data_src_cd IS NOT NULL")
-        return with_received_ids(screen_records(self.tables, landed), listed, self._last_id())
+        screened = screen_records(self.tables, landed)
+        return with_received_ids(screened, listed, self._last_id(), self.close_gaps)
 
     @cached_property
     def loaded(self) -> DataFrame:

@@ -45,18 +45,25 @@ def screen_records(tables: Tables, landed: DataFrame) -> DataFrame:
     )
 
 
-def with_received_ids(records: DataFrame, positions: DataFrame, last_id: int) -> DataFrame:
+def with_received_ids(
+    records: DataFrame, positions: DataFrame, last_id: int, close_gaps: bool = True
+) -> DataFrame:
     """Number ``records`` by file and row, on from ``last_id``.
 
     ``positions`` lists, cheaply, the ``file_name`` and ``row_no`` of the files that get numbers;
-    records of other files get null. Only the files' sizes are put in global order, and the records
-    themselves are ranked only if some file's row numbers have gaps.
+    records of other files get null. Only the files' sizes are put in global order. The records
+    themselves are ranked only to ``close_gaps`` in the row numbers, if some file has any.
     """
-    files = positions.groupBy("file_name").agg(
-        F.count("*").alias("size"), F.min("row_no").alias("low"), F.max("row_no").alias("high")
+    span = F.expr("high - low + 1")
+    files = (
+        positions.groupBy("file_name")
+        .agg(
+            F.count("*").alias("size"), F.min("row_no").alias("low"), F.max("row_no").alias("high")
+        )
+        .withColumn("size", F.col("size") if close_gaps else span)
     )
     files = running_overall(files, ["file_name"], {"through": (SUM, F.col("size"))})
-    if files.where("high - low + 1 <> size").isEmpty():
+    if files.where(span != F.col("size")).isEmpty():
         rank = F.expr("row_no - low + 1")
     else:
         counter = {"rank": (SUM, F.lit(1))}

@@ -9,6 +9,7 @@ from rxsettle.job import Job
 from rxsettle.operators.changes import without_keys
 
 COMPLETED, REJECTED, FAILED = "completed", "rejected", "failed"
+MAX_NAMES_IN_FILTER = 2000
 
 _SCHEMA = "file_name string, status string, record_count bigint, handled_ts timestamp_ntz"
 
@@ -21,8 +22,18 @@ class FileLedger:
         self.table = job.workspace.table(f"{job.name}_files", _SCHEMA)
 
     def pending(self, landed: DataFrame) -> DataFrame:
-        """The rows of ``landed`` whose file has not been handled."""
-        return without_keys(landed, self.table.read(), ["file_name"])
+        """The rows of ``landed`` whose file has not been handled.
+
+        While the new files are few they become a filter, so that old ones are not even read.
+        """
+        if self.table.is_unwritten():
+            return landed
+        handled = self.table.read()
+        new = without_keys(landed.select("file_name").distinct(), handled, ["file_name"])
+        names = [row.file_name for row in new.take(MAX_NAMES_IN_FILTER + 1)]
+        if len(names) > MAX_NAMES_IN_FILTER:
+            return without_keys(landed, handled, ["file_name"])
+        return landed.where(F.col("file_name").isin(names) if names else F.lit(False))
 
     def record(self, files: DataFrame) -> None:
         """Enter ``files`` (name, status, record count). Call it after their rows are stored."""

@@ -73,6 +73,9 @@ class Table:
         """The rows that were appended under ``label``."""
         return self._scan([load.path for load in self._loads() if load.label == label])
 
+    def is_unwritten(self) -> bool:
+        return not self._loads()
+
     def has(self, label: str) -> bool:
         return any(load.label == label for load in self._loads())
 

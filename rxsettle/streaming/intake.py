@@ -38,12 +38,12 @@ def ingest_claim_stream(
     """Run the claim ingest on every batch of ``records``; returns a digest of the ingest table.
 
     A batch must hold whole files, as those of ``stream_claim_files`` do. Each batch takes its ids
-    from where the one before left the stored sequence.
+    from where the one before left the stored sequence, and ids keep step with row numbers.
     """
 
     def ingest(batch: DataFrame, label: str) -> None:
         tables = Tables(workspace.spark, workspace, claim_landing=batch)
-        ClaimIngest(workspace, run, tables, label).execute()
+        ClaimIngest(workspace, run, tables, label, close_gaps=False).execute()
 
     run_stream(workspace, "claim_stream", records, ingest)
     return workspace.table("ingested_claims", _INGESTED).read()

@@ -11,6 +11,7 @@ from rxsettle.sinks.table import Table
 from rxsettle.sources.schemas import SCHEMAS
 from rxsettle.workspace import Workspace
 
+# A backlog is worked off in batches of about this size, each of which is saved progress.
 MAX_BATCH_BYTES = 256 << 30
 
 # State is kept on disk, because it may hold a row for every claim.

@@ -6,10 +6,8 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rxsettle.functions.text import uri_decode
 from rxsettle.session import scratch_folder
 from rxsettle.sinks.table import Table
 from rxsettle.sources.schemas import CLAIM_KEY, SCHEMAS
@@ -67,17 +65,10 @@ class Workspace(Tables):
     def append(self, name: str, rows: DataFrame, label: str) -> None:
         self.table(name, rows.schema).append(rows, label)
 
-    def read_files(self, pattern: str, schema: str, path_column: str | None = None) -> DataFrame:
-        """The rows of all published Parquet files that match a glob, as a recipient sees them.
-
-        ``path_column`` names a column for the path of each row's file within the workspace.
-        """
+    def read_files(self, pattern: str, schema: str) -> DataFrame:
+        """The rows of all published Parquet files that match a glob, as a recipient sees them."""
         paths = self.storage.matching(self.path(pattern))
-        rows = self.storage.read_parquet(StructType.fromDDL(schema), *paths)
-        if path_column is None:
-            return rows
-        part = F.substring_index(F.input_file_name(), "/", -pattern.count("/") - 2)
-        return rows.withColumn(path_column, uri_decode(F.regexp_replace(part, "/[^/]*$", "")))
+        return self.storage.read_parquet(StructType.fromDDL(schema), *paths)
 
     def frozen(self) -> Tables:
         """The tables as they are now, whatever is written later."""

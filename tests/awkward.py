@@ -91,7 +91,7 @@ class AwkwardTables:
             ),
             **self.some(
                 0.25,
-                drug_id=["D2", "D2", "D9", None],
+                drug_id=["D2", "D2", "D9", "", "é 5%+", "../x:*", None],
                 mrn_process_dt=DATES + [None] * 3,
                 srvc_dt=DATES + [date(2262, 4, 11)],
                 ndc_cd=PACKS,

@@ -69,8 +69,8 @@ def test_expression(spark, name):
 
 
 def test_unsafe_names_cannot_leave_their_folder(spark):
-    ordinary = ["D1", "santé,_inc.-7", "two words"]
-    unsafe = ["..", "a/b", "", "_hidden", "a*", "a:b", "n" * 300]
+    ordinary = ["D1", "santé,_inc.-7", "two words", "5%", ""]
+    unsafe = ["..", "a/b", "_hidden", "a*", "a:b", "n" * 300]
     names = frame(spark, "x string", [(name,) for name in ordinary + unsafe])
     components = dict(names.select("x", text.path_component(F.col("x"))).collect())
     assert [components[name] for name in ordinary] == ordinary

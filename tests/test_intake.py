@@ -21,6 +21,7 @@ from rxsettle.plans.pharmacies.directory import pharmacy_directory_snapshot
 from rxsettle.plans.prices.list_prices import list_price_refresh
 from rxsettle.plans.prices.negotiated import price_file_load
 from rxsettle.run import DEFAULT_RUN
+from rxsettle.sinks import file_ledger
 from rxsettle.sinks.snapshot import EmptySourceError
 from rxsettle.sources.fixed_width import Slice
 from rxsettle.sources.landing import read_text_files
@@ -62,7 +63,11 @@ def test_ingest_accounts_for_every_record(spark, landing, output):
     assert ledger(output, "claim_ingest") == {CLAIM_FILE: "completed", "misnamed": "rejected"}
 
 
-def test_a_later_ingest_takes_new_files_only_and_goes_on_numbering(spark, landing, tables, output):
+@pytest.mark.parametrize("names_in_filter", [0, 10])
+def test_a_later_ingest_takes_new_files_only_and_goes_on_numbering(
+    spark, landing, tables, output, monkeypatch, names_in_filter
+):
+    monkeypatch.setattr(file_ledger, "MAX_NAMES_IN_FILTER", names_in_filter)
     claim_file_ingest(spark, landing, output)
     tables(claim_landing=[record(n, "HUB_A") for n in range(1, 26)])
     assert values(

@@ -9,16 +9,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from rxsettle import Workspace
 from rxsettle.sources.schemas import LANDING_FIELDS, text_columns
 from rxsettle.streaming import sql
 from rxsettle.streaming.banks import stream_bank_table, stream_payee_holds
-from rxsettle.streaming.intake import stream_claim_folder, stream_message_decode
+from rxsettle.streaming.intake import (
+    ingest_claim_stream,
+    stream_claim_folder,
+    stream_message_decode,
+)
 from rxsettle.streaming.moves import (
     stream_claim_location,
     stream_hourly_moves,
     stream_notice_reply_match,
     stream_resolution_dedupe,
 )
+from rxsettle.streaming.runner import stream_table
 from tests import builders as build
 from tests.awkward import AwkwardTables
 from tests.builders import file_rows, values
@@ -100,3 +106,11 @@ def test_landed_files_are_numbered_on_across_batches(spark, tables, output, tmp_
     ]
     refused = file_rows(output, "quarantine/claim_ingest/refused/*")
     assert [row["reason"] for row in refused] == ["duplicate", "special_char"]
+
+
+def test_streamed_ids_keep_step_with_row_numbers_that_skip(spark, tables):
+    places = [(3, "HUB_a"), (9, "HUB_a"), (2, "HUB_b")]
+    source = tables(claim_landing=[build.record(*place) for place in places])
+    records = stream_table(spark, source, "claim_landing")
+    ingested = ingest_claim_stream(Workspace(spark, source), records)
+    assert values(ingested, "received_id", "row_no") == [(1, 3), (7, 9), (8, 2)]
