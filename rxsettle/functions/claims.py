@@ -24,8 +24,8 @@ NCPDP_QUALIFIERS = ("07", "7")
 def claim_number(source_code: Column, received: date, received_id: Column) -> Column:
     """Source, ordinal date and sequence number, like ``40-2026182-00-012-345``."""
     digits = zero_pad(received_id.cast("string"), 8)
-    grouped = F.regexp_replace(digits, r"(...)(...)\z", "-$1-$2")
-    return F.concat(source_code, F.lit(f"0-{received:%Y%j}-"), grouped)
+    groups = [F.left(digits, F.length(digits) - 6), digits.substr(-6, 3), digits.substr(-3, 3)]
+    return F.concat(source_code, F.lit(f"0-{received:%Y%j}-"), F.concat_ws("-", *groups))
 
 
 def payment_method(preference: Column | str) -> Column:

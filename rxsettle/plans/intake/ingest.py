@@ -47,24 +47,10 @@ class ClaimIngest(Job):
     def select(self) -> DataFrame:
         landed = FileLedger(self).pending(self.tables["claim_landing"])
         listed = with_source_code(self.tables, landed).where("data_src_cd IS NOT NULL")
-        screened = screen_records(self.tables, landed)
-        return with_received_ids(screened, listed, self._last_id(), self.close_gaps)
-
-    @cached_property
-    def loaded(self) -> DataFrame:
-        """The surviving records, with the columns of the ingest table and the warning fields."""
-        return project(
-            self.plan.where("reason IS NULL"),
-            [*_IDENTITY, "data_src_cd", "curr_claim_stus_cd", *LANDING_FIELDS],
-            received_dt=self.run.today,
-            internal_claim_num=claim_number(
-                F.col("data_src_cd"), self.run.time, F.col("received_id")
-            ),
-            curr_claim_stus_cd=F.lit(INGESTED_STATUS),
-            pde_rcvd_dt=parse_compact_date("pde_rcvd_dt"),
-            dos=parse_compact_date("dos"),
-            qty_dspnsd=format_thousandths("qty_dspnsd"),
+        screened, last_id = together(
+            self.spark, lambda: screen_records(self.tables, landed), self._last_id
         )
+        return with_received_ids(screened, listed, last_id, self.close_gaps)
 
     def deliver(self) -> Summary:
         summary = tally(self.plan, loaded="reason IS NULL", refused="reason IS NOT NULL")
@@ -75,33 +61,55 @@ class ClaimIngest(Job):
         return summary
 
     def store(self) -> None:
-        """Write every output but the marks on the files. Claims are announced once stored."""
-        append, label = self.workspace.append, self.label
-        warnings = self.loaded.select(*_IDENTITY, *WARNING_FIELDS)
+        """Write every output but the marks on the files."""
+        warnings = self._survivors.selectExpr(*_IDENTITY, *WARNING_FIELDS)
         next_id = self.plan.selectExpr("max(received_id) + 1 AS next_received_id")
-
-        def load_and_announce() -> None:
-            append("ingested_claims", self.loaded.drop(*WARNING_FIELDS), label)
-            append("ingest_outbox", self._messages(), label)
-
         together(
             self.spark,
-            load_and_announce,
-            lambda: append("ingested_claim_errors", warnings, label),
-            lambda: self._sequence().append(next_id, label),
+            self._load_and_announce,
+            lambda: self.workspace.append("ingested_claim_errors", warnings, self.label),
+            lambda: self._sequence.append(next_id, self.label),
             lambda: self.quarantine("refused", self.plan.where("reason IS NOT NULL")),
             lambda: self._report("duplicate"),
             lambda: self._report("special_char"),
         )
 
-    def _messages(self) -> DataFrame:
-        """Ten consecutive ids make a batch, which needs no shuffle; refusals leave it shorter."""
+    def loaded(self) -> DataFrame:
+        """The rows that this run has put in the ingest table."""
+        return self._ingest_table.read_load(self.label)
+
+    @cached_property
+    def _survivors(self) -> DataFrame:
+        number = claim_number(F.col("data_src_cd"), self.run.time, F.col("received_id"))
         return project(
-            self.loaded,
+            self.plan.where("reason IS NULL"),
+            [*_IDENTITY, "data_src_cd", "curr_claim_stus_cd", *LANDING_FIELDS],
+            received_dt=self.run.today,
+            internal_claim_num=number,
+            curr_claim_stus_cd=F.lit(INGESTED_STATUS),
+            pde_rcvd_dt=parse_compact_date("pde_rcvd_dt"),
+            dos=parse_compact_date("dos"),
+            qty_dspnsd=format_thousandths("qty_dspnsd"),
+        )
+
+    @cached_property
+    def _ingest_table(self) -> Table:
+        return self.workspace.table("ingested_claims", self._survivors.drop(*WARNING_FIELDS).schema)
+
+    @property
+    def _sequence(self) -> Table:
+        return self.workspace.table("claim_sequence", "next_received_id bigint")
+
+    def _load_and_announce(self) -> None:
+        """Ten consecutive ids make a batch, which needs no shuffle; refusals leave it shorter."""
+        self._ingest_table.append(self._survivors, self.label)
+        messages = project(
+            self.loaded(),
             ["file_name", "received_id", "batch_no", "entry_id", "body"],
             body=json_object(*MESSAGE_KEYS),
             **batch_columns(F.col("received_id")),
         )
+        self.workspace.append("ingest_outbox", messages, self.label)
 
     def _report(self, reason: str) -> None:
         records = self.plan.where(F.col("reason") == reason)
@@ -110,11 +118,8 @@ class ClaimIngest(Job):
             self.workspace.path(REPORT_FOLDERS[reason], self.label),
         )
 
-    def _sequence(self) -> Table:
-        return self.workspace.table("claim_sequence", "next_received_id bigint")
-
     def _last_id(self) -> int:
-        given_out = self._sequence().read().selectExpr("next_received_id - 1")
+        given_out = self._sequence.read().selectExpr("next_received_id - 1")
         taken = self.tables["claims"].select("received_id").union(given_out)
         return taken.selectExpr("coalesce(max(received_id), 0)").first()[0]
 
@@ -125,4 +130,4 @@ def claim_file_ingest(
     """Ingest the landed Parquet claim files that are new; returns the records that were loaded."""
     job = ClaimIngest(Workspace(spark, source, output), run)
     job.execute()
-    return job.loaded.drop(*WARNING_FIELDS)
+    return job.loaded()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -50,4 +50,4 @@ class Run:
 
 
 # The business day that jobs and reports assume when the caller names none.
-DEFAULT_RUN = Run(datetime(2026, 7, 1, 6, 30))
+DEFAULT_RUN = Run.at(datetime(2026, 7, 1, 10, 30, tzinfo=timezone.utc))

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rxsettle.operators.changes import replace_by_key, without_keys
+from rxsettle.operators.joins import lookup
 from rxsettle.storage import Storage
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs wrote one table at once. The later write has no effect."""
+
+
 class Load(NamedTuple):
     number: str
     kind: str
@@ -29,8 +33,8 @@ class Table:
 
     A write with a label that the table has seen does nothing, which makes jobs safe to restart.
     ``origin`` gives the rows that the table starts with. They are read in place, so copying a
-    table is free, and changing it writes the changed rows only. Every upsert costs readers an anti
-    join, so the one after ``max_upserts`` rewrites the table. One job writes a table at a time.
+    table is free, and changing it writes the changed rows only. Readers lay the changes over the
+    rest, until the upsert after ``max_upserts`` rewrites the table. One job writes at a time.
     """
 
     def __init__(
@@ -40,7 +44,7 @@ class Table:
         schema: StructType,
         key: Sequence[str] = (),
         origin: Callable[[], DataFrame] | None = None,
-        max_upserts: int = 6,
+        max_upserts: int = 50,
     ) -> None:
         self.storage = storage
         self.path = path
@@ -52,26 +56,22 @@ class Table:
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or was ``before`` a label. Later writes do not change it."""
         loads = self._live_loads(before)
-        overruled_by: dict[tuple[str, ...], list[str]] = defaultdict(list)
-        upserts: tuple[str, ...] = ()
-        for load in reversed(loads):
-            overruled_by[upserts].append(load.path)
-            if load.kind == UPSERT:
-                upserts += (load.path,)
-        parts = [(self._scan(paths), later) for later, paths in overruled_by.items()]
+        base_loads = list(takewhile(lambda load: load.kind != UPSERT, loads))
+        base = self._scan(base_loads)
         if self.origin and not any(load.kind == REPLACE for load in loads):
-            parts.append((self.origin().to(self.schema), upserts))
-        if not parts:
-            return self._scan([])
-        current = (
-            without_keys(rows, self._scan(later), self.key) if later else rows
-            for rows, later in parts
-        )
-        return reduce(DataFrame.unionByName, current)
+            origin = self.origin().to(self.schema)
+            base = origin.unionByName(base) if base_loads else origin
+        if base_loads == loads:
+            return base
+        upserts = [load for load in loads if load.kind == UPSERT]
+        changes = self._scan(loads[len(base_loads) :])
+        if len(upserts) > 1:
+            changes = self._not_overruled(changes, self._scan(upserts))
+        return without_keys(base, self._scan(upserts), self.key).unionByName(changes)
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were appended under ``label``."""
-        return self._scan([load.path for load in self._loads() if load.label == label])
+        return self._scan([load for load in self._loads() if load.label == label])
 
     def is_unwritten(self) -> bool:
         return not self._loads()
@@ -101,10 +101,16 @@ class Table:
 
     def _add(self, kind: str, rows: DataFrame, label: str, *partition_by: str) -> None:
         loads = self._loads()
-        if all(load.label != label for load in loads):
-            number = int(loads[-1].number) + 1 if loads else 1
-            path = f"{self.path}/{number:08d}-{kind}-{label}"
-            self.storage.publish_parquet(rows.to(self.schema), path, *partition_by)
+        if any(load.label == label for load in loads):
+            return
+
+        def write(draft: str) -> None:
+            rows.to(self.schema).write.partitionBy(*partition_by).parquet(draft)
+            if self._loads() != loads:
+                raise ConcurrentWriteError(f"{self.path} changed while {label} was being written")
+
+        number = int(loads[-1].number) + 1 if loads else 1
+        self.storage.publish(f"{self.path}/{number:08d}-{kind}-{label}", write)
 
     def _loads(self) -> list[Load]:
         names = self.storage.names(self.path)
@@ -114,5 +120,12 @@ class Table:
         loads = list(takewhile(lambda load: load.label != before, self._loads()))
         return loads[max((n for n, load in enumerate(loads) if load.kind == REPLACE), default=0) :]
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        return self.storage.read_parquet(self.schema, *paths)
+    def _not_overruled(self, changes: DataFrame, upserted: DataFrame) -> DataFrame:
+        """The rows of ``changes`` whose key no later load has upserted."""
+        load = F.expr("left(substring_index(_metadata.file_path, '/', -2), 8)").cast("int")
+        last_upserts = upserted.groupBy(*self.key).agg(F.max(load).alias("_last_upsert"))
+        dated = lookup(changes.withColumn("_load", load), last_upserts, self.key)
+        return dated.where("_load >= coalesce(_last_upsert, 0)").drop("_load", "_last_upsert")
+
+    def _scan(self, loads: Sequence[Load]) -> DataFrame:
+        return self.storage.read_parquet(self.schema, *(load.path for load in loads))

@@ -79,7 +79,7 @@ def test_unsafe_names_cannot_leave_their_folder(spark):
 
 
 def test_a_run_keeps_new_york_time():
-    assert Run.at(datetime(2026, 7, 1, 10, 30, tzinfo=timezone.utc)) == DEFAULT_RUN
+    assert Run.at(datetime(2026, 7, 1, 10, 30, tzinfo=timezone.utc)).stamp == "20260701_063000"
     assert Run.at(datetime(2026, 1, 1, 3, tzinfo=timezone.utc)).stamp == "20251231_220000"
 
 

@@ -8,13 +8,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from rxsettle import Tables
+from rxsettle import Tables, Workspace
 from rxsettle.cli import commands
 from rxsettle.operators.joins import lookup
 from rxsettle.operators.repeats import mark_repeats
 from rxsettle.operators.skew import with_even_slots
 from rxsettle.plans.notices.lines import first_notice_rows
 from rxsettle.sources import tables as tables_module
+from rxsettle.sources.schemas import CLAIM_KEY
 
 REPORTS = {
     name: job
@@ -56,6 +57,16 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir, configured):
     assert "card_holder_id" not in plan and "paid_amt" not in plan
 
 
+def test_bucketed_claims_and_details_join_without_a_shuffle(spark, data_dir, configured):
+    plain = Tables(spark, str(data_dir / "sf0.001"))
+    names = ["claims", "claim_details"]
+    for name in names:
+        plain[name].write.bucketBy(4, *CLAIM_KEY).saveAsTable(name)
+    bucketed = Tables(spark, plain, **{name: spark.table(name) for name in names})
+    configured(AS_IF_LARGE)
+    assert "hashpartitioning" not in plan_of(first_notice_rows(spark, Workspace(spark, bucketed)))
+
+
 def test_code_lists_are_broadcast_only_while_they_are_small(spark, tables, configured, monkeypatch):
     def join_plan() -> str:
         source = Tables(spark, tables())

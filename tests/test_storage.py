@@ -5,10 +5,12 @@ import uuid
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from rxsettle import Workspace
 from rxsettle.session import scratch_folder
 from rxsettle.sinks.outbox import in_full_batches, send_batches
+from rxsettle.sinks.table import ConcurrentWriteError
 from tests.builders import frame, values
 
 SCHEMA = "k int, v string"
@@ -52,6 +54,18 @@ def test_a_failed_replace_keeps_the_old_rows(spark, table):
     assert values(table.read(), "v") == ["new"]
 
 
+def test_a_write_that_another_overtakes_is_refused(spark, table, monkeypatch):
+    def overtaken(writer: DataFrameWriter, path: str) -> None:
+        monkeypatch.undo()
+        table.append(frame(spark, SCHEMA, [(1, "fast")]), "fast")
+        writer.parquet(path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        table.replace(frame(spark, SCHEMA, [(1, "slow")]), "slow")
+    assert values(table.read(), "v") == ["fast"]
+
+
 def test_scratch_space_is_the_shared_checkpoint_folder():
     def cluster(settings: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
