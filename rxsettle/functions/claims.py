@@ -50,8 +50,7 @@ def pharmacy_ids(
 
     def of_kind(wanted: tuple[str, ...], opposite: tuple[str, ...]) -> Column:
         complement = translate_code(qualifier, dict(zip(opposite, wanted)))
-        return F.when(qualifier.isin(*wanted), main_id).when(
-            other_qualifier == complement, other_id
-        )
+        is_main, is_other = qualifier.isin(*wanted), other_qualifier == complement
+        return F.when(is_main, main_id).when(is_other, other_id)
 
     return of_kind(NPI_QUALIFIERS, NCPDP_QUALIFIERS), of_kind(NCPDP_QUALIFIERS, NPI_QUALIFIERS)

@@ -10,8 +10,9 @@ from rxsettle.functions.text import matches
 
 def parse_digits(text: Column | str, data_type: str, max_digits: int | None = None) -> Column:
     """A number written in ASCII digits alone; null for anything else or if it does not fit."""
-    digits = F.when(matches(text, f"[0-9]{{1,{max_digits or ''}}}"), F.concat(text))
-    return digits.try_cast(data_type)
+    text = F.col(text) if isinstance(text, str) else text
+    pattern = f"[0-9]{{1,{max_digits}}}" if max_digits else "[0-9]+"
+    return F.when(matches(text, pattern), text).try_cast(data_type)
 
 
 def parse_thousandths(text: Column | str) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from datetime import datetime
 from functools import cached_property
 from typing import ClassVar
@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 Summary = dict[str, int]
 
+_SETTINGS = "_settings.json"
+
 
 @dataclass
 class Job(ABC):
@@ -43,9 +45,11 @@ class Job(ABC):
         self.storage = self.workspace.storage
         self.tables = self.tables or self.workspace
         self.label = self.label or f"{self.name}-{self.run.id}"
-        if self.storage.exists(self.progress("run.json")):
-            started = self.storage.read_json(self.progress("run.json"))
-            self.run = Run(datetime.fromisoformat(started["time"]), started["environment"])
+        if self.is_planned():
+            settings = self.storage.read_json(self.progress("plan", _SETTINGS))
+            started = datetime.fromisoformat(settings.pop("time"))
+            self.run = Run(started, settings.pop("environment"))
+            vars(self).update(settings)
 
     @abstractmethod
     def select(self) -> DataFrame:
@@ -57,11 +61,23 @@ class Job(ABC):
 
     @cached_property
     def plan(self) -> DataFrame:
-        started = {"time": self.run.time.isoformat(), "environment": self.run.environment}
-        self.storage.publish_json(started, self.progress("run.json"))
-        return self.storage.stored(self.progress("plan"), self.select)
+        """The stored plan; the first use makes it."""
+        if self.is_planned():
+            return self.spark.read.parquet(self.progress("plan"))
+        selected = self.select()
+
+        def write(draft: str) -> None:
+            selected.write.parquet(draft)
+            self.storage.write_json(self._settings(), f"{draft}/{_SETTINGS}")
+
+        self.storage.publish(self.progress("plan"), write)
+        return self.storage.read_parquet(selected.schema, self.progress("plan"))
+
+    def is_planned(self) -> bool:
+        return self.storage.exists(self.progress("plan"))
 
     def execute(self) -> Summary:
+        """Finish what earlier runs left open, then do this run unless it is done already."""
         self.finish_earlier_runs()
         return self._finish()
 
@@ -71,10 +87,11 @@ class Job(ABC):
         for label in self.storage.names(f"{folder}/started"):
             if f"{label}.json" not in finished:
                 earlier = replace(self, label=label)
-                if self.storage.exists(earlier.progress("plan")):
+                if earlier.is_planned():
                     earlier._finish()
 
     def progress(self, *parts: str) -> str:
+        """A path in this run's own folder."""
         return self.workspace.path("runs", self.name, "started", self.label, *parts)
 
     def quarantine(self, reason: str, rows: DataFrame) -> None:
@@ -82,6 +99,12 @@ class Job(ABC):
         path = self.workspace.path("quarantine", self.name, reason, self.label)
         self.storage.publish_parquet(rows, path)
 
+    def _settings(self) -> dict[str, str | bool]:
+        """The time and plain options of this run, which also hold for whoever finishes it."""
+        given = {field.name: getattr(self, field.name) for field in fields(self)}
+        options = {name: value for name, value in given.items() if isinstance(value, (str, bool))}
+        return {"time": self.run.time.isoformat(), "environment": self.run.environment, **options}
+
     def _finish(self) -> Summary:
         receipt = self.workspace.path("runs", self.name, "finished", f"{self.label}.json")
         if self.storage.exists(receipt):

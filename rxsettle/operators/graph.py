@@ -5,8 +5,6 @@ Every pass is written to shared scratch space, so a lost executor costs part of
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,15 +56,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """
     edges, counts = materialize_counting(_distinct_edges(edges), edges="true")
     renamings = []
-    for seed in count():
-        if not counts["edges"]:
-            break
-        both_ways = edges.selectExpr(
-            "inline(array(struct(a AS node, b AS other), struct(b AS node, a AS other)))"
-        )
-        rank = f"struct(xxhash64({seed}, {{0}}) AS hash, {{0}} AS name)"
-        choice = f"min(least({rank.format('node')}, {rank.format('other')})).name AS label"
-        renaming = materialize(both_ways.groupBy("node").agg(F.expr(choice)))
+    while counts["edges"]:
+        renaming = materialize(_new_names(edges, seed=len(renamings)))
         renamings.append(renaming)
         for end in ("a", "b"):
             edges = lookup(edges, renaming.withColumnRenamed("node", end), [end], "inner")
@@ -75,12 +66,16 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
     labels = edges.limit(0).selectExpr("a AS node", "b AS label")
     for renaming in reversed(renamings):
-        later = labels.selectExpr("node AS label", "label AS final")
-        labels = lookup(renaming, later, ["label"]).selectExpr(
-            "node", "coalesce(final, label) AS label"
-        )
+        onward = lookup(renaming, labels.selectExpr("node AS label", "label AS final"), ["label"])
+        labels = onward.selectExpr("node", "coalesce(final, label) AS label")
     return labels
 
 
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("a", "b"))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+    return offers.groupBy("node").agg(F.min("offer")["name"].alias("label"))
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsettle.operators.latest import latest_by
+from rxsettle.operators.skew import estimated_sizes, hash_part, hot_key_test, part_count
 
+# Salting copies an entry once per part, so it is kept to this many keys.
+MAX_SALTED_KEYS = 32
 # The years 1 to 9999 have fewer than 2**22 days.
 _CALENDAR_BITS = 22
 
@@ -28,6 +31,28 @@ def lookup(
     return left.join(right, ["_digest", *keys], how).drop("_digest")
 
 
+def salted_lookup(
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    row_id: Sequence[str],
+    how: str = "left",
+    sizes: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` that spreads the largest keys itself, by ``row_id``, and leaves the rest to Spark.
+
+    Spark judges skew by compressed bytes, so it underrates a key whose rows are near copies.
+    ``sizes`` give each key's ``group_size`` if that is known; otherwise ``rows`` are sampled.
+    """
+    spark = rows.sparkSession
+    sizes = estimated_sizes(rows, keys) if sizes is None else sizes
+    is_hot = hot_key_test(sizes, keys, MAX_SALTED_KEYS)
+    salt = F.when(is_hot, hash_part(spark, *row_id)).otherwise(0).cast("int")
+    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, part_count(spark) - 1).otherwise(0)))
+    left, right = rows.withColumn("_salt", salt), entries.withColumn("_salt", salts)
+    return lookup(left, right, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_as_of(
     rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, valid_from: str
 ) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxsettle.operators.running import hash_block
+from rxsettle.operators.joins import salted_lookup
 from rxsettle.session import materialize
 
 
@@ -20,29 +20,16 @@ def mark_repeats(
     Both are null on a row that is alone; ``only_repeated`` leaves such rows out. The last column
     of ``order`` must be unique within a group.
 
-    Groups are salted by that column. Each part is summed up on its own, only the summaries of a
-    group meet in one task, and the totals join back part by part. They are stored first, so that
-    Spark knows their true size and, if they are few, need not shuffle ``rows`` at all.
+    Groups are summed up by an aggregate and stored, so Spark knows their true size and, if they
+    are few, need not shuffle ``rows`` at all. Otherwise the largest groups are salted.
     """
-    group = ["_digest", "_group"]
-    part = [*group, "_salt"]
-    salted = rows.withColumns(
-        {
-            # Sorting on a leading integer is much cheaper than on texts that begin alike.
-            "_digest": F.xxhash64(*keys),
-            "_group": F.struct(*keys),
-            "_salt": hash_block(rows.sparkSession, order[-1]),
-        }
-    )
-    whole = Window.partitionBy(*group)
+    keyed = rows.withColumn("_group", F.struct(*keys))
     repeated = materialize(
-        salted.groupBy(*part)
-        .agg(F.count("*").alias("_size"), F.min(F.struct(*order)).alias("_first"))
-        .select(
-            *part,
-            F.sum("_size").over(whole).alias("group_size"),
-            F.min("_first").over(whole).alias("first"),
-        )
+        # The aggregate sorts, which is far faster on a hash than on texts that begin alike.
+        keyed.groupBy(F.xxhash64(*keys), "_group")
+        .agg(F.count("*").alias("group_size"), F.min(F.struct(*order)).alias("first"))
         .where("group_size > 1")
+        .select("_group", "group_size", "first")
     )
-    return salted.join(repeated, part, "inner" if only_repeated else "left").drop(*part)
+    how = "inner" if only_repeated else "left"
+    return salted_lookup(keyed, repeated, ["_group"], order[-1:], how, repeated).drop("_group")

@@ -10,10 +10,10 @@ import operator
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rxsettle.operators.skew import part_count
+from rxsettle.operators.skew import hash_part
 from rxsettle.session import materialize
 
 BLOCK = "_block"
@@ -40,11 +40,6 @@ def id_block(row_id: Column | str) -> Column:
     return F.shiftright(row_id, _ID_BLOCK_BITS)
 
 
-def hash_block(spark: SparkSession, *row_id: str) -> Column:
-    """Even blocks in no particular order, a few per shuffle partition, the same on every retry."""
-    return F.pmod(F.xxhash64(*row_id), part_count(spark))
-
-
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -55,7 +50,7 @@ def running(
     """Add each of ``folds`` over the key's rows up to and including the current one.
 
     Rows count in the order of ``block``, then ``order``. Keys and blocks must not be null. Without
-    keys the folds must be of integers, and the blocks few, as those of ``hash_block`` are.
+    keys the folds must be of integers, and the blocks few, as those of ``hash_part`` are.
     """
     blocked = rows.withColumn(BLOCK, block)
     summaries = blocked.groupBy(*keys, BLOCK).agg(
@@ -102,7 +97,7 @@ def number_in_any_order(
     rows: DataFrame, name: str, row_id: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Number each key's rows from 1 without gaps, in an arbitrary but repeatable order."""
-    block = hash_block(rows.sparkSession, *row_id)
+    block = hash_part(rows.sparkSession, *row_id)
     return running(rows, keys, block, row_id, {name: (SUM, F.lit(1))})
 
 

@@ -9,8 +9,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A key with fewer rows is never worth splitting.
+MIN_HOT_ROWS = 5000
+# Samples only steer how work is divided; every row is still processed.
 SAMPLE_FRACTION = 0.002
-MIN_SAMPLED_ROWS = 10
 
 
 def part_count(spark: SparkSession) -> int:
@@ -18,18 +20,35 @@ def part_count(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and those of keys that would fill a good part of a task.
+def hash_part(spark: SparkSession, *row_id: str) -> Column:
+    """Deals rows evenly to ``part_count`` parts, in the same way on every retry."""
+    return F.pmod(F.xxhash64(*row_id), part_count(spark))
+
+
+def estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``group_size`` of the keys in a sample of the key columns."""
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, 0)
+    return sample.groupBy(*keys).agg((F.count("*") / SAMPLE_FRACTION).alias("group_size"))
+
+
+def hot_key_test(sizes: DataFrame, keys: Sequence[str], most: int) -> Column:
+    """Whether a row's key is among the ``most`` largest that would fill a good part of a task.
 
-    Every row is in exactly one of the two, with all other rows of its key. A sample of the key
-    columns decides which, so that only hot keys pay for the extra steps that splitting them takes.
-    At most ``part_count`` keys can be hot, and only their hashes leave the cluster.
+    ``sizes`` hold a ``group_size`` per key. Only the hot keys' hashes leave the cluster.
     """
     digest = F.xxhash64(*keys)
-    sizes = rows.select(digest.alias("digest")).sample(SAMPLE_FRACTION, 0).groupBy("digest").count()
-    share = sizes.select(F.sum("count") / part_count(rows.sparkSession)).scalar()
-    found = sizes.where(F.col("count") >= F.greatest(share, F.lit(MIN_SAMPLED_ROWS))).collect()
-    is_hot = digest.isin([row.digest for row in found]) if found else F.lit(False)
+    fair_share = sizes.select(F.sum("group_size") / part_count(sizes.sparkSession)).scalar()
+    hot = sizes.where(F.col("group_size") >= F.greatest(fair_share, F.lit(MIN_HOT_ROWS)))
+    largest = hot.orderBy(F.desc("group_size")).select(digest).take(most)
+    return digest.isin([row[0] for row in largest]) if largest else F.lit(False)
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys and those of hot keys, so that only these pay for being cut up.
+
+    Every row is in exactly one of the two, with all other rows of its key.
+    """
+    is_hot = hot_key_test(estimated_sizes(rows, keys), keys, part_count(rows.sparkSession))
     return rows.where(~is_hot), rows.where(is_hot)
 
 
@@ -44,6 +63,5 @@ def with_even_slots(rows: DataFrame, name: str, value: Column) -> DataFrame:
     quantiles = F.expr(f"percentile_approx(_value, array({shares}), {4 * parts})")
     bounds = valued.select("_value").sample(SAMPLE_FRACTION, 0).select(quantiles).first()[0]
     splits = [-inf, *sorted(set(bounds or [0.0])), inf]
-    return Bucketizer(
-        splits=splits, inputCol="_value", outputCol=name
-    ).transform(valued).drop("_value")
+    slots = Bucketizer(splits=splits, inputCol="_value", outputCol=name)
+    return slots.transform(valued).drop("_value")

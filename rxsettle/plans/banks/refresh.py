@@ -87,22 +87,17 @@ class BankRefresh(Job):
             return F.when(F.col("refresh_action") == action, value).otherwise(F.col(column))
 
         identifier = F.col("organizationidentifier")
+        operation = translate_code("refresh_action", OPERATIONS)
         return project(
             compared,
             [*changes.drop("bank_file_dtl_id").columns, "refresh_action"],
-            recordoperation=F.coalesce(
-                translate_code("refresh_action", OPERATIONS), "recordoperation"
-            ),
+            recordoperation=F.coalesce(operation, "recordoperation"),
             payeeid=on("added", "payeeid", identifier),
             organizationnpi=on("added", "organizationnpi", identifier),
             paymentmode=on("added", "paymentmode", "CHK"),
             effectivestartdate=on("added", "effectivestartdate", today),
             effectiveenddate=on("removed", "effectiveenddate", F.least("effectiveenddate", today)),
-            refresh_ts=F.when(
-                F.col("refresh_action") == "unchanged", F.col("refresh_ts")
-            ).otherwise(
-                F.greatest("refresh_ts", self.run.now)
-            ),
+            refresh_ts=F.greatest("refresh_ts", F.when(operation.isNotNull(), self.run.now)),
             **{field: F.coalesce(f"enrolled_{field}", field) for field in ENROLLED_FIELDS},
         )
 

@@ -1,4 +1,4 @@
-"""What notice and result files have in common: their layout, names and order."""
+"""What notice and result files have in common: layout, placeholders, names and order."""
 
 from __future__ import annotations
 
@@ -7,14 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxsettle.codes import Transaction
 from rxsettle.functions.claims import NPI_QUALIFIERS, payment_method
 from rxsettle.functions.text import path_component
 from rxsettle.job import Job
 from rxsettle.operators.layout import Field, conform, names, violations
+from rxsettle.run import Run
 from rxsettle.sinks.outbound import stage_files
 from rxsettle.sources.schemas import REPLY_ERROR_COLUMNS
+from rxsettle.sources.tables import Tables
 
 PAIR = ["mfr_id", "drug_id"]
+PLACEHOLDER_CLAIM_NUMBER = "999999999999999"
 MONEY = "decimal(11,2)"
 
 # The layout agreed with manufacturers, in file order: the claim, the reply, the payment.
@@ -84,6 +88,25 @@ def derived_claim_columns() -> dict[str, Column]:
     }
 
 
+def placeholder_lines(tables: Tables, lines: DataFrame, run: Run) -> DataFrame:
+    """One line that says "nothing to report" for each listed pair without ``lines``."""
+    manufacturers = tables.codes("mfr", "mfr_id", maps_to="mfr_ref_id", label="mfr_name")
+    return (
+        tables.listed_pairs()
+        .join(lines.select(*PAIR).distinct(), PAIR, "left_anti")
+        .join(manufacturers, "mfr_id", "left")
+        .withColumns(
+            {
+                "line_kind": F.lit("placeholder"),
+                "transaction_cd": F.lit(Transaction.NOTHING_TO_REPORT),
+                "internal_claim_num": F.lit(PLACEHOLDER_CLAIM_NUMBER),
+                "xref_internal_claim_num": F.lit(PLACEHOLDER_CLAIM_NUMBER),
+                "process_dt": run.today,
+            }
+        )
+    )
+
+
 def pair_folder(kind: str, component: Callable[[Column], Column] = lambda name: name) -> Column:
     """``mfr-<manufacturer>/<kind>/<drug>``, with ``component`` applied to the parts from data."""
     manufacturer = component(F.concat(F.lit("mfr-"), "mfr_id"))

@@ -9,7 +9,7 @@ from rxsettle.functions.dates import utc_to_business_time
 from rxsettle.functions.numbers import parse_digits
 from rxsettle.functions.text import ALPHANUMERIC, has_special, is_special
 from rxsettle.operators.columns import with_parsed
-from rxsettle.operators.joins import lookup
+from rxsettle.operators.joins import salted_lookup
 from rxsettle.plans.intake.screening import DEFAULT_SOURCE_CODE, with_source_code
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import materialize
@@ -26,9 +26,10 @@ def landing_file_gate(
 ) -> DataFrame:
     """Accept or reject claim and feedback files by name; rejects are listed under ``error``."""
     workspace = Workspace(spark, source, output)
-    claim_files = with_source_code(
-        workspace, _named_files(workspace["claim_landing"], PARQUET_FEED, CLAIM_FILE)
-    ).fillna(DEFAULT_SOURCE_CODE, ["data_src_cd"])
+    claim_files = _named_files(workspace["claim_landing"], PARQUET_FEED, CLAIM_FILE)
+    claim_files = with_source_code(workspace, claim_files).fillna(
+        DEFAULT_SOURCE_CODE, ["data_src_cd"]
+    )
     feedback_files = _named_files(workspace.feed("feedback"), "feedback", FEEDBACK_FILE)
     files = materialize(
         claim_files.unionByName(feedback_files, allowMissingColumns=True).selectExpr(
@@ -50,7 +51,7 @@ def landing_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
     """All records that share a control number, across files, each compared with the first."""
     records = Tables(spark, source)["claim_landing"].where("clm_cntl_num IS NOT NULL")
     place = ["file_name", "row_no"]
-    groups = (
+    groups = materialize(
         records.groupBy("clm_cntl_num", "file_name")
         .agg(F.count("*").alias("size"), F.min(F.struct("pde_rcvd_dt", *place)).alias("first"))
         .groupBy("clm_cntl_num")
@@ -60,18 +61,20 @@ def landing_duplicate_groups(spark: SparkSession, source: Source) -> DataFrame:
             F.min("first").alias("first"),
         )
         .where("group_size > 1")
-        .select("first.file_name", "first.row_no", "group_size", "file_count")
     )
     contents = records.select(*place, "clm_cntl_num", F.struct(*LANDING_FIELDS).alias("fields"))
-    firsts = contents.join(groups, place).withColumnsRenamed(
-        {name: f"first_{name}" for name in [*place, "fields"]}
+    members = materialize(
+        salted_lookup(contents, groups, ["clm_cntl_num"], place, "inner", sizes=groups)
+        .withColumn("is_first", F.expr("file_name = first.file_name AND row_no = first.row_no"))
+        .drop("first")
     )
-    return lookup(contents, firsts, ["clm_cntl_num"], "inner").selectExpr(
+    firsts = members.where("is_first").selectExpr("clm_cntl_num", "fields AS first_fields")
+    return salted_lookup(members, firsts, ["clm_cntl_num"], place, sizes=groups).selectExpr(
         *place,
         "clm_cntl_num",
         "group_size",
         "file_count",
-        "file_name = first_file_name AND row_no = first_row_no AS is_first",
+        "is_first",
         "fields = first_fields AS same_as_first",
     )
 
@@ -157,9 +160,8 @@ def landing_resent_claims(spark: SparkSession, source: Source) -> DataFrame:
         .where(F.col(number) != "")
     )
     landed = tables["claim_landing"].withColumn(number, F.trim("clm_cntl_num"))
-    return lookup(landed, stored, [number], "inner").select(
-        "file_name", "row_no", number, "stored_count", "first.*"
-    )
+    resent = salted_lookup(landed, stored, [number], ["file_name", "row_no"], "inner")
+    return resent.select("file_name", "row_no", number, "stored_count", "first.*")
 
 
 def arrivals_by_eastern_day(spark: SparkSession, source: Source) -> DataFrame:
@@ -194,9 +196,8 @@ def approx_heavy_pharmacies(spark: SparkSession, source: Source, percent: int =
         .agg(F.count("*").alias("record_count"))
         .where("srvc_prov_id <> ''")
     )
-    return counts.withColumn("total_records", counts.select(F.sum("record_count")).scalar()).where(
-        F.col("record_count") * 100 >= F.col("total_records") * percent
-    )
+    shares = counts.withColumn("total_records", counts.select(F.sum("record_count")).scalar())
+    return shares.where(F.col("record_count") * 100 >= F.col("total_records") * percent)
 
 
 def _named_files(landed: DataFrame, feed: str, name: FileName) -> DataFrame:

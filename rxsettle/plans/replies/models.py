@@ -76,9 +76,8 @@ def reply_refusal_model(
         f"{folder}/pharmacies",
         lambda: model.transform(known).groupBy("srvc_npi_num").agg(F.expr(f"{offset} AS offset")),
     )
-    return lookup(
-        model.transform(claims.where("NOT is_past")), offsets, ["srvc_npi_num"]
-    ).selectExpr(
+    later = lookup(model.transform(claims.where("NOT is_past")), offsets, ["srvc_npi_num"])
+    return later.selectExpr(
         "received_id", "refused", "1 / (1 + exp(-linear - coalesce(offset, 0))) AS score"
     )
 

@@ -47,9 +47,7 @@ def reply_file_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 def reply_error_ranking(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
     """The most frequent reply error codes per manufacturer and month."""
     tables = Tables(spark, source)
-    senders = tables["file_log"].where("mfr_id IS NOT NULL").select(
-        "claim_file_metadata_id", "mfr_id"
-    )
+    senders = tables["file_log"].select("claim_file_metadata_id", "mfr_id").dropna()
     codes = F.array_distinct(F.array(*REPLY_ERROR_COLUMNS))
     ranking = Window.partitionBy("mfr_id", "reply_month").orderBy(F.desc("row_count"), "error_cd")
     return (

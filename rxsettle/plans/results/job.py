@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rxsettle.codes import FileType
 from rxsettle.job import Job, Summary
 from rxsettle.operators.changes import absent_from
+from rxsettle.operators.columns import tally
 from rxsettle.plans.claims.moves import history_rows, move_claims, updated_by_job
-from rxsettle.plans.exchange import layout_violations, stage_pair_files
+from rxsettle.plans.exchange import layout_violations, placeholder_lines, stage_pair_files
 from rxsettle.plans.results.lines import (
     CLOSING_MESSAGES,
     RESULT_COLUMNS,
@@ -32,35 +33,41 @@ class ResultJob(Job):
     """Send each manufacturer one result file per drug, then close the claims in it.
 
     Lines that break the layout are sent and reported, unless ``strict`` makes them fail the run.
+    With ``placeholders``, a listed pair without results gets a file that says so.
     """
 
     name = "result"
 
     strict: bool = False
+    placeholders: bool = False
 
     def select(self) -> DataFrame:
         if self.strict:
             result_layout_check(self.spark, self.tables, self.run, strict=True)
         return result_lines(self.tables, self.run)
 
+    @property
+    def lines(self) -> DataFrame:
+        if not self.placeholders:
+            return self.plan
+        absent = placeholder_lines(self.tables, self.plan, self.run)
+        return self.plan.unionByName(absent, allowMissingColumns=True)
+
     def deliver(self) -> Summary:
-        line_count, file_count = self.plan.count(), 0
-        if line_count:
-            file_count, _ = together(
-                self.spark,
-                self.publish,
-                lambda: self.quarantine("layout", layout_violations(self.plan)),
-            )
+        summary = tally(self.lines, rows_written="true", claims_moved="received_id IS NOT NULL")
+        file_count = self.publish() if summary["rows_written"] else 0
+        if summary["claims_moved"]:
             together(
                 self.spark,
                 lambda: close_claims(self.workspace, self.plan, self.run, self.label),
                 lambda: log_closings(self.workspace, self.plan, self.run, self.label),
+                lambda: self.quarantine("layout", layout_violations(self.plan)),
             )
-        return {"rows_written": line_count, "claims_moved": line_count, "manifest_rows": file_count}
+        return {**summary, "manifest_rows": file_count}
 
     def publish(self) -> int:
         """Write the files, then their manifest rows; count the files."""
-        files = stage_pair_files(self, self.plan, "MRR", self.strict)
+        files = stage_pair_files(self, self.lines, "MRR", self.strict)
         file_count = release_files(self, files)
         if file_count:
             log_files(self, files, FileType.RESULT)
@@ -73,9 +80,10 @@ def claim_result_job(
     output: str | None = None,
     run: Run = DEFAULT_RUN,
     strict: bool = False,
+    placeholders: bool = False,
 ) -> DataFrame:
     """Send result files for complete settled claims and close those claims; returns the lines."""
-    job = ResultJob(Workspace(spark, source, output), run, strict=strict)
+    job = ResultJob(Workspace(spark, source, output), run, strict=strict, placeholders=placeholders)
     job.execute()
     return job.plan.selectExpr(*RESULT_COLUMNS)
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from contextlib import closing
+from functools import partial
 from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,18 +82,12 @@ class Storage:
         return no_rows.select(F.lit(None).cast(schema).alias("row")).select("row.*")
 
     def publish_json(self, content: dict, path: str) -> None:
-        def write(draft: str) -> None:
-            stream = self._fs.create(self._path(draft), False)
-            try:
-                stream.write(json.dumps(content).encode())
-            finally:
-                stream.close()
+        self.publish(path, partial(self.write_json, content))
 
-        self.publish(path, write)
+    def write_json(self, content: dict, path: str) -> None:
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(json.dumps(content).encode())
 
     def read_json(self, path: str) -> dict:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()

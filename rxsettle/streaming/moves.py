@@ -57,9 +57,8 @@ def stream_hourly_moves(spark: SparkSession, source: str, output: str | None = N
             F.expr("count_if(mapped IS DISTINCT FROM claim_loctn_cd) AS off_map_count"),
         )
     )
-    return upsert_aggregate(
-        workspace, "hourly_moves", counts, ["hour_start", "claim_loctn_cd"]
-    ).read()
+    table = upsert_aggregate(workspace, "hourly_moves", counts, ["hour_start", "claim_loctn_cd"])
+    return table.read()
 
 
 def stream_resolution_dedupe(

@@ -34,6 +34,7 @@ def many_partitions(configured, monkeypatch):
     """Small inputs take the same paths as large ones."""
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
 
 
 def skewed_key(rng: random.Random) -> int:

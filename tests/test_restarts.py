@@ -13,7 +13,7 @@ from rxsettle.plans.banks.extract import bank_change_extract
 from rxsettle.plans.intake.ingest import claim_file_ingest
 from rxsettle.plans.notices.job import NoticeJob, claim_notice_job
 from rxsettle.plans.payments.job import PaymentJob, payment_request_job
-from rxsettle.plans.results.job import claim_result_job
+from rxsettle.plans.results.job import ResultJob, claim_result_job
 from tests.builders import NEXT_RUN, csv_rows, file_rows, record, values
 from tests.faults import fail_every_write, until_it_succeeds
 from tests.scenario import business_day
@@ -46,7 +46,7 @@ def test_failing_at_every_write_changes_no_output(spark, tables, tmp_path, monke
     job(spark, source, tmp_path / "calm")
     attempts = fail_every_write(monkeypatch, tmp_path / "troubled")
     until_it_succeeds(lambda: job(spark, source, tmp_path / "troubled"))
-    assert len(attempts) > 4
+    assert len(attempts) >= 5
     assert published(tmp_path / "troubled") == published(tmp_path / "calm")
 
 
@@ -61,6 +61,14 @@ def test_the_next_day_finishes_a_stopped_payment_run_instead_of_paying_again(spa
     assert workspace["file_log"].where("claim_file_type_cd = '008'").count() == 1
 
 
+def test_a_stopped_run_is_finished_with_its_own_time_and_options(spark, tables, output):
+    workspace = Workspace(spark, tables(**business_day()), output)
+    assert ResultJob(workspace, placeholders=True).plan.count() == 2
+    ResultJob(workspace, NEXT_RUN).execute()
+    assert len(file_rows(output, "mfr-*/mrr/*/*_20260701_063000.parquet")) == 5
+    assert not file_rows(output, "mfr-*/mrr/*/*_20260702_063000.parquet")
+
+
 def test_no_claim_moves_before_its_notice_is_out(spark, tables, output):
     workspace = Workspace(spark, tables(**business_day()), output)
     job = NoticeJob(workspace)

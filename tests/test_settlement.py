@@ -141,7 +141,7 @@ def test_a_failed_stage_stops_the_day(spark, tables, output, monkeypatch):
 def test_a_strict_job_sends_nothing_that_breaks_the_layout(spark, tables, output, job):
     with pytest.raises(LayoutError, match="fill_num"):
         job(spark, tables(**business_day()), output, strict=True)
-    assert [path.name for path in output.iterdir()] == ["runs"]
+    assert not output.exists()
 
 
 def test_a_strict_job_writes_the_exact_types(spark, tables, output):
@@ -168,6 +168,12 @@ def test_result_files_written_ahead_are_not_sent_again(spark, tables, output):
     assert Workspace(spark, source, output).claims_at("095", "096").count() == 2
 
 
+def test_results_can_come_with_placeholders(spark, tables, output):
+    claim_result_job(spark, tables(**business_day()), output, placeholders=True)
+    codes = Counter(line["transaction_cd"] for line in file_rows(output, "mfr-*/mrr/*/*"))
+    assert codes == {"200": 2, "099": 3}
+
+
 def test_another_hold_rule_pays_what_the_usual_one_holds(spark, tables):
     decisions = payment_request_job(spark, tables(**business_day()), hold_rule="by_hold_date")
     assert values(decisions, "received_id", "payment_state") == [
