@@ -58,6 +58,8 @@ class Workspace(Tables):
         if name in _COPIES:
             start, schema, key = _COPIES[name]
             origin = partial(super().__getitem__, start)
+        elif schema is None:
+            raise ValueError(f"{name} is none of {', '.join(_COPIES)}, so it needs a schema")
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         return Table(self.storage, self.path("tables", name), schema, key, origin)

@@ -16,6 +16,7 @@ from rxsettle.plans.exchange import LAYOUT
 from rxsettle.plans.notices.export import manufacturer_outbound_export
 from rxsettle.plans.notices.job import claim_notice_job
 from rxsettle.plans.notices.updates import resolution_messages
+from rxsettle.plans.operations.maintenance import compact_table
 from rxsettle.plans.operations.settlement_day import StageFailed, settlement_day_run
 from rxsettle.plans.payments.holds import held_claim_release
 from rxsettle.plans.payments.job import FILE_COLUMNS, PaymentJob, payment_request_job
@@ -189,6 +190,15 @@ def test_a_released_claim_is_stored_as_payable(spark, tables, output):
     assert values(Workspace(spark, source, output).claims_at("041"), "received_id") == [5, 6, 7, 12]
 
 
+def test_a_compacted_table_is_plain_parquet(spark, tables, output):
+    source = tables(**business_day())
+    payment_request_job(spark, source, output)
+    compact_table(spark, source, "claims", output)
+    stored = file_rows(output, "tables/claims/*-compaction-*")
+    locations = {row["received_id"]: row["curr_loctn_cd"] for row in stored}
+    assert (len(stored), locations[1], locations[5]) == (12, "011", "050")
+
+
 def test_resolution_messages_fill_their_batches_per_pair(spark, tables):
     drugs = ["D1"] * 23 + ["D2"] * 10
     claims = [build.claim(n, "011", drug_id=drug, mrn_txn_cd=None) for n, drug in enumerate(drugs)]
