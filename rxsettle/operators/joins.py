@@ -41,7 +41,7 @@ def salted_lookup(
 ) -> DataFrame:
     """``lookup`` that spreads the largest keys itself, by ``row_id``, and leaves the rest to Spark.
 
-    Spark judges skew by compressed bytes, so it underrates a key whose rows are near copies.
+    Spark measures skew by compressed bytes, so it underrates a key whose rows are near copies.
     ``sizes`` give each key's ``group_size`` if that is known; otherwise ``rows`` are sampled.
     """
     spark = rows.sparkSession

@@ -30,7 +30,7 @@ MONEY_GAPS = {
 def orphan_row_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The claim keys in details, replies and history that name no stored claim."""
     tables = Tables(spark, source)
-    references = (
+    children = (
         tables[name].withColumnsRenamed(TO_CLAIM_KEY)
         .select(F.lit(name).alias("table_name"), *CLAIM_KEY)
         for name in ["claim_details", "claim_replies", "claim_history"]
@@ -42,7 +42,7 @@ def orphan_row_audit(spark: SparkSession, source: Source) -> DataFrame:
     }
     stored = tables["claims"].selectExpr("received_id", "received_dt AS stored_dt")
     return (
-        reduce(DataFrame.union, references)
+        reduce(DataFrame.union, children)
         .groupBy("table_name", *CLAIM_KEY)
         .agg(F.count("*").alias("orphan_rows"))
         .join(stored, "received_id", "left")
@@ -96,13 +96,13 @@ def adjustment_chain_roots(spark: SparkSession, source: Source) -> DataFrame:
     adjustments = claims.where("xref_internal_claim_num IS NOT NULL").selectExpr(
         "received_id AS node", "xref_internal_claim_num AS number"
     )
-    references = materialize(lookup(adjustments, owners, ["number"]).drop("number"))
-    dangling = references.where("parent IS NULL").selectExpr("node", "node AS root", "0L AS depth")
+    links = materialize(lookup(adjustments, owners, ["number"]).drop("number"))
+    dangling = links.where("parent IS NULL").selectExpr("node", "node AS root", "0L AS depth")
     status = first_that_applies(
         {"loop": F.isnull("root"), "dangling": F.col("dangles")}, "complete"
     )
     chains = (
-        chain_roots(references.where("parent IS NOT NULL"))
+        chain_roots(links.where("parent IS NOT NULL"))
         .unionByName(dangling)
         .join(dangling.selectExpr("root", "true AS dangles"), "root", "left")
         .withColumn("status", status)

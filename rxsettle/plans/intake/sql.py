@@ -21,7 +21,7 @@ _SENT_AT = """CASE WHEN NOT regexp_matches(file_name, '_0000[0-9]{4}[._][0-9]{6}
                       '%Y%m%d%H%M%S') END"""
 
 SCREENED_RECORDS = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT *, {_SOURCE_CODE} AS data_src_cd,
            first_value(row_no) OVER (PARTITION BY file_name, clm_cntl_num
                                      ORDER BY pde_rcvd_dt NULLS FIRST, row_no) AS first_row_no,
@@ -35,7 +35,7 @@ SELECT *,
        (SELECT coalesce(max(received_id), 0) FROM claims)
        + row_number() OVER (PARTITION BY data_src_cd IS NULL ORDER BY file_name, row_no)
            AS received_id
-FROM judged
+FROM checked
 """
 
 CLAIM_FILE_INGEST = f"""
@@ -109,7 +109,7 @@ _CUTS = ", ".join(
 )
 _SCREENED_LINES = f"""
 WITH cut AS (SELECT file_name, line_no, body, {_CUTS} FROM landed_lines WHERE feed = 'claim'),
-judged AS (
+checked AS (
     SELECT *, coalesce({each(_NAME_IF_SPECIAL, _LINE_FIELDS)}) AS special,
            CASE WHEN sequence_no NOT SIMILAR TO '[0-9]*' THEN 'sequence_no'
                 WHEN {compact_date("date_of_service")} IS NULL THEN 'date_of_service'
@@ -125,7 +125,7 @@ SELECT *,
             WHEN line_no > min(line_no) OVER (PARTITION BY file_name, claim_control_no, unparsable)
             THEN 'duplicate'
             WHEN special IS NOT NULL THEN 'special_char' END AS reason
-FROM judged
+FROM checked
 """
 
 FIXED_WIDTH_CLAIM_LOAD = f"""

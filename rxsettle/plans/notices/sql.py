@@ -99,11 +99,11 @@ REPLY_ERRORS_MARK_SENT = f"""
 WITH reported AS (
     SELECT internal_claim_num, true AS reported FROM ({REPLY_ERROR_ROWS})
     WHERE mfr_id IS NOT NULL AND drug_id IS NOT NULL
-), judged AS (
+), checked AS (
     SELECT *, coalesce(reported AND NOT mrn_sent, false) AS changed
     FROM claim_replies LEFT JOIN reported USING (internal_claim_num) WHERE row_kind = 'ERROR'
 )
-SELECT mra_received_id, internal_claim_num, mrn_sent OR changed AS mrn_sent, changed FROM judged
+SELECT mra_received_id, internal_claim_num, mrn_sent OR changed AS mrn_sent, changed FROM checked
 """
 
 MANUFACTURER_OUTBOUND_EXPORT = f"""

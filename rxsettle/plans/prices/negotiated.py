@@ -22,7 +22,7 @@ from rxsettle.workspace import Workspace
 
 @dataclass
 class PriceLoad(Job):
-    """Judge every new ``.psv`` file, and let the newest sound one replace the price table.
+    """Check every new ``.psv`` file, and let the newest sound one replace the price table.
 
     Each file is a whole list, so the sound files before it need not be written at all.
     """

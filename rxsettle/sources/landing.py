@@ -10,16 +10,25 @@ from rxsettle.functions.text import uri_decode
 from rxsettle.session import materialize
 from rxsettle.sources.schemas import LANDING_FIELDS, text_columns
 
+CLAIM_FILE_SCHEMA = text_columns(LANDING_FIELDS)
 
-def read_claim_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the Parquet claim files in ``folder``."""
-    return _claim_records(spark.read.schema(text_columns(LANDING_FIELDS)).parquet(folder))
 
+def read_claim_files(
+    spark: SparkSession, folder: str, schema: str = CLAIM_FILE_SCHEMA
+) -> DataFrame:
+    """The records of the Parquet claim files in ``folder``, with every field as text.
 
-def stream_claim_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    Give another ``schema`` for a sender that writes some fields as numbers.
+    """
+    return _claim_records(spark.read.schema(schema).parquet(folder))
+
+
+def stream_claim_files(
+    spark: SparkSession, folder: str, files_per_batch: int, schema: str = CLAIM_FILE_SCHEMA
+) -> DataFrame:
     """``read_claim_files`` as a stream. A batch always holds whole files."""
-    reader = spark.readStream.schema(text_columns(LANDING_FIELDS))
-    return _claim_records(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return _claim_records(reader.parquet(folder))
 
 
 def read_text_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
@@ -54,7 +63,8 @@ def read_text_files(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 def _claim_records(files: DataFrame) -> DataFrame:
     row_no = F.expr("_metadata.row_index + 1 AS row_no")
-    return files.select(_file_name(), row_no, _landed_utc(), *LANDING_FIELDS)
+    fields = (F.expr(f"string({name}) AS {name}") for name in LANDING_FIELDS)
+    return files.select(_file_name(), row_no, _landed_utc(), *fields)
 
 
 def _file_name() -> Column:

@@ -66,7 +66,7 @@ FROM fields
 """
 
 DELIVERIES = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT file_name AS message_id, line_no AS delivery_no,
            CASE WHEN coalesce(trim(body, ' '), '') = '' THEN 'empty'
                 WHEN NOT json_valid(body) THEN 'malformed'
@@ -75,5 +75,5 @@ WITH judged AS (
     FROM landed_lines WHERE feed = 'queue'
 )
 SELECT * EXCLUDE (message), {each("json_extract_string(message, '$.@') AS @", MESSAGE_KEYS)}
-FROM judged
+FROM checked
 """

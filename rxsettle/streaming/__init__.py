@@ -1,5 +1,6 @@
 """Continuous forms of the jobs, on Structured Streaming.
 
 Each call works off what has arrived and stops; calling it again with the same output folder
-resumes from the stream's checkpoint. No row is ever dropped for being late.
+resumes from the stream's checkpoint. With ``spark.rxsettle.streamInterval`` set, a call keeps
+running and looks for more at that interval. No row is ever dropped for being late.
 """

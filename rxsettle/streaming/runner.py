@@ -11,6 +11,8 @@ from rxsettle.sinks.table import Table
 from rxsettle.sources.schemas import SCHEMAS
 from rxsettle.workspace import Workspace
 
+# If the session sets this, to "1 minute" for example, streams run until they are stopped.
+INTERVAL_SETTING = "spark.rxsettle.streamInterval"
 # A backlog is worked off in batches of about this size, each of which is saved progress.
 MAX_BATCH_BYTES = 256 << 30
 
@@ -38,16 +40,18 @@ def run_stream(
     handle: Callable[[DataFrame, str], None],
     output_mode: str = "append",
 ) -> None:
-    """Call ``handle(batch, label)`` until ``stream`` has nothing more.
+    """Call ``handle(batch, label)`` until ``stream`` has nothing more, or is stopped.
 
     After a failure Spark offers the same batch under the same label again. A handler that writes
     everything under that label therefore neither loses nor repeats a row.
     """
+    interval = workspace.spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, number: handle(batch, f"{name}-{number:08d}"))
         .option("checkpointLocation", workspace.path("checkpoints", name))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     with _defaults(workspace.spark, _STATE_SETTINGS):
         query = writer.start()

@@ -58,8 +58,8 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
             content = rows.get(name, code_rows() if name == "ref_codes" else [])
             assert all(set(row) <= set(arrow_schema(ddl).names) for row in content)
             table.mkdir(parents=True, exist_ok=True)
-            part = table / f"{uuid.uuid4().hex}.parquet"
-            pq.write_table(pa.Table.from_pylist(content, arrow_schema(ddl)), part)
+            pq.write_table(pa.Table.from_pylist(content, arrow_schema(ddl)), folder / "draft")
+            (folder / "draft").rename(table / f"{uuid.uuid4().hex}.parquet")
     return str(folder)
 
 

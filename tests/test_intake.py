@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from rxsettle import Workspace
@@ -24,7 +26,7 @@ from rxsettle.run import DEFAULT_RUN
 from rxsettle.sinks import file_ledger
 from rxsettle.sinks.snapshot import EmptySourceError
 from rxsettle.sources.fixed_width import Slice
-from rxsettle.sources.landing import read_text_files
+from rxsettle.sources.landing import CLAIM_FILE_SCHEMA, read_claim_files, read_text_files
 from rxsettle.sources.messages import MESSAGE_KEYS
 from tests import builders as build
 from tests.builders import CLAIM_FILE, NEXT_RUN, csv_rows, file_rows, record, text_file, values
@@ -220,6 +222,17 @@ def test_a_later_delivery_replaces_a_stored_message_and_an_earlier_one_does_not(
     assert len(file_rows(output, "tables/acknowledged/*")) == 5
 
 
+def test_records_are_numbered_across_the_splits_of_a_file(spark, configured, tmp_path):
+    configured({"spark.sql.files.maxPartitionBytes": "700"})
+    sent = pa.table({"QTY_DSPNSD": range(300), "CLM_CNTL_NUM": ["C"] * 300})
+    pq.write_table(sent, tmp_path / CLAIM_FILE, row_group_size=40)
+    schema = CLAIM_FILE_SCHEMA.replace("qty_dspnsd string", "qty_dspnsd bigint")
+    records = read_claim_files(spark, str(tmp_path), schema)
+    assert values(records, "file_name", "row_no", "qty_dspnsd", "clm_cntl_num") == [
+        (CLAIM_FILE, n + 1, str(n), "C") for n in range(300)
+    ]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configured, tmp_path):
     configured({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     files = {

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pyarrow as pa
@@ -24,7 +26,7 @@ from rxsettle.streaming.moves import (
     stream_notice_reply_match,
     stream_resolution_dedupe,
 )
-from rxsettle.streaming.runner import stream_table
+from rxsettle.streaming.runner import INTERVAL_SETTING, stream_table
 from tests import builders as build
 from tests.awkward import AwkwardTables
 from tests.builders import file_rows, values
@@ -114,3 +116,21 @@ def test_streamed_ids_keep_step_with_row_numbers_that_skip(spark, tables):
     records = stream_table(spark, source, "claim_landing")
     ingested = ingest_claim_stream(Workspace(spark, source), records)
     assert values(ingested, "received_id", "row_no") == [(1, 3), (7, 9), (8, 2)]
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tables, configured):
+    configured({INTERVAL_SETTING: "100 milliseconds"})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_message_decode, spark, tables())
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            for message_id in ("first", "second"):
+                tables(landed_lines=build.text_file("queue", message_id, "{}"))
+                # The first wait may end with a look at the folder from before the file came.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(running.result(), "message_id") == ["first", "second"]
