@@ -13,7 +13,7 @@ from rxsettle.session import materialize, materialize_counting
 
 
 def chain_roots(links: DataFrame) -> DataFrame:
-    """For ``links`` (``node``, ``parent``; one per node), each node's ``root`` and ``depth``.
+    """Each node's ``root`` and ``depth``, from stored ``links`` (unique ``node``, ``parent``).
 
     A root is a parent that has no link itself. Both are null for a node on or leading to a loop.
 
@@ -21,9 +21,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     settles nobody, all that remain are caught in loops. A hot ancestor is a skewed join between
     two stored tables, which Spark splits.
     """
-    unsettled = materialize(
-        links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done")
-    )
+    unsettled = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done")
     settled = unsettled.limit(0)
     while True:
         ahead = unsettled.union(settled).selectExpr(
