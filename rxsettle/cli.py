@@ -77,8 +77,12 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable[..., Dat
     is_job = any(option.name == "output" for option in options)
     add("--tables", required=True, help="folder that holds <table>.parquet")
     add("--output", required=is_job, help="workspace folder; a report reads the state kept in it")
-    add("--environment", default="prod")
-    add("--run-time", type=datetime.fromisoformat, help="New York time unless it has an offset")
+    add("--environment", default="prod", help="goes into file names; default: %(default)s")
+    add(
+        "--run-time",
+        type=datetime.fromisoformat,
+        help="ISO time, New York unless it has an offset; default: now",
+    )
     add("--save", metavar="FOLDER", help="write the returned rows here, as Parquet")
     add("--show", metavar="N", type=int, help="print N returned rows, which may be personal data")
     if source.annotation != "str":
@@ -95,8 +99,15 @@ def _add_arguments(command: argparse.ArgumentParser, function: Callable[..., Dat
         if kind == "bool":
             add(flag, action="store_true")
         elif kind in _OPTION_TYPES and option.name != "output":
-            required = option.default is option.empty
-            add(flag, type=_OPTION_TYPES[kind], required=required, default=argparse.SUPPRESS)
+            if option.default is option.empty:
+                add(flag, type=_OPTION_TYPES[kind], required=True)
+            else:
+                add(
+                    flag,
+                    type=_OPTION_TYPES[kind],
+                    default=option.default,
+                    help="default: %(default)s",
+                )
 
 
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Source:

@@ -15,6 +15,7 @@ from rxsettle.operators.graph import connected_groups
 from rxsettle.operators.joins import lookup
 from rxsettle.operators.latest import latest_by
 from rxsettle.operators.periods import state_periods
+from rxsettle.plans.payments.holds import lookup_by_payee
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import materialize
 from rxsettle.sources.schemas import SCHEMAS
@@ -109,7 +110,7 @@ def payment_bank_check(spark: SparkSession, source: Source, run: Run = DEFAULT_R
     absences = {"no_payee": F.isnull("payee_id"), "no_record": F.isnull("bank_file_dtl_id")}
     payable = tables.with_details(tables.claims_at(Location.PAYABLE))
     return (
-        lookup(payable, latest_by(changes, ["payee_id"], CHANGE_ORDER), ["payee_id"])
+        lookup_by_payee(tables, payable, latest_by(changes, ["payee_id"], CHANGE_ORDER))
         .withColumn("problem", F.coalesce(first_that_applies(absences), "flaw"))
         .where("problem IS NOT NULL")
         .select("received_id", "payee_id", "disb_amt", "problem", "bank_file_dtl_id")

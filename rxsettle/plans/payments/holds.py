@@ -12,9 +12,10 @@ from rxsettle.functions.dates import utc_to_business_time
 from rxsettle.functions.rules import first_that_applies
 from rxsettle.job import Job, Summary
 from rxsettle.operators.columns import project
-from rxsettle.operators.joins import lookup
+from rxsettle.operators.joins import salted_lookup
 from rxsettle.operators.latest import latest_by
 from rxsettle.operators.periods import merge_date_ranges
+from rxsettle.operators.skew import estimated_sizes
 from rxsettle.plans.claims.moves import MOVE_COLUMNS, history_rows, move_claims, updated_by_job
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import together
@@ -53,10 +54,19 @@ HOLD_RULES: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def with_newest_hold(claims: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add ``hold_dt`` and ``release_dt`` from the newest report on each claim's payee."""
+def lookup_by_payee(tables: Tables, claims: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the entry of each claim's payee. A chain is one payee, so the largest are salted."""
+    sizes = estimated_sizes(tables["claim_details"], ["payee_id"])
+    return salted_lookup(claims, entries, ["payee_id"], ["received_id"], sizes=sizes)
+
+
+def with_newest_hold(
+    tables: Tables, claims: DataFrame, reports: DataFrame | None = None
+) -> DataFrame:
+    """Add ``hold_dt`` and ``release_dt`` from the payee's newest report, stored unless given."""
+    reports = tables["bank_feedback"] if reports is None else reports
     newest = latest_by(reports.select("payee_id", *_REPORT_ORDER), ["payee_id"], _REPORT_ORDER)
-    return lookup(claims, newest.drop("insert_ts"), ["payee_id"])
+    return lookup_by_payee(tables, claims, newest.drop("insert_ts"))
 
 
 def payment_hold_rules(spark: SparkSession, source: Source, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -64,7 +74,7 @@ def payment_hold_rules(spark: SparkSession, source: Source, run: Run = DEFAULT_R
     tables = Tables(spark, source)
     payable = tables.with_details(tables.claims_at(Location.PAYABLE))
     verdicts = project(
-        with_newest_hold(payable, tables["bank_feedback"]),
+        with_newest_hold(tables, payable),
         ["received_id", "payee_id", "hold_dt", "release_dt", *HOLD_RULES],
         **{name: rule(run.today) for name, rule in HOLD_RULES.items()},
     )
@@ -100,7 +110,7 @@ class HoldRelease(Job):
         reports = tables["bank_feedback"].unionByName(landed, allowMissingColumns=True)
         released = F.isnotnull("payee_id") & (by_release(self.run.today) != HELD)
         return project(
-            with_newest_hold(tables.with_details(tables.claims_at(Location.HELD)), reports),
+            with_newest_hold(tables, tables.with_details(tables.claims_at(Location.HELD)), reports),
             [*MOVE_COLUMNS, "payee_id", "disb_amt", "hold_dt", "release_dt"],
             claim_msg_cd=F.when(released, Message.PAYABLE),
             new_loctn_cd=F.when(released, Location.PAYABLE).otherwise(Location.HELD),

@@ -45,6 +45,8 @@ _MOVED = f"payment_state <> '{INVALID}'"
 
 def payment_decisions(tables: Tables, run: Run, hold_rule: str = "by_release") -> DataFrame:
     """One row per payable claim: its payment, its ``payment_state`` and the move that follows."""
+    if hold_rule not in HOLD_RULES:
+        raise ValueError(f"hold_rule must be one of {', '.join(HOLD_RULES)}")
     categories = tables.codes("pymt_category", "pymt_category_cd", maps_to="payment_category")
     payable = (
         tables.with_details(tables.claims_at(Location.PAYABLE), "inner")
@@ -62,7 +64,7 @@ def payment_decisions(tables: Tables, run: Run, hold_rule: str = "by_release") -
     timing = HOLD_RULES[hold_rule](run.today)
     state = F.when((timing == HELD) | all_present(FILE_COLUMNS), timing).otherwise(INVALID)
     return project(
-        with_newest_hold(payable, tables["bank_feedback"]).withColumn("payment_state", state),
+        with_newest_hold(tables, payable).withColumn("payment_state", state),
         ["received_id", *FILE_COLUMNS, *DECISION_COLUMNS, "received_dt", "internal_claim_num"],
         claim_msg_cd=translate_code("payment_state", _MESSAGES),
         new_loctn_cd=translate_code("payment_state", _LOCATIONS),
@@ -121,7 +123,10 @@ def payment_request_job(
     run: Run = DEFAULT_RUN,
     hold_rule: str = "by_release",
 ) -> DataFrame:
-    """Write the bank's payment file and move paid and held claims; returns every decision."""
+    """Write the bank's payment file and move paid and held claims; returns every decision.
+
+    ``hold_rule`` decides who is held: ``by_release``, ``by_hold_date`` or ``by_future_hold``.
+    """
     job = PaymentJob(Workspace(spark, source, output), run, hold_rule=hold_rule)
     job.execute()
     return job.plan.drop("received_dt", "internal_claim_num")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxsettle.codes import JOB_USER_ID
 from rxsettle.functions.rules import first_that_applies
-from rxsettle.operators.joins import lookup
+from rxsettle.operators.joins import salted_lookup
 from rxsettle.operators.latest import latest_by
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.sinks.snapshot import refresh_snapshot
@@ -81,7 +81,7 @@ def claim_pharmacy_check(spark: SparkSession, source: Source) -> DataFrame:
         "closed": F.expr("srvc_dt > store_clsr_dt"),
     }
     return (
-        lookup(tables["claims"], entries, ["srvc_npi_num"])
+        salted_lookup(tables["claims"], entries, ["srvc_npi_num"], ["received_id"])
         .withColumn("problem", first_that_applies(problems))
         .where("problem IS NOT NULL")
         .select(

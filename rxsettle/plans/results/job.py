@@ -82,7 +82,11 @@ def claim_result_job(
     strict: bool = False,
     placeholders: bool = False,
 ) -> DataFrame:
-    """Send result files for complete settled claims and close those claims; returns the lines."""
+    """Send result files for complete settled claims and close those claims; returns the lines.
+
+    ``strict`` fails the run if a line breaks the layout. With ``placeholders``, a listed drug
+    without results gets a file that says so.
+    """
     job = ResultJob(Workspace(spark, source, output), run, strict=strict, placeholders=placeholders)
     job.execute()
     return job.plan.selectExpr(*RESULT_COLUMNS)
