@@ -70,6 +70,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once; wait for all, then raise the first failure."""
+    # Passes the job group on to the threads. It is no decorator where threads are not pinned.
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps) or 1) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        started = [pool.submit(inherit(step) if callable(inherit) else step) for step in steps]
     return [step.result() for step in started]

@@ -66,13 +66,14 @@ def stream_resolution_dedupe(
 ) -> DataFrame:
     """Emit each resolution message once, however often its move is logged; returns the outbox.
 
-    The outbox itself is the memory of what was sent, so repeats may lie any time apart.
+    The outbox itself is the memory of what was sent, so repeats may lie any time apart. A small
+    batch filters it in place, without a shuffle.
     """
     workspace = Workspace(spark, source, output)
     outbox = workspace.table("resolution_events", _RESOLUTIONS)
 
     def emit(batch: DataFrame, label: str) -> None:
-        messages = (
+        messages = materialize(
             batch.groupBy(*CLAIM_KEY)
             .agg(F.min("insert_ts").alias("event_ts"))
             .join(workspace["claims"].where("internal_claim_num IS NOT NULL"), CLAIM_KEY)
@@ -80,7 +81,8 @@ def stream_resolution_dedupe(
             .agg(F.min(F.struct("event_ts", "received_id")).alias("first"))
             .select("dedupe_id", "first.*")
         )
-        outbox.append(absent_from(messages, outbox.read(), ["dedupe_id"]), label)
+        sent = outbox.read().join(messages, "dedupe_id", "left_semi")
+        outbox.append(absent_from(messages, sent, ["dedupe_id"]), label)
 
     history = stream_table(spark, source, "claim_history")
     resolutions = history.where(F.col("claim_msg_cd") == Message.NO_REPLY_NEEDED)
