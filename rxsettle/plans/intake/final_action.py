@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rxsettle.functions.dates import wall_clock
 from rxsettle.job import Job, Summary
-from rxsettle.operators.joins import lookup
 from rxsettle.operators.latest import latest_by
+from rxsettle.plans.intake.screening import join_files
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.sinks.file_ledger import COMPLETED, FileLedger
 from rxsettle.sinks.table import Table
@@ -64,7 +64,7 @@ class FinalActionMerge(Job):
         file_count = self.plan.count()
         if file_count:
             actions = (
-                lookup(self.tables["claim_landing"], self.plan, ["file_name"], "left_semi")
+                join_files(self.tables["claim_landing"], self.plan, "record_count", "left_semi")
                 .selectExpr(
                     *(f"trim({name}) AS {name}" for name in FILL + _CONTENT),
                     *_ARRIVAL,

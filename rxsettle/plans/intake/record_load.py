@@ -13,10 +13,10 @@ from rxsettle.functions.dates import parse_compact_date
 from rxsettle.functions.numbers import parse_digits, parse_thousandths
 from rxsettle.job import Job, Summary
 from rxsettle.operators.columns import project, tally
-from rxsettle.operators.joins import lookup
 from rxsettle.operators.layout import Field, violations
-from rxsettle.plans.intake.screening import DEFAULT_SOURCE_CODE, with_source_code
+from rxsettle.plans.intake.screening import DEFAULT_SOURCE_CODE, join_files, with_source_code
 from rxsettle.run import DEFAULT_RUN, Run
+from rxsettle.session import materialize
 from rxsettle.sinks.file_ledger import COMPLETED, REJECTED, FileLedger, file_outcomes
 from rxsettle.sinks.table import Table
 from rxsettle.sources.file_names import CLAIM_FILE
@@ -84,7 +84,7 @@ def claim_files(tables: Tables) -> DataFrame:
 def typed_claims(tables: Tables, files: DataFrame, run: Run) -> DataFrame:
     """The records of the well-named ``files`` as claims. A bad value gives null."""
     accepted = files.where(F.col("status") == COMPLETED)
-    records = lookup(tables["claim_landing"], accepted, ["file_name"], "inner")
+    records = join_files(tables["claim_landing"], accepted, "record_count", "inner")
     npi, ncpdp_id = pharmacy_ids(
         F.col("srvc_prov_id_qlfr"),
         F.trim("srvc_prov_id"),
@@ -166,4 +166,5 @@ def claim_length_check(spark: SparkSession, source: Source, run: Run = DEFAULT_R
     """
     tables = Tables(spark, source)
     layout = [Field(name, max_length=length) for name, length in COLUMN_LENGTHS.items()]
-    return violations(typed_claims(tables, claim_files(tables), run), layout, ["file_name"])
+    claims = typed_claims(tables, materialize(claim_files(tables)), run)
+    return violations(claims, layout, ["file_name"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rxsettle.functions.rules import first_that_applies
 from rxsettle.functions.text import has_special, special_fields
-from rxsettle.operators.joins import lookup
+from rxsettle.operators.joins import salted_lookup
 from rxsettle.operators.repeats import mark_repeats
 from rxsettle.operators.running import SUM, id_block, running, running_overall
 from rxsettle.run import DEFAULT_RUN, Run
@@ -26,6 +26,12 @@ def with_source_code(tables: Tables, landed: DataFrame) -> DataFrame:
     return landed.withColumn("source", source_name()).join(sources, "source", "left").drop("source")
 
 
+def join_files(records: DataFrame, files: DataFrame, size: str, how: str) -> DataFrame:
+    """Join landed records to one row per file, salting the files whose ``size`` is greatest."""
+    sizes = files.selectExpr("file_name", f"{size} AS group_size")
+    return salted_lookup(records, files, ["file_name"], ["row_no"], how, sizes)
+
+
 def screen_records(tables: Tables, landed: DataFrame) -> DataFrame:
     """Add ``data_src_cd`` and the first ``reason`` to refuse a record, null if there is none.
 
@@ -70,7 +76,7 @@ def with_received_ids(
         records = running(records, ["file_name"], id_block("row_no"), ["row_no"], counter)
         rank = F.col("rank")
     return (
-        lookup(records, files, ["file_name"])
+        join_files(records, files, "size", "left")
         .withColumn("received_id", F.expr("through - size") + rank + last_id)
         .drop("size", "low", "high", "through", "rank")
     )
