@@ -43,6 +43,8 @@ _FURNITURE_NAMES = set(
 _DESCRIPTIVE_CLASS = re.compile(r"\S*\b(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Such a number names no character, and Python refuses to read the longest of them.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
@@ -72,7 +74,7 @@ BLOCK_SCHEMA = """
 def parse_blocks(html: str) -> list[Block]:
     """The blocks of a page, however malformed, with references decoded and white space folded."""
     parser = _BlockParser()
-    parser.feed(html)
+    parser.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     parser.close()
     return parser.blocks()
 

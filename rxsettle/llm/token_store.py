@@ -135,8 +135,9 @@ class TokenStore:
     def read_span(self, start: int, stop: int) -> DataFrame:
         """The stretch from ``start`` up to ``stop`` of the token stream, by document."""
         starts, overlaps = self._shard_starts, F.lit(False)
+        start, stop = max(start, 0), min(stop, starts[-1])
         if start < stop:
-            for shard in range(max(bisect_right(starts, start) - 1, 0), bisect_left(starts, stop)):
+            for shard in range(bisect_right(starts, start) - 1, bisect_left(starts, stop)):
                 in_shard = F.col("shard") == shard
                 begun = self._files().where(in_shard & (F.col("offset") <= start - starts[shard]))
                 first = begun.select(F.max("offset")).first()[0] if start > starts[shard] else 0

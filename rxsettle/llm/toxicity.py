@@ -30,9 +30,11 @@ THRESHOLD = 0.7
 STEM_LETTERS = (5, 7)
 # A feature must be in this many examples, and this share of the texts with it must seem toxic.
 MIN_EXAMPLES = 2
-MIN_PRECISION = 0.5
+MIN_PRECISION = 0.35
 # How many standard errors its use in the examples must lie above its use in the corpus.
 MIN_SIGNIFICANCE = 3.0
+# The weight that a feature starts from if only toxic texts have it.
+FULL_WEIGHT = 4.0
 
 
 @dataclass(frozen=True)
@@ -41,16 +43,17 @@ class Training:
 
     The examples and the unlabelled texts are samples of distinct texts, drawn by their hashes. Of
     the examples' ``max_candidates`` commonest features, which are counted in the whole corpus, the
-    ``max_features`` most telling are kept.
+    ``max_features`` most telling are kept. ``shrinkage`` holds each weight near what those counts
+    suggest, so that a word keeps its weight even if every example also has another.
     """
 
     max_examples: int = 10_000
     max_unlabelled: int = 40_000
     max_candidates: int = 200_000
-    max_features: int = 2_000
-    steps: int = 400
+    max_features: int = 10_000
+    steps: int = 300
     step_size: float = 0.1
-    sparsity: float = 1e-5
+    shrinkage: float = 1e-4
 
 
 class Features(NamedTuple):
@@ -100,12 +103,12 @@ class ToxicityModel:
             rows.select(text_of(text_col).alias("text")) for rows in (toxic, unlabelled)
         )
         examples, example_count = _sample(toxic, training.max_examples)
-        vocabulary = _telling_features(examples, example_count, unlabelled, prior, training)
+        vocabulary, start = _telling_features(examples, example_count, unlabelled, prior, training)
         if not len(vocabulary):
-            return cls(vocabulary, np.zeros(0), float(np.log(prior / (1 - prior))))
+            return cls(vocabulary, start, float(np.log(prior / (1 - prior))))
         others, _ = _sample(unlabelled, training.max_unlabelled)
         matrices = (_collect_features(rows, vocabulary) for rows in (examples, others))
-        return cls(vocabulary, *minimise_risk(*matrices, len(vocabulary), prior, training))
+        return cls(vocabulary, *minimise_risk(*matrices, start, prior, training))
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Report on every row, repeated or not: its id and a ``score`` from 0 to 1.
@@ -135,10 +138,10 @@ class ToxicityModel:
 
 
 def minimise_risk(
-    toxic: Features, unlabelled: Features, size: int, prior: float, training: Training
+    toxic: Features, unlabelled: Features, start: np.ndarray, prior: float, training: Training
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias, by Adam on the non-negative risk under the sigmoid loss."""
-    parameters = np.append(np.ones(size), np.log(prior / (1 - prior)))
+    size, parameters = len(start), np.append(start, np.log(prior / (1 - prior)))
     momentum, energy = np.zeros((2, size + 1))
     for step in range(1, training.steps + 1):
         on_toxic, on_others = (
@@ -148,7 +151,7 @@ def minimise_risk(
         gradient = -toxic_slope
         if on_others.mean() - prior * on_toxic.mean() > 0:
             gradient += unlabelled.gradient(on_others * (1 - on_others), size) - toxic_slope
-        gradient[:-1] += training.sparsity
+        gradient[:-1] += training.shrinkage * (parameters[:-1] - start)
         momentum += 0.1 * (gradient - momentum)
         energy += 0.001 * (gradient**2 - energy)
         scale = np.sqrt(energy / (1 - 0.999**step)) + 1e-12
@@ -167,34 +170,44 @@ def _sample(texts: DataFrame, size: int) -> tuple[DataFrame, int]:
 
 def _telling_features(
     examples: DataFrame, example_count: int, corpus: DataFrame, prior: float, training: Training
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the features that set the examples apart, and their starting weights."""
     common = _text_counts(examples).where(F.col("texts") >= MIN_EXAMPLES)
     common = common.orderBy(F.desc("texts"), "feature").limit(training.max_candidates)
     candidates, in_examples = (column.to_numpy() for column in common.toArrow().sort_by("feature"))
     corpus_count = corpus.count()
     if not len(candidates) or not corpus_count:
-        return candidates[:0]
+        return candidates[:0], np.zeros(0)
     found, counts = (column.to_numpy() for column in _text_counts(corpus, candidates).toArrow())
     in_corpus = np.ones(len(candidates))
     in_corpus[np.searchsorted(candidates, found)] = counts
 
     expected = example_count * in_corpus / corpus_count
     significance = (in_examples - expected) / np.sqrt(expected)
-    is_telling = (significance >= MIN_SIGNIFICANCE) & (prior * in_examples >= MIN_PRECISION * expected)
-    best_first = np.argsort(-significance[is_telling], kind="stable")
-    return np.sort(candidates[is_telling][best_first[: training.max_features]])
+    seems_toxic = prior * in_examples >= MIN_PRECISION * expected
+    telling = np.flatnonzero(seems_toxic & (significance >= MIN_SIGNIFICANCE))
+    best_first = telling[np.argsort(-significance[telling], kind="stable")]
+    kept = np.sort(best_first[: training.max_features])
+    # Three imagined clean texts temper the precision of rare features.
+    precision = np.minimum(prior * in_examples / (expected + 3 * prior), 1)
+    return candidates[kept], FULL_WEIGHT * precision[kept] ** 2
 
 
 def _text_counts(texts: DataFrame, vocabulary: np.ndarray | None = None) -> DataFrame:
     """In how many ``texts`` each ``feature`` occurs; only those of ``vocabulary``, if given."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for part in text_slices(batch["text"]):
-                words = Words.of(batch["text"][part])
-                known, _, features, _ = _occurrences(words, vocabulary)
-                counts = np.bincount(features, minlength=len(known))
-                yield pa.record_batch({"feature": known[counts > 0], "texts": counts[counts > 0]})
+                known, _, features, _ = _occurrences(Words.of(batch["text"][part]), vocabulary)
+                yield known, np.bincount(features, minlength=len(known))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = by_slice(batches)
+        if vocabulary is not None:
+            found = [(vocabulary, sum((counts for _, counts in found), np.zeros_like(vocabulary)))]
+        for known, counts in found:
+            yield pa.record_batch({"feature": known[counts > 0], "texts": counts[counts > 0]})
 
     partial = texts.mapInArrow(count, "feature long, texts long")
     return partial.groupBy("feature").agg(F.sum("texts").alias("texts"))
@@ -219,10 +232,10 @@ def _collect_features(texts: DataFrame, vocabulary: np.ndarray) -> Features:
 
 
 def _features(texts: pa.Array, vocabulary: np.ndarray) -> Features:
-    """A feature's value is the root of its occurrences per hundred words, up to 1."""
+    """A feature's value is the logarithm of its rate, taken as if the text were 100 words longer."""
     words = Words.of(texts)
     _, numbers, features, counts = _occurrences(words, vocabulary)
-    values = np.sqrt(np.minimum(100 * counts / np.diff(words.offsets)[numbers], 1))
+    values = np.log1p(300 * counts / (np.diff(words.offsets)[numbers] + 100))
     return Features(len(texts), numbers, features, values)
 
 
