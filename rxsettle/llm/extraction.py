@@ -149,7 +149,8 @@ class MainText:
         slots = blocks.groupby("slot")[["novel", "chars"]].transform("sum")
         may_be_body = ~blocks.is_furniture & (blocks.link_share <= self.max_link_share)
         is_body = (blocks.article_depth > 0) | (slots.novel >= slots.novel[may_be_body].max())
-        in_stale_slot = (2 * slots.novel <= slots.chars) & ~is_body
+        is_own_title = (blocks.tag == "h1") & (blocks.spread == 1)
+        in_stale_slot = (2 * slots.novel <= slots.chars) & ~is_body & ~is_own_title
         everywhere = blocks.spread >= max(self.min_pages, self.template_share * page_count)
         # Where repeats are nearly all of the articles, the host holds copies, not a template.
         body_chars = blocks.chars[is_body & may_be_body]

@@ -83,9 +83,10 @@ def parse_blocks(html: str) -> list[Block]:
 class _Furniture:
     """An element that seems to be furniture. One that holds the title and most text is a wrapper."""
 
+    tag: str
+    outer: _Furniture | None
     characters: int = 0
     holds_title: bool = False
-    is_header: bool = False
 
 
 class _Element(NamedTuple):
@@ -164,9 +165,9 @@ class _BlockParser(HTMLParser):
         is_main = tag == "main" or role == "main" or values.get("itemprop") == "articleBody"
         furniture = parent.furniture
         if tag in _FURNITURE or role in _FURNITURE_ROLES or not _FURNITURE_NAMES.isdisjoint(names):
-            furniture = _Furniture(is_header=tag == "header" and not furniture)
-        elif tag in ("h1", "h2") and parent.article_depth and furniture and furniture.is_header:
-            furniture = None
+            furniture = _Furniture(tag, furniture)
+        elif tag in ("h1", "h2") and parent.article_depth and furniture and furniture.tag == "header":
+            furniture = furniture.outer
         element = _Element(
             tag,
             zlib.crc32(" ".join(["/", tag, *names]).encode(errors="replace"), parent.slot),

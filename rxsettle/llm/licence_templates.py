@@ -30,7 +30,14 @@ _BSD_DISCLAIMER = """
 
 def _named(*names: str) -> list[str]:
     """The usual one-line statements that a work is under a licence."""
-    forms = ("Licensed under the {}", "Released under the {}", "This work is licensed under {}")
+    forms = (
+        "Licensed under the {}",
+        "Released under the {}",
+        "Distributed under the terms of the {}",
+        "This work is licensed under the {}",
+        "This project is licensed under the {}",
+        "This code is released under the {}",
+    )
     return [form.format(name) for name in names for form in forms]
 
 
