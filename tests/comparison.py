@@ -8,17 +8,13 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from rxsettle.sources.schemas import SCHEMAS
-
 
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``statement``, with the tables of ``folder`` as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     result = connection.sql(statement)
     return list(result.columns), [tuple(row) for row in result.fetchall()]
 

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
