@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -15,14 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxsettle import plans, streaming
 from rxsettle.run import Run
-from rxsettle.session import build_session
+from rxsettle.session import build_session, scratch_scope
 from rxsettle.sources.landing import read_claim_files, read_text_files
 from rxsettle.sources.tables import Source, Tables
 from rxsettle.workspace import Workspace
 
 FEEDS = ("claim", "price", "feedback")
 
-_OPTION_TYPES = {"int": int, "float": float, "str": str, "date": date.fromisoformat}
+_OPTION_TYPES = {
+    "int": int,
+    "float": float,
+    "str": str,
+    "date": date.fromisoformat,
+    "Mapping[str, str]": json.loads,
+}
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -41,8 +48,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rxsettle").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_scope():
+        _execute(SparkSession.getActiveSession() or build_session(), arguments)
 
+
+def _execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
     wanted = inspect.signature(arguments.function).parameters
     source = _source(spark, arguments)
     if arguments.output and "output" not in wanted:

@@ -11,6 +11,7 @@ LIST_PRICE_KIND = "Q01"
 class Location:
     """Where a claim stands in the workflow."""
 
+    NEW = "005"
     TO_NOTIFY = "011"
     TO_NOTIFY_AGAIN = "012"
     AWAITING_REPLY = "020"
@@ -26,7 +27,9 @@ class Message:
     """Why a claim moved."""
 
     READY_FOR_NOTICE = "001"
+    MANUFACTURER_UNKNOWN = "021"
     PRICE_UNRESOLVED = "022"
+    PAYEE_UNKNOWN = "023"
     REPLY_AWAITED = "051"
     NO_REPLY_NEEDED = "052"
     PAYABLE = "110"

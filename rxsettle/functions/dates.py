@@ -24,6 +24,12 @@ def utc_to_business_time(time: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(BUSINESS_ZONE), time)
 
 
+def business_instant(time: Column) -> Column:
+    """The instant that a New York wall-clock time names."""
+    utc = F.convert_timezone(F.lit(BUSINESS_ZONE), F.lit("UTC"), time)
+    return F.timestamp_micros(microseconds(utc))
+
+
 def hyphenate_date(text: Column | str) -> Column:
     """``yyyyMMdd`` text as ``yyyy-MM-dd`` text, unchecked."""
     hyphen = F.lit("-")

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, wraps
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from rxsettle.run import DEFAULT_RUN, Run
+from rxsettle.session import scratch_scope
 from rxsettle.sources.tables import Tables
+from rxsettle.storage import Storage
 from rxsettle.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -22,6 +27,29 @@ Summary = dict[str, int]
 _SETTINGS = "_settings.json"
 
 
+def repeatable(entry_point: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make every call that names an ``output`` but no ``run`` a run of its own.
+
+    All such calls share the default run's time. A call after one that failed resumes it; a call
+    after one that finished gets a new label, so it sees what has changed since.
+    """
+
+    @wraps(entry_point)
+    def call(*args, **kwargs) -> DataFrame:
+        given = inspect.signature(entry_point).bind(*args, **kwargs).arguments
+        if "run" in given or not given.get("output"):
+            return entry_point(*args, **kwargs)
+        calls = f"{given['output']}/runs/{entry_point.__name__}/call-"
+        storage = Storage(given["spark"], calls)
+        number = storage.count_numbered(calls) + 1
+        repeat = f"_{entry_point.__name__}_{number}" if number > 1 else ""
+        result = entry_point(*args, **kwargs, run=replace(DEFAULT_RUN, repeat=repeat))
+        storage.publish_json({}, f"{calls}{number}")
+        return result
+
+    return call
+
+
 @dataclass
 class Job(ABC):
     """A run stores what it selected, its plan, before it changes anything.
@@ -30,10 +58,12 @@ class Job(ABC):
     repeats no write and revisits no decision, although the tables may have moved on. A run that
     stopped half-way is finished by the next run of the same job, whatever that one's time.
 
-    ``tables`` are what the job selects from: the workspace unless given.
+    ``tables`` are what the job selects from: the workspace unless given. The plan is stored in a
+    folder per value of ``plan_partitions``, so that an output reads only its own rows.
     """
 
     name: ClassVar[str]
+    plan_partitions: ClassVar[Sequence[str]] = ()
 
     workspace: Workspace
     run: Run = DEFAULT_RUN
@@ -46,10 +76,10 @@ class Job(ABC):
         self.tables = self.tables or self.workspace
         self.label = self.label or f"{self.name}-{self.run.id}"
         if self.is_planned():
-            settings = self.storage.read_json(self.progress("plan", _SETTINGS))
-            started = datetime.fromisoformat(settings.pop("time"))
-            self.run = Run(started, settings.pop("environment"))
-            vars(self).update(settings)
+            stored = self.storage.read_json(self.progress("plan", _SETTINGS))
+            started, *naming = stored["run"]
+            self.run = Run(datetime.fromisoformat(started), *naming)
+            vars(self).update(stored["options"])
 
     @abstractmethod
     def select(self) -> DataFrame:
@@ -62,16 +92,12 @@ class Job(ABC):
     @cached_property
     def plan(self) -> DataFrame:
         """The stored plan; the first use makes it."""
-        if self.is_planned():
-            return self.spark.read.parquet(self.progress("plan"))
-        selected = self.select()
-
-        def write(draft: str) -> None:
-            selected.write.parquet(draft)
-            self.storage.write_json(self._settings(), f"{draft}/{_SETTINGS}")
-
-        self.storage.publish(self.progress("plan"), write)
-        return self.storage.read_parquet(selected.schema, self.progress("plan"))
+        if not self.is_planned():
+            with scratch_scope():
+                self._store_plan(self.select())
+        schema = self.storage.read_json(self.progress("plan", _SETTINGS))["schema"]
+        schema = StructType.fromJson(schema)
+        return self.storage.read_parquet(schema, self.progress("plan")).select(schema.names)
 
     def is_planned(self) -> bool:
         return self.storage.exists(self.progress("plan"))
@@ -82,10 +108,8 @@ class Job(ABC):
         return self._finish()
 
     def finish_earlier_runs(self) -> None:
-        folder = self.workspace.path("runs", self.name)
-        finished = {*self.storage.names(f"{folder}/finished"), f"{self.label}.json"}
-        for label in self.storage.names(f"{folder}/started"):
-            if f"{label}.json" not in finished:
+        for label in self.storage.names(self.workspace.path("runs", self.name, "open")):
+            if label != self.label:
                 earlier = replace(self, label=label)
                 if earlier.is_planned():
                     earlier._finish()
@@ -99,17 +123,36 @@ class Job(ABC):
         path = self.workspace.path("quarantine", self.name, reason, self.label)
         self.storage.publish_parquet(rows, path)
 
-    def _settings(self) -> dict[str, str | bool]:
-        """The time and plain options of this run, which also hold for whoever finishes it."""
+    @property
+    def _open_mark(self) -> str:
+        """Exists from before the plan until after the receipt, so finished runs are never listed."""
+        return self.workspace.path("runs", self.name, "open", self.label)
+
+    def _store_plan(self, selected: DataFrame) -> None:
+        """Its time and plain options go with it, and also hold for whoever finishes the run."""
         given = {field.name: getattr(self, field.name) for field in fields(self)}
-        options = {name: value for name, value in given.items() if isinstance(value, (str, bool))}
-        return {"time": self.run.time.isoformat(), "environment": self.run.environment, **options}
+        settings = {
+            "run": [self.run.time.isoformat(), self.run.environment, self.run.repeat],
+            "options": {k: v for k, v in given.items() if isinstance(v, (str, bool, dict))},
+            "schema": selected.schema.jsonValue(),
+        }
+
+        def write(draft: str) -> None:
+            selected.write.partitionBy(*self.plan_partitions).parquet(draft)
+            self.storage.write_json(settings, f"{draft}/{_SETTINGS}")
+            self.storage.publish_json({}, self._open_mark)
+
+        self.storage.publish(self.progress("plan"), write)
 
     def _finish(self) -> Summary:
         receipt = self.workspace.path("runs", self.name, "finished", f"{self.label}.json")
         if self.storage.exists(receipt):
-            return self.storage.read_json(receipt)
-        summary = self.deliver()
-        self.storage.publish_json(summary, receipt)
+            log.info("%s has finished before; give a new run time to run again", self.label)
+        else:
+            with scratch_scope():
+                self.storage.publish_json(self.deliver(), receipt)
+        if self.storage.exists(self._open_mark):
+            self.storage.rename(self._open_mark, self.progress("_closed"))
+        summary = self.storage.read_json(receipt)
         log.info("%s: %s", self.label, summary)
         return summary

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rxsettle.operators.joins import lookup
+from rxsettle.operators.joins import lookup, salted_lookup
 
 
 def absent_from(offered: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -17,12 +17,16 @@ def absent_from(offered: DataFrame, existing: DataFrame, keys: Sequence[str]) ->
     return offered.join(existing.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def without_keys(existing: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``existing`` after deleting every row whose key occurs in ``removed``."""
-    kept = lookup(existing, removed.select(*keys), keys, "left_anti")
-    return kept.selectExpr(*existing.columns)
-
+def without_keys(
+    existing: DataFrame, removed: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """``existing`` after deleting every row whose key occurs in ``removed``.
 
-def replace_by_key(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``existing`` after all rows of each incoming key gave way to the incoming rows."""
-    return without_keys(existing, incoming, keys).unionByName(incoming)
+    Where a key may have very many rows, ``spread_by`` names columns to salt it by.
+    """
+    removed = removed.select(*keys)
+    if spread_by:
+        kept = salted_lookup(existing, removed, keys, spread_by, "left_anti")
+    else:
+        kept = lookup(existing, removed, keys, "left_anti")
+    return kept.selectExpr(*existing.columns)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxsettle.operators.joins import lookup
+from rxsettle.operators.joins import lookup, salted_lookup
 from rxsettle.session import materialize, materialize_counting
 
 
@@ -18,8 +18,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
     A root is a parent that has no link itself. Both are null for a node on or leading to a loop.
 
     Every pass doubles how far each unsettled node has looked. Depths have no gaps, so once a pass
-    settles nobody, all that remain are caught in loops. A hot ancestor is a skewed join between
-    two stored tables, which Spark splits.
+    settles nobody, all that remain are caught in loops. A hot ancestor is salted.
     """
     unsettled = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS done")
     settled = unsettled.limit(0)
@@ -28,7 +27,7 @@ def chain_roots(links: DataFrame) -> DataFrame:
             "node AS root", "root AS next_root", "depth AS next_depth", "done AS next_done"
         )
         jumped, counts = materialize_counting(
-            unsettled.join(ahead, "root", "left").selectExpr(
+            salted_lookup(unsettled, ahead, ["root"], ["node"]).selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
                 "depth + coalesce(next_depth, 0) AS depth",

@@ -8,10 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsettle.operators.latest import latest_by
-from rxsettle.operators.skew import estimated_sizes, hash_part, hot_key_test, part_count
+from rxsettle.operators.skew import estimated_sizes, has_key_among, hot_keys
 
-# Salting copies an entry once per part, so it is kept to this many keys.
-MAX_SALTED_KEYS = 32
 # The years 1 to 9999 have fewer than 2**22 days.
 _CALENDAR_BITS = 22
 
@@ -39,16 +37,18 @@ def salted_lookup(
     how: str = "left",
     sizes: DataFrame | None = None,
 ) -> DataFrame:
-    """``lookup`` that spreads the largest keys itself, by ``row_id``, and leaves the rest to Spark.
+    """``lookup`` that spreads each hot key itself, by ``row_id``, over as many parts as it fills.
 
     Spark measures skew by compressed bytes, so it underrates a key whose rows are near copies.
     ``sizes`` give each key's ``group_size`` if that is known; otherwise ``rows`` are sampled.
     """
-    spark = rows.sparkSession
-    sizes = estimated_sizes(rows, keys) if sizes is None else sizes
-    is_hot = hot_key_test(sizes, keys, MAX_SALTED_KEYS)
-    salt = F.when(is_hot, hash_part(spark, *row_id)).otherwise(0).cast("int")
-    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, part_count(spark) - 1).otherwise(0)))
+    hot = hot_keys(estimated_sizes(rows, keys) if sizes is None else sizes, keys)
+    if not hot:
+        return lookup(rows, entries, keys, how)
+    table = F.expr(f"map({', '.join(f'{key}L, {parts}' for key, parts in hot.items())})")
+    parts = F.when(has_key_among(hot, keys), table[F.xxhash64(*keys)]).otherwise(1)
+    salt = F.pmod(F.xxhash64(*row_id), parts).cast("int")
+    salts = F.explode(F.sequence(F.lit(0), parts - 1))
     left, right = rows.withColumn("_salt", salt), entries.withColumn("_salt", salts)
     return lookup(left, right, [*keys, "_salt"], how).drop("_salt")
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxsettle.functions.dates import business_instant
+
 
 class LayoutError(ValueError):
     """Rows break a layout that was to be enforced."""
@@ -15,13 +17,17 @@ class LayoutError(ValueError):
 
 @dataclass(frozen=True)
 class Field:
-    """A derived field's breaches are ``reported_as`` those of the column that it comes from."""
+    """A derived field's breaches are ``reported_as`` those of the column that it comes from.
+
+    With exact types, a wall-clock time that ``is_instant`` is written as the instant it names.
+    """
 
     name: str
     data_type: str = "string"
     mandatory: bool = False
     max_length: int | None = None
     reported_as: str | None = None
+    is_instant: bool = False
 
 
 Layout = Sequence[Field]
@@ -40,30 +46,30 @@ def conform(rows: DataFrame, layout: Layout, exact_types: bool = False) -> DataF
             changes[field.name] = F.expr(f"CAST(NULL AS {field.data_type})")
         elif exact_types and types[field.name] != field.data_type:
             changes[field.name] = F.col(field.name).cast(field.data_type)
+        if exact_types and field.is_instant:
+            changes[field.name] = business_instant(changes.get(field.name, F.col(field.name)))
     return rows.withColumns(changes)
 
 
-def violations(rows: DataFrame, layout: Layout, file_keys: Sequence[str]) -> DataFrame:
-    """Count, in one pass, the breaches per file and field.
+def fits(rows: DataFrame, layout: Layout) -> Column:
+    """Whether a row breaks no rule."""
+    found = " OR ".join(breach for _, _, breach in _checks(rows, layout))
+    return F.expr(f"({found}) IS NOT TRUE")
 
-    Rule ``null`` is a missing mandatory value. Rule ``range`` is a value that the field's type
-    cannot hold unchanged, because it is too large or has too many decimals. Rule ``length`` is a
-    text longer than the field.
-    """
-    types = dict(rows.dtypes)
-    checks = []
-    for field in layout:
-        column = field.reported_as or field.name
-        if field.mandatory:
-            checks.append((column, "null", f"{field.name} IS NULL"))
-        if types.get(field.name, field.data_type) != field.data_type:
-            fits = f"try_cast({field.name} AS {field.data_type}) <=> {field.name}"
-            checks.append((column, "range", f"NOT ({fits})"))
-        if field.max_length is not None:
-            checks.append((column, "length", f"length({field.name}) > {field.max_length}"))
+
+def breaches(rows: DataFrame, layout: Layout, keys: Sequence[str]) -> DataFrame:
+    """One row for each rule that a row breaks: its ``keys``, ``field_name`` and ``rule``."""
+    checks = _checks(rows, layout)
+    verdicts = ", ".join(f"'{column}', '{rule}', {breach}" for column, rule, breach in checks)
+    stacked = f"stack({len(checks)}, {verdicts}) AS (field_name, rule, _broken)"
+    return rows.where(~fits(rows, layout)).selectExpr(*keys, stacked).where("_broken").drop("_broken")
+
+
+def violations(rows: DataFrame, layout: Layout, file_keys: Sequence[str]) -> DataFrame:
+    """Count, in one pass, the ``breaches`` per file and field."""
     counts = ", ".join(
         f"struct('{column}' AS field_name, '{rule}' AS rule, count_if({breach}) AS violations)"
-        for column, rule, breach in checks
+        for column, rule, breach in _checks(rows, layout)
     )
     return (
         rows.groupBy(*file_keys)
@@ -79,3 +85,24 @@ def require_none(found: DataFrame) -> None:
     if totals:
         described = (f"{name} breaks rule {rule} {count} times" for name, rule, count in totals)
         raise LayoutError("; ".join(sorted(described)))
+
+
+def _checks(rows: DataFrame, layout: Layout) -> list[tuple[str, str, str]]:
+    """Each field and rule, with the condition that breaks it.
+
+    Rule ``null`` is a missing mandatory value. Rule ``range`` is a value that the field's type
+    cannot hold unchanged, because it is too large or has too many decimals. Rule ``length`` is a
+    text longer than the field.
+    """
+    types = dict(rows.dtypes)
+    checks = []
+    for field in layout:
+        column = field.reported_as or field.name
+        if field.mandatory:
+            checks.append((column, "null", f"{field.name} IS NULL"))
+        if types.get(field.name, field.data_type) != field.data_type:
+            unchanged = f"try_cast({field.name} AS {field.data_type}) <=> {field.name}"
+            checks.append((column, "range", f"NOT ({unchanged})"))
+        if field.max_length is not None:
+            checks.append((column, "length", f"length({field.name}) > {field.max_length}"))
+    return checks

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxsettle.functions.dates import microseconds, time_slot
 from rxsettle.operators.running import MIN, SUM, running, running_in_small_groups
-from rxsettle.operators.skew import split_hot_keys, with_even_slots
+from rxsettle.operators.skew import split_hot_keys, split_hot_timelines, with_slots
 
 
 def state_periods(
@@ -26,8 +26,9 @@ def state_periods(
     ``summarize`` gets the periods while they are still partitioned by key, so that grouping them
     by key costs no further shuffle. A hot key's timeline is worked on in slots.
     """
-    ordinary, hot = split_hot_keys(events.select(*keys, time, state), keys)
-    slotted = with_even_slots(hot, "_slot", microseconds(F.col(time))).distinct()
+    instant = microseconds(F.col(time))
+    ordinary, hot, bounds = split_hot_timelines(events.select(*keys, time, state), keys, instant)
+    slotted = with_slots(hot, "_slot", instant, bounds).distinct()
     parts = (
         _runs(ordinary, keys, time, state),
         _stitch(_runs(slotted, [*keys, "_slot"], time, state), keys, state),
@@ -160,8 +161,8 @@ def events_within(
             )
         )
 
-    ordinary, hot = map(points, split_hot_keys(timeline, keys))
-    slotted = with_even_slots(hot, "_slot", microseconds(F.col("_at")))
-    return counted(running_in_small_groups(ordinary, keys, backwards, folds)).union(
+    ordinary, hot, bounds = split_hot_timelines(timeline, keys, microseconds(F.col(time)))
+    slotted = with_slots(points(hot), "_slot", microseconds(F.col("_at")), bounds)
+    return counted(running_in_small_groups(points(ordinary), keys, backwards, folds)).union(
         counted(running(slotted, keys, -F.col("_slot"), backwards, folds))
     )

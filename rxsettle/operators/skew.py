@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from math import inf
+from collections.abc import Iterable, Sequence
+from math import ceil, inf
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsettle.session import cached
+
 # A key with fewer rows is never worth splitting.
 MIN_HOT_ROWS = 5000
 # Samples only steer how work is divided; every row is still processed.
@@ -27,20 +29,26 @@ def hash_part(spark: SparkSession, *row_id: str) -> Column:
 
 def estimated_sizes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``group_size`` of the keys in a sample of the key columns."""
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, 0)
-    return sample.groupBy(*keys).agg((F.count("*") / SAMPLE_FRACTION).alias("group_size"))
+    return _sizes(rows.select(*keys).sample(SAMPLE_FRACTION, 0), keys)
 
 
-def hot_key_test(sizes: DataFrame, keys: Sequence[str], most: int) -> Column:
-    """Whether a row's key is among the ``most`` largest that would fill a good part of a task.
+def hot_keys(sizes: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that exceeds one part's share of all rows, and how many parts it fills.
 
-    ``sizes`` hold a ``group_size`` per key. Only the hot keys' hashes leave the cluster.
+    ``sizes`` hold a ``group_size`` per key. There cannot be more than ``part_count`` such keys.
     """
-    digest = F.xxhash64(*keys)
-    fair_share = sizes.select(F.sum("group_size") / part_count(sizes.sparkSession)).scalar()
-    hot = sizes.where(F.col("group_size") >= F.greatest(fair_share, F.lit(MIN_HOT_ROWS)))
-    largest = hot.orderBy(F.desc("group_size")).select(digest).take(most)
-    return digest.isin([row[0] for row in largest]) if largest else F.lit(False)
+    parts = part_count(sizes.sparkSession)
+    large = sizes.where(F.col("group_size") >= MIN_HOT_ROWS).orderBy(F.desc("group_size"))
+    largest = large.select(F.xxhash64(*keys), "group_size").take(parts)
+    if not largest:
+        return {}
+    share = sizes.select(F.sum("group_size")).first()[0] / parts
+    return {key: ceil(size / share) for key, size in largest if size >= share}
+
+
+def has_key_among(hashes: Iterable[int], keys: Sequence[str]) -> Column:
+    hashes = list(hashes)
+    return F.xxhash64(*keys).isin(hashes) if hashes else F.lit(False)
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -48,20 +56,34 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
 
     Every row is in exactly one of the two, with all other rows of its key.
     """
-    is_hot = hot_key_test(estimated_sizes(rows, keys), keys, part_count(rows.sparkSession))
+    is_hot = has_key_among(hot_keys(estimated_sizes(rows, keys), keys), keys)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
-def with_even_slots(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Number consecutive ranges of ``value`` that hold about equally many rows, however it clumps.
+def split_hot_timelines(
+    rows: DataFrame, keys: Sequence[str], value: Column
+) -> tuple[DataFrame, DataFrame, list[float]]:
+    """``split_hot_keys``, and from the same sample the ``even_bounds`` of the hot keys' ``value``."""
+    with cached(rows.select(*keys, value.alias("_value")).sample(SAMPLE_FRACTION, 0)) as sample:
+        hot = hot_keys(_sizes(sample, keys), keys)
+        is_hot = has_key_among(hot, keys)
+        bounds = even_bounds(sample.where(is_hot), F.col("_value")) if hot else []
+    return rows.where(~is_hot), rows.where(is_hot), bounds
 
-    There are at most ``part_count`` ranges. Their bounds are quantiles of a sample, fixed here.
-    """
-    parts = part_count(rows.sparkSession)
-    valued = rows.withColumn("_value", value.cast("double"))
+
+def even_bounds(sample: DataFrame, value: Column) -> list[float]:
+    """Cuts ``value`` into at most ``part_count`` ranges of about equally many rows."""
+    parts = part_count(sample.sparkSession)
     shares = ", ".join(f"{part} / {parts}" for part in range(1, parts))
-    quantiles = F.expr(f"percentile_approx(_value, array({shares}), {4 * parts})")
-    bounds = valued.select("_value").sample(SAMPLE_FRACTION, 0).select(quantiles).first()[0]
-    splits = [-inf, *sorted(set(bounds or [0.0])), inf]
-    slots = Bucketizer(splits=splits, inputCol="_value", outputCol=name)
-    return slots.transform(valued).drop("_value")
+    quantiles = F.percentile_approx(value.cast("double"), F.expr(f"array({shares})"), 4 * parts)
+    return sorted(set(sample.select(quantiles).first()[0] or []))
+
+
+def with_slots(rows: DataFrame, name: str, value: Column, bounds: Sequence[float]) -> DataFrame:
+    """Number the ranges into which ``bounds`` cut ``value``."""
+    slots = Bucketizer(splits=[-inf, *(bounds or [0.0]), inf], inputCol="_value", outputCol=name)
+    return slots.transform(rows.withColumn("_value", value.cast("double"))).drop("_value")
+
+
+def _sizes(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return sample.groupBy(*keys).agg((F.count("*") / SAMPLE_FRACTION).alias("group_size"))

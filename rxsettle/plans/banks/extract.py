@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,21 @@ from pyspark.sql import functions as F
 from rxsettle.codes import FileType
 from rxsettle.functions.dates import from_microseconds, microseconds, wall_clock
 from rxsettle.functions.rules import all_present, first_that_applies, missing_columns
-from rxsettle.job import Job, Summary
+from rxsettle.job import Summary, repeatable
 from rxsettle.operators.columns import tally
 from rxsettle.operators.joins import lookup
+from rxsettle.operators.layout import Field, conform
 from rxsettle.operators.running import MIN, running_overall
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import materialize, together
-from rxsettle.sinks.outbound import log_files, publish_file
+from rxsettle.sinks.outbound import OutboundJob, log_files, publish_file
+from rxsettle.sinks.partitions import replace_partitions
+from rxsettle.sources.schemas import SCHEMAS, column_names
 from rxsettle.sources.tables import Source, Tables
 from rxsettle.workspace import Workspace
 
 BANK_FOLDER = "bankfile/ready"
+BACKFILL_FOLDER = "bankfile/backfill"
 # The columns that the bank refuses to see null.
 MANDATORY_COLUMNS = """
     recordoperation organizationcode payeeid organizationidentifier organizationname
@@ -28,19 +33,25 @@ MANDATORY_COLUMNS = """
 """.split()
 # The columns of a bank record that are ours and stay out of the file.
 OWN_COLUMNS = ["bank_file_dtl_id", "refresh_ts"]
+FILE_COLUMNS = [name for name in column_names(SCHEMAS["payee_banks"]) if name not in OWN_COLUMNS]
+LAYOUT = [Field(name, "date" if name.endswith("date") else "string") for name in FILE_COLUMNS]
 # An extract refreshes the records after it takes its time, so it covers this much more.
 REFRESH_ALLOWANCE = "INTERVAL 5 MINUTES"
 BEFORE_ANY_EXTRACT = datetime(1900, 1, 1)
 
 
-def changed_records(tables: Tables) -> DataFrame:
-    """The records that changed after all that the last logged extract covered."""
+def extract_mark(tables: Tables) -> Column:
+    """The time up to which the last logged extract covered all changes."""
     covered = F.expr(f"max(insert_ts) + {REFRESH_ALLOWANCE}")
     mark = _extracts(tables).select(F.coalesce(covered, wall_clock(BEFORE_ANY_EXTRACT)))
-    return tables["payee_banks"].where(F.col("refresh_ts") > mark.scalar())
+    return mark.scalar()
+
+
+def changed_records(tables: Tables) -> DataFrame:
+    return tables["payee_banks"].where(F.col("refresh_ts") > extract_mark(tables))
 
 
-class BankExtract(Job):
+class BankExtract(OutboundJob):
     """Send the bank the changed records. The manifest row, written last, advances the mark."""
 
     name = "bank"
@@ -66,15 +77,25 @@ class BankExtract(Job):
         return {**summary, "claims_moved": 0, "manifest_rows": min(summary["rows_written"], 1)}
 
     def _send(self) -> None:
-        file = publish_file(self, self.exported.drop(*OWN_COLUMNS), BANK_FOLDER, self.file_name)
+        records = conform(self.exported, LAYOUT, self.exact).select(*FILE_COLUMNS)
+        file = publish_file(self, records, BANK_FOLDER, self.file_name)
         log_files(self, file, FileType.BANK)
 
 
+@repeatable
 def bank_change_extract(
-    spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    run: Run = DEFAULT_RUN,
+    exact: bool = False,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Send the bank the payee records changed since the last extract; returns those sent."""
-    job = BankExtract(Workspace(spark, source, output), run)
+    """Send the bank the payee records changed since the last extract; returns those sent.
+
+    ``exact`` writes the agreed types whatever the source's are, and ``headers`` rename the columns.
+    """
+    job = BankExtract(Workspace(spark, source, output), run, exact=exact, headers=headers)
     job.execute()
     return job.exported.drop("refresh_ts")
 
@@ -86,13 +107,15 @@ def bank_extract_rejects(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@repeatable
 def bank_extract_backfill(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Rebuild all past bank extracts; returns for each change the run that covered it, if any.
 
-    The extracts become the table ``bank_backfill``, with one folder per run. Change times and run
-    times are put on one timeline, so no change is compared with more than its next run.
+    Each extract has one folder under ``bankfile/backfill``, which a repeat replaces if its rows
+    differ. Change times and run times are put on one timeline, so no change is compared with more
+    than its next run.
     """
     workspace = Workspace(spark, source, output)
     changes = workspace["payee_banks"]
@@ -110,11 +133,8 @@ def bank_extract_backfill(
     assigned = lookup(changes, materialize(covering), ["refresh_ts"])
 
     run_name = F.translate(F.col("run_ts").cast("string"), " -:", "_").alias("run")
-    extracts = assigned.where("run_ts IS NOT NULL").select(
-        *changes.drop(*OWN_COLUMNS).columns, run_name
-    )
-    table = workspace.table("bank_backfill", extracts.schema)
-    table.replace(extracts.hint("rebalance", "run"), run.id, partition_by=["run"])
+    extracts = assigned.where("run_ts IS NOT NULL").select(*FILE_COLUMNS, run_name)
+    replace_partitions(workspace.storage, extracts, workspace.path(BACKFILL_FOLDER), "run", run.id)
 
     states = {"undated": F.isnull("refresh_ts"), "pending": F.isnull("run_ts")}
     status = first_that_applies(states, "extracted").alias("status")

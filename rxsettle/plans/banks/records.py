@@ -11,6 +11,7 @@ from rxsettle.codes import Location
 from rxsettle.functions.dates import wall_clock
 from rxsettle.functions.rules import first_that_applies
 from rxsettle.functions.text import is_blank
+from rxsettle.job import repeatable
 from rxsettle.operators.graph import connected_groups
 from rxsettle.operators.joins import lookup
 from rxsettle.operators.latest import latest_by
@@ -22,6 +23,7 @@ from rxsettle.sources.schemas import SCHEMAS
 from rxsettle.sources.tables import Source, Tables
 from rxsettle.workspace import Workspace
 
+PHARMACY = "D"
 ORGANIZATION = ["organizationcode", "organizationidentifier"]
 CHANGE_ORDER = ["refresh_ts", "bank_file_dtl_id"]
 ACCOUNT = ["paymentmode", "routingtransitnumber", "accountnumber"]
@@ -51,6 +53,7 @@ class CurrentBankRecords:
         return self.table.read().where(f"NOT ({IS_REMOVAL})")
 
 
+@repeatable
 def payee_bank_merge(
     spark: SparkSession,
     source: Source,

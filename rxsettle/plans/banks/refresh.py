@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsettle.functions.rules import first_that_applies, translate_code
-from rxsettle.job import Job, Summary
+from rxsettle.job import Job, Summary, repeatable
 from rxsettle.operators.columns import project, tally
 from rxsettle.operators.latest import latest_by
 from rxsettle.operators.running import number_in_any_order
-from rxsettle.plans.banks.records import IS_REMOVAL, ORGANIZATION, last_changes
+from rxsettle.plans.banks.extract import extract_mark
+from rxsettle.plans.banks.records import IS_REMOVAL, ORGANIZATION, PHARMACY, last_changes
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.sources.tables import Source, Tables
 from rxsettle.workspace import Workspace
 
-PHARMACY = "D"
 # The fields of a bank record that the directory decides, and the directory's column for each.
 ENROLLED_FIELDS = {
     "organizationname": "dba_name",
@@ -97,10 +97,14 @@ class BankRefresh(Job):
             paymentmode=on("added", "paymentmode", "CHK"),
             effectivestartdate=on("added", "effectivestartdate", today),
             effectiveenddate=on("removed", "effectiveenddate", F.least("effectiveenddate", today)),
-            refresh_ts=F.greatest("refresh_ts", F.when(operation.isNotNull(), self.run.now)),
+            refresh_ts=F.greatest("refresh_ts", F.when(operation.isNotNull(), self.change_time())),
             **{field: F.coalesce(f"enrolled_{field}", field) for field in ENROLLED_FIELDS},
         )
 
+    def change_time(self) -> Column:
+        """Now, but after all that the last extract covered, so that the next one sends the change."""
+        return F.greatest(self.run.now, extract_mark(self.tables) + F.expr("INTERVAL 1 SECOND"))
+
     def deliver(self) -> Summary:
         summary = tally(self.plan, **{name: f"refresh_action = '{name}'" for name in OPERATIONS})
         if any(summary.values()):
@@ -114,6 +118,7 @@ class BankRefresh(Job):
         return summary
 
 
+@repeatable
 def bank_view_refresh(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rxsettle.functions.rules import all_present, first_that_applies
 from rxsettle.operators.graph import chain_roots
-from rxsettle.operators.joins import lookup
+from rxsettle.operators.joins import salted_lookup
 from rxsettle.operators.repeats import mark_repeats
 from rxsettle.plans.replies.latest import TO_CLAIM_KEY, newest_replies
 from rxsettle.session import materialize
@@ -96,17 +96,14 @@ def adjustment_chain_roots(spark: SparkSession, source: Source) -> DataFrame:
     adjustments = claims.where("xref_internal_claim_num IS NOT NULL").selectExpr(
         "received_id AS node", "xref_internal_claim_num AS number"
     )
-    links = materialize(lookup(adjustments, owners, ["number"]).drop("number"))
+    links = materialize(salted_lookup(adjustments, owners, ["number"], ["node"]).drop("number"))
     dangling = links.where("parent IS NULL").selectExpr("node", "node AS root", "0L AS depth")
     status = first_that_applies(
         {"loop": F.isnull("root"), "dangling": F.col("dangles")}, "complete"
     )
-    chains = (
-        chain_roots(links.where("parent IS NOT NULL"))
-        .unionByName(dangling)
-        .join(dangling.selectExpr("root", "true AS dangles"), "root", "left")
-        .withColumn("status", status)
-    )
+    rooted = chain_roots(links.where("parent IS NOT NULL")).unionByName(dangling)
+    loose_ends = dangling.selectExpr("root", "true AS dangles")
+    chains = salted_lookup(rooted, loose_ends, ["root"], ["node"]).withColumn("status", status)
     return (
         claims.selectExpr("received_id AS node")
         .join(chains, "node", "left")

@@ -30,19 +30,27 @@ def updated_by_job(run: Run) -> dict[str, Column]:
 
 
 def move_claims(
-    workspace: Workspace, moves: DataFrame, origins: Iterable[str], label: str, **changes: Column
+    workspace: Workspace,
+    moves: DataFrame,
+    origins: Iterable[str],
+    label: str,
+    *taken: str,
+    **changes: Column,
 ) -> None:
     """Store the new location, its message and ``changes`` of all moved claims in one step.
 
-    Only claims still at one of ``origins`` move, which also keeps the rest out of the join.
+    The columns ``taken`` come from ``moves``. Only claims still at one of ``origins`` move, which
+    also keeps the rest out of the join.
     """
+    claims = workspace.table("claims")
     moved = (
-        workspace.claims_at(*origins)
-        .drop("claim_msg_cd")
-        .join(moves.select(*CLAIM_KEY, "claim_msg_cd", "new_loctn_cd"), CLAIM_KEY)
+        claims.read_for_update()
+        .where(F.col("curr_loctn_cd").isin(*origins))
+        .drop("claim_msg_cd", *taken)
+        .join(moves.select(*CLAIM_KEY, "claim_msg_cd", "new_loctn_cd", *taken), CLAIM_KEY)
         .withColumns({"curr_loctn_cd": F.coalesce("new_loctn_cd", "curr_loctn_cd"), **changes})
     )
-    workspace.table("claims").upsert(moved, label)
+    claims.upsert(moved, label)
 
 
 def history_rows(moves: DataFrame, run: Run) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from rxsettle.codes import Transaction
 from rxsettle.functions.claims import NPI_QUALIFIERS, payment_method
 from rxsettle.functions.text import path_component
-from rxsettle.job import Job
-from rxsettle.operators.layout import Field, conform, names, violations
+from rxsettle.job import Summary
+from rxsettle.operators.layout import Field, breaches, conform, fits, names, violations
 from rxsettle.run import Run
-from rxsettle.sinks.outbound import stage_files
-from rxsettle.sources.schemas import REPLY_ERROR_COLUMNS
+from rxsettle.sinks.outbound import OutboundJob, release_files, stage_files
+from rxsettle.sources.schemas import CLAIM_KEY, REPLY_ERROR_COLUMNS
 from rxsettle.sources.tables import Tables
 
 PAIR = ["mfr_id", "drug_id"]
@@ -51,7 +51,7 @@ REPLY_PART = (
     Field("mra_rfnd_calc_mthd_cd"),
     Field("mra_rfnd_amt", MONEY),
     Field("mra_rfnd_dt", "date"),
-    Field("mra_rfnd_ts", "timestamp_ntz"),
+    Field("mra_rfnd_ts", "timestamp_ntz", is_instant=True),
     Field("mra_received_dt", "date"),
 )
 PAYMENT_PART = (
@@ -117,8 +117,16 @@ def layout_violations(lines: DataFrame) -> DataFrame:
     return violations(lines, LAYOUT, PAIR)
 
 
-def stage_pair_files(job: Job, lines: DataFrame, kind: str, exact_types: bool) -> DataFrame:
-    """Stage one file per manufacturer and drug, sorted by pharmacy.
+def layout_breaches(lines: DataFrame, *more_keys: str) -> DataFrame:
+    return breaches(lines, LAYOUT, [*CLAIM_KEY, *more_keys, "internal_claim_num", *PAIR])
+
+
+def is_sendable(job: OutboundJob, lines: DataFrame) -> Column:
+    return fits(lines, LAYOUT) if job.exact else F.lit(True)
+
+
+def stage_pair_files(job: OutboundJob, lines: DataFrame, kind: str, exact_types: bool) -> DataFrame:
+    """Stage one file per manufacturer and drug, sorted by pharmacy, and count its ``claims_moved``.
 
     Without ``exact_types``, numbers keep their stored, wider types, so that a value beyond the
     layout reaches the manufacturer intact.
@@ -134,4 +142,9 @@ def stage_pair_files(job: Job, lines: DataFrame, kind: str, exact_types: bool) -
         {"claim_file_name": name, "file_path": path}
     )
     order = [F.asc_nulls_last("srvc_prvdr_id"), "internal_claim_num", "received_id"]
-    return stage_files(job, addressed, names(LAYOUT), order, [*PAIR, "claim_file_name"])
+    about, moves = [*PAIR, "claim_file_name"], F.count("claim_msg_cd")
+    return stage_files(job, addressed, names(LAYOUT), order, about, claims_moved=moves)
+
+
+def release_pair_files(job: OutboundJob, files: DataFrame) -> Summary:
+    return release_files(job, files, rows_written="file_rec_cnt", claims_moved="claims_moved")

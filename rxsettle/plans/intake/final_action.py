@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsettle.functions.dates import wall_clock
-from rxsettle.job import Job, Summary
+from rxsettle.job import Job, Summary, repeatable
 from rxsettle.operators.latest import latest_by
 from rxsettle.plans.intake.screening import join_files
 from rxsettle.run import DEFAULT_RUN, Run
-from rxsettle.sinks.file_ledger import COMPLETED, FileLedger
+from rxsettle.sinks.file_ledger import COMPLETED, FileLedger, file_outcomes
 from rxsettle.sinks.table import Table
 from rxsettle.sources.schemas import text_columns
 from rxsettle.sources.tables import Source
@@ -51,11 +51,8 @@ class FinalActionMerge(Job):
         return self.workspace.table("fill_actions", _SCHEMA, FILL)
 
     def select(self) -> DataFrame:
-        files = self.tables["claim_landing"].groupBy("file_name").agg(
-            F.lit(COMPLETED).alias("status"),
-            F.count("*").alias("record_count"),
-            F.min("landed_ts").alias("landed_ts"),
-        )
+        landed = self.tables["claim_landing"]
+        files = file_outcomes(landed, "row_no", F.lit(True), landed_ts=F.min("landed_ts"))
         if self.landed_before:
             files = files.where(F.col("landed_ts") < wall_clock(self.landed_before))
         return FileLedger(self).pending(files)
@@ -63,8 +60,9 @@ class FinalActionMerge(Job):
     def deliver(self) -> Summary:
         file_count = self.plan.count()
         if file_count:
+            new = self.plan.where(F.col("status") == COMPLETED)
             actions = (
-                join_files(self.tables["claim_landing"], self.plan, "record_count", "left_semi")
+                join_files(self.tables["claim_landing"], new, "record_count", "left_semi")
                 .selectExpr(
                     *(f"trim({name}) AS {name}" for name in FILL + _CONTENT),
                     *_ARRIVAL,
@@ -78,6 +76,7 @@ class FinalActionMerge(Job):
         return {"files": file_count}
 
 
+@repeatable
 def landing_final_action_merge(
     spark: SparkSession,
     source: Source,

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from rxsettle.functions.rules import first_that_applies
 from rxsettle.functions.text import PLAIN, has_special, special_fields
-from rxsettle.job import Job, Summary
+from rxsettle.job import Job, Summary, repeatable
 from rxsettle.operators.columns import project, tally
 from rxsettle.operators.repeats import mark_repeats
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import together
-from rxsettle.sinks.file_ledger import FileLedger, file_outcomes
+from rxsettle.sinks.file_ledger import FileLedger, file_outcomes, unless_changed
 from rxsettle.sources.fixed_width import CLAIM_LINE, Slice, parse_fixed_width
 from rxsettle.sources.tables import Source, Tables
 from rxsettle.workspace import Workspace
@@ -23,11 +23,15 @@ from rxsettle.workspace import Workspace
 CONTROL_NUMBER = "claim_control_no"
 
 _PLACE = ["file_name", "line_no"]
+_VERDICT = ["reason", "field_name", "body", "repeated", "is_changed"]
 _REFUSAL = [*_PLACE, "reason", "field_name", "body"]
 
 
 def screen_lines(
-    lines: DataFrame, layout: Sequence[Slice] = CLAIM_LINE, allowed: str = PLAIN
+    lines: DataFrame,
+    layout: Sequence[Slice] = CLAIM_LINE,
+    allowed: str = PLAIN,
+    kept: Sequence[str] = (),
 ) -> DataFrame:
     """Each line's fields and, if it is refused, the ``reason``, guilty ``field_name`` and ``body``.
 
@@ -49,7 +53,7 @@ def screen_lines(
     marked = mark_repeats(parsed, ["file_name", CONTROL_NUMBER, "parsable"], ["line_no"])
     return project(
         marked.withColumn("reason", first_that_applies(refusals)),
-        [*_REFUSAL, "repeated", *(part.name for part in layout)],
+        [*_REFUSAL, "repeated", *(part.name for part in layout), *kept],
         field_name=culprit,
         body=F.when(reason.isNotNull(), F.col("body")),
         repeated=F.expr("parsable AND group_size IS NOT NULL"),
@@ -66,11 +70,12 @@ class FixedWidthLoad(Job):
     allowed: str = PLAIN
 
     def select(self) -> DataFrame:
-        lines = FileLedger(self).pending(self.tables.feed("claim"))
-        return screen_lines(lines, self.layout, self.allowed)
+        lines = FileLedger(self).pending_rows(self.tables.feed("claim"), "line_no", F.lit(True))
+        screened = screen_lines(lines, self.layout, self.allowed, ["is_changed"])
+        return screened.withColumn("reason", unless_changed("reason"))
 
     def rows(self, condition: str) -> DataFrame:
-        return self.plan.where(condition).drop("reason", "field_name", "body", "repeated")
+        return self.plan.where(condition).drop(*_VERDICT)
 
     def deliver(self) -> Summary:
         summary = tally(self.plan, loaded="reason IS NULL", refused="reason IS NOT NULL")
@@ -85,10 +90,11 @@ class FixedWidthLoad(Job):
                 lambda: publish_csv(self.rows("repeated"), workspace.path("duplicates", label)),
                 lambda: publish_csv(special, workspace.path("special_chars", label)),
             )
-            FileLedger(self).record(file_outcomes(self.plan, F.lit(True)))
+            FileLedger(self).record(file_outcomes(self.plan, "line_no", F.lit(True), "is_changed"))
         return summary
 
 
+@repeatable
 def fixed_width_claim_load(
     spark: SparkSession,
     source: Source,

@@ -12,12 +12,12 @@ from rxsettle.functions.claims import claim_number
 from rxsettle.functions.dates import parse_compact_date
 from rxsettle.functions.numbers import format_thousandths
 from rxsettle.functions.text import json_object
-from rxsettle.job import Job, Summary
-from rxsettle.operators.columns import project, tally
+from rxsettle.job import Job, Summary, repeatable
+from rxsettle.operators.columns import project
 from rxsettle.plans.intake.screening import screen_records, with_received_ids, with_source_code
 from rxsettle.run import DEFAULT_RUN, Run
-from rxsettle.session import together
-from rxsettle.sinks.file_ledger import FileLedger, file_outcomes
+from rxsettle.session import materialize_measuring, together
+from rxsettle.sinks.file_ledger import FileLedger, file_outcomes, unless_changed
 from rxsettle.sinks.outbox import batch_columns
 from rxsettle.sinks.table import Table
 from rxsettle.sources.messages import MESSAGE_KEYS
@@ -37,55 +37,91 @@ class ClaimIngest(Job):
     """Number the records of new files, load and announce the clean ones, and report the rest.
 
     Ids are given out in the stored plan, so a restart can neither lose nor change one. Without
-    ``close_gaps``, a file's ids follow its row numbers even where those skip.
+    ``close_gaps``, a file's ids follow its row numbers even where those skip. If other rows come
+    under the name of a completed file, that delivery is quarantined whole.
     """
 
     name = "claim_ingest"
+    plan_partitions = ("reason",)
 
     close_gaps: bool = True
 
+    def landed(self) -> DataFrame:
+        """The landed records. Files without a ``data_src_cd`` are rejected."""
+        return with_source_code(self.tables, self.tables["claim_landing"])
+
     def select(self) -> DataFrame:
-        landed = FileLedger(self).pending(self.tables["claim_landing"])
-        listed = with_source_code(self.tables, landed).where("data_src_cd IS NOT NULL")
-        screened, last_id = together(
-            self.spark, lambda: screen_records(self.tables, landed), self._last_id
-        )
-        return with_received_ids(screened, listed, last_id, self.close_gaps)
+        is_listed = F.isnotnull("data_src_cd")
+        landed = FileLedger(self).pending_rows(self.landed(), "row_no", is_listed, "data_src_cd")
+        screened, last_id = together(self.spark, lambda: screen_records(landed), self._last_id)
+        screened = screened.withColumn("reason", unless_changed("reason"))
+        accepted = landed.where(is_listed & ~F.col("is_changed"))
+        return with_received_ids(screened, accepted, last_id, self.close_gaps)
 
     def deliver(self) -> Summary:
-        summary = tally(self.plan, loaded="reason IS NULL", refused="reason IS NOT NULL")
+        files, summary = self.store()
         if any(summary.values()):
-            self.store()
-            files = file_outcomes(self.plan, F.isnotnull("data_src_cd"), "data_src_cd")
             FileLedger(self).record(files)
         return summary
 
-    def store(self) -> None:
-        """Write every output but the marks on the files."""
+    def store(self) -> tuple[DataFrame, Summary]:
+        """Write every output but the marks on the files; returns those marks and the counts."""
+        files, summary = self._summarise()
+        next_id = F.lit(summary.pop("next_id")).cast("bigint").alias("next_received_id")
+        sequence = self.spark.range(1, numPartitions=1).select(next_id)
+        if any(summary.values()):
+            together(
+                self.spark,
+                self.store_survivors,
+                lambda: self._sequence.append(sequence, self.label),
+                lambda: self.quarantine("refused", self.plan.where("reason IS NOT NULL")),
+                lambda: self._report("duplicate"),
+                lambda: self._report("special_char"),
+            )
+        return files, summary
+
+    def store_survivors(self) -> None:
         warnings = self._survivors.selectExpr(*_IDENTITY, *WARNING_FIELDS)
-        next_id = self.plan.selectExpr("max(received_id) + 1 AS next_received_id")
         together(
             self.spark,
             self._load_and_announce,
             lambda: self.workspace.append("ingested_claim_errors", warnings, self.label),
-            lambda: self._sequence.append(next_id, self.label),
-            lambda: self.quarantine("refused", self.plan.where("reason IS NOT NULL")),
-            lambda: self._report("duplicate"),
-            lambda: self._report("special_char"),
         )
 
     def loaded(self) -> DataFrame:
         """The rows that this run has put in the ingest table."""
         return self._ingest_table.read_load(self.label)
 
+    def _summarise(self) -> tuple[DataFrame, dict[str, int]]:
+        """The ledger's row for each file and the totals of all, from one pass over the plan."""
+        files = file_outcomes(
+            self.plan,
+            "row_no",
+            F.isnotnull("data_src_cd"),
+            "data_src_cd",
+            "is_changed",
+            loaded=F.count_if(F.isnull("reason")),
+            last_id=F.max("received_id"),
+        )
+        return materialize_measuring(
+            files,
+            loaded="coalesce(sum(loaded), 0)",
+            refused="coalesce(sum(record_count - loaded), 0)",
+            next_id="max(last_id) + 1",
+        )
+
     @cached_property
-    def _survivors(self) -> DataFrame:
+    def numbered(self) -> DataFrame:
+        """The records that are taken in, as they landed, with their claim key and number."""
         number = claim_number(F.col("data_src_cd"), self.run.time, F.col("received_id"))
+        survivors = self.plan.where("reason IS NULL")
+        return survivors.withColumns({"received_dt": self.run.today, "internal_claim_num": number})
+
+    @cached_property
+    def _survivors(self) -> DataFrame:
         return project(
-            self.plan.where("reason IS NULL"),
+            self.numbered,
             [*_IDENTITY, "data_src_cd", "curr_claim_stus_cd", *LANDING_FIELDS],
-            received_dt=self.run.today,
-            internal_claim_num=number,
             curr_claim_stus_cd=F.lit(INGESTED_STATUS),
             pde_rcvd_dt=parse_compact_date("pde_rcvd_dt"),
             dos=parse_compact_date("dos"),
@@ -124,6 +160,7 @@ class ClaimIngest(Job):
         return taken.selectExpr("coalesce(max(received_id), 0)").first()[0]
 
 
+@repeatable
 def claim_file_ingest(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

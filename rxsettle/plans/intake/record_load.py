@@ -5,19 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsettle.functions.claims import claim_type, parse_flag, pharmacy_ids
 from rxsettle.functions.dates import parse_compact_date
 from rxsettle.functions.numbers import parse_digits, parse_thousandths
-from rxsettle.job import Job, Summary
-from rxsettle.operators.columns import project, tally
+from rxsettle.job import Job, Summary, repeatable
+from rxsettle.operators.columns import project
 from rxsettle.operators.layout import Field, violations
 from rxsettle.plans.intake.screening import DEFAULT_SOURCE_CODE, join_files, with_source_code
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import materialize
-from rxsettle.sinks.file_ledger import COMPLETED, REJECTED, FileLedger, file_outcomes
+from rxsettle.sinks.file_ledger import COMPLETED, FileLedger, count_statuses, file_outcomes
 from rxsettle.sinks.table import Table
 from rxsettle.sources.file_names import CLAIM_FILE
 from rxsettle.sources.schemas import CLAIM_WARNING_COLUMNS, WARNING_CODE_FIELDS
@@ -74,17 +74,29 @@ _COLUMNS = f"""
 
 def claim_files(tables: Tables) -> DataFrame:
     """The landed claim files, each with its status and what its name says."""
+    files = file_outcomes(tables["claim_landing"], "row_no", CLAIM_FILE.accepted)
     return (
-        with_source_code(tables, file_outcomes(tables["claim_landing"], CLAIM_FILE.accepted))
+        with_source_code(tables, files)
         .fillna(DEFAULT_SOURCE_CODE, ["data_src_cd"])
         .withColumn("file_header_ts", CLAIM_FILE.sent_at)
     )
 
 
 def typed_claims(tables: Tables, files: DataFrame, run: Run) -> DataFrame:
-    """The records of the well-named ``files`` as claims. A bad value gives null."""
+    """The records of the well-named ``files`` as claims."""
     accepted = files.where(F.col("status") == COMPLETED)
     records = join_files(tables["claim_landing"], accepted, "record_count", "inner")
+    return as_claims(records, run)
+
+
+def loaded_by(run: Run) -> dict[str, Column]:
+    """The audit columns of a newly loaded claim."""
+    user, now = F.lit(LOAD_USER_ID).cast("bigint"), run.now
+    return {"insert_user_id": user, "insert_ts": now, "update_user_id": user, "update_ts": now}
+
+
+def as_claims(records: DataFrame, run: Run, *kept: str) -> DataFrame:
+    """Landed ``records`` with typed claim columns, and those ``kept``. A bad value gives null."""
     npi, ncpdp_id = pharmacy_ids(
         F.col("srvc_prov_id_qlfr"),
         F.trim("srvc_prov_id"),
@@ -94,7 +106,7 @@ def typed_claims(tables: Tables, files: DataFrame, run: Run) -> DataFrame:
     texts = {column: F.trim(field) for column, field in TRIMMED_FIELDS.items()}
     return project(
         records.withColumns({**texts, "srvc_npi_num": npi, "ncpdp_id": ncpdp_id}),
-        _COLUMNS,
+        [*_COLUMNS, *kept],
         received_dt=run.today,
         curr_claim_stus_cd=F.lit(LOADED_STATUS),
         medicare_src_of_coverage=F.lit(COVERAGE),
@@ -128,24 +140,21 @@ class RecordLoad(Job):
 
     @cached_property
     def claims(self) -> DataFrame:
-        user, now = F.lit(LOAD_USER_ID).cast("bigint"), self.run.now
-        audit = {"insert_user_id": user, "insert_ts": now, "update_user_id": user, "update_ts": now}
-        return typed_claims(self.tables, self.plan, self.run).withColumns(audit)
+        return typed_claims(self.tables, self.plan, self.run).withColumns(loaded_by(self.run))
 
     @property
     def table(self) -> Table:
         return self.workspace.table(self.target, self.claims.schema)
 
     def deliver(self) -> Summary:
-        summary = tally(
-            self.plan, **{state: f"status = '{state}'" for state in (COMPLETED, REJECTED)}
-        )
+        summary = count_statuses(self.plan)
         if any(summary.values()):
             self.table.append(self.claims, self.label)
             FileLedger(self).record(self.plan)
         return summary
 
 
+@repeatable
 def claim_record_load(
     spark: SparkSession,
     source: Source,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxsettle.functions.dates import utc_to_business_time
 from rxsettle.functions.numbers import parse_digits
 from rxsettle.functions.text import ALPHANUMERIC, has_special, is_special
+from rxsettle.job import repeatable
 from rxsettle.operators.columns import with_parsed
 from rxsettle.operators.joins import salted_lookup
 from rxsettle.plans.intake.screening import DEFAULT_SOURCE_CODE, with_source_code
@@ -21,6 +22,7 @@ from rxsettle.workspace import Workspace
 PARQUET_FEED = "parquet"
 
 
+@repeatable
 def landing_file_gate(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

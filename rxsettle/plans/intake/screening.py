@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from rxsettle.functions.rules import first_that_applies
 from rxsettle.functions.text import has_special, special_fields
+from rxsettle.job import repeatable
 from rxsettle.operators.joins import salted_lookup
 from rxsettle.operators.repeats import mark_repeats
 from rxsettle.operators.running import SUM, id_block, running, running_overall
 from rxsettle.run import DEFAULT_RUN, Run
+from rxsettle.session import scratch_scope
 from rxsettle.sources.file_names import source_name
 from rxsettle.sources.schemas import LANDING_FIELDS
 from rxsettle.sources.tables import Source, Tables
@@ -32,8 +34,8 @@ def join_files(records: DataFrame, files: DataFrame, size: str, how: str) -> Dat
     return salted_lookup(records, files, ["file_name"], ["row_no"], how, sizes)
 
 
-def screen_records(tables: Tables, landed: DataFrame) -> DataFrame:
-    """Add ``data_src_cd`` and the first ``reason`` to refuse a record, null if there is none.
+def screen_records(landed: DataFrame) -> DataFrame:
+    """Add the first ``reason`` to refuse a record ``with_source_code``, null if there is none.
 
     A duplicate names, in ``kept_row_no``, the record of its file that came first.
     """
@@ -44,8 +46,7 @@ def screen_records(tables: Tables, landed: DataFrame) -> DataFrame:
     }
     marked = mark_repeats(landed, ["file_name", "clm_cntl_num"], ["pde_rcvd_dt", "row_no"])
     return (
-        with_source_code(tables, marked)
-        .withColumn("reason", first_that_applies(refusals))
+        marked.withColumn("reason", first_that_applies(refusals))
         .withColumn("kept_row_no", F.expr("IF(reason = 'duplicate', first.row_no, NULL)"))
         .drop("first", "group_size")
     )
@@ -69,7 +70,7 @@ def with_received_ids(
         .withColumn("size", F.col("size") if close_gaps else span)
     )
     files = running_overall(files, ["file_name"], {"through": (SUM, F.col("size"))})
-    if files.where(span != F.col("size")).isEmpty():
+    if not close_gaps or files.where(span != F.col("size")).isEmpty():
         rank = F.expr("row_no - low + 1")
     else:
         counter = {"rank": (SUM, F.lit(1))}
@@ -90,14 +91,17 @@ def refused_records(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL").withColumn("bad_fields", culprits)
 
 
+@repeatable
 def landing_quarantine(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Store all records that the ingest refuses, one folder per reason; returns why each is."""
     workspace = Workspace(spark, source, output)
-    refused = refused_records(screen_records(workspace, workspace["claim_landing"]))
-    table = workspace.table("landing_quarantine", refused.schema)
-    table.replace(refused, run.id, partition_by=["reason"])
+    landed = with_source_code(workspace, workspace["claim_landing"])
+    with scratch_scope():
+        refused = refused_records(screen_records(landed))
+        table = workspace.table("landing_quarantine", refused.schema, partition_by=["reason"])
+        table.replace(refused, run.id)
     return table.read().select(
         "file_name", "row_no", "clm_cntl_num", "reason", "kept_row_no", "bad_fields"
     )

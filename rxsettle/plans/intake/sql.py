@@ -2,7 +2,10 @@
 
 from itertools import accumulate
 
+from rxsettle.plans.banks.sql import PAYEE_BANK_MERGE
 from rxsettle.plans.intake.record_load import COLUMN_LENGTHS
+from rxsettle.plans.prices.sql import CLAIM_LIST_PRICE_AUDIT, CLAIM_REFUND_REPRICING
+from rxsettle.plans.sql import RUN_TIME, mapped
 from rxsettle.sources.fixed_width import CLAIM_LINE
 from rxsettle.sources.schemas import CLAIM_FIELDS, LANDING_FIELDS, WARNING_CODE_FIELDS
 from rxsettle.sources.sql import CLAIM_FILE_NAME, FEEDBACK_FILE_NAME, compact_date, each
@@ -95,6 +98,42 @@ SELECT file_name, row_no, DATE '2026-07-01' AS received_dt, {_SENT_AT} AS file_h
 FROM records
 """
 
+CLAIM_INTAKE_JOB = f"""
+WITH claim_landing AS (FROM main.claim_landing WHERE file_name SIMILAR TO '{CLAIM_FILE_NAME}')
+FROM claims UNION ALL BY NAME
+SELECT typed.* EXCLUDE (file_name, row_no) REPLACE (printf('%07d', ncpdp_id) AS ncpdp_id),
+       received_id, internal_claim_num, '005' AS curr_loctn_cd, 1 AS insert_user_id,
+       {RUN_TIME} AS insert_ts, 1 AS update_user_id, {RUN_TIME} AS update_ts
+FROM ({CLAIM_RECORD_LOAD}) typed JOIN ({CLAIM_FILE_INGEST}) USING (file_name, row_no)
+"""
+
+NEW_CLAIM_ADJUDICATION = f"""
+WITH taken_in AS MATERIALIZED (FROM ({CLAIM_INTAKE_JOB}) WHERE curr_loctn_cd = '005')
+FROM (
+    WITH claims AS (FROM taken_in), found AS (
+        SELECT c.*, {mapped("ndc", "c.ndc_cd")} AS drug, ndc_unit_amt, mfp_per_unit, payeeid,
+               CASE paymentmode WHEN 'CHK' THEN 'Check' ELSE paymentmode END AS preference
+        FROM claims c JOIN ({CLAIM_LIST_PRICE_AUDIT}) USING (received_id)
+        JOIN ({CLAIM_REFUND_REPRICING}) USING (received_id)
+        LEFT JOIN ({PAYEE_BANK_MERGE})
+            ON organizationcode = 'D' AND organizationidentifier = srvc_npi_num::VARCHAR
+    ), made AS (SELECT *, {mapped("drug", "drug")} AS maker FROM found)
+    SELECT *, CASE WHEN mfr_id IS NULL THEN '021' WHEN sdra_amt IS NULL THEN '022'
+                   WHEN trim(payee_id, ' ') <> '' AND trim(pymt_pref, ' ') <> '' THEN '001'
+                   ELSE '023' END AS claim_msg_cd,
+           IF(claim_msg_cd = '001', '011', '190') AS curr_loctn_cd
+    FROM (
+        SELECT received_id, received_dt, drug AS drug_id, {mapped("mfr", "maker", "code")} AS mfr_id,
+               ndc_unit_amt AS wac_amt, mfp_per_unit AS mfp_amt,
+               round((wac_amt::DECIMAL(20,6) - mfp_amt) * quantity_dispensed, 2) AS sdra_amt,
+               payeeid AS payee_id, preference AS pymt_pref,
+               CASE src_claim_type_cd WHEN 'O' THEN '001' WHEN 'A' THEN '002' WHEN 'D' THEN '003' END
+                   AS mrn_txn_cd
+        FROM made
+    )
+)
+"""
+
 CLAIM_LENGTH_CHECK = f"WITH typed AS MATERIALIZED ({CLAIM_RECORD_LOAD}) " + " UNION ALL ".join(
     f"""SELECT file_name, '{name}' AS field_name, 'length' AS rule,
                count(*) FILTER (length({name}) > {length}) AS violations, count(*) AS file_lines

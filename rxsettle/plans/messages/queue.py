@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rxsettle.functions.text import json_object
-from rxsettle.job import Job, Summary
+from rxsettle.job import Job, Summary, repeatable
 from rxsettle.operators.columns import project, tally
 from rxsettle.operators.latest import latest_by
 from rxsettle.run import DEFAULT_RUN, Run
@@ -21,19 +21,23 @@ from rxsettle.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+CLAIM_OUTBOX = "claim_outbox"
 
+
+def announcements(batched: DataFrame) -> DataFrame:
+    """The messages for claims that have their ``batch_no`` and ``entry_id``."""
+    content = [*CLAIM_KEY, "internal_claim_num"]
+    return project(batched, [*content, "body", "batch_no", "entry_id"], body=json_object(*content))
+
+
+@repeatable
 def claim_message_publish(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
     """Announce every stored claim in the outbox, in batches of ten; returns the messages."""
     workspace = Workspace(spark, source, output)
-    content = [*CLAIM_KEY, "internal_claim_num"]
-    messages = project(
-        in_full_batches(workspace["claims"], "received_id"),
-        [*content, "body", "batch_no", "entry_id"],
-        body=json_object(*content),
-    )
-    outbox = workspace.table("claim_outbox", messages.schema)
+    messages = announcements(in_full_batches(workspace["claims"], "received_id"))
+    outbox = workspace.table(CLAIM_OUTBOX, messages.schema)
     outbox.append(messages, run.id)
     published = outbox.read_load(run.id)
     counts = published.selectExpr("count(*)", "coalesce(max(batch_no), 0)").first()
@@ -71,6 +75,7 @@ class MessageConsumer(Job):
         return summary
 
 
+@repeatable
 def claim_message_consume(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

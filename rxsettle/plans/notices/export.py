@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from rxsettle.codes import Message
 from rxsettle.functions.text import name_slug, path_component
-from rxsettle.job import Job, Summary
+from rxsettle.job import Summary, repeatable
 from rxsettle.operators.columns import project
 from rxsettle.run import DEFAULT_RUN, Run
-from rxsettle.sinks.outbound import release_files, stage_files
+from rxsettle.sinks.outbound import OutboundJob, release_files, stage_files
 from rxsettle.sources.tables import Source
 from rxsettle.workspace import Workspace
 
@@ -26,7 +26,7 @@ FILE_COLUMNS = """
 
 
 @dataclass
-class OutboundExport(Job):
+class OutboundExport(OutboundJob):
     """Write one file per manufacturer name and drug. No claim moves."""
 
     name = "outbound_export"
@@ -60,9 +60,10 @@ class OutboundExport(Job):
         file_path = F.concat(path_component(F.col("recipient")), F.lit(f"{OUTBOUND}/"), name)
         order = [F.asc_nulls_last("srvc_npi_num"), "received_id"]
         files = stage_files(self, self.plan.withColumn("file_path", file_path), FILE_COLUMNS, order)
-        return {"files_written": release_files(self, files)}
+        return {"files_written": release_files(self, files)["manifest_rows"]}
 
 
+@repeatable
 def manufacturer_outbound_export(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

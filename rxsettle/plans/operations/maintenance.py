@@ -4,22 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.sources.tables import Source
 from rxsettle.workspace import Workspace
 
 
 def compact_table(
-    spark: SparkSession,
-    source: Source,
-    table: str,
-    output: str | None = None,
-    run: Run = DEFAULT_RUN,
+    spark: SparkSession, source: Source, table: str, output: str | None = None
 ) -> DataFrame:
-    """Rewrite a changed input table as one plain Parquet folder, and return its rows.
+    """Merge all stored changes to an input table, and return its rows, which stay the same.
 
-    Any tool can read that folder, and the table no longer needs its source or its earlier loads.
+    Writes merge small loads by themselves; this also folds in the large ones.
     """
     stored = Workspace(spark, source, output).table(table)
-    stored.replace(stored.read(), f"compaction-{run.id}")
+    stored.compact()
     return stored.read()

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsettle.job import Summary
+from rxsettle.job import Summary, repeatable
 from rxsettle.plans.banks.extract import BankExtract
 from rxsettle.plans.notices.job import NoticeJob
 from rxsettle.plans.payments.job import PaymentJob
@@ -31,6 +31,7 @@ class StageFailed(RuntimeError):
         self.completed = completed
 
 
+@repeatable
 def settlement_day_run(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

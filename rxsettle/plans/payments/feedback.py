@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from rxsettle.codes import JOB_USER_ID
 from rxsettle.functions.dates import utc_to_business_time
-from rxsettle.job import Job, Summary
+from rxsettle.job import Job, Summary, repeatable
 from rxsettle.operators.columns import project, tally
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import together
-from rxsettle.sinks.file_ledger import FileLedger, file_outcomes
+from rxsettle.sinks.file_ledger import FileLedger, file_outcomes, unless_changed
 from rxsettle.sources.feedback_files import FEEDBACK_FIELDS, screen_feedback
 from rxsettle.sources.file_names import FEEDBACK_FILE
 from rxsettle.sources.tables import Source, Tables
@@ -33,8 +33,10 @@ class FeedbackLoad(Job):
     target: str = "bank_feedback"
 
     def select(self) -> DataFrame:
-        lines = FileLedger(self).pending(self.tables.feed("feedback"))
-        return screen_feedback(lines, self.tables["payee_banks"]).drop("body")
+        landed = self.tables.feed("feedback")
+        lines = FileLedger(self).pending_rows(landed, "line_no", FEEDBACK_FILE.accepted)
+        screened = screen_feedback(lines, self.tables["payee_banks"], "is_changed")
+        return screened.withColumn("outcome", unless_changed("outcome")).drop("body")
 
     @property
     def reports(self) -> DataFrame:
@@ -56,10 +58,12 @@ class FeedbackLoad(Job):
                 lambda: self.workspace.append(self.target, self.reports, self.label),
                 lambda: self.storage.publish_csv(unknown, invalid_folder, "file_name"),
             )
-            FileLedger(self).record(file_outcomes(self.plan, FEEDBACK_FILE.accepted))
+            files = file_outcomes(self.plan, "line_no", FEEDBACK_FILE.accepted, "is_changed")
+            FileLedger(self).record(files)
         return summary
 
 
+@repeatable
 def feedback_file_load(
     spark: SparkSession,
     source: Source,

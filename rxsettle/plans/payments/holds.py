@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rxsettle.codes import Location, Message
 from rxsettle.functions.dates import utc_to_business_time
 from rxsettle.functions.rules import first_that_applies
-from rxsettle.job import Job, Summary
+from rxsettle.job import Job, Summary, repeatable
 from rxsettle.operators.columns import project
 from rxsettle.operators.joins import salted_lookup
 from rxsettle.operators.latest import latest_by
@@ -132,6 +132,7 @@ class HoldRelease(Job):
         return {"claims_moved": released}
 
 
+@repeatable
 def held_claim_release(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

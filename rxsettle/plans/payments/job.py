@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsettle.codes import FileType, Location, Message
-from rxsettle.functions.rules import all_present, translate_code
-from rxsettle.job import Job, Summary
+from rxsettle.functions.rules import translate_code
+from rxsettle.job import Summary, repeatable
 from rxsettle.operators.columns import project, tally
+from rxsettle.operators.layout import Field, conform, fits
 from rxsettle.plans.claims.moves import history_rows, move_claims, updated_by_job
 from rxsettle.plans.payments.holds import DUE, HELD, HOLD_RULES, IMMEDIATE, with_newest_hold
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import together
-from rxsettle.sinks.outbound import log_files, publish_file
+from rxsettle.sinks.outbound import OutboundJob, log_files, publish_file
 from rxsettle.sources.tables import Source, Tables
 from rxsettle.workspace import Workspace
 
@@ -26,6 +28,8 @@ FILE_COLUMNS = """
     transaction_date payee_id transaction_id manufacturer_id drug_id dispenser_id disb_amt
     payment_category
 """.split()
+_TYPES = {"transaction_date": "date", "disb_amt": "decimal(14,2)"}
+LAYOUT = [Field(name, _TYPES.get(name, "string"), mandatory=True) for name in FILE_COLUMNS]
 DECISION_COLUMNS = ["hold_dt", "release_dt", "payment_state", "claim_msg_cd", "new_loctn_cd"]
 
 _MESSAGES = {
@@ -62,7 +66,7 @@ def payment_decisions(tables: Tables, run: Run, hold_rule: str = "by_release") -
         )
     )
     timing = HOLD_RULES[hold_rule](run.today)
-    state = F.when((timing == HELD) | all_present(FILE_COLUMNS), timing).otherwise(INVALID)
+    state = F.when((timing == HELD) | fits(payable, LAYOUT), timing).otherwise(INVALID)
     return project(
         with_newest_hold(tables, payable).withColumn("payment_state", state),
         ["received_id", *FILE_COLUMNS, *DECISION_COLUMNS, "received_dt", "internal_claim_num"],
@@ -72,7 +76,7 @@ def payment_decisions(tables: Tables, run: Run, hold_rule: str = "by_release") -
 
 
 @dataclass
-class PaymentJob(Job):
+class PaymentJob(OutboundJob):
     """Ask the bank to pay what is due, hold the rest, and move the claims accordingly."""
 
     name = "payment"
@@ -100,9 +104,8 @@ class PaymentJob(Job):
     def publish(self) -> DataFrame:
         """Write the bank's file."""
         name = f"hub_{self.run.environment}_PaymentRequestData_{self.run.stamp}.parquet"
-        return publish_file(
-            self, self.plan.where(_PAID).select(*FILE_COLUMNS), PAYMENT_FOLDER, name
-        )
+        payments = conform(self.plan.where(_PAID), LAYOUT, self.exact).select(*FILE_COLUMNS)
+        return publish_file(self, payments, PAYMENT_FOLDER, name)
 
     def _move_claims(self) -> None:
         workspace, label = self.workspace, self.label
@@ -116,22 +119,28 @@ class PaymentJob(Job):
         )
 
 
+@repeatable
 def payment_request_job(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
     run: Run = DEFAULT_RUN,
     hold_rule: str = "by_release",
+    exact: bool = False,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write the bank's payment file and move paid and held claims; returns every decision.
 
     ``hold_rule`` decides who is held: ``by_release``, ``by_hold_date`` or ``by_future_hold``.
+    ``exact`` writes the agreed types whatever the source's are, and ``headers`` rename the columns.
     """
-    job = PaymentJob(Workspace(spark, source, output), run, hold_rule=hold_rule)
+    workspace = Workspace(spark, source, output)
+    job = PaymentJob(workspace, run, hold_rule=hold_rule, exact=exact, headers=headers)
     job.execute()
     return job.plan.drop("received_dt", "internal_claim_num")
 
 
+@repeatable
 def payment_message_replace(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rxsettle.codes import JOB_USER_ID
 from rxsettle.functions.rules import first_that_applies
+from rxsettle.job import repeatable
 from rxsettle.operators.joins import salted_lookup
 from rxsettle.operators.latest import latest_by
 from rxsettle.run import DEFAULT_RUN, Run
@@ -17,6 +18,7 @@ from rxsettle.workspace import Workspace
 WATCHED_FIELDS = ["dba_name", "line_1_adr", "invld_state_cd", "deactvtn_cd", "stus_340b_sw"]
 
 
+@repeatable
 def pharmacy_directory_snapshot(
     spark: SparkSession,
     source: Source,

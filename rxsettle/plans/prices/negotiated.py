@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsettle.functions.rules import first_that_applies
-from rxsettle.job import Job, Summary
-from rxsettle.operators.columns import tally
+from rxsettle.job import Job, Summary, repeatable
 from rxsettle.operators.latest import latest_by
 from rxsettle.operators.running import number_in_order
 from rxsettle.run import DEFAULT_RUN, Run
-from rxsettle.sinks.file_ledger import COMPLETED, FAILED, FileLedger
+from rxsettle.sinks.file_ledger import COMPLETED, FAILED, FileLedger, count_statuses, row_digest
 from rxsettle.sinks.table import Table
-from rxsettle.sources.price_files import PRICE_SCHEMA, price_file_verdicts, price_rows
+from rxsettle.sources.price_files import (
+    PRICE_SCHEMA,
+    faulty_price_lines,
+    price_file_verdicts,
+    price_rows,
+)
 from rxsettle.sources.tables import Source, Tables
 from rxsettle.workspace import Workspace
 
@@ -36,11 +40,12 @@ class PriceLoad(Job):
         return self.workspace.table(self.target, PRICE_SCHEMA)
 
     def select(self) -> DataFrame:
-        verdicts = price_file_verdicts(FileLedger(self).pending(self.tables.feed("price")))
-        return verdicts.withColumn("status", F.when(F.col("sound"), COMPLETED).otherwise(FAILED))
+        verdicts = price_file_verdicts(self.tables.feed("price"), row_digest("line_no"))
+        status = F.when(F.col("sound"), COMPLETED).otherwise(FAILED)
+        return FileLedger(self).pending(verdicts.withColumn("status", status))
 
     def deliver(self) -> Summary:
-        summary = tally(self.plan, completed="sound", failed="NOT sound")
+        summary = count_statuses(self.plan)
         ledger = FileLedger(self)
         if summary["completed"]:
             newest, loaded = _newest_completed(self.plan), _newest_completed(ledger.table.read())
@@ -52,6 +57,7 @@ class PriceLoad(Job):
         return summary
 
 
+@repeatable
 def price_file_load(
     spark: SparkSession,
     source: Source,
@@ -65,6 +71,11 @@ def price_file_load(
     return job.table.read()
 
 
+def price_file_faults(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines that keep price files from loading, so that the sender can correct them."""
+    return faulty_price_lines(Tables(spark, source).feed("price"))
+
+
 def price_file_changes(spark: SparkSession, source: Source) -> DataFrame:
     """The entries that each sound price file added, removed or changed against the one before."""
     lines = Tables(spark, source).feed("price")

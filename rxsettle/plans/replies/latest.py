@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxsettle.operators.joins import salted_lookup
 from rxsettle.operators.latest import latest_by, latest_in_both
 from rxsettle.sources.schemas import CLAIM_KEY
 from rxsettle.sources.tables import Source, Tables
@@ -28,15 +29,20 @@ def keyed_replies(claim_replies: DataFrame, columns: Sequence[str] = ()) -> Data
     )
 
 
-def agreed_latest_replies(tables: Tables, columns: Sequence[str] = ()) -> DataFrame:
-    """The reply that the jobs act on: the one with both the newest date and the greatest id."""
-    return latest_in_both(keyed_replies(tables["claim_replies"], columns), CLAIM_KEY, *REPLY_ORDER)
+def agreed_latest_replies(
+    tables: Tables, columns: Sequence[str] = (), at: Sequence[str] = ()
+) -> DataFrame:
+    """The reply that the jobs act on: the one with both the newest date and the greatest id.
 
+    Given locations ``at``, only the replies of the claims that stand there are aggregated.
+    """
+    return latest_in_both(_replies(tables, columns, at), CLAIM_KEY, *REPLY_ORDER)
 
-def newest_replies(tables: Tables, columns: Sequence[str] = ()) -> DataFrame:
+
+def newest_replies(tables: Tables, columns: Sequence[str] = (), at: Sequence[str] = ()) -> DataFrame:
     """One reply per claim, by date and then id, flagged if ``agreed_latest_replies`` lacks it."""
     newest = latest_by(
-        keyed_replies(tables["claim_replies"], columns),
+        _replies(tables, columns, at),
         CLAIM_KEY,
         REPLY_ORDER,
         reply_count=F.count("*"),
@@ -46,6 +52,12 @@ def newest_replies(tables: Tables, columns: Sequence[str] = ()) -> DataFrame:
     return newest.withColumn("lost_by_pairmax", lost).drop("greatest_id")
 
 
+def with_reply_file(tables: Tables, replies: DataFrame, *columns: str) -> DataFrame:
+    """The ``replies`` from logged files, with ``columns`` of the log. Large files are salted."""
+    files = tables["file_log"].select("claim_file_metadata_id", *columns)
+    return salted_lookup(replies, files, ["claim_file_metadata_id"], ["mra_received_id"], "inner")
+
+
 def latest_reply_pairmax(spark: SparkSession, source: Source) -> DataFrame:
     """Each claim's reply that has both the newest date and the greatest id, if there is one."""
     return agreed_latest_replies(Tables(spark, source), _SHOWN).withColumnsRenamed(_TO_REPLY_KEY)
@@ -54,3 +66,11 @@ def latest_reply_pairmax(spark: SparkSession, source: Source) -> DataFrame:
 def latest_reply_strict(spark: SparkSession, source: Source) -> DataFrame:
     """Exactly one latest reply per claim, flagging claims that the date-and-id rule loses."""
     return newest_replies(Tables(spark, source), _SHOWN).withColumnsRenamed(_TO_REPLY_KEY)
+
+
+def _replies(tables: Tables, columns: Sequence[str], at: Sequence[str]) -> DataFrame:
+    replies = keyed_replies(tables["claim_replies"], columns)
+    if not at:
+        return replies
+    waiting = tables.claims_at(*at).select(*CLAIM_KEY)
+    return salted_lookup(replies, waiting, CLAIM_KEY, ["mra_received_id"], "left_semi")

@@ -1,24 +1,28 @@
 """Models of how manufacturers reply, learnt from earlier claims and applied to later ones.
 
-Every input is a category or a band, so claims with equal inputs collapse into one weighted row.
-The claims are read a fixed number of times, and the solver iterates over those few rows only.
+A model is a regression on a few yes-or-no signs, and a table of effects for each input that can
+take any number of values, such as the drug. So it has no limit on manufacturers, drugs or
+pharmacies. Claims with equal inputs collapse into one weighted row before anything is fitted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxsettle.operators.joins import lookup
+from rxsettle.job import repeatable
+from rxsettle.operators.joins import salted_lookup
 from rxsettle.plans.replies.latest import keyed_replies
 from rxsettle.run import DEFAULT_RUN, Run
-from rxsettle.session import materialize
+from rxsettle.session import materialize, scratch_scope
 from rxsettle.sources.schemas import CLAIM_KEY
 from rxsettle.sources.tables import Source, Tables
 from rxsettle.storage import Storage
@@ -26,27 +30,102 @@ from rxsettle.workspace import Workspace
 
 DEFAULT_SPLIT = date(2026, 5, 1)
 
-DELAY_INPUTS = {
-    "manufacturer": "mfr_id",
-    "drug": "drug_id",
-    "discount_scheme": "indicator_340b_yn IS TRUE",
+# For each family, the forecast that a sum of effects stands for, and its variance.
+_FAMILIES = {
+    "binomial": ("1 / (1 + exp(-linear))", "prediction * (1 - prediction)"),
+    "gaussian": ("linear", "1"),
 }
-REFUSAL_INPUTS = {
-    "manufacturer": "mfr_id",
-    "sender": "data_src_cd",
-    "claim_type": "src_claim_type_cd",
-    "discount_scheme": "indicator_340b_yn IS TRUE",
-    "has_warnings": "(pde_error_cnt > 0) IS TRUE",
-    "filed_late": "(datediff(received_dt, srvc_dt) > 30) IS TRUE",
-    "high_dose": "(try_divide(quantity_dispensed, days_supply) >= 4) IS TRUE",
-}
-# How strongly effects are pulled towards zero, counted in claims that show no effect.
-REFUSAL_SHRINKAGE = 4.0
-DELAY_SHRINKAGE = 1.0
-# The commonest input values get an effect of their own; rarer ones count as average.
-MAX_TERMS = 2000
 
 
+@dataclass(frozen=True)
+class EffectModel:
+    """Each of ``factors`` in turn explains what the ``signs`` and the factors before it left.
+
+    ``shrinkage`` pulls effects towards zero, counted in claims that show no effect. A missing value
+    is a value of its own, and one that was never seen has no effect.
+    """
+
+    family: str
+    signs: Mapping[str, str]
+    factors: Sequence[str]
+    shrinkage: float
+
+    def inputs(self) -> list[Column]:
+        signs = (F.expr(f"double(({test}) IS TRUE) AS {name}") for name, test in self.signs.items())
+        return [*signs, *(F.struct(name).alias(name) for name in self.factors)]
+
+    def fit(self, storage: Storage, folder: str, known: DataFrame) -> None:
+        """Store the model of the ``label`` of ``known`` in ``folder``, unless it is there."""
+        with scratch_scope():
+            cells = known.withColumn("claims", F.lit(1))
+            cells = materialize(_collapsed(cells, [*self.signs, *self.factors]))
+            storage.publish(f"{folder}/regression", partial(self._fit_regression, cells))
+            cells = PipelineModel.load(f"{folder}/regression").transform(cells)
+            for factor in self.factors:
+                storage.publish_parquet(self._effects(cells, factor), f"{folder}/{factor}")
+                cells = self._with_effect(cells, folder, factor, self.factors)
+
+    def predict(self, folder: str, claims: DataFrame) -> DataFrame:
+        """Add the stored model's ``prediction``."""
+        claims = PipelineModel.load(f"{folder}/regression").transform(claims)
+        for factor in self.factors:
+            claims = self._with_effect(claims, folder, factor, ["received_id"])
+        return claims
+
+    def _fit_regression(self, cells: DataFrame, path: str) -> None:
+        # One neutral claim makes sure that a fit exists, however little is known.
+        prior = cells.sparkSession.range(1).selectExpr(*["0.5D"] * len(self.signs), "0.5D", "1L")
+        cells = materialize(_collapsed(cells, list(self.signs)).union(prior))
+        regression = GeneralizedLinearRegression(
+            family=self.family,
+            weightCol="claims",
+            linkPredictionCol="linear",
+            regParam=self.shrinkage / cells.select(F.sum("claims")).first()[0],
+            tol=1e-3,
+        )
+        signs = VectorAssembler(inputCols=list(self.signs), outputCol="features")
+        Pipeline(stages=[signs, regression]).fit(cells).save(path)
+
+    def _effects(self, cells: DataFrame, factor: str) -> DataFrame:
+        """Each value's surplus over the forecast so far, shrunk if it has few claims."""
+        weight = f"sum(claims * {_FAMILIES[self.family][1]}) + {self.shrinkage}"
+        effect = F.expr(f"sum(claims * (label - prediction)) / ({weight}) AS effect")
+        return cells.groupBy(factor).agg(effect, F.sum("claims").alias("group_size"))
+
+    def _with_effect(
+        self, rows: DataFrame, folder: str, factor: str, row_id: Sequence[str]
+    ) -> DataFrame:
+        effects = rows.sparkSession.read.parquet(f"{folder}/{factor}")
+        return (
+            salted_lookup(rows, effects.drop("group_size"), [factor], row_id, sizes=effects)
+            .withColumn("linear", F.expr("linear + coalesce(effect, 0)"))
+            .withColumn("prediction", F.expr(_FAMILIES[self.family][0]))
+            .drop("effect")
+        )
+
+
+REFUSAL = EffectModel(
+    "binomial",
+    signs={
+        "discount_scheme": "indicator_340b_yn",
+        "has_warnings": "pde_error_cnt > 0",
+        "filed_late": "datediff(received_dt, srvc_dt) > 30",
+        "high_dose": "try_divide(quantity_dispensed, days_supply) >= 4",
+        "adjustment": "src_claim_type_cd = 'A'",
+        "deletion": "src_claim_type_cd = 'D'",
+    },
+    factors=["mfr_id", "data_src_cd", "srvc_npi_num"],
+    shrinkage=4.0,
+)
+DELAY = EffectModel(
+    "gaussian",
+    signs={"discount_scheme": "indicator_340b_yn"},
+    factors=["mfr_id", "drug_id"],
+    shrinkage=1.0,
+)
+
+
+@repeatable
 def reply_refusal_model(
     spark: SparkSession,
     source: Source,
@@ -54,34 +133,20 @@ def reply_refusal_model(
     run: Run = DEFAULT_RUN,
     split: date = DEFAULT_SPLIT,
 ) -> DataFrame:
-    """Score claims received from ``split`` on by the chance that their first reply is faulty.
-
-    The stored model is a logistic regression and a table with one offset per pharmacy. An offset
-    is the pharmacy's surplus of refusals over the regression's forecast, shrunk if it has few
-    claims, so the model can grow with the number of pharmacies.
-    """
+    """Score claims received from ``split`` on by the chance that their first reply is faulty."""
     workspace = Workspace(spark, source, output)
-    storage, folder = workspace.storage, workspace.path("models", "reply_refusal", run.id)
     refused = F.min_by(F.isnotnull("mra_error_cd_1"), "mra_received_id").alias("refused")
     is_past = (F.col("received_dt") < split).alias("is_past")
-    claims = materialize(
-        _claims_with(workspace, refused).select(
-            "received_id", "srvc_npi_num", "refused", is_past, _terms(REFUSAL_INPUTS)
-        )
-    )
+    claims = _claims_with(workspace, refused)
+    claims = materialize(claims.select("received_id", "refused", is_past, *REFUSAL.inputs()))
     known = claims.where("is_past AND refused IS NOT NULL").selectExpr("*", "double(refused) label")
-    model = _stored_model(storage, f"{folder}/regression", known, "binomial", REFUSAL_SHRINKAGE)
-    offset = f"sum(label - prediction) / (sum(prediction * (1 - prediction)) + {REFUSAL_SHRINKAGE})"
-    offsets = storage.stored(
-        f"{folder}/pharmacies",
-        lambda: model.transform(known).groupBy("srvc_npi_num").agg(F.expr(f"{offset} AS offset")),
-    )
-    later = lookup(model.transform(claims.where("NOT is_past")), offsets, ["srvc_npi_num"])
-    return later.selectExpr(
-        "received_id", "refused", "1 / (1 + exp(-linear - coalesce(offset, 0))) AS score"
-    )
+    folder = workspace.path("models", "reply_refusal", run.id)
+    REFUSAL.fit(workspace.storage, folder, known)
+    later = REFUSAL.predict(folder, claims.where("NOT is_past"))
+    return later.selectExpr("received_id", "refused", "prediction AS score")
 
 
+@repeatable
 def reply_delay_model(
     spark: SparkSession,
     source: Source,
@@ -91,8 +156,8 @@ def reply_delay_model(
 ) -> DataFrame:
     """Forecast the days until the first reply, for claims first noticed from ``split`` on.
 
-    The stored model is a ridge regression on the logarithm of the delay. Delays have a long tail,
-    and on that scale the fit aims at their median.
+    The model is of the logarithm of the delay. Delays have a long tail, and on that scale the fit
+    aims at their median.
     """
     workspace = Workspace(spark, source, output)
     claims = materialize(
@@ -102,15 +167,14 @@ def reply_delay_model(
             "received_id",
             F.datediff("first_reply_ts", "mrn_process_dt").alias("actual_days"),
             (F.col("mrn_process_dt") < split).alias("is_past"),
-            _terms(DELAY_INPUTS),
+            *DELAY.inputs(),
         )
     )
-    known = claims.where("is_past AND actual_days IS NOT NULL").selectExpr(
-        "terms", "log1p(greatest(actual_days, 0)) AS label"
-    )
-    path = workspace.path("models", "reply_delay", run.id)
-    model = _stored_model(workspace.storage, path, known, "gaussian", DELAY_SHRINKAGE)
-    return model.transform(claims.where("NOT is_past")).selectExpr(
+    known = claims.where("is_past AND actual_days IS NOT NULL")
+    known = known.withColumn("label", F.expr("log1p(greatest(actual_days, 0))"))
+    folder = workspace.path("models", "reply_delay", run.id)
+    DELAY.fit(workspace.storage, folder, known)
+    return DELAY.predict(folder, claims.where("NOT is_past")).selectExpr(
         "received_id", "actual_days", "greatest(expm1(prediction), 0D) AS predicted_days"
     )
 
@@ -122,33 +186,7 @@ def _claims_with(tables: Tables, outcome: Column) -> DataFrame:
     return tables.with_details(tables["claims"]).join(outcomes, CLAIM_KEY, "left")
 
 
-def _terms(inputs: Mapping[str, str]) -> Column:
-    """A claim's inputs as words like ``sender=4``; a missing value is a word of its own."""
-    words = (f"concat_ws('=', '{name}', string({value}))" for name, value in inputs.items())
-    return F.expr(f"array({', '.join(words)}) AS terms")
-
-
-def _stored_model(
-    storage: Storage, path: str, known: DataFrame, family: str, shrinkage: float
-) -> PipelineModel:
-    """The model at ``path``, fitted to ``known`` and stored first if it is not there yet."""
-
-    def fit(draft: str) -> None:
-        # One neutral claim makes sure that a fit exists, however little is known.
-        prior = storage.spark.range(1).selectExpr("array('prior')", "0.5D", "1L")
-        cells = known.groupBy("terms").agg(
-            F.avg("label").alias("label"), F.count("*").alias("claims")
-        )
-        cells = materialize(cells.union(prior))
-        regression = GeneralizedLinearRegression(
-            family=family,
-            weightCol="claims",
-            linkPredictionCol="linear",
-            regParam=shrinkage / cells.select(F.sum("claims")).first()[0],
-            tol=1e-3,
-        )
-        words = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS)
-        Pipeline(stages=[words, regression]).fit(cells).save(draft)
-
-    storage.publish(path, fit)
-    return PipelineModel.load(path)
+def _collapsed(cells: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The mean ``label`` and the number of ``claims`` for each combination of ``inputs``."""
+    mean = F.expr("sum(label * claims) / sum(claims) AS label")
+    return cells.groupBy(*inputs).agg(mean, F.sum("claims").alias("claims"))

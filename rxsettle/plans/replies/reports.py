@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rxsettle.codes import FileType, Location
 from rxsettle.functions.rules import first_that_applies
 from rxsettle.functions.text import is_blank
+from rxsettle.plans.replies.latest import with_reply_file
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.sources.schemas import REPLY_ERROR_COLUMNS
 from rxsettle.sources.tables import Source, Tables
@@ -47,15 +48,16 @@ def reply_file_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 def reply_error_ranking(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
     """The most frequent reply error codes per manufacturer and month."""
     tables = Tables(spark, source)
-    senders = tables["file_log"].select("claim_file_metadata_id", "mfr_id").dropna()
+    faulty = tables["claim_replies"].where(
+        F.isnotnull("mra_received_dt") & F.isnotnull(F.coalesce(*REPLY_ERROR_COLUMNS))
+    )
     codes = F.array_distinct(F.array(*REPLY_ERROR_COLUMNS))
     ranking = Window.partitionBy("mfr_id", "reply_month").orderBy(F.desc("row_count"), "error_cd")
     return (
-        tables["claim_replies"]
-        .where(F.isnotnull("mra_received_dt") & F.isnotnull(F.coalesce(*REPLY_ERROR_COLUMNS)))
+        with_reply_file(tables, faulty, "mfr_id")
+        .where("mfr_id IS NOT NULL")
         .withColumn("error_cd", F.explode(codes))
         .where(~is_blank("error_cd"))
-        .join(senders, "claim_file_metadata_id")
         .groupBy("mfr_id", F.trunc("mra_received_dt", "month").alias("reply_month"), "error_cd")
         .agg(
             F.count("*").alias("row_count"),

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsettle.codes import FileType
-from rxsettle.job import Job, Summary
+from rxsettle.job import Summary, repeatable
 from rxsettle.operators.changes import absent_from
-from rxsettle.operators.columns import tally
 from rxsettle.plans.claims.moves import history_rows, move_claims, updated_by_job
-from rxsettle.plans.exchange import layout_violations, placeholder_lines, stage_pair_files
+from rxsettle.plans.exchange import (
+    is_sendable,
+    layout_breaches,
+    placeholder_lines,
+    release_pair_files,
+    stage_pair_files,
+)
 from rxsettle.plans.results.lines import (
     CLOSING_MESSAGES,
     RESULT_COLUMNS,
@@ -22,17 +28,17 @@ from rxsettle.plans.results.lines import (
 )
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import together
-from rxsettle.sinks.outbound import log_files, manifest_of, release_files
+from rxsettle.sinks.outbound import OutboundJob, log_files, manifest_of
 from rxsettle.sources.schemas import CLAIM_KEY
 from rxsettle.sources.tables import Source
 from rxsettle.workspace import Workspace
 
 
 @dataclass
-class ResultJob(Job):
+class ResultJob(OutboundJob):
     """Send each manufacturer one result file per drug, then close the claims in it.
 
-    Lines that break the layout are sent and reported, unless ``strict`` makes them fail the run.
+    Lines that break the layout are reported by claim; ``strict`` makes them fail the run.
     With ``placeholders``, a listed pair without results gets a file that says so.
     """
 
@@ -44,36 +50,39 @@ class ResultJob(Job):
     def select(self) -> DataFrame:
         if self.strict:
             result_layout_check(self.spark, self.tables, self.run, strict=True)
-        return result_lines(self.tables, self.run)
+        lines = result_lines(self.tables, self.run)
+        return lines.withColumn("is_sent", is_sendable(self, lines))
 
     @property
-    def lines(self) -> DataFrame:
-        if not self.placeholders:
-            return self.plan
-        absent = placeholder_lines(self.tables, self.plan, self.run)
-        return self.plan.unionByName(absent, allowMissingColumns=True)
+    def sent(self) -> DataFrame:
+        return self.plan.where("is_sent")
 
     def deliver(self) -> Summary:
-        summary = tally(self.lines, rows_written="true", claims_moved="received_id IS NOT NULL")
-        file_count = self.publish() if summary["rows_written"] else 0
-        if summary["claims_moved"]:
-            together(
-                self.spark,
-                lambda: close_claims(self.workspace, self.plan, self.run, self.label),
-                lambda: log_closings(self.workspace, self.plan, self.run, self.label),
-                lambda: self.quarantine("layout", layout_violations(self.plan)),
-            )
-        return {**summary, "manifest_rows": file_count}
-
-    def publish(self) -> int:
-        """Write the files, then their manifest rows; count the files."""
-        files = stage_pair_files(self, self.lines, "MRR", self.strict)
-        file_count = release_files(self, files)
-        if file_count:
+        if not self.placeholders and self.plan.isEmpty():
+            return dict.fromkeys(["rows_written", "claims_moved", "manifest_rows"], 0)
+        summary = self.publish()
+        together(
+            self.spark,
+            lambda: close_claims(self.workspace, self.sent, self.run, self.label),
+            lambda: log_closings(self.workspace, self.sent, self.run, self.label),
+            lambda: self.quarantine("layout", layout_breaches(self.plan)),
+        )
+        return summary
+
+    def publish(self) -> Summary:
+        """Write the files, then their manifest rows."""
+        lines = self.sent
+        if self.placeholders:
+            absent = placeholder_lines(self.tables, self.plan, self.run)
+            lines = lines.unionByName(absent, allowMissingColumns=True)
+        files = stage_pair_files(self, lines, "MRR", self.strict or self.exact)
+        summary = release_pair_files(self, files)
+        if summary["manifest_rows"]:
             log_files(self, files, FileType.RESULT)
-        return file_count
+        return summary
 
 
+@repeatable
 def claim_result_job(
     spark: SparkSession,
     source: Source,
@@ -81,17 +90,22 @@ def claim_result_job(
     run: Run = DEFAULT_RUN,
     strict: bool = False,
     placeholders: bool = False,
+    exact: bool = False,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Send result files for complete settled claims and close those claims; returns the lines.
 
-    ``strict`` fails the run if a line breaks the layout. With ``placeholders``, a listed drug
+    ``strict`` fails the run if a line breaks the layout; ``exact`` sets such lines aside and writes
+    the agreed types. ``headers`` rename the files' columns. With ``placeholders``, a listed drug
     without results gets a file that says so.
     """
-    job = ResultJob(Workspace(spark, source, output), run, strict=strict, placeholders=placeholders)
+    options = {"strict": strict, "placeholders": placeholders, "exact": exact, "headers": headers}
+    job = ResultJob(Workspace(spark, source, output), run, **options)
     job.execute()
-    return job.plan.selectExpr(*RESULT_COLUMNS)
+    return job.sent.selectExpr(*RESULT_COLUMNS)
 
 
+@repeatable
 def result_file_manifest(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
@@ -102,6 +116,7 @@ def result_file_manifest(
     return manifest_of(job)
 
 
+@repeatable
 def result_state_update(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
@@ -113,6 +128,7 @@ def result_state_update(
     )
 
 
+@repeatable
 def result_history_append(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:

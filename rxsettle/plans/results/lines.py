@@ -99,7 +99,7 @@ def _closable_claims(tables: Tables, reply_columns: list[str]) -> DataFrame:
 def _settled_claims(tables: Tables, reply_columns: list[str]) -> DataFrame:
     return (
         tables.with_details(tables.claims_at(*CLOSING_MESSAGES))
-        .join(newest_replies(tables, reply_columns), CLAIM_KEY, "left")
+        .join(newest_replies(tables, reply_columns, list(CLOSING_MESSAGES)), CLAIM_KEY, "left")
         .join(tables.codes("mfr", "mfr_id", maps_to="mfr_ref_id"), "mfr_id", "left")
     )
 

@@ -15,10 +15,14 @@ from rxsettle.functions.dates import BUSINESS_ZONE, wall_clock
 
 @dataclass(frozen=True)
 class Run:
-    """``time`` is New York wall clock; ``environment`` goes into the names of outbound files."""
+    """``time`` is New York wall clock; ``environment`` goes into the names of outbound files.
+
+    ``repeat`` is added to labels and file names, to tell runs with the same time apart.
+    """
 
     time: datetime
     environment: str = "prod"
+    repeat: str = ""
 
     def __post_init__(self) -> None:
         if self.time.tzinfo is not None:
@@ -32,9 +36,13 @@ class Run:
         local = instant.astimezone(ZoneInfo(BUSINESS_ZONE))
         return cls(local.replace(tzinfo=None, microsecond=0), environment)
 
+    @property
+    def instant(self) -> datetime:
+        return self.time.replace(tzinfo=ZoneInfo(BUSINESS_ZONE)).astimezone(timezone.utc)
+
     @property
     def stamp(self) -> str:
-        return f"{self.time:%Y%m%d_%H%M%S}"
+        return f"{self.time:%Y%m%d_%H%M%S}{self.repeat}"
 
     @property
     def id(self) -> str:

@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,11 +20,16 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# The folders that ``materialize`` has made in the innermost ``scratch_scope``.
+_scoped_folders: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("scoped_folders")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -39,24 +46,49 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that the cluster shares")
-        root = tempfile.mkdtemp(prefix="rxsettle-")
-        context.setCheckpointDir(root)
+        root = _local_scratch_root()
     return f"{root.rstrip('/')}/rxsettle-{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_scratch_root() -> str:
+    """For local mode without that setting, where all tasks run on this machine."""
+    return tempfile.mkdtemp(prefix="rxsettle-")
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, free what ``materialize`` has stored inside. Nothing may read it afterwards."""
+    made: list[tuple[SparkSession, str]] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for spark, folder in made:
+            path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space, where they outlive any executor."""
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
+    _scoped_folders.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_counting(rows: DataFrame, **conditions: str) -> tuple[DataFrame, dict[str, int]]:
     """``materialize``, and count the rows that meet each condition in the same pass."""
+    return materialize_measuring(rows, **{k: f"count_if({test})" for k, test in conditions.items()})
+
+
+def materialize_measuring(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, and compute ``aggregates`` over the rows in the same pass."""
     observation = Observation()
-    counts = [F.count_if(F.expr(test)).alias(name) for name, test in conditions.items()]
-    return materialize(rows.observe(observation, *counts)), observation.get
+    measures = [F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *measures)), observation.get
 
 
 @contextmanager
@@ -73,5 +105,6 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     # Passes the job group on to the threads. It is no decorator where threads are not pinned.
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps) or 1) as pool:
-        started = [pool.submit(inherit(step) if callable(inherit) else step) for step in steps]
+        targets = (inherit(step) if callable(inherit) else step for step in steps)
+        started = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in started]

@@ -5,45 +5,93 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxsettle.job import Job
-from rxsettle.operators.changes import without_keys
+from rxsettle.job import Job, Summary
+from rxsettle.operators.columns import tally
+from rxsettle.operators.joins import salted_lookup
+from rxsettle.session import materialize
 
 COMPLETED, REJECTED, FAILED = "completed", "rejected", "failed"
-MAX_NAMES_IN_FILTER = 2000
+# The status of a delivery that has other rows than the completed file of its name.
+CHANGED = "changed_file"
 
-_SCHEMA = "file_name string, status string, record_count bigint, handled_ts timestamp_ntz"
+_SCHEMA = """
+    file_name string, status string, record_count bigint, row_digest bigint,
+    handled_ts timestamp_ntz
+"""
 
 
 class FileLedger:
-    """The table ``<job>_files``, with one row per handled file."""
+    """The table ``<job>_files``, with one row for each delivery and what became of it.
+
+    A completed file never loads again. Any other is tried in every run, and entered anew only if
+    its rows or its outcome differ from before.
+    """
 
     def __init__(self, job: Job) -> None:
         self.job = job
         self.table = job.workspace.table(f"{job.name}_files", _SCHEMA)
 
-    def pending(self, landed: DataFrame) -> DataFrame:
-        """The rows of ``landed`` whose file has not been handled.
+    def pending(self, files: DataFrame) -> DataFrame:
+        """Those of ``files`` (name, status, row digest) that are news; some become ``CHANGED``."""
+        if self.table.is_unwritten():
+            return files
+        known = self.table.read()
+        completed = known.where(F.col("status") == COMPLETED)
+        return (
+            files.join(completed.selectExpr("file_name", "row_digest AS loaded"), "file_name", "left")
+            .where("row_digest IS DISTINCT FROM loaded")
+            .withColumn("status", F.when(F.isnull("loaded"), F.col("status")).otherwise(CHANGED))
+            .join(known, ["file_name", "status", "row_digest"], "left_anti")
+            .drop("loaded")
+        )
 
-        While the new files are few they become a filter, so that old ones are not even read.
-        """
+    def pending_rows(
+        self, landed: DataFrame, position: str, accepted: Column, *about: str
+    ) -> DataFrame:
+        """The rows of the pending ``file_outcomes``, each telling if its file ``is_changed``."""
         if self.table.is_unwritten():
-            return landed
-        handled = self.table.read()
-        new = without_keys(landed.select("file_name").distinct(), handled, ["file_name"])
-        names = [row.file_name for row in new.take(MAX_NAMES_IN_FILTER + 1)]
-        if len(names) > MAX_NAMES_IN_FILTER:
-            return without_keys(landed, handled, ["file_name"])
-        return landed.where(F.col("file_name").isin(names) if names else F.lit(False))
+            return landed.withColumn("is_changed", F.lit(False))
+        files = materialize(self.pending(file_outcomes(landed, position, accepted, *about)))
+        # Files tend to land in the order of their names, so this lets the scan skip the old ones.
+        first, last = files.select(F.min("file_name"), F.max("file_name")).first()
+        landed = landed.where(F.col("file_name").between(F.lit(first), F.lit(last)))
+        sizes = files.selectExpr("file_name", "record_count AS group_size")
+        news = files.select("file_name", (F.col("status") == CHANGED).alias("is_changed"))
+        return salted_lookup(landed, news, ["file_name"], [position], "inner", sizes)
 
     def record(self, files: DataFrame) -> None:
-        """Enter ``files`` (name, status, record count). Call it after their rows are stored."""
+        """Enter ``files``. Call it after their rows are stored."""
+        if "is_changed" in files.columns:
+            files = files.withColumn("status", unless_changed("status"))
         self.table.append(files.withColumn("handled_ts", self.job.run.now), self.job.label)
 
 
-def file_outcomes(landed: DataFrame, accepted: Column, *about: str) -> DataFrame:
+def unless_changed(verdict: str) -> Column:
+    """The column ``verdict``, but ``CHANGED`` where the file ``is_changed``."""
+    return F.when(F.col("is_changed"), CHANGED).otherwise(F.col(verdict))
+
+
+def count_statuses(files: DataFrame) -> Summary:
+    statuses = COMPLETED, REJECTED, FAILED, CHANGED
+    return tally(files, **{status: f"status = '{status}'" for status in statuses})
+
+
+def row_digest(position: str) -> Column:
+    """An aggregate that tells deliveries with different row numbers apart."""
+    return F.bit_xor(F.xxhash64(position)).alias("row_digest")
+
+
+def file_outcomes(
+    landed: DataFrame, position: str, accepted: Column, *about: str, **totals: Column
+) -> DataFrame:
     """Ledger rows for the files of ``landed``: completed if ``accepted``, else rejected.
 
     ``accepted`` may read ``file_name`` and the columns ``about``, which are constant in a file.
+    ``totals`` are further aggregates.
     """
-    files = landed.groupBy("file_name", *about).agg(F.count("*").alias("record_count"))
+    files = landed.groupBy("file_name", *about).agg(
+        F.count("*").alias("record_count"),
+        row_digest(position),
+        *(total.alias(name) for name, total in totals.items()),
+    )
     return files.withColumn("status", F.when(accepted, COMPLETED).otherwise(REJECTED))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,14 +18,20 @@ class EmptySourceError(RuntimeError):
 
 
 def refresh_snapshot(
-    workspace: Workspace, name: str, rows: DataFrame, run: Run, strict: bool = False
+    workspace: Workspace,
+    name: str,
+    rows: DataFrame,
+    run: Run,
+    strict: bool = False,
+    sources: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """Make ``rows`` the whole table ``name``, and return them as stored.
 
-    An empty source is taken for an upstream fault: the stored table stays, and the refusal is
-    logged or, with ``strict``, raised.
+    If one of ``sources``, by default ``rows`` themselves, is empty, that is taken for an upstream
+    fault: the stored table stays, no rows are returned, and the refusal is logged or, with
+    ``strict``, raised.
     """
-    if rows.isEmpty():
+    if any(source.isEmpty() for source in sources or [rows]):
         refusal = f"{name}: refresh refused, because its source has no rows"
         if strict:
             raise EmptySourceError(refusal)

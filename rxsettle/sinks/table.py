@@ -2,130 +2,160 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
-from itertools import takewhile
-from typing import NamedTuple
+from dataclasses import dataclass
+from itertools import dropwhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from rxsettle.operators.changes import replace_by_key, without_keys
+from rxsettle.operators.changes import without_keys
 from rxsettle.operators.joins import lookup
+from rxsettle.sinks.loads import APPEND, REPLACE, UPSERT, Load, LoadFolder
 from rxsettle.storage import Storage
 
-APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
+log = logging.getLogger(__name__)
 
-
-class ConcurrentWriteError(RuntimeError):
-    """Two jobs wrote one table at once. The later write has no effect."""
-
-
-class Load(NamedTuple):
-    number: str
-    kind: str
-    label: str
-    path: str
+# In a stored row, the version of the origin's row that it was made from; null if there was none.
+BASIS = "_basis"
 
 
+@dataclass
 class Table:
-    """A folder of loads named ``<number>-<kind>-<label>``, each added by one rename.
+    """Loads laid over the rows of ``origin``, which are read in place and as they are now.
+
+    So copying a table is free, changing it writes the changed rows only, and rows that the origin
+    gains are always seen. If keys are unique, the columns ``version`` tell when the origin changes
+    a row; a stored row then gives way to it. Otherwise an upsert replaces its keys for good, and
+    ``spread_by`` may name columns by which a key with very many rows is salted.
 
-    A write with a label that the table has seen does nothing, which makes jobs safe to restart.
-    ``origin`` gives the rows that the table starts with. They are read in place, so copying a
-    table is free, and changing it writes the changed rows only. Readers lay the changes over the
-    rest, until the upsert after ``max_upserts`` rewrites the table. One job writes at a time.
+    An append or upsert under a label that the table has seen does nothing, which makes jobs safe
+    to restart. After ``max_loads`` loads, a write first merges the small ones; that never changes
+    what is read. One job writes at a time.
     """
 
-    def __init__(
-        self,
-        storage: Storage,
-        path: str,
-        schema: StructType,
-        key: Sequence[str] = (),
-        origin: Callable[[], DataFrame] | None = None,
-        max_upserts: int = 50,
-    ) -> None:
-        self.storage = storage
-        self.path = path
-        self.schema = schema.toNullable()
-        self.key = list(key)
-        self.origin = origin
-        self.max_upserts = max_upserts
-
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is now, or was ``before`` a label. Later writes do not change it."""
-        loads = self._live_loads(before)
-        base_loads = list(takewhile(lambda load: load.kind != UPSERT, loads))
-        base = self._scan(base_loads)
-        if self.origin and not any(load.kind == REPLACE for load in loads):
-            origin = self.origin().to(self.schema)
-            base = origin.unionByName(base) if base_loads else origin
-        if base_loads == loads:
-            return base
-        upserts = [load for load in loads if load.kind == UPSERT]
-        changes = self._scan(loads[len(base_loads) :])
-        if len(upserts) > 1:
-            changes = self._not_overruled(changes, self._scan(upserts))
-        return without_keys(base, self._scan(upserts), self.key).unionByName(changes)
+    storage: Storage
+    path: str
+    schema: StructType
+    key: Sequence[str] = ()
+    origin: Callable[[], DataFrame] | None = None
+    version: Sequence[str] = ()
+    spread_by: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
+    max_loads: int = 50
+
+    def __post_init__(self) -> None:
+        self.schema = self.schema.toNullable()
+        hidden = [StructField(BASIS, LongType())] if self.version else []
+        self._stored_schema = StructType([*self.schema, *hidden])
+        self._folder = LoadFolder(self.storage, self.path)
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change it."""
+        return self.read_for_update().drop(BASIS)
+
+    def read_for_update(self) -> DataFrame:
+        """``read``, with the hidden column that must come back with changed rows in an upsert."""
+        loads = self._folder.live()
+        stored = self._standing(loads)
+        if not self.origin:
+            return stored
+        origin = self.origin().to(self.schema)
+        if self.version:
+            origin = origin.withColumn(BASIS, self._version())
+        if self.version and loads:
+            current = origin.select(*self.key, F.col(BASIS).alias("_current"))
+            origin = without_keys(origin, stored, [*self.key, BASIS])
+            stored = stored.join(current, list(self.key), "left")
+            stored = stored.where(f"_current IS NULL OR _current = {BASIS}").drop("_current")
+        elif upserts := [load for load in loads if load.kind == UPSERT]:
+            origin = without_keys(origin, self._scan(upserts), self.key, self.spread_by)
+        return origin.unionByName(stored) if loads else origin
 
     def read_load(self, label: str) -> DataFrame:
-        """The rows that were appended under ``label``."""
-        return self._scan([load for load in self._loads() if load.label == label])
+        """The rows that were written under ``label``."""
+        load = self._folder.find(label)
+        return self._scan([load] if load else []).drop(BASIS)
 
     def is_unwritten(self) -> bool:
-        return not self._loads()
+        return not self._folder.live()
 
     def has(self, label: str) -> bool:
-        return any(load.label == label for load in self._loads())
+        return self._folder.find(label) is not None
 
     def append(self, rows: DataFrame, label: str) -> None:
         self._add(APPEND, rows, label)
 
-    def replace(self, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> None:
-        """Make ``rows`` the whole table. If the write fails, the old rows stay."""
-        self._add(REPLACE, rows, label, *partition_by)
+    def replace(self, rows: DataFrame, label: str) -> None:
+        """Make ``rows`` the whole table, whatever the label. If the write fails, the old rows stay."""
+        if self.origin:
+            raise ValueError(f"{self.path} follows its origin and cannot be replaced")
+        self._add(REPLACE, rows, label)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Delete all rows of the keys in ``rows`` and insert ``rows``, in one step."""
-        if sum(load.kind == UPSERT for load in self._live_loads()) < self.max_upserts:
-            self._add(UPSERT, rows, label)
-        else:
-            self.replace(replace_by_key(self.read(), rows.to(self.schema), self.key), label)
+        if self.version and BASIS not in rows.columns:
+            raise ValueError(f"changes to {self.path} must be made from read_for_update()")
+        self._add(UPSERT, rows, label)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
         """Upsert what ``combine`` makes of ``rows`` and the stored rows of the same keys."""
         rows = rows.to(self.schema)
-        touched = self.read().join(rows.select(*self.key).distinct(), self.key, "left_semi")
+        touched = self.read().join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
         self.upsert(combine(touched.unionByName(rows)), label)
 
-    def _add(self, kind: str, rows: DataFrame, label: str, *partition_by: str) -> None:
-        loads = self._loads()
-        if any(load.label == label for load in loads):
+    def compact(self, fully: bool = True) -> None:
+        """Merge all loads or, if not ``fully``, all from the first that its successors outweigh.
+
+        That way a row is rewritten only a logarithmic number of times, however long a stream runs.
+        """
+        loads = self._folder.live()
+        sizes = [] if fully else [self.storage.size(f"{self.path}/{load.path}") for load in loads]
+        first = next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), 0)
+        merged = loads[first:]
+        parts = {
+            kind: self._writer(self._standing(merged, kind == UPSERT).hint("rebalance"))
+            for kind in (UPSERT, APPEND)
+            if any((load.kind == UPSERT) == (kind == UPSERT) for load in merged)
+        }
+        self._folder.fold(loads[:first], parts)
+
+    def _add(self, kind: str, rows: DataFrame, label: str) -> None:
+        if kind != REPLACE and self.has(label):
+            log.info("%s already holds %s; nothing is written", self.path, label)
             return
+        if self._folder.recent_count() >= self.max_loads:
+            self.compact(fully=False)
+        self._folder.add(kind, label, self._writer(rows))
 
-        def write(draft: str) -> None:
-            rows.to(self.schema).write.partitionBy(*partition_by).parquet(draft)
-            if self._loads() != loads:
-                raise ConcurrentWriteError(f"{self.path} changed while {label} was being written")
-
-        number = int(loads[-1].number) + 1 if loads else 1
-        self.storage.publish(f"{self.path}/{number:08d}-{kind}-{label}", write)
-
-    def _loads(self) -> list[Load]:
-        names = self.storage.names(self.path)
-        return [Load(*name.split("-", 2), f"{self.path}/{name}") for name in names]
+    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
+        rows = rows.to(self._stored_schema)
+        rows = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return rows.write.partitionBy(*self.partition_by).parquet
 
-    def _live_loads(self, before: str | None = None) -> list[Load]:
-        loads = list(takewhile(lambda load: load.label != before, self._loads()))
-        return loads[max((n for n, load in enumerate(loads) if load.kind == REPLACE), default=0) :]
-
-    def _not_overruled(self, changes: DataFrame, upserted: DataFrame) -> DataFrame:
-        """The rows of ``changes`` whose key no later load has upserted."""
-        load = F.expr("left(substring_index(_metadata.file_path, '/', -2), 8)").cast("int")
-        last_upserts = upserted.groupBy(*self.key).agg(F.max(load).alias("_last_upsert"))
-        dated = lookup(changes.withColumn("_load", load), last_upserts, self.key)
-        return dated.where("_load >= coalesce(_last_upsert, 0)").drop("_load", "_last_upsert")
+    def _standing(self, loads: Sequence[Load], upserted: bool | None = None) -> DataFrame:
+        """The rows of ``loads`` whose key no later one has upserted; of one kind, if so asked."""
+        upserts = [load for load in loads if load.kind == UPSERT]
+        final = list(dropwhile(lambda load: upserts and load != upserts[-1], loads))
+        earlier, final = (
+            [load for load in some if upserted in (None, load.kind == UPSERT)]
+            for some in (loads[: len(loads) - len(final)], final)
+        )
+        if not earlier:
+            return self._scan(final)
+        depth = 2 + len(self.partition_by)
+        number = F.expr(f"int(left(substring_index(_metadata.file_path, '/', -{depth}), 8))")
+        last_upserts = self._scan(upserts).groupBy(*self.key).agg(F.max(number).alias("_last"))
+        dated = lookup(self._scan(earlier).withColumn("_load", number), last_upserts, self.key)
+        standing = dated.where("_load >= coalesce(_last, 0)").drop("_load", "_last")
+        return self._scan(final).unionByName(standing)
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        return self.storage.read_parquet(self.schema, *(load.path for load in loads))
+        paths = (f"{self.path}/{load.path}" for load in loads)
+        return self.storage.read_parquet(self._stored_schema, *paths)
+
+    def _version(self) -> Column:
+        """The hash skips nulls, so their places are hashed too."""
+        return F.xxhash64(*self.version, *map(F.isnull, self.version))

@@ -9,7 +9,8 @@ from rxsettle.functions.dates import parse_us_date
 from rxsettle.functions.rules import first_that_applies
 from rxsettle.functions.text import is_blank
 from rxsettle.operators.columns import project, with_parsed
-from rxsettle.operators.joins import lookup
+from rxsettle.operators.joins import salted_lookup
+from rxsettle.operators.skew import estimated_sizes
 from rxsettle.sources.file_names import FEEDBACK_FILE
 from rxsettle.sources.schemas import text_columns
 
@@ -19,8 +20,8 @@ FEEDBACK_FIELDS = """
 """.split()
 
 
-def screen_feedback(lines: DataFrame, payee_banks: DataFrame) -> DataFrame:
-    """Every line with its fields and an ``outcome``.
+def screen_feedback(lines: DataFrame, payee_banks: DataFrame, *kept: str) -> DataFrame:
+    """Every line with its fields, the columns ``kept``, and an ``outcome``.
 
     That is ``misnamed_file``, ``no_data`` for headers and blank lines, ``unknown_payee``, or
     ``valid``. A bad date is null and does not spoil its record.
@@ -28,14 +29,17 @@ def screen_feedback(lines: DataFrame, payee_banks: DataFrame) -> DataFrame:
     record = F.from_csv("body", text_columns(FEEDBACK_FIELDS), {"escape": '"'})
     records = with_parsed(lines, "record", record).select("*", "record.*")
     payees = payee_banks.selectExpr("payeeid AS payee_id", "true AS known").distinct()
+    # To find the largest payees, a glance at the first field will do.
+    glance = F.btrim(F.substring_index("body", ",", 1), F.lit('"')).alias("payee_id")
+    sizes = estimated_sizes(lines.select(glance), ["payee_id"])
     refusals = {
         "misnamed_file": ~FEEDBACK_FILE.accepted,
         "no_data": (F.col("line_no") == 1) | is_blank("body"),
         "unknown_payee": F.isnull("known"),
     }
     return project(
-        lookup(records, payees, ["payee_id"]),
-        ["file_name", "line_no", "landed_ts", "body", *FEEDBACK_FIELDS, "outcome"],
+        salted_lookup(records, payees, ["payee_id"], ["file_name", "line_no"], sizes=sizes),
+        ["file_name", "line_no", "landed_ts", "body", *FEEDBACK_FIELDS, "outcome", *kept],
         hold_dt=parse_us_date("hold_dt"),
         release_dt=parse_us_date("release_dt"),
         outcome=first_that_applies(refusals, "valid"),

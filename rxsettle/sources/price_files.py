@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsettle.functions.dates import parse_compact_date
+from rxsettle.functions.rules import first_that_applies
 from rxsettle.functions.text import is_blank, matches, zero_pad
 from rxsettle.operators.columns import project
 
@@ -37,7 +38,7 @@ OPEN_DATE = "2262-04-11"
 NDC_WIDTH = 11
 
 
-def price_file_verdicts(lines: DataFrame) -> DataFrame:
+def price_file_verdicts(lines: DataFrame, *totals: Column) -> DataFrame:
     """Per ``.psv`` file its ``record_count``; it is ``sound`` if it has data and no bad line."""
     return (
         _parsed(lines)
@@ -45,10 +46,20 @@ def price_file_verdicts(lines: DataFrame) -> DataFrame:
         .agg(
             F.count_if("is_data").alias("record_count"),
             F.expr("bool_or(is_data) AND bool_and(NOT is_data OR well_formed)").alias("sound"),
+            *totals,
         )
     )
 
 
+def faulty_price_lines(lines: DataFrame) -> DataFrame:
+    """The data lines that make ``.psv`` files unsound, each with its first ``faulty_field``.
+
+    That is ``field_count`` for a line with too few or too many fields.
+    """
+    faulty = _parsed(lines).where("is_data AND NOT well_formed")
+    return faulty.select("file_name", "line_no", "faulty_field", "body")
+
+
 def price_rows(lines: DataFrame) -> DataFrame:
     """The typed data lines of ``.psv`` files. They mean something only if their file is sound."""
     open_date = F.lit(OPEN_DATE).cast("date")
@@ -74,14 +85,17 @@ def _parsed(lines: DataFrame) -> DataFrame:
         f"parsed_{name}": F.when(matches(name, AMOUNT_PATTERN), F.col(name)).cast(AMOUNT)
         for name in AMOUNT_FIELDS
     }
-    checks = [f"size(parts) = {len(PRICE_FIELDS)}"] + [
-        f"({name} IS NULL OR parsed_{name} IS NOT NULL)" for name in DATE_FIELDS + AMOUNT_FIELDS
-    ]
+    faults = {"field_count": F.size("parts") != len(PRICE_FIELDS)} | {
+        name: F.expr(f"{name} IS NOT NULL AND parsed_{name} IS NULL")
+        for name, data_type in PRICE_FIELDS.items()
+        if data_type != "string"
+    }
     is_data = (F.col("line_no") != 1) & ~is_blank("body")
     return (
         lines.where(F.col("file_name").endswith(".psv"))
         .withColumns({"is_data": is_data, "parts": F.split("body", r"\|")})
         .selectExpr("*", *fields)
         .withColumns({**dates, **amounts})
-        .withColumn("well_formed", F.expr(" AND ".join(checks)))
+        .withColumn("faulty_field", first_that_applies(faults))
+        .withColumn("well_formed", F.isnull("faulty_field"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 
@@ -9,6 +10,10 @@ def text_columns(names: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+def column_names(schema: str) -> list[str]:
+    return re.findall(r"(?:^|,)\s*([a-z]\w*) ", schema)
+
+
 CLAIM_KEY = ["received_id", "received_dt"]
 ERROR_SLOTS = range(1, 11)
 
@@ -108,6 +113,16 @@ SCHEMAS = {
         claim_file_name string, claim_file_size bigint, mfr_id string, drug_id string,
         file_rec_cnt bigint, claim_file_stus_cd string, {_INSERTED}
     """,
+    "enrolments": """
+        enrolment_id bigint, enrolment_stus string, submitted_ts timestamp_ntz, centre_id string,
+        org_type string, org_id string, org_name string, legal_name string, tax_num string,
+        tax_num_type string, profit_cd string, npi string, pymt_pref_cd string,
+        pymt_routing_num string, pymt_acct_num string, pymt_acct_type string, eff_dt date,
+        end_dt date, adrs_cd string, adrs_line_1 string, adrs_line_2 string, adrs_city string,
+        adrs_state string, adrs_zip string, contact_first_name string, contact_last_name string,
+        contact_title string, contact_phone_1 string, contact_fax string, contact_phone_2 string,
+        contact_email string
+    """,
     "ref_codes": "list_name string, code string, maps_to string, label string",
     "pages": "page_id bigint, url string",
 }

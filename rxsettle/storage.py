@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from contextlib import closing
 from functools import partial
@@ -41,6 +42,14 @@ class Storage:
     def names(self, folder: str) -> list[str]:
         return [basename(path) for path in self.matching(f"{folder}/*")]
 
+    def count_numbered(self, prefix: str) -> int:
+        """How many of ``<prefix>1``, ``<prefix>2``, ... exist, found by bisection, not by listing."""
+        beyond = 1
+        while self.exists(f"{prefix}{beyond}"):
+            beyond *= 2
+        unknown = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unknown, True, key=lambda n: not self.exists(f"{prefix}{n}"))
+
     def rename(self, source: str, target: str) -> None:
         destination = self._path(target)
         if self._fs.exists(destination):
@@ -77,7 +86,9 @@ class Storage:
     def read_parquet(self, schema: StructType, *paths: str) -> DataFrame:
         """The rows at ``paths``; without any, an empty table that the optimiser knows as such."""
         if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
+            # The option lets each path have partition folders of its own.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            return reader.schema(schema).parquet(*paths)
         no_rows = self.spark.range(0).limit(0)
         return no_rows.select(F.lit(None).cast(schema).alias("row")).select("row.*")
 

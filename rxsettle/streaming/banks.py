@@ -13,7 +13,7 @@ from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import cached
 from rxsettle.sources.feedback_files import screen_feedback
 from rxsettle.sources.tables import Tables
-from rxsettle.streaming.runner import batch_number, run_stream, stream_table
+from rxsettle.streaming.runner import Clock, batch_number, batch_runs, run_stream, stream_table
 from rxsettle.workspace import Workspace
 
 _JOURNAL = """
@@ -40,26 +40,31 @@ class BankBatchExtract(BankExtract):
 
 
 def stream_bank_table(
-    spark: SparkSession, source: str, output: str | None = None, run: Run = DEFAULT_RUN
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    run: Run = DEFAULT_RUN,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Send the bank every change that is added to ``payee_banks``, however late it comes."""
     changes = stream_table(spark, source, "payee_banks")
-    return export_bank_stream(Workspace(spark, source, output), changes, run)
+    return export_bank_stream(Workspace(spark, source, output), changes, run, clock)
 
 
 def export_bank_stream(
-    workspace: Workspace, changes: DataFrame, run: Run = DEFAULT_RUN
+    workspace: Workspace, changes: DataFrame, run: Run = DEFAULT_RUN, clock: Clock | None = None
 ) -> DataFrame:
     """Send the bank a file per batch of ``changes``; returns the journal of what became of each.
 
     The stream's progress takes the place of the time mark, so a change that comes late is sent.
     """
+    next_run = batch_runs(workspace.spark, run, clock)
     journal = workspace.table("bank_stream_journal", _JOURNAL)
     outcome = F.when(all_present(MANDATORY_COLUMNS), "exported").otherwise("quarantined")
 
     def export(batch: DataFrame, label: str) -> None:
         job = BankBatchExtract(
-            workspace, run, Tables(workspace.spark, {"payee_banks": batch}), label
+            workspace, next_run(), Tables(workspace.spark, {"payee_banks": batch}), label
         )
         job.execute()
         entries = job.plan.withColumns({"outcome": outcome, "batch_no": F.lit(batch_number(label))})

@@ -10,7 +10,7 @@ from rxsettle.session import cached
 from rxsettle.sources.landing import stream_claim_files
 from rxsettle.sources.messages import DELIVERY, dead_letters, decode_deliveries
 from rxsettle.sources.tables import Source, Tables
-from rxsettle.streaming.runner import run_stream, stream_table
+from rxsettle.streaming.runner import Clock, batch_runs, run_stream, stream_table
 from rxsettle.workspace import Workspace
 
 _INGESTED = """
@@ -26,24 +26,27 @@ def stream_claim_folder(
     output: str | None = None,
     run: Run = DEFAULT_RUN,
     files_per_batch: int = 1000,
+    clock: Clock | None = None,
 ) -> DataFrame:
     """Ingest the Parquet claim files in ``landing`` as they come, every record exactly once."""
     records = stream_claim_files(spark, landing, files_per_batch)
-    return ingest_claim_stream(Workspace(spark, source, output), records, run)
+    return ingest_claim_stream(Workspace(spark, source, output), records, run, clock)
 
 
 def ingest_claim_stream(
-    workspace: Workspace, records: DataFrame, run: Run = DEFAULT_RUN
+    workspace: Workspace, records: DataFrame, run: Run = DEFAULT_RUN, clock: Clock | None = None
 ) -> DataFrame:
     """Run the claim ingest on every batch of ``records``; returns a digest of the ingest table.
 
-    A batch must hold whole files, as those of ``stream_claim_files`` do. Each batch takes its ids
-    from where the one before left the stored sequence, and ids keep step with row numbers.
+    A batch should hold whole files, as those of ``stream_claim_files`` do: rows that follow a
+    completed file are quarantined. Each batch has its own time and takes its ids from where the one
+    before left the stored sequence, and ids keep step with row numbers.
     """
+    next_run = batch_runs(workspace.spark, run, clock)
 
     def ingest(batch: DataFrame, label: str) -> None:
         tables = Tables(workspace.spark, workspace, claim_landing=batch)
-        ClaimIngest(workspace, run, tables, label, close_gaps=False).execute()
+        ClaimIngest(workspace, next_run(), tables, label, close_gaps=False).execute()
 
     run_stream(workspace, "claim_stream", records, ingest)
     return workspace.table("ingested_claims", _INGESTED).read()

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxsettle.codes import Message
-from rxsettle.functions.dates import hour_start
+from rxsettle.functions.dates import hour_start, time_slot
 from rxsettle.functions.rules import first_that_applies
 from rxsettle.operators.changes import absent_from
-from rxsettle.operators.joins import lookup
+from rxsettle.operators.joins import salted_lookup
 from rxsettle.operators.periods import events_within
 from rxsettle.plans.claims.history import MOVE_ORDER, located_moves
 from rxsettle.plans.notices.updates import resolution_id
@@ -21,9 +23,11 @@ from rxsettle.streaming.runner import run_stream, stream_table, upsert_aggregate
 from rxsettle.workspace import Workspace
 
 _KEY = "received_id bigint, received_dt date"
-_EVENTS = f"{_KEY}, insert_ts timestamp_ntz, noticed boolean, replies bigint"
+_EVENTS = f"{_KEY}, insert_ts timestamp_ntz, noticed boolean, replies bigint, day bigint, week bigint"
 _MATCHES = f"{_KEY}, notice_ts timestamp_ntz, reply_count bigint, first_reply_ts timestamp_ntz"
-_RESOLUTIONS = "dedupe_id string, received_id bigint, event_ts timestamp_ntz"
+_RESOLUTIONS = "dedupe_id string, received_id bigint, event_ts timestamp_ntz, bucket int"
+_BUCKETS = 64
+_SOURCE_AND_DAY = len("40-2026182")
 
 
 def stream_claim_location(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -66,28 +70,31 @@ def stream_resolution_dedupe(
 ) -> DataFrame:
     """Emit each resolution message once, however often its move is logged; returns the outbox.
 
-    The outbox itself is the memory of what was sent, so repeats may lie any time apart. A small
-    batch filters it in place, without a shuffle.
+    The outbox itself is the memory of what was sent, so repeats may lie any time apart. A claim
+    number begins with its source and day, and the outbox is partitioned by a hash of those. So a
+    batch reads only the claims of its own days, and only their partitions of the outbox.
     """
     workspace = Workspace(spark, source, output)
-    outbox = workspace.table("resolution_events", _RESOLUTIONS)
+    outbox = workspace.table("resolution_events", _RESOLUTIONS, partition_by=["bucket"])
+    bucket = F.expr(f"int(pmod(xxhash64(left(dedupe_id, {_SOURCE_AND_DAY})), {_BUCKETS})) AS bucket")
 
     def emit(batch: DataFrame, label: str) -> None:
+        raised = materialize(batch.groupBy(*CLAIM_KEY).agg(F.min("insert_ts").alias("event_ts")))
+        claims = workspace["claims"].where(_among("received_dt", _values(raised, "received_dt")))
         messages = materialize(
-            batch.groupBy(*CLAIM_KEY)
-            .agg(F.min("insert_ts").alias("event_ts"))
-            .join(workspace["claims"].where("internal_claim_num IS NOT NULL"), CLAIM_KEY)
+            raised.join(claims.where("internal_claim_num IS NOT NULL"), CLAIM_KEY)
             .groupBy(resolution_id("mrn_txn_cd").alias("dedupe_id"))
             .agg(F.min(F.struct("event_ts", "received_id")).alias("first"))
-            .select("dedupe_id", "first.*")
+            .select("dedupe_id", "first.*", bucket)
         )
-        sent = outbox.read().join(messages, "dedupe_id", "left_semi")
+        nearby = outbox.read().where(_among("bucket", _values(messages, "bucket")))
+        sent = nearby.join(messages, "dedupe_id", "left_semi")
         outbox.append(absent_from(messages, sent, ["dedupe_id"]), label)
 
     history = stream_table(spark, source, "claim_history")
     resolutions = history.where(F.col("claim_msg_cd") == Message.NO_REPLY_NEEDED)
     run_stream(workspace, "resolution_dedupe", resolutions.select(*CLAIM_KEY, "insert_ts"), emit)
-    return outbox.read()
+    return outbox.read().drop("bucket")
 
 
 def stream_notice_reply_match(
@@ -100,24 +107,28 @@ def stream_notice_reply_match(
     """Match notices with the replies that follow within ``reply_days``; returns every notice.
 
     A join of the two streams would pair each notice of a stuck claim with each of its replies, and
-    would need a watermark. Instead each batch is stored as counts per claim and time, and the
-    claims that it touches are matched afresh.
+    would need a watermark. Instead each batch is stored as counts per claim and time, by week. Only
+    the notices that it can affect are matched afresh, from the weeks around its own.
     """
     workspace = Workspace(spark, source, output)
-    events = workspace.table("notice_reply_events", _EVENTS)
-    matches = workspace.table("notice_replies", _MATCHES, CLAIM_KEY)
+    events = workspace.table("notice_reply_events", _EVENTS, partition_by=["week"])
+    matches = workspace.table("notice_replies", _MATCHES, [*CLAIM_KEY, "notice_ts"])
     deadline = F.expr(f"INTERVAL {reply_days * 24} HOURS")
 
     def match(batch: DataFrame, label: str) -> None:
         counts = batch.groupBy(*CLAIM_KEY, "insert_ts").agg(
             F.bool_or("is_notice").alias("noticed"), F.expr("count_if(NOT is_notice) AS replies")
         )
-        events.append(counts, label)
+        dated = counts.withColumn("day", time_slot("insert_ts", 24 * 60))
+        events.append(dated.withColumn("week", F.expr("day DIV 7")), label)
         fresh = events.read_load(label)
-        touched = fresh.select(*CLAIM_KEY).distinct()
-        earlier = materialize(lookup(events.read(before=label), touched, CLAIM_KEY, "left_semi"))
+        affected = {day - back for day in _values(fresh, "day") for back in range(reply_days + 1)}
+        weeks = {(day + ahead) // 7 for day in affected for ahead in range(reply_days + 1)}
+        nearby, touched = events.read().where(_among("week", weeks)), fresh.select(*CLAIM_KEY)
+        timeline = salted_lookup(nearby, touched.distinct(), CLAIM_KEY, ["insert_ts"], "left_semi")
+        timeline = timeline.withColumn("noticed", F.col("noticed") & _among("day", affected))
         found = events_within(
-            fresh.unionByName(earlier), CLAIM_KEY, "insert_ts", "noticed", "replies", deadline
+            materialize(timeline), CLAIM_KEY, "insert_ts", "noticed", "replies", deadline
         )
         matches.upsert(found.toDF(*matches.schema.names), label)
 
@@ -134,3 +145,12 @@ def stream_notice_reply_match(
         "overdue": F.col("notice_ts") + deadline < run.today.cast("timestamp_ntz"),
     }
     return matches.read().withColumn("status", first_that_applies(states, "waiting"))
+
+
+def _values(rows: DataFrame, column: str) -> list:
+    """The distinct days or buckets of a batch, which the calendar or their number bounds."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
+
+
+def _among(column: str, values: Iterable) -> Column:
+    return F.col(column).isin(list(values))

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rxsettle.run import Run
+from rxsettle.session import scratch_scope
 from rxsettle.sinks.table import Table
 from rxsettle.sources.schemas import SCHEMAS
 from rxsettle.workspace import Workspace
 
 # If the session sets this, to "1 minute" for example, streams run until they are stopped.
 INTERVAL_SETTING = "spark.rxsettle.streamInterval"
-# A backlog is worked off in batches of about this size, each of which is saved progress.
-MAX_BATCH_BYTES = 256 << 30
+
+# Tells the present time, with a zone.
+Clock = Callable[[], datetime]
 
 # State is kept on disk, because it may hold a row for every claim.
 _STATE_SETTINGS = {
@@ -27,10 +32,24 @@ _STATE_SETTINGS = {
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The files of ``<folder>/<name>.parquet`` as a stream, those added later included."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    """The files of ``<folder>/<name>.parquet`` as a stream. A batch holds all that has arrived."""
     # A plain path must be a folder; a glob also matches a table that is a single file.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{folder}/{{{name}.parquet}}")
+
+
+def batch_runs(spark: SparkSession, run: Run, clock: Clock | None = None) -> Callable[[], Run]:
+    """Gives each batch its run, at the time of ``clock``.
+
+    Without one, a stream that keeps running counts on from ``run``, and any other stays at it.
+    """
+    started = time.monotonic()
+
+    def counted_on() -> datetime:
+        return run.instant + timedelta(seconds=time.monotonic() - started)
+
+    if not (clock or spark.conf.get(INTERVAL_SETTING, None)):
+        return lambda: run
+    return lambda: Run.at((clock or counted_on)(), run.environment)
 
 
 def run_stream(
@@ -45,11 +64,16 @@ def run_stream(
     After a failure Spark offers the same batch under the same label again. A handler that writes
     everything under that label therefore neither loses nor repeats a row.
     """
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, f"{name}-{number:08d}")
+
     interval = workspace.spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: handle(batch, f"{name}-{number:08d}"))
+        .foreachBatch(handle_batch)
         .option("checkpointLocation", workspace.path("checkpoints", name))
         .trigger(**trigger)
     )

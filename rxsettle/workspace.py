@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from rxsettle.session import scratch_folder
 from rxsettle.sinks.table import Table
-from rxsettle.sources.schemas import CLAIM_KEY, SCHEMAS
+from rxsettle.sources.schemas import CLAIM_KEY, SCHEMAS, column_names
 from rxsettle.sources.tables import Source, Tables
 from rxsettle.storage import Storage
 
@@ -19,16 +19,26 @@ _MESSAGE_SCHEMA = """
     insert_user_id bigint, insert_ts timestamp_ntz
 """
 
-# The input tables that jobs change: where each starts from, its schema here, and its key.
-# Columns beyond those of the input are null in the rows that it came with.
+# The input tables that jobs change, with their settings as a ``Table``. Each starts from the input
+# table ``start``, by default its namesake. Columns that the input lacks are null in its rows.
 _COPIES = {
-    "claims": ("claims", SCHEMAS["claims"] + ", claim_msg_cd string", ["received_id"]),
-    "claim_replies": ("claim_replies", SCHEMAS["claim_replies"], ["mra_received_id"]),
-    "claim_history": ("claim_history", SCHEMAS["claim_history"] + ", claim_msg_cd_json string", []),
-    "claim_messages": ("claim_history", _MESSAGE_SCHEMA, CLAIM_KEY),
-    "payee_banks": ("payee_banks", SCHEMAS["payee_banks"], []),
-    "bank_feedback": ("bank_feedback", SCHEMAS["bank_feedback"], []),
-    "file_log": ("file_log", SCHEMAS["file_log"] + ", file_path string", []),
+    "claims": {
+        "schema": SCHEMAS["claims"] + ", claim_msg_cd string",
+        "key": ["received_id"],
+        "version": ["curr_loctn_cd", "update_ts"],
+    },
+    "claim_details": {"key": CLAIM_KEY, "version": column_names(SCHEMAS["claim_details"])},
+    "claim_replies": {"key": ["mra_received_id"], "version": ["mrn_sent", "insert_ts"]},
+    "claim_history": {"schema": SCHEMAS["claim_history"] + ", claim_msg_cd_json string"},
+    "claim_messages": {
+        "start": "claim_history",
+        "schema": _MESSAGE_SCHEMA,
+        "key": CLAIM_KEY,
+        "spread_by": ["insert_ts"],
+    },
+    "payee_banks": {},
+    "bank_feedback": {},
+    "file_log": {"schema": SCHEMAS["file_log"] + ", file_path string"},
 }
 
 
@@ -51,18 +61,22 @@ class Workspace(Tables):
         return "/".join([self.output, *parts])
 
     def table(
-        self, name: str, schema: StructType | str | None = None, key: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> Table:
         """The copy of an input table or, given its ``schema``, a table of the jobs' own."""
-        origin = None
+        settings = {"schema": schema, "key": key, "partition_by": partition_by}
         if name in _COPIES:
-            start, schema, key = _COPIES[name]
-            origin = partial(super().__getitem__, start)
+            settings = {"schema": SCHEMAS.get(name), **_COPIES[name]}
+            settings["origin"] = partial(super().__getitem__, settings.pop("start", name))
         elif schema is None:
             raise ValueError(f"{name} is none of {', '.join(_COPIES)}, so it needs a schema")
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        return Table(self.storage, self.path("tables", name), schema, key, origin)
+        if isinstance(settings["schema"], str):
+            settings["schema"] = StructType.fromDDL(settings["schema"])
+        return Table(self.storage, self.path("tables", name), **settings)
 
     def append(self, name: str, rows: DataFrame, label: str) -> None:
         self.table(name, rows.schema).append(rows, label)

@@ -75,6 +75,10 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def all_values(rows: DataFrame) -> list[tuple]:
+    return values(rows, *rows.columns)
+
+
 def file_rows(folder: Path, pattern: str) -> list[dict]:
     """The rows of the Parquet files that match ``pattern``, read without Spark, in file order."""
     parts = sorted(folder.glob(f"{pattern}/part-*.parquet"))

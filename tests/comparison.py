@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -32,6 +33,17 @@ def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows([tuple(row) for row in result.collect()], expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scales(rows: DataFrame) -> None:
+    """The plan pairs no row with all others, calls no Python, and has no window over all rows."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python", plan), plan
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
 def _order(row: tuple) -> list:
     return [(value is not None, 0 if value is None else value) for value in row]
 

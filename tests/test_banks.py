@@ -2,9 +2,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from rxsettle.plans.banks.enrolment import enrolment_bank_refresh
 from rxsettle.plans.banks.extract import bank_change_extract, bank_extract_backfill
 from rxsettle.plans.banks.records import payee_bank_merge
 from rxsettle.plans.banks.refresh import bank_view_refresh
+from rxsettle.run import DEFAULT_RUN
 from tests.builders import DAY, NEXT_RUN, NOON, bank_record, file_rows, logged_file, values
 
 HOUR = timedelta(hours=1)
@@ -29,15 +31,64 @@ def test_a_repeated_backfill_has_one_folder_per_run(spark, tables, output):
         file_log=[logged_file(1, "006"), logged_file(2, "006", insert_ts=NOON + 2 * HOUR)],
         payee_banks=[bank_record(n, f"P{n}", refresh_ts=NOON + n * HOUR) for n in range(4)],
     )
-    for _ in range(2):
-        bank_extract_backfill(spark, source, output)
+    bank_extract_backfill(spark, source, output)
+    written = sorted(output.rglob("part-*"))
+    bank_extract_backfill(spark, source, output, NEXT_RUN)
+    assert sorted(output.rglob("part-*")) == written
 
-    def payees(run: str) -> list[str]:
-        return sorted(
-            row["payeeid"] for row in file_rows(output, f"tables/bank_backfill/*/run={run}")
-        )
+    tables(payee_banks=[bank_record(9, "late", refresh_ts=NOON + HOUR)])
+    bank_extract_backfill(spark, source, output)
+    folders = {
+        folder.name: sorted(row["payeeid"] for row in file_rows(folder, "."))
+        for folder in output.glob("bankfile/backfill/[!_.]*")
+    }
+    assert folders == {"run=20260308_120000": ["P0"], "run=20260308_140000": ["P1", "P2", "late"]}
+
+
+def test_a_refresh_just_after_an_extract_goes_out_with_the_next(spark, tables, output):
+    source = tables(
+        file_log=[logged_file(1, "006", insert_ts=DEFAULT_RUN.time - timedelta(minutes=2))],
+        pharmacies=[{"npi": 1, "dba_name": "Corner Store", "lgl_busns_name": "Corner Store LLC"}],
+    )
+    bank_view_refresh(spark, source, output)
+    assert values(bank_change_extract(spark, source, output, NEXT_RUN), "payeeid") == ["1"]
+
+
+def test_decided_forms_change_bank_records(spark, tables, output):
+    def form(number: int, organization: str, status: str = "APPROVED", **changes) -> dict:
+        names = {"org_name": " CORNER STORE", "legal_name": "Corner Store LLC", "adrs_line_2": ""}
+        account = {"pymt_routing_num": "990000000", "pymt_acct_num": f"A-{organization}"}
+        state = {"enrolment_id": number, "enrolment_stus": status, "submitted_ts": NOON}
+        about = {"org_type": "D", "org_id": organization, "pymt_pref_cd": "EFT", "eff_dt": DAY}
+        return {**state, **about, **names, **account, **changes}
 
-    assert (payees("20260308_120000"), payees("20260308_140000")) == (["P0"], ["P1", "P2"])
+    source = tables(
+        file_log=[logged_file(1, "006")],
+        payee_banks=[bank_record(n, name) for n, name in enumerate("abc")],
+        enrolments=[
+            form(1, "a"),
+            form(2, "a", "PENDING", pymt_acct_num="unchecked"),
+            form(3, "b", centre_id="centre", pymt_acct_num="new"),
+            form(4, "b", submitted_ts=None),
+            form(5, "c", "WITHDRAWN"),
+            form(6, "d", pymt_pref_cd="CHK"),
+            form(7, "e", "WITHDRAWN"),
+        ],
+    )
+    refreshed = enrolment_bank_refresh(spark, source, output)
+    assert values(refreshed, "organizationidentifier", "refresh_action", "changed_fields") == [
+        ("a", "unchanged", None),
+        ("b", "updated", "payeeid,accountnumber"),
+        ("c", "removed", None),
+        ("d", "added", None),
+    ]
+    sent = bank_change_extract(spark, source, output)
+    assert values(sent, "recordoperation", "payeeid", "accountnumber") == [
+        ("A", "d", None),
+        ("D", "c", "A-c"),
+        ("U", "centre", "new"),
+    ]
+    assert set(values(enrolment_bank_refresh(spark, source, output), "refresh_action")) == {"unchanged"}
 
 
 def test_the_refresh_follows_the_directory_and_the_extract_sends_its_changes(spark, tables, output):

@@ -14,7 +14,8 @@ import pytest
 from rxsettle.plans.claims.statistics import approx_card_holders, approx_settlement_quantiles
 from rxsettle.plans.pharmacies.anomalies import pharmacy_billing_anomalies
 from rxsettle.plans.replies.models import reply_delay_model, reply_refusal_model
-from tests.builders import DAY, claim, details, reply, values, write_tables
+from tests.builders import DAY, NOON, claim, details, reply, values, write_tables
+from tests.comparison import run_sql
 
 LATER = date(2026, 5, 1)
 
@@ -122,6 +123,33 @@ def test_delays_beat_the_median_on_unseen_claims(spark, tables):
     assert error < 0.2 * mean(abs(row.actual_days - middle) for row in known)
 
 
+def test_delays_on_the_sample_tables_err_at_most_70_percent_as_much_as_the_median(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    _, [(middle,)] = run_sql(
+        folder,
+        """SELECT median(days) FROM (
+            SELECT min(r.insert_ts)::DATE - mrn_process_dt AS days
+            FROM claims JOIN claim_replies r
+                ON (received_id, received_dt) = (claim_received_id, claim_received_dt)
+            WHERE row_kind = 'REPLY' AND mrn_process_dt < DATE '2026-05-01'
+            GROUP BY received_id, mrn_process_dt)""",
+    )
+    known = reply_delay_model(spark, folder).dropna().collect()
+    error = mean(abs(row.actual_days - row.predicted_days) for row in known)
+    assert error <= 0.7 * mean(abs(row.actual_days - middle) for row in known)
+
+
+def test_the_largest_of_thousands_of_drugs_keeps_its_effect(spark, tables):
+    drugs = ["slow"] * 300 + [f"rare{n // 2}" for n in range(5_000)]
+    times = [NOON + timedelta(days=30 if drug == "slow" else 2) for drug in drugs]
+    source = tables(
+        claims=[claim(n, "020", drug_id=drug) for n, drug in enumerate(drugs)]
+        + [claim(-1, "020", drug_id="slow", mrn_process_dt=LATER)],
+        claim_replies=[reply(n, n, insert_ts=time) for n, time in enumerate(times)],
+    )
+    assert reply_delay_model(spark, source).first().predicted_days == pytest.approx(30, abs=1)
+
+
 @pytest.mark.parametrize("model", [reply_refusal_model, reply_delay_model])
 def test_later_outcomes_do_not_leak_into_predictions(spark, tmp_path, model):
     def predictions(shift: int) -> list[float]:

@@ -12,10 +12,12 @@ from rxsettle import Tables, Workspace
 from rxsettle.cli import commands
 from rxsettle.operators.joins import lookup
 from rxsettle.operators.repeats import mark_repeats
-from rxsettle.operators.skew import with_even_slots
-from rxsettle.plans.notices.lines import first_notice_rows
+from rxsettle.operators.skew import even_bounds, with_slots
+from rxsettle.plans.notices.lines import first_notice_rows, renotice_rows
+from rxsettle.plans.results.lines import result_blocked_claims
 from rxsettle.sources import tables as tables_module
 from rxsettle.sources.schemas import CLAIM_KEY
+from tests.comparison import assert_scales, plan_of
 
 REPORTS = {
     name: job
@@ -28,10 +30,6 @@ AS_IF_LARGE = {
 }
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def with_hot_key(spark, size: int):
     return spark.range(size, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k")
 
@@ -45,9 +43,13 @@ def largest_share(rows, part) -> float:
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_calls_python_or_has_a_global_window(spark, data_dir, name):
-    plan = plan_of(REPORTS[name](spark, str(data_dir / "sf0.001")))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|Python", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+    assert_scales(REPORTS[name](spark, str(data_dir / "sf0.001")))
+
+
+@pytest.mark.parametrize("report", [renotice_rows, result_blocked_claims])
+def test_replies_are_cut_down_to_the_waiting_claims_before_their_aggregate(spark, data_dir, report):
+    plan = plan_of(report(spark, str(data_dir / "sf0.001")))
+    assert re.search(r"partial_max_by.*\n(.*(Sort|Project) .*\n)*.*LeftSemi", plan)
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir, configured):
@@ -103,4 +105,5 @@ def test_a_large_group_of_repeats_is_spread_over_tasks(spark, configured):
 
 def test_slots_are_even_where_values_clump(spark):
     clumped = spark.range(1_000_000).selectExpr("IF(id % 10 = 0, id * 1000000, id) AS v")
-    assert largest_share(with_even_slots(clumped, "slot", F.col("v")), F.col("slot")) < 0.06
+    slotted = with_slots(clumped, "slot", F.col("v"), even_bounds(clumped.sample(0.002, 0), F.col("v")))
+    assert largest_share(slotted, F.col("slot")) < 0.06

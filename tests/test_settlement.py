@@ -16,14 +16,14 @@ from rxsettle.plans.exchange import LAYOUT
 from rxsettle.plans.notices.export import manufacturer_outbound_export
 from rxsettle.plans.notices.job import claim_notice_job
 from rxsettle.plans.notices.updates import resolution_messages
-from rxsettle.plans.operations.maintenance import compact_table
+from rxsettle.plans.operations.partners import partner_layout_export
 from rxsettle.plans.operations.settlement_day import StageFailed, settlement_day_run
 from rxsettle.plans.payments.holds import held_claim_release
 from rxsettle.plans.payments.job import FILE_COLUMNS, PaymentJob, payment_request_job
 from rxsettle.plans.results.job import claim_result_job, result_file_manifest
 from rxsettle.run import DEFAULT_RUN
 from tests import builders as build
-from tests.builders import DAY, NEXT_RUN, file_rows, values
+from tests.builders import DAY, NEXT_RUN, all_values, file_rows, values
 from tests.scenario import business_day
 
 ENDING = "prod_20260701_063000.parquet"
@@ -90,6 +90,8 @@ def test_what_cannot_be_sent_is_set_aside(day, folder):
 
     assert quarantined("notice/unaddressed", "received_id") == [4]
     assert quarantined("notice/layout", "field_name") == ["fill_num", "srvc_npi_num"]
+    assert quarantined("notice/layout", "received_id") == [2, 3]
+    assert quarantined("result/layout", "received_id") == [9]
     assert quarantined("payment/invalid", "received_id") == [7]
     assert quarantined("result/layout", "field_name") == ["fill_num"]
     assert quarantined("bank/incomplete", "missing_fields") == ["organizationname"]
@@ -190,13 +192,32 @@ def test_a_released_claim_is_stored_as_payable(spark, tables, output):
     assert values(Workspace(spark, source, output).claims_at("041"), "received_id") == [5, 6, 7, 12]
 
 
-def test_a_compacted_table_is_plain_parquet(spark, tables, output):
-    source = tables(**business_day())
-    payment_request_job(spark, source, output)
-    compact_table(spark, source, "claims", output)
-    stored = file_rows(output, "tables/claims/*-compaction-*")
-    locations = {row["received_id"]: row["curr_loctn_cd"] for row in stored}
-    assert (len(stored), locations[1], locations[5]) == (12, "011", "050")
+def test_partners_get_their_headers_and_types_and_no_line_that_breaks_them(spark, tables, output):
+    rows = business_day()
+    rows["claim_replies"][1]["mra_rfnd_ts"] = build.NOON
+    source = tables(**rows)
+    profile = all_values(partner_layout_export(spark, source, output))
+    assert Counter(row[0] for row in profile) == {"notice": 50, "result": 50, "payment": 8, "bank": 30}
+    assert {
+        ("notice", "INTERNALCLAIMNUM", 1, "string", 4, 4, 3),
+        ("notice", "FILLNUM", 8, "tinyint", 4, 2, 1),
+        ("notice", "MRARFNDTS", 40, "timestamp", 4, 0, 0),
+        ("result", "MRNPROCESSDT", 3, "date", 1, 1, 1),
+        ("payment", "DISBAMT", 7, "decimal(14,2)", 1, 1, 1),
+        ("bank", "EFFECTIVEENDDATE", 16, "date", 1, 0, 0),
+    } <= set(profile)
+    [part] = output.glob("mfr-7/mrr/D1/*/part-*")
+    assert pq.read_schema(part).field("SDRAAMT").type == pa.decimal128(11, 2)
+    assert [line["MRARFNDTS"].hour for line in file_rows(output, "mfr-7/mrr/D1/*")] == [16]
+
+    breaches = file_rows(output, "quarantine/*/layout/*")
+    assert sorted((row["received_id"], row["field_name"], row["rule"]) for row in breaches) == [
+        (2, "srvc_npi_num", "null"),
+        (3, "fill_num", "range"),
+        (9, "fill_num", "range"),
+    ]
+    moved = Workspace(spark, source, output)["claims"].where("claim_msg_cd IS NOT NULL")
+    assert values(moved, "received_id") == [1, 5, 6, 8]
 
 
 def test_resolution_messages_fill_their_batches_per_pair(spark, tables):

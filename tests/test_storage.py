@@ -2,15 +2,20 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from rxsettle import Workspace
-from rxsettle.session import scratch_folder
+from rxsettle.session import materialize, scratch_folder, scratch_scope, together
+from rxsettle.sinks.loads import ConcurrentWriteError
 from rxsettle.sinks.outbox import in_full_batches, send_batches
-from rxsettle.sinks.table import ConcurrentWriteError
+from rxsettle.storage import Storage
 from tests.builders import frame, values
 
 SCHEMA = "k int, v string"
@@ -28,18 +33,68 @@ def test_a_label_takes_effect_once(spark, table):
     assert values(table.read(), "k", "v") == [(1, "a"), (1, "a")]
 
 
-def test_upserts_replace_earlier_rows_only_and_survive_compaction(spark, table):
-    table.max_upserts = 2
-    table.origin = lambda: frame(spark, SCHEMA, [(k, "origin") for k in (0, 0, 1, 9)])
-    expected = values(table.read(), "k", "v")
+@pytest.mark.parametrize("partition_by", [[], ["v"]])
+def test_merging_loads_changes_nothing_that_is_read(spark, table, partition_by):
+    origin = [(k, "origin") for k in (0, 0, 1, 9)]
+    table.max_loads, table.partition_by = 3, partition_by
+    table.origin = lambda: frame(spark, SCHEMA, origin)
+    expected = list(origin)
     for step in range(5):
-        before = sorted(expected)
         table.upsert(frame(spark, SCHEMA, [(step % 3, f"u{step}")]), f"u{step}")
         table.append(frame(spark, SCHEMA, [(step % 2, f"a{step}")]), f"a{step}")
+        origin.append((10 + step, "late"))
         expected = [row for row in expected if row[0] != step % 3]
-        expected += [(step % 3, f"u{step}"), (step % 2, f"a{step}")]
+        expected += [(step % 3, f"u{step}"), (step % 2, f"a{step}"), origin[-1]]
         assert values(table.read(), "k", "v") == sorted(expected)
-    assert values(table.read(before="u4"), "k", "v") == before
+    table.compact()
+    table.append(frame(spark, SCHEMA, [(7, "again")]), "a0")
+    assert values(table.read(), "k", "v") == sorted(expected)
+    assert values(table.read_load("a0"), "k", "v") == [(0, "a0")]
+
+
+def test_a_write_neither_lists_all_loads_nor_rewrites_the_large_ones(spark, table, monkeypatch):
+    table.max_loads = 3
+    table.append(spark.range(20_000).selectExpr("int(id) AS k", "md5(string(id)) AS v"), "large")
+    for step in range(9):
+        table.append(frame(spark, SCHEMA, [(step, "small")]), f"small{step}")
+    listings, names = [], Storage.names
+    monkeypatch.setattr(Storage, "names", lambda *at: listings.append(names(*at)) or listings[-1])
+    table.append(frame(spark, SCHEMA, [(9, "small")]), "last")
+    assert max(map(len, listings)) <= 3
+    assert table.read().count() == 20_010
+    assert any("-append-large/" in name for name in table.read().inputFiles())
+
+
+def test_a_stored_row_gives_way_once_the_origin_changes_its_own(spark, table):
+    origin = {1: "same", 2: "old"}
+    table = replace(table, version=["v"], origin=lambda: frame(spark, SCHEMA, [*origin.items()]))
+    table.append(frame(spark, SCHEMA, [(3, "ours"), (4, "ours")]), "added")
+    table.upsert(table.read_for_update().withColumn("v", F.lit("changed")), "changed")
+    origin |= {2: "new", 4: "theirs"}
+    expected = [(1, "changed"), (2, "new"), (3, "changed"), (4, "theirs")]
+    assert values(table.read(), "k", "v") == expected
+    table.compact()
+    assert values(table.read(), "k", "v") == expected
+    with pytest.raises(ValueError, match="read_for_update"):
+        table.upsert(table.read(), "blind")
+
+
+def test_numbered_paths_are_counted(spark, tmp_path):
+    storage = Storage(spark, str(tmp_path))
+    for count in range(20):
+        assert storage.count_numbered(f"{tmp_path}/item-") == count
+        (tmp_path / f"item-{count + 1}").touch()
+
+
+def test_a_scope_frees_only_the_scratch_that_was_made_in_it(spark):
+    def is_stored(rows) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    outer = materialize(spark.range(1))
+    with scratch_scope():
+        [inner] = together(spark, lambda: materialize(outer))
+        assert is_stored(inner)
+    assert is_stored(outer) and not is_stored(inner)
 
 
 def test_a_failed_replace_keeps_the_old_rows(spark, table):

@@ -5,15 +5,17 @@ from __future__ import annotations
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
+from types import SimpleNamespace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from rxsettle import Workspace
+from rxsettle.run import DEFAULT_RUN
 from rxsettle.sources.schemas import LANDING_FIELDS, text_columns
-from rxsettle.streaming import sql
+from rxsettle.streaming import runner, sql
 from rxsettle.streaming.banks import stream_bank_table, stream_payee_holds
 from rxsettle.streaming.intake import (
     ingest_claim_stream,
@@ -118,6 +120,71 @@ def test_streamed_ids_keep_step_with_row_numbers_that_skip(spark, tables):
     assert values(ingested, "received_id", "row_no") == [(1, 3), (7, 9), (8, 2)]
 
 
+def test_the_rest_of_a_file_that_was_cut_is_quarantined(spark, tables, output):
+    for rows in ([1, 2], [3, 4], [1, 2]):
+        source = tables(claim_landing=[build.record(n) for n in rows])
+        workspace, records = Workspace(spark, source, output), stream_table(spark, source, "claim_landing")
+        ingested = until_it_succeeds(lambda: ingest_claim_stream(workspace, records))
+    assert values(ingested, "row_no") == [1, 2]
+    refused = file_rows(output, "quarantine/claim_ingest/refused/*")
+    assert sorted((row["row_no"], row["reason"]) for row in refused) == [
+        (3, "changed_file"),
+        (4, "changed_file"),
+    ]
+
+
+def test_a_batch_after_midnight_gets_the_new_day(spark, tables, tmp_path):
+    times = iter([datetime(2026, 7, 2, 3, 59, tzinfo=UTC), datetime(2026, 7, 2, 4, 1, tzinfo=UTC)])
+    (tmp_path / "landing").mkdir()
+    for name in ("HUB_1.parquet", "HUB_2.parquet"):
+        pq.write_table(pa.table({"clm_cntl_num": ["A"]}), tmp_path / "landing" / name)
+    landing, output = str(tmp_path / "landing"), tmp_path / "reliable"
+    stream_claim_folder(spark, tables(), landing, output, files_per_batch=1, clock=times.__next__)
+    stored = file_rows(output, "tables/ingested_claims/*")
+    assert [(row["received_dt"], row["internal_claim_num"]) for row in stored] == [
+        (date(2026, 7, 1), "40-2026182-00-000-001"),
+        (date(2026, 7, 2), "40-2026183-00-000-002"),
+    ]
+
+
+def test_a_running_stream_counts_time_on_from_its_start(spark, configured, monkeypatch):
+    configured({INTERVAL_SETTING: "1 minute"})
+    monkeypatch.setattr(runner, "time", SimpleNamespace(monotonic=iter([5, 86_405]).__next__))
+    assert runner.batch_runs(spark, DEFAULT_RUN)() == build.NEXT_RUN
+
+
+def spoil(output, pattern: str) -> None:
+    """Deliberately corrupt stored files, so that any read of them fails the test."""
+    parts = list(output.glob(f"tables/{pattern}/part-*"))
+    assert parts
+    for part in parts:
+        part.write_text("made up, and not Parquet")
+
+
+def test_a_batch_of_replies_reads_only_the_weeks_around_it(spark, tables, tmp_path):
+    output, long_ago = tmp_path / "reliable", build.NOON - timedelta(days=60)
+    stream_notice_reply_match(spark, tables(claim_history=[build.move(1, "051", "020", long_ago)]), output)
+    spoil(output, "notice_reply_events/*/week=*")
+    stream_notice_reply_match(spark, tables(claim_history=[build.move(1, "051", "020")]), output)
+    times = [build.NOON + timedelta(days=14, seconds=late) for late in (0, 1)]
+    source = tables(claim_replies=[build.reply(n, 1, insert_ts=time) for n, time in enumerate(times)])
+    matched = stream_notice_reply_match(spark, source, output)
+    assert values(matched, "notice_ts", "reply_count", "status") == [
+        (long_ago, 0, "overdue"),
+        (build.NOON, 1, "answered"),
+    ]
+
+
+def test_a_batch_of_resolutions_reads_only_its_own_part_of_the_outbox(spark, tables, tmp_path):
+    output, source = tmp_path / "reliable", tables(claims=[build.claim(n, "070") for n in (1, 2)])
+    stream_resolution_dedupe(spark, tables(claim_history=[build.move(1, "052", "070")]), output)
+    spoil(output, "resolution_events/*/bucket=*")
+    tables(claim_history=[build.move(2, "052", "070")])
+    stream_resolution_dedupe(spark, source, output)
+    [emitted] = file_rows(output, "tables/resolution_events/*-00000001/*")
+    assert emitted["dedupe_id"] == "N2-001"
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tables, configured):
     configured({INTERVAL_SETTING: "100 milliseconds"})
     with ThreadPoolExecutor(1) as pool:
