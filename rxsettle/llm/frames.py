@@ -54,3 +54,13 @@ def attach(
     if counts["total"] <= MAX_BROADCAST_ROWS and not counts["wide"]:
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_lookup(rows, stored, keys, row_id, how)
+
+
+def least_hashes(rows: DataFrame, size: int) -> DataFrame:
+    """The at most ``size`` least distinct values of a 64-bit ``hash``, for a repeatable sample.
+
+    Hashes spread evenly, so only a few times that many are sorted, however many rows there are.
+    """
+    hashes, counts = materialize_counting(rows.select("hash").distinct(), total="true")
+    bound = min((2 * size + 100) * 2**64 // max(counts["total"], 1), 2**64 - 1) - 2**63
+    return hashes.where(F.col("hash") <= bound).orderBy("hash").limit(size)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rxsettle.llm.exact_dedup import exact_duplicates
 from rxsettle.llm.extraction import MainText
+from rxsettle.llm.frames import least_hashes
 from rxsettle.llm.language import LanguageModel
 from rxsettle.llm.mixing import FairMix, cyclic_weights
 from rxsettle.llm.pieces import encode_sampled
@@ -87,9 +88,10 @@ def toxicity_model(
     """
     docs, labels = (rows.where(~_in_fold(1, of=3)) for rows in (docs, labels))
     prior = labels.select(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
-    confirmed = labels.where("toxic = 1").select("doc_id").distinct()
-    drawn = confirmed.orderBy(F.xxhash64("doc_id")).limit(training.max_examples)
-    toxic = docs.join(F.broadcast(drawn), "doc_id", "left_semi")
+    id_hash = F.xxhash64(F.col("doc_id").cast("string")).alias("hash")
+    drawn = least_hashes(labels.where("toxic = 1").select(id_hash), training.max_examples)
+    named = docs.dropna(subset="doc_id").select(id_hash, "text")
+    toxic = named.join(F.broadcast(drawn), "hash", "left_semi")
     return ToxicityModel.fit(toxic, docs, prior, training)
 
 

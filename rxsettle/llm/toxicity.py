@@ -22,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxsettle.llm.frames import text_of
+from rxsettle.llm.frames import least_hashes, text_of
 from rxsettle.llm.letters import Letters
 from rxsettle.llm.tasks import Words, offsets_of, ship_library, text_slices
+from rxsettle.session import materialize, scratch_scope
 
 THRESHOLD = 0.7
 STEM_LETTERS = (5, 7)
@@ -102,12 +103,13 @@ class ToxicityModel:
         toxic, unlabelled = (
             rows.select(text_of(text_col).alias("text")) for rows in (toxic, unlabelled)
         )
-        examples, example_count = _sample(toxic, training.max_examples)
-        vocabulary, start = _telling_features(examples, example_count, unlabelled, prior, training)
-        if not len(vocabulary):
-            return cls(vocabulary, start, float(np.log(prior / (1 - prior))))
-        others, _ = _sample(unlabelled, training.max_unlabelled)
-        matrices = (_collect_features(rows, vocabulary) for rows in (examples, others))
+        with scratch_scope():
+            examples = materialize(_sample(toxic, training.max_examples))
+            vocabulary, start = _telling_features(examples, unlabelled, prior, training)
+            if not len(vocabulary):
+                return cls(vocabulary, start, float(np.log(prior / (1 - prior))))
+            others = _sample(unlabelled, training.max_unlabelled)
+            matrices = [_collect_features(rows, vocabulary) for rows in (examples, others)]
         return cls(vocabulary, *minimise_risk(*matrices, start, prior, training))
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -160,22 +162,21 @@ def minimise_risk(
     return parameters[:-1], float(parameters[-1])
 
 
-def _sample(texts: DataFrame, size: int) -> tuple[DataFrame, int]:
-    """The at most ``size`` distinct texts with the least hashes, and their number."""
+def _sample(texts: DataFrame, size: int) -> DataFrame:
+    """The at most ``size`` distinct texts with the least ``hash``."""
     hashed = texts.withColumn("hash", F.xxhash64("text"))
-    least = hashed.select("hash").distinct().orderBy("hash").limit(size)
-    count, bound = least.select(F.count("*"), F.max("hash")).first()
-    return hashed.where(F.col("hash") <= F.lit(bound)).dropDuplicates(["hash"]).drop("hash"), count
+    drawn = F.broadcast(least_hashes(hashed, size))
+    return hashed.join(drawn, "hash", "left_semi").dropDuplicates(["hash"])
 
 
 def _telling_features(
-    examples: DataFrame, example_count: int, corpus: DataFrame, prior: float, training: Training
+    examples: DataFrame, corpus: DataFrame, prior: float, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the features that set the examples apart, and their starting weights."""
     common = _text_counts(examples).where(F.col("texts") >= MIN_EXAMPLES)
     common = common.orderBy(F.desc("texts"), "feature").limit(training.max_candidates)
     candidates, in_examples = (column.to_numpy() for column in common.toArrow().sort_by("feature"))
-    corpus_count = corpus.count()
+    example_count, corpus_count = examples.count(), corpus.count()
     if not len(candidates) or not corpus_count:
         return candidates[:0], np.zeros(0)
     found, counts = (column.to_numpy() for column in _text_counts(corpus, candidates).toArrow())
@@ -224,8 +225,7 @@ def _collect_features(texts: DataFrame, vocabulary: np.ndarray) -> Features:
                 lists = [pa.ListArray.from_arrays(offsets, values) for values in found[2:]]
                 yield pa.record_batch([part["hash"], *lists], ["hash", "features", "values"])
 
-    hashed = texts.withColumn("hash", F.xxhash64("text"))
-    rows = hashed.mapInArrow(extract, "hash long, features array<long>, values array<double>")
+    rows = texts.mapInArrow(extract, "hash long, features array<long>, values array<double>")
     _, features, values = (column.combine_chunks() for column in rows.toArrow().sort_by("hash"))
     entries = features.value_parent_indices(), features.flatten(), values.flatten()
     return Features(len(features), *(column.to_numpy() for column in entries))

@@ -68,7 +68,3 @@ def least_reachable(nodes: Iterable[Hashable], links: Iterable[tuple]) -> dict:
         if low != high:
             least = {node: low if name == high else name for node, name in least.items()}
     return least
-
-
-def plan_of(rows: DataFrame) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()

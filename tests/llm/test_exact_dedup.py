@@ -10,8 +10,8 @@ from rxsettle.llm.exact_dedup import RepeatFilter, drop_exact_duplicates, exact_
 from rxsettle.llm.queries import exact_duplicate_groups
 from rxsettle.llm.sql import EXACT_DUPLICATE_GROUPS
 from tests.builders import frame, values
-from tests.comparison import assert_matches_sql
-from tests.llm.corpus import DOCS, ODD_TEXTS, documents, plan_of, prose, with_clashes
+from tests.comparison import assert_matches_sql, plan_of
+from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, with_clashes
 
 TEXTS = ["a b", "ab", "a\t\tb", "a\n b", "A b", "a b", None, "", " "]
 KEEPERS = [2, 2, 2, 2, 4, 5, 8, 8, 8]

@@ -8,7 +8,8 @@ import pytest
 from rxsettle.llm.licence_templates import RESERVED, TEMPLATES
 from rxsettle.llm.licences import UNRECOGNISED, scan_licences
 from tests.builders import frame, values
-from tests.llm.corpus import ODD_TEXTS, plan_of, prose, with_clashes
+from tests.comparison import plan_of
+from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
 
 FILES = "doc_id long, path string, text string"
 MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."

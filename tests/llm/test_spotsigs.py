@@ -8,6 +8,7 @@ import regex
 
 from rxsettle.llm.spotsigs import COMMON_WORDS, SpotSigs
 from tests.builders import frame, values
+from tests.comparison import plan_of
 from tests.llm import corpus
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, with_clashes
 
@@ -44,7 +45,7 @@ def test_likeness_agrees_with_brute_force(spark, length, distance):
         (n, plain_jaccard(*(plain_signatures(text, length, distance) for text in pair)))
         for n, *pair in pairs
     ]
-    assert not re.search("Python|Exchange", corpus.plan_of(compared))
+    assert not re.search("Python|Exchange", plan_of(compared))
 
 
 def test_the_end_of_a_long_text_counts(spark):

@@ -15,7 +15,8 @@ from rxsettle.llm.queries import WORD_TOKENIZER, token_files
 from rxsettle.llm.token_encoder import TextEncoder, WordEncoder, encoder_for
 from rxsettle.llm.token_store import Layout, TokenStore
 from tests.builders import frame, values
-from tests.llm.corpus import DOCS, ODD_TEXTS, documents, plan_of, prose, with_clashes
+from tests.comparison import plan_of
+from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, with_clashes
 
 MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
