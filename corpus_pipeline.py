@@ -20,7 +20,7 @@ from rxsettle.llm.queries import (
     toxicity_model,
 )
 from rxsettle.llm.simhash import drop_near_duplicates
-from rxsettle.session import scratch_folder
+from rxsettle.session import scratch_folder, scratch_scope
 from rxsettle.storage import Storage
 
 
@@ -64,5 +64,6 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     storage = Storage(spark, output)
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
-        docs = storage.stored(f"{output}/{number}-{name}", partial(stage, spark, docs, sf_dir))
+        with scratch_scope():
+            docs = storage.stored(f"{output}/{number}-{name}", partial(stage, spark, docs, sf_dir))
     return docs
