@@ -28,6 +28,10 @@ from rxsettle.llm.suffix_array import repeat_spread
 from rxsettle.llm.tasks import Words, offsets_of, ship_library, text_slices
 
 _FINDINGS = "text string, n_chars long, template_chars long"
+# Elements that are one part of an article, and never the whole of it.
+_PARAGRAPH_TAGS = "p li dd blockquote pre h1 h2 h3 h4 h5 h6".split()
+# Text that the markup declares as the content counts this many times in the choice of the body.
+_DECLARED_BONUS = 20
 
 
 @dataclass(frozen=True)
@@ -149,12 +153,13 @@ class MainText:
         slots = blocks.groupby("slot")[["novel", "chars"]].transform("sum")
         may_be_body = ~blocks.is_furniture & (blocks.link_share <= self.max_link_share)
         is_body = (blocks.article_depth > 0) | (slots.novel >= slots.novel[may_be_body].max())
+        body = blocks[is_body & may_be_body]
+        # Measured against the articles, so that a host full of copies does not look like template.
+        usual = body.novel.sum() / body.chars.sum() if len(body) else 1
         is_own_title = (blocks.tag == "h1") & (blocks.spread == 1)
-        in_stale_slot = (2 * slots.novel <= slots.chars) & ~is_body & ~is_own_title
+        in_stale_slot = (2 * slots.novel <= usual * slots.chars) & ~is_body & ~is_own_title
         everywhere = blocks.spread >= max(self.min_pages, self.template_share * page_count)
-        # Where repeats are nearly all of the articles, the host holds copies, not a template.
-        body_chars = blocks.chars[is_body & may_be_body]
-        are_copies = body_chars[everywhere].sum() > self.template_share * body_chars.sum()
+        are_copies = body.chars[everywhere].sum() > self.template_share * body.chars.sum()
         return in_stale_slot | (everywhere & ~(is_body & are_copies))
 
     def _weighed(self, blocks: pd.DataFrame) -> pd.DataFrame:
@@ -164,7 +169,8 @@ class MainText:
         weight = (blocks.novel * is_prose).groupby(blocks.slot).transform("sum")
         is_title = is_left & (blocks.tag == "h1")
         described = blocks.assign(is_left=is_left, is_prose=is_prose, is_title=is_title)
-        return described.assign(weight=weight).drop(columns="tag")
+        is_paragraph = blocks.tag.isin(_PARAGRAPH_TAGS)
+        return described.assign(weight=weight, is_paragraph=is_paragraph).drop(columns="tag")
 
 
 def host_of(url: Column) -> Column:
@@ -178,19 +184,19 @@ def _article(blocks: np.ndarray) -> np.ndarray:
     candidates = blocks["is_prose"]
     if not candidates.any():
         return candidates
-    declared = candidates & (blocks["article_depth"] > 0)
-    weights = np.where(declared if declared.any() else candidates, blocks["weight"], -1)
+    weights = candidates * blocks["weight"] * np.where(blocks["article_depth"], _DECLARED_BONUS, 1)
     body = np.flatnonzero(candidates & (blocks["slot"] == blocks["slot"][weights.argmax()]))
     first, last = body[0], body[-1]
 
-    depth = blocks["shared_depth"][first + 1 : last + 1].min(initial=blocks["depth"][first] - 1)
+    own_depth = blocks["depth"][first] - blocks["is_paragraph"][first]
+    depth = blocks["shared_depth"][first + 1 : last + 1].min(initial=own_depth)
     depth = min(depth, blocks["article_depth"][first] or depth)
     elements = np.cumsum(blocks["shared_depth"] < depth)
     inside = elements == elements[first]
     # A title above that element brings the lead paragraphs between them along.
-    titles = np.flatnonzero(blocks["is_title"][:first])
+    titles, is_text = np.flatnonzero(blocks["is_title"][:first]), candidates | blocks["is_title"]
     if len(titles):
-        inside[titles[-1] : first] = True
-    prose = np.flatnonzero(inside & (candidates | blocks["is_title"]))
+        inside[titles[-1] : first] |= is_text[titles[-1] : first]
+    prose = np.flatnonzero(inside & is_text)
     inside[: prose[0]] = inside[prose[-1] + 1 :] = False
     return inside & blocks["is_left"]

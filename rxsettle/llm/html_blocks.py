@@ -21,7 +21,8 @@ _INVISIBLE = set(
 )
 _FURNITURE = set("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 # The open elements that a start tag closes. Any block also closes a paragraph.
 _CLOSES = {
@@ -81,7 +82,7 @@ def parse_blocks(html: str) -> list[Block]:
 
 @dataclass
 class _Furniture:
-    """An element that seems to be furniture. One that holds the title and most text is a wrapper."""
+    """What seems to be furniture. If it holds the title and most text, it is only a wrapper."""
 
     tag: str
     outer: _Furniture | None
@@ -164,10 +165,11 @@ class _BlockParser(HTMLParser):
             names = [part.lower() for part in _NAME_PART.findall(naming)]
         is_main = tag == "main" or role == "main" or values.get("itemprop") == "articleBody"
         furniture = parent.furniture
-        if tag in _FURNITURE or role in _FURNITURE_ROLES or not _FURNITURE_NAMES.isdisjoint(names):
+        is_named = not _FURNITURE_NAMES.isdisjoint(names) or set(names) - {"site"} == {"header"}
+        if is_named or tag in _FURNITURE or role in _FURNITURE_ROLES:
             furniture = _Furniture(tag, furniture)
-        elif tag in ("h1", "h2") and parent.article_depth and furniture and furniture.tag == "header":
-            furniture = furniture.outer
+        elif tag in ("h1", "h2") and parent.article_depth and furniture:
+            furniture = furniture.outer if furniture.tag == "header" else furniture
         element = _Element(
             tag,
             zlib.crc32(" ".join(["/", tag, *names]).encode(errors="replace"), parent.slot),

@@ -99,7 +99,8 @@ class Vocabulary:
         data, offsets = bytes_of(self._spellings.take(flat))
         offsets = offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())]
         texts = cut_bytes(data, offsets)
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        shortened = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), shortened, texts)
 
     def _filter_forward(self, data: np.ndarray, offsets: np.ndarray, alpha: float) -> Lattice:
         """The lattices of some units. There is a node after each byte."""
@@ -175,7 +176,7 @@ class Vocabulary:
 def _sample_backward(
     lattice: Lattice, nodes: np.ndarray, ends: np.ndarray, streams: np.ndarray
 ) -> np.ndarray:
-    """Walk every unit from its end to its start. Gives the piece that starts at each byte, or -1."""
+    """Walk every unit back from its end. Gives the piece that starts at each byte, or -1."""
     piece_from = np.full(ends[-1] if len(ends) else 0, -1, np.int32)
     while len(nodes):
         state = streams + ends.view(np.uint64) * _GAMMA

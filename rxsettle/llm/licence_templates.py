@@ -14,17 +14,19 @@ _BSD_TERMS = """
 """
 _BSD_NO_ENDORSEMENT = """
     Neither the name of the copyright holder nor the names of its contributors may be used to
-    endorse or promote products derived from this software without specific prior written permission.
+    endorse or promote products derived from this software without specific prior written
+    permission.
 """
 _BSD_DISCLAIMER = """
     This software is provided by the copyright holders and contributors "as is" and any express or
     implied warranties, including, but not limited to, the implied warranties of merchantability and
     fitness for a particular purpose are disclaimed. In no event shall the copyright holder or
-    contributors be liable for any direct, indirect, incidental, special, exemplary, or consequential
-    damages (including, but not limited to, procurement of substitute goods or services; loss of use,
-    data, or profits; or business interruption) however caused and on any theory of liability,
-    whether in contract, strict liability, or tort (including negligence or otherwise) arising in any
-    way out of the use of this software, even if advised of the possibility of such damage.
+    contributors be liable for any direct, indirect, incidental, special, exemplary, or
+    consequential damages (including, but not limited to, procurement of substitute goods or
+    services; loss of use, data, or profits; or business interruption) however caused and on any
+    theory of liability, whether in contract, strict liability, or tort (including negligence or
+    otherwise) arising in any way out of the use of this software, even if advised of the
+    possibility of such damage.
 """
 
 
@@ -89,10 +91,10 @@ _WORDINGS = {
     "MIT": [
         *_named("MIT License"),
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so, subject to the following conditions:""",
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions:""",
     ],
     "MPL-2.0": [
         *_named("Mozilla Public License Version 2.0"),

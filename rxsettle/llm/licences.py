@@ -28,7 +28,7 @@ _LICENCE_FILE = r"(?i)^((un)?licen[sc]e|copying|copyright)([-_][\w.-]*|\.(md|rst
 _SENTENCE_END = r"\n|(?<=[.!?])\s"
 # A line without letters or digits: empty, or only the marks of a comment.
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
-# The comment that a source file opens with: one block, or the lines up to the first of another kind.
+# The comment that a source file opens with: one block, or all lines up to the first code.
 _BLOCK_HEADER = r"(?s)\A\s*(/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\")"
 _FIRST_CODE_LINE = r"(?m)^[ \t]*+(?!#|//|--|;|%)\S"
 
@@ -53,7 +53,7 @@ def scan_licences(
     """
     vectors = _template_vectors(files.sparkSession, templates)
     parts = F.filter(F.split(path_col, "/"), lambda part: ~part.isin("", "."))
-    is_licence_file = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(_LICENCE_FILE), F.lit(False))
+    is_licence_file = F.try_element_at(parts, F.lit(-1)).rlike(_LICENCE_FILE).eqNullSafe(True)
     stored = materialize(
         files.select(
             F.monotonically_increasing_id().alias("file"),
@@ -106,7 +106,9 @@ def _terms(text: Column) -> Column:
     words = F.regexp_extract_all(plain, F.lit(r"\d+\.\d+|\d+|\p{L}+"), 0)
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(
+            words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))
+        )
         return F.concat(words, F.array_compact(pairs))
 
     return let(words, with_pairs)
@@ -170,7 +172,7 @@ def _best_matches(files: DataFrame, vectors: DataFrame, min_cosine: float) -> Da
 
 
 def _inherited(files: DataFrame) -> DataFrame:
-    """For each ``directory`` at or below a licence file, the finding that is ``inherited`` there."""
+    """For each ``directory`` at or below a licence file, the finding ``inherited`` there."""
     placed = files.where("directory <> ''")
     licensed = placed.where("is_licence_file").groupBy(F.col("directory").alias("ancestor"))
     licensed = licensed.agg(F.min_by("own", F.struct(_preference(), "path")).alias("inherited"))

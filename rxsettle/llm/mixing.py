@@ -72,7 +72,7 @@ class FairMix:
             raise ValueError("max_passes must be at least 1, and budget must not be negative")
 
     def report(self, docs: DataFrame) -> DataFrame:
-        """Per row: its id, ``size``, ``source_size``, ``target``, ``taken`` words and ``copies``."""
+        """Per row: its id, ``size``, ``source_size``, ``target``, ``taken``, ``copies``."""
         sized, queue = self._schedule(docs)
         copies = queue.groupBy("serial").agg(F.count("*").alias("copies"))
         return sized.join(copies, "serial", "left").fillna(0, "copies").select(

@@ -100,7 +100,7 @@ def decode(
 
 
 def _broadcast_model(rows: DataFrame, model_file: str) -> Broadcast[bytes]:
-    """Read the model here, so that executors need not have the file and a faulty one fails early."""
+    """Read the model here, so executors need not have the file and a faulty one fails early."""
     ship_library(rows.sparkSession)
     model = Path(model_file).read_bytes()
     Vocabulary.check(model)

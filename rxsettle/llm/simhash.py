@@ -3,7 +3,7 @@
 Fingerprints that differ in at most ``k`` bits leave all but ``k`` of their blocks untouched. So
 they meet in a join on some choice of the other blocks, where their distance is verified (Manku,
 Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007). No link is ever lost: a
-bucket that is too full to join is cut again, by the same principle, on the bits that it leaves open.
+bucket that is too full to join is cut again, by the same principle, on the bits it leaves open.
 
 A text is read whole. Without words, or null, it has fingerprint zero and links like any other.
 """
@@ -36,7 +36,7 @@ _SHINGLES_AT_ONCE = 1 << 15
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
-    """The signed 64-bit SimHash of UTF-8 ``text``: each bit as most of its shingles' hashes have it.
+    """The signed 64-bit SimHash of UTF-8 ``text``: the majority of its shingles' hashes by bit.
 
     A to Z count as lower case, and a text of fewer than ``shingle_words`` words is one shingle.
     """
@@ -74,7 +74,7 @@ def drop_near_duplicates(
     shingle_words: int = 3,
     max_distance: int = 2,
 ) -> DataFrame:
-    """Filter ``docs`` down to the row with the smallest id of each component, once if it repeats."""
+    """Filter ``docs`` down to the row with the least id of each component, once if it repeats."""
     members = _members(docs, id_col, text_col, shingle_words, max_distance)
     verdicts, counts = materialize_counting(
         members.groupBy("key")
@@ -126,10 +126,10 @@ def _narrower_masks(max_distance: int) -> Column:
     """The ``open`` bits dealt to blocks in turn, and each way to leave ``max_distance`` open."""
     block_count = max_distance + FIXED_BLOCKS
     bits = "filter(transform(sequence(0, 63), n -> shiftleft(1L, n)), bit -> open & bit <> 0)"
-    blocks = F.expr(
-        f"""transform(array({bits}), bits -> transform(sequence(0, {block_count - 1}), block ->
-            aggregate(filter(bits, (bit, n) -> n % {block_count} = block), 0L, (a, b) -> a | b)))[0]"""
-    )
+    dealt = f"aggregate(filter(bits, (bit, n) -> n % {block_count} = block), 0L, (a, b) -> a | b)"
+    each_block = f"transform(sequence(0, {block_count - 1}), block -> {dealt})"
+    blocks = F.expr(f"transform(array({bits}), bits -> {each_block})[0]")
+    # Every fingerprint starts with all bits open, so that case is worked out once.
     whole = [sum(1 << n for n in range(block, 64, block_count)) for block in range(block_count)]
     whole = F.lit(np.array(whole, np.uint64).view(np.int64))
 

@@ -81,7 +81,7 @@ class SpotSigs:
     def compare(self, docs: DataFrame, text_col: str, *other_cols: str) -> DataFrame:
         """Compare one text of each row with others beside it, such as its earlier versions.
 
-        Adds, or replaces, ``<column>_signatures`` for all, and ``<column>_likeness`` for the others.
+        Adds, or replaces, ``<column>_signatures`` for all and ``<column>_likeness`` for the others.
         """
         sets = {name: f"{name}_signatures" for name in (text_col, *other_cols)}
         signed = docs.withColumns({sets[name]: self.signatures(F.col(name)) for name in sets})
@@ -153,7 +153,8 @@ def _bucket_entries(sets: DataFrame, threshold: float) -> DataFrame:
     postings = sets.select("node", F.explode("signatures").alias("signature"))
     repeated = postings.groupBy("signature").count().where("count > 1")
     ranked = attach(postings, repeated, ["signature"], ["node"]).groupBy("node")
-    ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ranked"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "signature")))
+    ranked = ranked.agg(rarest_first.alias("ranked"))
 
     size, loose = F.size("ranked"), threshold - _SLACK
     partition = F.floor(F.log(size) / -math.log(loose))
@@ -181,7 +182,9 @@ def _pairs_across_classes(entries: DataFrame) -> DataFrame:
         F.count("*").alias("classes"),
     )
     mixed = attach(entries, buckets.where("classes > 1"), ["bucket"], ["node"], "inner")
-    members = mixed.selectExpr("bucket", "pmod(xxhash64(node), parts) AS part", "node AS b", "label")
+    members = mixed.selectExpr(
+        "bucket", "pmod(xxhash64(node), parts) AS part", "node AS b", "label"
+    )
     probes = mixed.where("label <> largest").selectExpr(
         "bucket", "explode(sequence(0L, parts - 1)) AS part", "node AS a", "label AS own"
     )
@@ -193,4 +196,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     for end, other in ("ab", "ba"):
         named = sets.selectExpr(f"node AS {end}", f"signatures AS of_{end}")
         pairs = salted_lookup(pairs, named, [end], [other], "inner")
-    return pairs.where(jaccard(F.col("of_a"), F.col("of_b"), threshold) >= threshold).select("a", "b")
+    likeness = jaccard(F.col("of_a"), F.col("of_b"), threshold)
+    return pairs.where(likeness >= threshold).select("a", "b")

@@ -7,7 +7,7 @@ EXACT_DUPLICATE_GROUPS = r"""
         FROM documents
     )
     SELECT doc_id,
-           first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY size DESC, doc_id) AS keep_id,
+           first(doc_id) OVER (PARTITION BY text_sha256 ORDER BY size DESC, doc_id) AS keep_id,
            count(*) OVER (PARTITION BY text_sha256) AS group_size,
            doc_id = keep_id AS kept,
            text_sha256

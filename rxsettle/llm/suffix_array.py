@@ -28,7 +28,7 @@ def repeat_spread(tokens: np.ndarray, pages: np.ndarray, run: int) -> np.ndarray
     """For each token, the most pages that share a substring of ``run`` or more tokens around it.
 
     ``pages`` give each token's page and do not decrease. The suffixes that start with the same
-    ``run`` tokens are neighbours in the suffix array, and longer repeats consist of such substrings.
+    ``run`` tokens are neighbours in the suffix array, and longer repeats consist of such runs.
     """
     order, ranks = suffix_array(tokens, run)
     page_ends = np.searchsorted(pages, np.arange(pages.max(initial=0) + 1), "right")

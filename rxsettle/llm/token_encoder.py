@@ -84,7 +84,8 @@ class WordEncoder(TextEncoder):
 
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
-        self._added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self._added = [token.content for token in added.values()]
         self._words = pa.array([], pa.large_string())
         self._word_ids = pa.array([], pa.large_binary())
 

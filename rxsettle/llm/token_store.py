@@ -129,7 +129,7 @@ class TokenStore:
         return self._shard_starts[-1]
 
     def read(self) -> DataFrame:
-        """All documents. Filters on ``doc_id`` skip pages, and dropping ``ids`` skips the tokens."""
+        """All documents. Filters on ``doc_id`` skip pages, and dropping ``ids`` skips tokens."""
         return self._rows(F.lit(True))
 
     def read_span(self, start: int, stop: int) -> DataFrame:

@@ -91,7 +91,7 @@ class ToxicityModel:
         training: Training = Training(),
         text_col: str = "text",
     ) -> ToxicityModel:
-        """Learn from confirmed ``toxic`` texts and ``unlabelled`` ones, of which ``prior`` are toxic.
+        """Learn from ``toxic`` texts and ``unlabelled`` ones, of which a share ``prior`` is toxic.
 
         Repeated texts count once in the samples. If either table is empty, or nothing sets the
         examples apart, every text scores ``prior``.
@@ -146,9 +146,8 @@ def minimise_risk(
     size, parameters = len(start), np.append(start, np.log(prior / (1 - prior)))
     momentum, energy = np.zeros((2, size + 1))
     for step in range(1, training.steps + 1):
-        on_toxic, on_others = (
-            _sigmoid(texts.margins(parameters[:-1], parameters[-1])) for texts in (toxic, unlabelled)
-        )
+        on_toxic = _sigmoid(toxic.margins(parameters[:-1], parameters[-1]))
+        on_others = _sigmoid(unlabelled.margins(parameters[:-1], parameters[-1]))
         toxic_slope = prior * toxic.gradient(on_toxic * (1 - on_toxic), size)
         gradient = -toxic_slope
         if on_others.mean() - prior * on_toxic.mean() > 0:
@@ -232,7 +231,7 @@ def _collect_features(texts: DataFrame, vocabulary: np.ndarray) -> Features:
 
 
 def _features(texts: pa.Array, vocabulary: np.ndarray) -> Features:
-    """A feature's value is the logarithm of its rate, taken as if the text were 100 words longer."""
+    """A feature's value is the logarithm of its rate, as if the text had 100 more words."""
     words = Words.of(texts)
     _, numbers, features, counts = _occurrences(words, vocabulary)
     values = np.log1p(300 * counts / (np.diff(words.offsets)[numbers] + 100))

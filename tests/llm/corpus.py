@@ -13,8 +13,8 @@ from tests.builders import frame
 DOCS = "doc_id long, text string"
 # The names of columns that operators make for themselves.
 CLASHING_NAMES = """
-    row key hash word cells precedence fingerprint score size serial end count label ids shard offset
-    id spans host blocks node signatures file licence directory _salt _digest _block
+    row key hash word cells precedence fingerprint score size serial end count label ids shard
+    offset id spans host blocks node signatures file licence directory _salt _digest _block
 """.split()
 ODD_TEXTS = [
     None,

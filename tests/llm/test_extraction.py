@@ -40,11 +40,15 @@ def marked(texts: list[str]) -> str:
 def test_repeats_agree_with_brute_force(streams, run):
     tokens = np.array([token for stream in streams for token in stream], int)
     order, _ = suffix_array(tokens, run)
-    assert order.tolist() == sorted(range(len(tokens)), key=lambda at: tokens[at : at + run].tolist())
+    assert order.tolist() == sorted(
+        range(len(tokens)), key=lambda at: tokens[at : at + run].tolist()
+    )
 
     windows = [[stream[at : at + run] for at in range(len(stream) - run + 1)] for stream in streams]
     expected = [
-        max([1, *(sum(w in other for other in windows) for w in own[max(at - run + 1, 0) : at + 1])])
+        max(
+            [1, *(sum(w in other for other in windows) for w in own[max(at - run + 1, 0) : at + 1])]
+        )
         for stream, own in zip(streams, windows)
         for at in range(len(stream))
     ]
@@ -99,6 +103,13 @@ def test_the_markup_decides_on_a_host_with_one_page(spark):
     assert extract(spark, [page]) == ["A & B Oneword, two Words next line Linked Item 1 Item 2"]
 
 
+def test_an_article_without_paragraphs_is_told_from_its_neighbours(spark):
+    page = f"""<div id="header"><h1>Site</h1></div><table><tr><td class=l>{prose(1, 9)}
+        <td class=m><h1>Title</h1>{prose(2)}<br><br>{prose(3)}
+        <td><article>Teaser</article></table>"""
+    assert extract(spark, [page]) == [f"Title {prose(2)} {prose(3)}"]
+
+
 def test_odd_pages_have_their_defined_result(spark):
     long_text = prose(0, 100_000)
     rows = [
@@ -119,7 +130,9 @@ def test_odd_pages_have_their_defined_result(spark):
 
 
 @EXAMPLES
-@given(st.lists(st.sampled_from([*"<>/!&#;='[]- x9", "<p>", "</p>", "<svg>", "<![", "<nav>", "<h1>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/!&#;='[]- x9", "<p>", "</p>", "<svg>", "<![", "<nav>", "<h1>"]))
+)
 def test_no_markup_breaks_the_parser(fragments):
     assert all(block.text == block.text.strip() != "" for block in parse_blocks("".join(fragments)))
 

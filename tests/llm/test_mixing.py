@@ -45,7 +45,9 @@ def test_the_mix_is_that_of_one_queue_served_in_order(spark, configured, without
     rng, weights = random.Random(0), {"a": 3, "b": 1}
     sizes = {name: [rng.randint(1, 30) for _ in range(60)] for name in weights}
     docs, mix = sourced(spark, **sizes), FairMix(fixed_weights(weights), budget=2000, seed=7)
-    draws = [F.shiftrightunsigned(F.xxhash64(F.lit(7), F.lit(n).cast("long"), "key"), 1) for n in (0, 1)]
+    draws = [
+        F.shiftrightunsigned(F.xxhash64(F.lit(7), F.lit(n).cast("long"), "key"), 1) for n in (0, 1)
+    ]
     rows = docs.select("*", mix._key()).select("*", F.array(*draws).alias("draws")).collect()
 
     queue = []
@@ -57,7 +59,9 @@ def test_the_mix_is_that_of_one_queue_served_in_order(spark, configured, without
         finishes = (sent / target for sent in accumulate(words))
         queue += zip(finishes, words, (row.doc_id for row in order))
     queue.sort()
-    served = [item for item, end in zip(queue, accumulate(item[1] for item in queue)) if end <= 2000]
+    served = [
+        item for item, end in zip(queue, accumulate(item[1] for item in queue)) if end <= 2000
+    ]
 
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     mixed = [row.doc_id for row in mix.apply(docs.repartition(5)).collect()]

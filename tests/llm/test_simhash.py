@@ -62,11 +62,15 @@ def test_overfull_buckets_lose_no_pair(spark, max_distance):
 
 def test_one_row_of_each_component_stays(spark, without_broadcasts):
     text = prose(1)
-    rows = [(5, text), (3, text.upper()), (3, text.upper()), (None, text), (None, "alone"), (5, "x")]
+    rows = [
+        (5, text), (3, text.upper()), (3, text.upper()), (None, text), (None, "alone"), (5, "x")
+    ]
     docs = with_clashes(frame(spark, DOCS, [*rows, (7, None), (8, " ")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert values(kept, "doc_id", "text") == [(None, "alone"), (3, text.upper()), (5, "x"), (7, None)]
+    assert values(kept, "doc_id", "text") == [
+        (None, "alone"), (3, text.upper()), (5, "x"), (7, None)
+    ]
 
 
 def test_repeated_rows_and_null_ids_are_each_reported(spark):

@@ -30,8 +30,12 @@ def plain_jaccard(left: set, right: set) -> float:
 
 def test_menus_and_punctuation_do_not_change_a_fingerprint(spark):
     story = "The rally was called off after a heavy storm hit town"
-    texts = [story, f"Home | News | Sport\n{story.upper()}! Login | Help", story.replace("heavy", "x")]
-    plain, framed, edited = (set(row[1]) for row in SpotSigs().fingerprints(documents(spark, texts)).collect())
+    texts = [
+        story, f"Home | News | Sport\n{story.upper()}! Login | Help", story.replace("heavy", "x")
+    ]
+    plain, framed, edited = (
+        set(row[1]) for row in SpotSigs().fingerprints(documents(spark, texts)).collect()
+    )
     assert len(plain) == 3 and plain == framed and len(plain & edited) == 2
 
 

@@ -88,7 +88,8 @@ def test_the_layout_allows_selective_reads(
 
 
 def test_null_and_repeated_ids_are_all_written(spark, tmp_path, tokenizer_dir):
-    docs, file = frame(spark, DOCS, [(4, "a"), (None, "b c"), (4, "a")]), tokenizer_dir / WORD_TOKENIZER
+    docs = frame(spark, DOCS, [(4, "a"), (None, "b c"), (4, "a")])
+    file = tokenizer_dir / WORD_TOKENIZER
     store = TokenStore(spark, str(tmp_path / "store")).write(docs, str(file), 1)
     assert values(store.read(), "start", "doc_id") == [(0, None), (3, 4), (5, 4)]
     with pytest.raises(FileExistsError):

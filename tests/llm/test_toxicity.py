@@ -70,7 +70,9 @@ def test_held_out_labels_are_predicted(spark, data_dir):
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, data_dir):
-    docs, labels = (read_table(spark, str(data_dir / "sf0.01"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_table(spark, str(data_dir / "sf0.01"), name) for name in ("documents", "labels")
+    )
     falsified = F.expr("IF(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic)")
     honest = toxicity_model(docs, labels)
     misled = toxicity_model(docs.repartition(3), labels.withColumn("toxic", falsified))
