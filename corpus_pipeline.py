@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mix and encode.
 
 Each stage takes the session, what the stage before it kept, and the folder of tables. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names and nulls. Texts of any length
+are read whole, a null text counts as an empty one, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -25,23 +26,30 @@ from rxsettle.storage import Storage
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop what scores 0.7 or more, by a model learned from ``docs`` and the table ``labels``.
+
+    Null labels are ignored. Without toxic examples nothing is dropped. Repeated rows fare alike.
+    """
     return toxicity_model(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of texts equal but for white space, keep the longest, then the least id, and that once."""
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of fingerprints linked at two bits, keep the least id, and that once."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A document comes as often as the mix takes it: up to three times, or not at all."""
+    """Repeat each row as often as the mix takes it: up to three times, and never if it is blank."""
     return SOURCE_MIX.apply(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Give every row its sampled piece ids and decode them again. Repeats get the same ids."""
     return encode_sampled(docs, tokenizer_file(PIECE_MODEL))
 
 
