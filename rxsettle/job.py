@@ -125,7 +125,7 @@ class Job(ABC):
 
     @property
     def _open_mark(self) -> str:
-        """Exists from before the plan until after the receipt, so finished runs are never listed."""
+        """Exists from before the plan until after the receipt, so finished runs go unlisted."""
         return self.workspace.path("runs", self.name, "open", self.label)
 
     def _store_plan(self, selected: DataFrame) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsettle.functions.dates import business_instant
@@ -62,7 +62,8 @@ def breaches(rows: DataFrame, layout: Layout, keys: Sequence[str]) -> DataFrame:
     checks = _checks(rows, layout)
     verdicts = ", ".join(f"'{column}', '{rule}', {breach}" for column, rule, breach in checks)
     stacked = f"stack({len(checks)}, {verdicts}) AS (field_name, rule, _broken)"
-    return rows.where(~fits(rows, layout)).selectExpr(*keys, stacked).where("_broken").drop("_broken")
+    faulty = rows.where(~fits(rows, layout))
+    return faulty.selectExpr(*keys, stacked).where("_broken").drop("_broken")
 
 
 def violations(rows: DataFrame, layout: Layout, file_keys: Sequence[str]) -> DataFrame:

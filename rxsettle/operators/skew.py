@@ -63,7 +63,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
 def split_hot_timelines(
     rows: DataFrame, keys: Sequence[str], value: Column
 ) -> tuple[DataFrame, DataFrame, list[float]]:
-    """``split_hot_keys``, and from the same sample the ``even_bounds`` of the hot keys' ``value``."""
+    """``split_hot_keys``, and from its sample the ``even_bounds`` of the hot keys' ``value``."""
     with cached(rows.select(*keys, value.alias("_value")).sample(SAMPLE_FRACTION, 0)) as sample:
         hot = hot_keys(_sizes(sample, keys), keys)
         is_hot = has_key_among(hot, keys)

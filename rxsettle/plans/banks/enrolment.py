@@ -49,6 +49,7 @@ FORM_FIELDS = {
 
 def decided_forms(tables: Tables) -> DataFrame:
     """Each organization's newest form that was approved or ``withdrawn``, as a struct ``form``."""
+    fields = ", ".join(f"{given} AS {name}" for name, given in FORM_FIELDS.items())
     forms = (
         tables["enrolments"]
         .where("enrolment_stus IN ('APPROVED', 'WITHDRAWN')")
@@ -59,7 +60,7 @@ def decided_forms(tables: Tables) -> DataFrame:
             "submitted_ts",
             "enrolment_id",
             "enrolment_stus = 'WITHDRAWN' AS withdrawn",
-            f"struct({', '.join(f'{given} AS {name}' for name, given in FORM_FIELDS.items())}) AS form",
+            f"struct({fields}) AS form",
         )
     )
     return latest_by(forms, ORGANIZATION, ["submitted_ts", "enrolment_id"])
@@ -78,7 +79,9 @@ class EnrolmentRefresh(BankRefresh):
         def plain(column: str) -> str:
             return f"upper(trim(coalesce(string({column}), '')))"
 
-        differences = {name: F.expr(f"{plain(name)} <> {plain(f'form.{name}')}") for name in FORM_FIELDS}
+        differences = {
+            name: F.expr(f"{plain(name)} <> {plain(f'form.{name}')}") for name in FORM_FIELDS
+        }
         has_record = F.expr(f"bank_file_dtl_id IS NOT NULL AND NOT ({IS_REMOVAL})")
         actions = {
             "removed": F.col("withdrawn"),

@@ -102,7 +102,7 @@ class BankRefresh(Job):
         )
 
     def change_time(self) -> Column:
-        """Now, but after all that the last extract covered, so that the next one sends the change."""
+        """Now, but after all that the last extract covered, so that the next sends the change."""
         return F.greatest(self.run.now, extract_mark(self.tables) + F.expr("INTERVAL 1 SECOND"))
 
     def deliver(self) -> Summary:

@@ -32,6 +32,9 @@ NCPDP_WIDTH = 7
 # The transaction code of a first notice, by claim type.
 NOTICE_TRANSACTIONS = {"O": "001", "A": "002", "D": "003"}
 
+_INPUTS = """
+    internal_claim_num src_claim_type_cd srvc_npi_num ndc_cd srvc_dt quantity_dispensed
+""".split()
 _DETAILS = ["mfr_id", "wac_amt", "mfp_amt", "sdra_amt", "payee_id", "pymt_pref"]
 
 
@@ -66,8 +69,7 @@ class Adjudication(Job):
 
     def select(self) -> DataFrame:
         tables = self.tables
-        inputs = "internal_claim_num src_claim_type_cd srvc_npi_num ndc_cd srvc_dt quantity_dispensed"
-        claims = materialize(tables.claims_at(Location.NEW).select(*CLAIM_KEY, *inputs.split()))
+        claims = materialize(tables.claims_at(Location.NEW).select(*CLAIM_KEY, *_INPUTS))
         claims = claims.withColumn("org_id", F.col("srvc_npi_num").cast("string"))
         sizes = estimated_sizes(claims, ["org_id"])
         priced = with_negotiated_price(tables, with_list_price(tables, claims))
@@ -114,7 +116,8 @@ class Adjudication(Job):
         """What a claim's details held besides stays."""
         details, decided = self.workspace.table("claim_details"), [*_DETAILS, "mfr_name", "org_id"]
         others = details.read_for_update().drop(*decided)
-        details.upsert(self.plan.select(*CLAIM_KEY, *decided).join(others, CLAIM_KEY, "left"), self.label)
+        updated = self.plan.select(*CLAIM_KEY, *decided).join(others, CLAIM_KEY, "left")
+        details.upsert(updated, self.label)
 
 
 @repeatable
@@ -135,7 +138,7 @@ def claim_intake_job(
 def new_claim_adjudication(
     spark: SparkSession, source: Source, output: str | None = None, run: Run = DEFAULT_RUN
 ) -> DataFrame:
-    """Take in landed files, then pass every new claim on to its notice or suspend it with a reason."""
+    """Take in landed files, then pass every new claim on to its notice, or suspend it."""
     workspace = Workspace(spark, source, output)
     ClaimIntake(workspace, run).execute()
     job = Adjudication(workspace, run)

@@ -123,12 +123,13 @@ FROM (
                    ELSE '023' END AS claim_msg_cd,
            IF(claim_msg_cd = '001', '011', '190') AS curr_loctn_cd
     FROM (
-        SELECT received_id, received_dt, drug AS drug_id, {mapped("mfr", "maker", "code")} AS mfr_id,
+        SELECT received_id, received_dt, drug AS drug_id,
+               {mapped("mfr", "maker", "code")} AS mfr_id,
                ndc_unit_amt AS wac_amt, mfp_per_unit AS mfp_amt,
                round((wac_amt::DECIMAL(20,6) - mfp_amt) * quantity_dispensed, 2) AS sdra_amt,
                payeeid AS payee_id, preference AS pymt_pref,
-               CASE src_claim_type_cd WHEN 'O' THEN '001' WHEN 'A' THEN '002' WHEN 'D' THEN '003' END
-                   AS mrn_txn_cd
+               CASE src_claim_type_cd WHEN 'O' THEN '001' WHEN 'A' THEN '002' WHEN 'D' THEN '003'
+               END AS mrn_txn_cd
         FROM made
     )
 )

@@ -26,12 +26,13 @@ def claim_progress(spark: SparkSession, source: Source, output: str | None = Non
     plans = f"runs/{ResultJob.name}/started/*/plan"
     results = workspace.read_files(plans, "received_id bigint, is_sent boolean")
     message = F.col("claim_msg_cd")
+    is_notice = message.isin(Message.REPLY_AWAITED, Message.NO_REPLY_NEEDED)
     sent = (
         moves.select("received_id", "claim_msg_cd")
         .unionByName(results, allowMissingColumns=True)
         .groupBy("received_id")
         .agg(
-            F.count_if(message.isin(Message.REPLY_AWAITED, Message.NO_REPLY_NEEDED)).alias("notices"),
+            F.count_if(is_notice).alias("notices"),
             F.count_if(message == Message.PAYMENT_REQUESTED).alias("payments"),
             F.count_if("is_sent").alias("results"),
         )
@@ -43,7 +44,7 @@ def claim_progress(spark: SparkSession, source: Source, output: str | None = Non
 def landed_file_status(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """What became of each claim and price file, and how many of its rows are stored now.
 
-    ``status`` is that of its last delivery, and ``completed_ts`` the time of the run that loaded it.
+    ``status`` is that of its last delivery, and ``completed_ts`` tells when it loaded.
     """
     workspace = Workspace(spark, source, output)
     ingest, prices = ClaimIngest(workspace), PriceLoad(workspace)
@@ -60,5 +61,5 @@ def _files(feed: str, ledger: FileLedger, rows: DataFrame) -> DataFrame:
     stored = rows.groupBy("file_name").agg(
         F.count("*").alias("rows_stored"), F.min("received_id").alias("least_received_id")
     )
-    described = files.select("file_name", "status", "completed_ts").join(stored, "file_name", "left")
-    return described.fillna(0, "rows_stored").select(F.lit(feed).alias("feed"), "*")
+    files = files.select("file_name", "status", "completed_ts").join(stored, "file_name", "left")
+    return files.fillna(0, "rows_stored").select(F.lit(feed).alias("feed"), "*")

@@ -39,7 +39,9 @@ def agreed_latest_replies(
     return latest_in_both(_replies(tables, columns, at), CLAIM_KEY, *REPLY_ORDER)
 
 
-def newest_replies(tables: Tables, columns: Sequence[str] = (), at: Sequence[str] = ()) -> DataFrame:
+def newest_replies(
+    tables: Tables, columns: Sequence[str] = (), at: Sequence[str] = ()
+) -> DataFrame:
     """One reply per claim, by date and then id, flagged if ``agreed_latest_replies`` lacks it."""
     newest = latest_by(
         _replies(tables, columns, at),

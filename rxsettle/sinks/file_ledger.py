@@ -37,8 +37,9 @@ class FileLedger:
             return files
         known = self.table.read()
         completed = known.where(F.col("status") == COMPLETED)
+        completed = completed.selectExpr("file_name", "row_digest AS loaded")
         return (
-            files.join(completed.selectExpr("file_name", "row_digest AS loaded"), "file_name", "left")
+            files.join(completed, "file_name", "left")
             .where("row_digest IS DISTINCT FROM loaded")
             .withColumn("status", F.when(F.isnull("loaded"), F.col("status")).otherwise(CHANGED))
             .join(known, ["file_name", "status", "row_digest"], "left_anti")

@@ -46,7 +46,8 @@ class LoadFolder:
     def live(self) -> list[Load]:
         """The loads that make up the table, in order."""
         generation = self._generation()
-        carried = generation and self.storage.read_json(f"{self.path}/{generation}{_CARRIED}")["loads"]
+        record = f"{self.path}/{generation}{_CARRIED}"
+        carried = self.storage.read_json(record)["loads"] if generation else []
         loads = [*map(Load.at, carried), *self._listed(generation)]
         return loads[max((n for n, load in enumerate(loads) if load.kind == REPLACE), default=0) :]
 
@@ -80,7 +81,8 @@ class LoadFolder:
         def write(draft: str) -> None:
             for number, (kind, write_load) in enumerate(merged.items(), recent[-1].number + 1):
                 write_load(f"{draft}/{number:08d}-{kind}-{_MERGED}")
-            self.storage.write_json({"loads": [load.path for load in carried]}, f"{draft}/{_CARRIED}")
+            record = {"loads": [load.path for load in carried]}
+            self.storage.write_json(record, f"{draft}/{_CARRIED}")
 
         self._publish(f"generation-{self._generation_count() + 1}", write, recent)
 

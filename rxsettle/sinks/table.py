@@ -89,7 +89,7 @@ class Table:
         self._add(APPEND, rows, label)
 
     def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the whole table, whatever the label. If the write fails, the old rows stay."""
+        """Make ``rows`` the whole table, whatever the label. If that fails, the old rows stay."""
         if self.origin:
             raise ValueError(f"{self.path} follows its origin and cannot be replaced")
         self._add(REPLACE, rows, label)

@@ -43,12 +43,13 @@ class Storage:
         return [basename(path) for path in self.matching(f"{folder}/*")]
 
     def count_numbered(self, prefix: str) -> int:
-        """How many of ``<prefix>1``, ``<prefix>2``, ... exist, found by bisection, not by listing."""
+        """How many of ``<prefix>1``, ``<prefix>2``, ... exist, found without a listing."""
         beyond = 1
         while self.exists(f"{prefix}{beyond}"):
             beyond *= 2
         unknown = range(beyond // 2 + 1, beyond)
-        return beyond // 2 + bisect_left(unknown, True, key=lambda n: not self.exists(f"{prefix}{n}"))
+        more = bisect_left(unknown, True, key=lambda number: not self.exists(f"{prefix}{number}"))
+        return beyond // 2 + more
 
     def rename(self, source: str, target: str) -> None:
         destination = self._path(target)

@@ -23,11 +23,12 @@ from rxsettle.streaming.runner import run_stream, stream_table, upsert_aggregate
 from rxsettle.workspace import Workspace
 
 _KEY = "received_id bigint, received_dt date"
-_EVENTS = f"{_KEY}, insert_ts timestamp_ntz, noticed boolean, replies bigint, day bigint, week bigint"
+_EVENTS = f"""
+    {_KEY}, insert_ts timestamp_ntz, noticed boolean, replies bigint, day bigint, week bigint
+"""
 _MATCHES = f"{_KEY}, notice_ts timestamp_ntz, reply_count bigint, first_reply_ts timestamp_ntz"
 _RESOLUTIONS = "dedupe_id string, received_id bigint, event_ts timestamp_ntz, bucket int"
 _BUCKETS = 64
-_SOURCE_AND_DAY = len("40-2026182")
 
 
 def stream_claim_location(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -76,7 +77,8 @@ def stream_resolution_dedupe(
     """
     workspace = Workspace(spark, source, output)
     outbox = workspace.table("resolution_events", _RESOLUTIONS, partition_by=["bucket"])
-    bucket = F.expr(f"int(pmod(xxhash64(left(dedupe_id, {_SOURCE_AND_DAY})), {_BUCKETS})) AS bucket")
+    source_and_day = F.substring("dedupe_id", 1, len("40-2026182"))
+    bucket = F.pmod(F.xxhash64(source_and_day), _BUCKETS).cast("int").alias("bucket")
 
     def emit(batch: DataFrame, label: str) -> None:
         raised = materialize(batch.groupBy(*CLAIM_KEY).agg(F.min("insert_ts").alias("event_ts")))

@@ -88,7 +88,9 @@ def test_decided_forms_change_bank_records(spark, tables, output):
         ("D", "c", "A-c"),
         ("U", "centre", "new"),
     ]
-    assert set(values(enrolment_bank_refresh(spark, source, output), "refresh_action")) == {"unchanged"}
+    assert set(values(enrolment_bank_refresh(spark, source, output), "refresh_action")) == {
+        "unchanged"
+    }
 
 
 def test_the_refresh_follows_the_directory_and_the_extract_sends_its_changes(spark, tables, output):

@@ -32,7 +32,9 @@ from tests.builders import DAY, NEXT_RUN, all_values, claim, file_rows, record,
 
 
 def list_price(amount: int, pack: str = "00000000001") -> dict:
-    return {"ndc_cd": pack, "ndc_rec_cd": "Q01", "ndc_price_dt": DAY, "ndc_unit_amt": Decimal(amount)}
+    return {
+        "ndc_cd": pack, "ndc_rec_cd": "Q01", "ndc_price_dt": DAY, "ndc_unit_amt": Decimal(amount)
+    }
 
 
 def arrivals(n: int) -> dict[str, list[dict]]:
@@ -115,7 +117,9 @@ def test_a_corrected_file_loads_once_and_a_completed_one_never_again(spark, tmp_
     faulty = text_file("price", "1.psv", "header", build.price_line(mfp_per_unit="1,5"))
     codes = build.code_rows({"data_source": {"HUB": "4", "NEW": "6"}})
     first = build.write_tables(tmp_path / "1", claim_landing=landed, landed_lines=faulty)
-    second = build.write_tables(tmp_path / "2", claim_landing=landed, landed_lines=sound, ref_codes=codes)
+    second = build.write_tables(
+        tmp_path / "2", claim_landing=landed, landed_lines=sound, ref_codes=codes
+    )
     for day, source in enumerate([first, first, second, second]):
         before = sorted(output.glob("tables/*/*"))
         for job in (claim_file_ingest, price_file_load):
@@ -149,7 +153,9 @@ def test_landed_records_become_claims_that_other_jobs_see(spark, tables, output)
 def test_new_claims_go_on_to_their_notice_or_are_suspended(spark, tables, output):
     flaws = {1: {}, 2: {"ndc_cd": "unlisted"}, 3: {"srvc_dt": None}, 4: {"srvc_npi_num": 1}}
     source = tables(
-        claims=[claim(n, "005", drug_id=None, src_claim_type_cd="D", **f) for n, f in flaws.items()],
+        claims=[
+            claim(n, "005", drug_id=None, src_claim_type_cd="D", **f) for n, f in flaws.items()
+        ],
         claim_details=[build.details(1, mfr_id="23", sort_key=5), build.details(3)],
         ndc_prices=[list_price(4)],
         landed_lines=text_file("price", "a.psv", "header", build.price_line()),
@@ -168,6 +174,8 @@ def test_new_claims_go_on_to_their_notice_or_are_suspended(spark, tables, output
 
     workspace = Workspace(spark, source, output)
     notices = first_notice_rows(spark, workspace)
-    assert values(notices, "mfr_id", "drug_id", "transaction_cd", "sdra_amt") == [("7", "D1", "003", 75)]
+    assert values(notices, "mfr_id", "drug_id", "transaction_cd", "sdra_amt") == [
+        ("7", "D1", "003", 75)
+    ]
     assert values(workspace["claim_details"], "sort_key") == [None, None, 1, 5]
     assert values(workspace["claim_history"], "claim_msg_cd") == ["001", "021", "022", "023"]

@@ -105,5 +105,7 @@ def test_a_large_group_of_repeats_is_spread_over_tasks(spark, configured):
 
 def test_slots_are_even_where_values_clump(spark):
     clumped = spark.range(1_000_000).selectExpr("IF(id % 10 = 0, id * 1000000, id) AS v")
-    slotted = with_slots(clumped, "slot", F.col("v"), even_bounds(clumped.sample(0.002, 0), F.col("v")))
+    slotted = with_slots(
+        clumped, "slot", F.col("v"), even_bounds(clumped.sample(0.002, 0), F.col("v"))
+    )
     assert largest_share(slotted, F.col("slot")) < 0.06

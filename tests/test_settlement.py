@@ -197,7 +197,9 @@ def test_partners_get_their_headers_and_types_and_no_line_that_breaks_them(spark
     rows["claim_replies"][1]["mra_rfnd_ts"] = build.NOON
     source = tables(**rows)
     profile = all_values(partner_layout_export(spark, source, output))
-    assert Counter(row[0] for row in profile) == {"notice": 50, "result": 50, "payment": 8, "bank": 30}
+    assert Counter(row[0] for row in profile) == {
+        "notice": 50, "result": 50, "payment": 8, "bank": 30
+    }
     assert {
         ("notice", "INTERNALCLAIMNUM", 1, "string", 4, 4, 3),
         ("notice", "FILLNUM", 8, "tinyint", 4, 2, 1),

@@ -123,7 +123,8 @@ def test_streamed_ids_keep_step_with_row_numbers_that_skip(spark, tables):
 def test_the_rest_of_a_file_that_was_cut_is_quarantined(spark, tables, output):
     for rows in ([1, 2], [3, 4], [1, 2]):
         source = tables(claim_landing=[build.record(n) for n in rows])
-        workspace, records = Workspace(spark, source, output), stream_table(spark, source, "claim_landing")
+        workspace = Workspace(spark, source, output)
+        records = stream_table(spark, source, "claim_landing")
         ingested = until_it_succeeds(lambda: ingest_claim_stream(workspace, records))
     assert values(ingested, "row_no") == [1, 2]
     refused = file_rows(output, "quarantine/claim_ingest/refused/*")
@@ -163,11 +164,15 @@ def spoil(output, pattern: str) -> None:
 
 def test_a_batch_of_replies_reads_only_the_weeks_around_it(spark, tables, tmp_path):
     output, long_ago = tmp_path / "reliable", build.NOON - timedelta(days=60)
-    stream_notice_reply_match(spark, tables(claim_history=[build.move(1, "051", "020", long_ago)]), output)
+    stream_notice_reply_match(
+        spark, tables(claim_history=[build.move(1, "051", "020", long_ago)]), output
+    )
     spoil(output, "notice_reply_events/*/week=*")
     stream_notice_reply_match(spark, tables(claim_history=[build.move(1, "051", "020")]), output)
     times = [build.NOON + timedelta(days=14, seconds=late) for late in (0, 1)]
-    source = tables(claim_replies=[build.reply(n, 1, insert_ts=time) for n, time in enumerate(times)])
+    source = tables(
+        claim_replies=[build.reply(n, 1, insert_ts=time) for n, time in enumerate(times)]
+    )
     matched = stream_notice_reply_match(spark, source, output)
     assert values(matched, "notice_ts", "reply_count", "status") == [
         (long_ago, 0, "overdue"),

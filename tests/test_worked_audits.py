@@ -131,8 +131,12 @@ def test_one_history_read_five_ways(spark, tables):
     source = tables(claims=[claim(1, "020"), claim(2, "011"), claim(3, "020")], claim_history=moves)
     one_pm, twenty_past = NOON + 60 * MINUTE, NOON + 20 * MINUTE
 
-    assert all_values(history.location_transitions(spark, source)) == [("011", "020", 2, 2, 2400, 3600)]
-    assert all_values(history.claim_retry_bursts(spark, source)) == [(1, DAY, "001", NOON, twenty_past, 3)]
+    assert all_values(history.location_transitions(spark, source)) == [
+        ("011", "020", 2, 2, 2400, 3600)
+    ]
+    assert all_values(history.claim_retry_bursts(spark, source)) == [
+        (1, DAY, "001", NOON, twenty_past, 3)
+    ]
     assert all_values(history.claim_state_drift(spark, source)) == [
         (2, "011", "020", twenty_past, "differs"),
         (3, "020", None, None, "no_history"),

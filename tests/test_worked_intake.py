@@ -14,7 +14,7 @@ from rxsettle.plans.payments.feedback import feedback_rejects
 from rxsettle.plans.prices.negotiated import price_file_changes, price_file_faults
 from rxsettle.streaming.intake import stream_message_decode
 from tests import builders as build
-from tests.builders import CLAIM_FILE, FEEDBACK_FILE, all_values, price_line, record, text_file, values
+from tests.builders import CLAIM_FILE, all_values, price_line, record, text_file, values
 
 
 def test_a_restarted_ingest_accounts_for_each_record_once(spark, tables):
@@ -90,7 +90,9 @@ def test_a_resent_record_names_the_first_claim_with_its_number(spark, tables):
         claims=[build.claim(n, "020", claim_control_num=number) for n, number in numbers.items()],
         claim_landing=[record(1, "f"), record(2, "f"), record(3, "f", clm_cntl_num=" ")],
     )
-    assert all_values(reports.landing_resent_claims(spark, source)) == [("f", 1, "C1", 2, 4, "N4", "020")]
+    assert all_values(reports.landing_resent_claims(spark, source)) == [
+        ("f", 1, "C1", 2, 4, "N4", "020")
+    ]
 
 
 def test_arrivals_count_on_the_new_york_day(spark, tables):
@@ -112,9 +114,11 @@ def test_feedback_on_unknown_payees_is_listed(spark, tables):
     lines = ["header", "P1,known", 'p1,"closed, sorry",,,,3/8/2026,2/30/2026', "", ",nameless"]
     source = tables(
         payee_banks=[build.bank_record(1, "P1"), build.bank_record(2, None)],
-        landed_lines=text_file("feedback", FEEDBACK_FILE, *lines),
+        landed_lines=text_file("feedback", build.FEEDBACK_FILE, *lines),
+    )
+    found = values(
+        feedback_rejects(spark, source), "line_no", "reason_txt", "hold_dt", "release_dt"
     )
-    found = values(feedback_rejects(spark, source), "line_no", "reason_txt", "hold_dt", "release_dt")
     assert found == [(3, "closed, sorry", date(2026, 3, 8), None), (5, "nameless", None, None)]
 
 
@@ -127,7 +131,9 @@ def test_price_files_are_compared_with_the_last_sound_one(spark, tables):
         + text_file("price", "c.psv", "header", *after, price_line(ndc_cd="4"))
     )
     changes = price_file_changes(spark, source)
-    assert values(changes, "file_name", "ndc_cd", "change_kind", "old_per_unit", "new_per_unit") == [
+    assert values(
+        changes, "file_name", "ndc_cd", "change_kind", "old_per_unit", "new_per_unit"
+    ) == [
         ("c.psv", "00000000002", "changed", 1.5, 2),
         ("c.psv", "00000000003", "removed", 1.5, None),
         ("c.psv", "00000000004", "added", None, 1.5),

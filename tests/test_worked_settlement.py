@@ -29,8 +29,9 @@ def day(spark, tmp_path_factory) -> str:
 
 
 def test_first_notices_need_a_listed_manufacturer_and_nothing_else(spark, tables):
+    sparse = claim(1, "011", mrn_process_dt=None, fill_num=None)
     source = tables(
-        claims=[claim(1, "011", mrn_process_dt=None, fill_num=None), *(claim(n, "011") for n in (2, 3, 4))],
+        claims=[sparse, *(claim(n, "011") for n in (2, 3, 4))],
         claim_details=[
             details(1, pymt_pref="Check"),
             details(2, pymt_pref="check"),
@@ -67,13 +68,17 @@ def test_the_newest_unsent_error_is_reported_and_all_of_its_number_are_marked(sp
         build.reply_error(5, 2),
         build.reply_error(6, 3, claim_file_metadata_id=9),
     ]
-    source = tables(claims=[claim(1, "020")], claim_replies=errors, file_log=[build.logged_file(1, "003")])
+    source = tables(
+        claims=[claim(1, "020")], claim_replies=errors, file_log=[build.logged_file(1, "003")]
+    )
     rows = reply_error_rows(spark, source)
     assert values(rows, "mra_received_id", "mfr_name", "process_dt", "fill_num") == [
         (1, "Label 7", DAY, 1),
         (5, "Label 7", None, 0),
     ]
-    assert values(reply_errors_mark_sent(spark, source), "mra_received_id", "mrn_sent", "changed") == [
+    assert values(
+        reply_errors_mark_sent(spark, source), "mra_received_id", "mrn_sent", "changed"
+    ) == [
         *((n, True, True) for n in (1, 2, 3)),
         (4, None, False),
         (5, True, True),
@@ -95,7 +100,9 @@ def test_the_steps_of_a_day_run_alone(spark, day):
 
 def test_a_day_is_checked_before_it_runs(spark, day):
     assert all_values(result_layout_check(spark, day)) == [("7", "D1", "fill_num", "range", 1, 2)]
-    assert all_values(bank_extract_rejects(spark, day)) == [(2, "P2", "P2", NOON, "organizationname")]
+    assert all_values(bank_extract_rejects(spark, day)) == [
+        (2, "P2", "P2", NOON, "organizationname")
+    ]
 
 
 def test_the_drills_end_where_an_undisturbed_day_does(spark, day):
@@ -112,10 +119,14 @@ def test_the_drills_end_where_an_undisturbed_day_does(spark, day):
 def test_a_blocked_result_gives_its_first_reason(spark, tables):
     source = tables(
         claims=[*(claim(n, "083", ndc_cd=None) for n in range(1, 6)), claim(6, "087")],
-        claim_details=[details(2, pymt_pref=None), *(details(n, sort_key=None) for n in range(3, 7))],
+        claim_details=[
+            details(2, pymt_pref=None), *(details(n, sort_key=None) for n in range(3, 7))
+        ],
         claim_replies=[reply(4, 4, mra_received_dt=None), reply(5, 5), reply(6, 6)],
     )
-    assert values(result_blocked_claims(spark, source), "received_id", "reason", "missing_fields") == [
+    assert values(
+        result_blocked_claims(spark, source), "received_id", "reason", "missing_fields"
+    ) == [
         (1, "no_manufacturer", None),
         (2, "no_payee", None),
         (3, "no_reply", None),
@@ -187,11 +198,15 @@ def test_unusable_bank_records_are_found_before_payment(spark, tables):
         ],
     )
     problems = ["no_payee", "no_record", "removed", "not_effective", "no_account"]
-    assert values(payment_bank_check(spark, source), "received_id", "problem") == [*enumerate(problems)]
+    assert values(payment_bank_check(spark, source), "received_id", "problem") == [
+        *enumerate(problems)
+    ]
 
 
 def test_the_last_report_decides_a_payees_hold(spark, tables):
-    lines = ["header", "P1,held,,,,3/8/2026", "P1,freed,,,,3/8/2026,7/1/2026", "P2,held,,,,3/8/2026"]
+    lines = [
+        "header", "P1,held,,,,3/8/2026", "P1,freed,,,,3/8/2026,7/1/2026", "P2,held,,,,3/8/2026"
+    ]
     source = tables(
         payee_banks=[bank_record(1, "P1"), bank_record(2, "P2")],
         landed_lines=build.text_file("feedback", build.FEEDBACK_FILE, *lines, "P3,held"),
