@@ -11,6 +11,7 @@ empty and blank texts are all equal. A text of any length is hashed whole.
 
 from __future__ import annotations
 
+import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
@@ -23,10 +24,11 @@ from rxsettle.session import materialize, materialize_counting
 
 # A hash sets one cell in each of the four 16-bit lanes of one 64-bit word of the filter.
 _LANES, _LANE_BITS = 4, 16
-# With 16 cells a row, under 1% of the rows that are alone become suspects.
-_ROWS_PER_WORD = 4
-# Bounds the broadcast. A filter that is too small makes more suspects, and the same result.
-MAX_FILTER_WORDS = 1 << 24
+# With 32 cells a row, about one in a thousand of the rows that are alone becomes a suspect.
+_ROWS_PER_WORD = 2
+# Bounds the broadcast, and suits up to some 20 million repeated texts in a corpus of any size. A
+# filter that is too small makes more suspects, and the same result.
+MAX_FILTER_WORDS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -41,13 +43,17 @@ class RepeatFilter:
 
     @classmethod
     def build(cls, hashes: DataFrame, row_count: int, max_words: int) -> RepeatFilter:
-        word_count = min(max_words, row_count // _ROWS_PER_WORD + 1)
-        hits = hashes.select(_word(word_count), F.explode(F.array(*_cells())).alias("cell"))
+        """Count in a filter as large as the rows need, then fold it to ``max_words``."""
+        needed = row_count // _ROWS_PER_WORD + 1
+        word_count = min(needed, max_words)
+        full_size = math.ceil(needed / word_count) * word_count
+        hits = hashes.select(_word(full_size), F.explode(F.array(*_cells())).alias("cell"))
         hit_twice = hits.groupBy("word", "cell").count().where("count > 1")
         words = hit_twice.groupBy("word").agg(F.bit_or("cell").alias("cells"))
         lanes = (F.shiftrightunsigned("cells", lane * _LANE_BITS) for lane in range(_LANES))
         may_match = reduce(operator.and_, (lane % 2**_LANE_BITS != 0 for lane in lanes))
-        return cls(materialize(words.where(may_match)), word_count)
+        folded = words.where(may_match).groupBy((F.col("word") % word_count).alias("word"))
+        return cls(materialize(folded.agg(F.bit_or("cells").alias("cells"))), word_count)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose hash is certainly alone, and the suspects. Neither is shuffled."""

@@ -56,7 +56,7 @@ def test_one_of_repeated_rows_stays_and_a_null_id_comes_last(spark):
 
 def test_few_lone_rows_are_suspects_and_the_rest_do_not_shuffle(spark):
     hashes = spark.range(40_000).select(F.xxhash64(F.greatest("id", F.lit(13_000))).alias("hash"))
-    alone, suspects = RepeatFilter.build(hashes, 40_000, 1 << 20).split(hashes)
+    alone, suspects = RepeatFilter.build(hashes, 40_000, max_words=64).split(hashes)
     assert 13_001 <= suspects.count() < 13_001 + 0.01 * 27_000
     assert alone.count() + suspects.count() == 40_000
     assert not re.search("hashpartitioning|Python", plan_of(alone))
