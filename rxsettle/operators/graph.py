@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxsettle.operators.joins import lookup, salted_lookup
+from rxsettle.operators.joins import salted_lookup
 from rxsettle.session import materialize, materialize_counting
 
 
@@ -48,22 +48,27 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each pass every node takes the name of the neighbour, or itself, with the
-    least hash, and edges within one name vanish. Choosing is an aggregate and renaming a lookup,
-    so no task ever lists the neighbours of a hub.
+    least hash, and edges within one name vanish. Choosing is an aggregate and renaming a salted
+    lookup, so no task ever gets all neighbours of a hub.
     """
     edges, counts = materialize_counting(_distinct_edges(edges), edges="true")
     renamings = []
     while counts["edges"]:
         renaming = materialize(_new_names(edges, seed=len(renamings)))
         renamings.append(renaming)
-        for end in ("a", "b"):
-            edges = lookup(edges, renaming.withColumnRenamed("node", end), [end], "inner")
-            edges = edges.drop(end).withColumnRenamed("label", end)
+        for end, other in ("ab", "ba"):
+            names = renaming.withColumnRenamed("node", end)
+            edges = salted_lookup(edges, names, [end], [other], "inner", sizes=names)
+            edges = edges.drop("group_size").withColumnRenamed("label", f"new_{end}")
+        edges = edges.selectExpr("new_a AS a", "new_b AS b")
         edges, counts = materialize_counting(_distinct_edges(edges), edges="true")
 
     labels = edges.limit(0).selectExpr("a AS node", "b AS label")
     for renaming in reversed(renamings):
-        onward = lookup(renaming, labels.selectExpr("node AS label", "label AS final"), ["label"])
+        finals = labels.selectExpr("node AS label", "label AS final")
+        # Only a node and its neighbours can take its name.
+        sizes = renaming.selectExpr("node AS label", "group_size")
+        onward = salted_lookup(renaming, finals, ["label"], ["node"], sizes=sizes)
         labels = onward.selectExpr("node", "coalesce(final, label) AS label")
     return labels
 
@@ -71,7 +76,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 def _new_names(edges: DataFrame, seed: int) -> DataFrame:
     ends = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("a", "b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("label"))
+    label, degree = F.min("offer")["name"].alias("label"), F.count("*").alias("group_size")
+    return offers.groupBy("node").agg(label, degree)
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
