@@ -26,6 +26,7 @@ from rxsettle.llm.frames import attach, text_of
 from rxsettle.llm.html_blocks import BLOCK_SCHEMA, parse_blocks
 from rxsettle.llm.suffix_array import repeat_spread
 from rxsettle.llm.tasks import Words, offsets_of, ship_library, text_slices
+from rxsettle.operators.skew import part_count
 
 _FINDINGS = "text string, n_chars long, template_chars long"
 # Elements that are one part of an article, and never the whole of it.
@@ -100,7 +101,9 @@ class MainText:
 
         parsed = sharded.mapInArrow(parse, StructType([*sharded.drop("html").schema, blocks_field]))
         schema = StructType([*rows.select("id", "url").schema, *StructType.fromDDL(_FINDINGS)])
-        stripped = parsed.groupBy("host", "shard").applyInArrow(strip, schema)
+        # A shard takes long for its size, so many small tasks share the work more evenly.
+        dealt = parsed.repartition(part_count(pages.sparkSession), "host", "shard")
+        stripped = dealt.groupBy("host", "shard").applyInArrow(strip, schema)
         return stripped.toDF(id_col, url_col, *schema.names[2:])
 
     def _strip(self, pages: pa.ListArray) -> dict[str, pa.Array]:
