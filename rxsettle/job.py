@@ -44,7 +44,12 @@ def repeatable(entry_point: Callable[..., DataFrame]) -> Callable[..., DataFrame
         number = storage.count_numbered(calls) + 1
         repeat = f"_{entry_point.__name__}_{number}" if number > 1 else ""
         result = entry_point(*args, **kwargs, run=replace(DEFAULT_RUN, repeat=repeat))
-        storage.publish_json({}, f"{calls}{number}")
+        try:
+            storage.publish_json({}, f"{calls}{number}")
+        except Exception:
+            # If the mark is there all the same, an error would make the caller start another run.
+            if not storage.exists(f"{calls}{number}"):
+                raise
         return result
 
     return call

@@ -29,6 +29,20 @@ from rxsettle.plans.results.job import claim_result_job
 from rxsettle.run import DEFAULT_RUN
 from tests import builders as build
 from tests.builders import DAY, NEXT_RUN, all_values, claim, file_rows, record, text_file, values
+from tests.parallel import cases_in_parallel
+
+# For each loading job, a column of its second call's result and the marks that it should hold.
+SECOND_CALLS = {
+    pharmacy_directory_snapshot: ("ncpdp_id", [1, 2]),
+    price_file_load: ("drug_id", [2]),
+    catalog_price_refresh: ("ndc_unit_amt", [1, 2]),
+    feedback_file_load: ("payee_id", [2]),
+    fixed_width_claim_load: ("claim_control_no", [2]),
+    claim_message_publish: ("internal_claim_num", [1, 2]),
+    claim_message_consume: ("message_id", [1, 2]),
+    payee_bank_merge: ("payeeid", [1, 2]),
+    landing_final_action_merge: ("cardhldr_id", [1, 2]),
+}
 
 
 def list_price(amount: int, pack: str = "00000000001") -> dict:
@@ -53,25 +67,25 @@ def arrivals(n: int) -> dict[str, list[dict]]:
     }
 
 
-@pytest.mark.parametrize("later", [{}, {"run": NEXT_RUN}], ids=["no run time", "a later time"])
-@pytest.mark.parametrize(
-    ("job", "column", "expected"),
-    [
-        (pharmacy_directory_snapshot, "ncpdp_id", [1, 2]),
-        (price_file_load, "drug_id", [2]),
-        (catalog_price_refresh, "ndc_unit_amt", [1, 2]),
-        (feedback_file_load, "payee_id", [2]),
-        (fixed_width_claim_load, "claim_control_no", [2]),
-        (claim_message_publish, "internal_claim_num", [1, 2]),
-        (claim_message_consume, "message_id", [1, 2]),
-        (payee_bank_merge, "payeeid", [1, 2]),
-        (landing_final_action_merge, "cardhldr_id", [1, 2]),
-    ],
-)
-def test_a_second_call_sees_what_came_since(spark, tables, output, job, column, expected, later):
-    job(spark, tables(**arrivals(1)), output)
-    second = job(spark, tables(**arrivals(2)), output, **later)
-    assert list(map(int, values(second, column))) == expected
+@pytest.fixture(scope="module")
+def second_calls(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("calls")
+
+    def call_twice(job, timed: bool) -> list[int]:
+        source, output = (folder / f"{job.__name__}-{timed}-{name}" for name in ("in", "out"))
+        job(spark, build.write_tables(source, **arrivals(1)), output)
+        later = {"run": NEXT_RUN} if timed else {}
+        second = job(spark, build.write_tables(source, **arrivals(2)), output, **later)
+        return list(map(int, values(second, SECOND_CALLS[job][0])))
+
+    with cases_in_parallel(request, call_twice) as results:
+        yield results
+
+
+@pytest.mark.parametrize("timed", [False, True])
+@pytest.mark.parametrize("job", SECOND_CALLS)
+def test_a_second_call_sees_what_came_since(second_calls, request, job, timed):
+    assert second_calls[request.node.name].result() == SECOND_CALLS[job][1]
 
 
 def test_only_an_empty_source_keeps_the_catalogue_prices(spark, tmp_path, output):
