@@ -3,13 +3,48 @@
 from itertools import accumulate
 
 from rxsettle.plans.banks.sql import PAYEE_BANK_MERGE
-from rxsettle.plans.intake.record_load import COLUMN_LENGTHS
 from rxsettle.plans.prices.sql import CLAIM_LIST_PRICE_AUDIT, CLAIM_REFUND_REPRICING
 from rxsettle.plans.sql import RUN_TIME, mapped
-from rxsettle.sources.fixed_width import CLAIM_LINE
 from rxsettle.sources.schemas import CLAIM_FIELDS, LANDING_FIELDS, WARNING_CODE_FIELDS
 from rxsettle.sources.sql import CLAIM_FILE_NAME, FEEDBACK_FILE_NAME, compact_date, each
 
+# The widths of a claim line's fields and the lengths of the claim table's text columns. They are
+# stated again here, so that the comparison notices a wrong one in the jobs.
+_WIDTHS = {
+    "record_id": 3,
+    "sequence_no": 7,
+    "response_cd": 2,
+    "adj_deletioncode": 1,
+    "date_of_service": 8,
+    "pres_serviceref_no": 12,
+    "fill_number": 2,
+    "service_provider_id_qual": 2,
+    "service_provider_id": 15,
+    "alter_service_provid_qual": 2,
+    "alter_service_provid_id": 15,
+    "prescriber_id_qual": 2,
+    "prescriber_id": 35,
+    "filler_1": 40,
+    "product_service_id": 40,
+    "qty_dispensed": 10,
+    "days_supply": 3,
+    "indicator": 1,
+    "filler_2": 40,
+    "orgi_submit_cont": 5,
+    "claim_control_no": 40,
+    "card_holder_id": 20,
+}
+_LONG_COLUMNS = """
+    src_claim_stus_ref_cd rx_srvc_ref_num ndc_cd orig_submitting_contract_num claim_control_num
+    card_holder_id prescriber_id
+""".split() + [f"pde_error_cd_{slot}" for slot in range(1, 11)]
+_LENGTHS = {
+    **dict.fromkeys(_LONG_COLUMNS, 255),
+    "pde_rcvd_dt": 8,
+    "pde_rcvd_tm": 6,
+    "phrmcy_srvc_type_cd": 2,
+}
+
 
 def _number(text: str, data_type: str) -> str:
     return f"""CASE WHEN trim({text}, ' ') SIMILAR TO '[0-9]+'
@@ -139,13 +174,13 @@ CLAIM_LENGTH_CHECK = f"WITH typed AS MATERIALIZED ({CLAIM_RECORD_LOAD}) " + " UN
     f"""SELECT file_name, '{name}' AS field_name, 'length' AS rule,
                count(*) FILTER (length({name}) > {length}) AS violations, count(*) AS file_lines
         FROM typed GROUP BY file_name HAVING violations > 0"""
-    for name, length in COLUMN_LENGTHS.items()
+    for name, length in _LENGTHS.items()
 )
 
-_LINE_FIELDS = [part.name for part in CLAIM_LINE]
+_LINE_FIELDS = list(_WIDTHS)
 _CUTS = ", ".join(
-    f"trim(substr(coalesce(body, ''), {start}, {part.width}), ' ') AS {part.name}"
-    for part, start in zip(CLAIM_LINE, accumulate((part.width for part in CLAIM_LINE), initial=1))
+    f"trim(substr(coalesce(body, ''), {start}, {width}), ' ') AS {name}"
+    for (name, width), start in zip(_WIDTHS.items(), accumulate(_WIDTHS.values(), initial=1))
 )
 _SCREENED_LINES = f"""
 WITH cut AS (SELECT file_name, line_no, body, {_CUTS} FROM landed_lines WHERE feed = 'claim'),
