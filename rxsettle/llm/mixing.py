@@ -88,7 +88,9 @@ class FairMix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs`` in the order of the mix, each as often as it is taken."""
         _, queue = self._schedule(docs)
-        rows = docs.select(self._key(), whole_row()).dropDuplicates(["key"])
+        # With keys of the very same type, the join reuses the shuffle that finds repeated rows.
+        key = self._key().cast(queue.schema["key"].dataType).alias("key")
+        rows = docs.select(key, whole_row()).dropDuplicates(["key"])
         return rows.join(queue.select("key", "end"), "key").orderBy("end").select("row.*")
 
     def _key(self) -> Column:
