@@ -19,7 +19,7 @@ import rxsettle
 from rxsettle.session import scratch_folder
 
 # A task works on this much text at a time, so its memory does not depend on Spark's batch size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 @cache
@@ -54,6 +54,8 @@ def bounded_slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1)
         yield slice(first, last)
         first = last
+    # Arrow would keep its working memory for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

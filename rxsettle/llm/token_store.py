@@ -29,7 +29,7 @@ from rxsettle.llm.token_encoder import encoder_for
 from rxsettle.storage import Storage
 
 _MANIFEST = "_manifest.json"
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 # ``offset`` counts the ids before a document in its ``shard``; the manifest has each shard's start.
 _SCHEMA = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 
