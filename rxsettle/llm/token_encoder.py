@@ -43,6 +43,7 @@ _WORD_WISE_STEPS = {
     },
 }
 _CLOSING_MARKS = ".,;:!?*#$%&)"
+_MEMORY = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _MAX_REMEMBERED_WORDS = 1_500_000
 _WORDS_AT_ONCE = 128
 _SEPARATOR = "~"
@@ -86,8 +87,7 @@ class WordEncoder(TextEncoder):
         super().__init__(definition)
         added = self.tokenizer.get_added_tokens_decoder()
         self._added = [token.content for token in added.values()]
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_binary())
+        self._known = _MEMORY.empty_table()
 
     def packed_ids(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
@@ -105,17 +105,32 @@ class WordEncoder(TextEncoder):
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct ``words``, asking for those that are new."""
-        if len(self._words) > _MAX_REMEMBERED_WORDS:
-            self._words, self._word_ids = self._words[:0], self._word_ids[:0]
-        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        answers = map(self._ask, batched(new.to_pylist(), _WORDS_AT_ONCE))
-        self._word_ids = pa.concat_arrays([self._word_ids, *answers])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._word_ids.take(places)
+        if self._known.num_rows > _MAX_REMEMBERED_WORDS:
+            self._known = _MEMORY.empty_table()
+        asked_as = pc.index_in(self._known["word"], words)
+        old_places = asked_as.drop_null().to_numpy()
+        is_new = np.ones(len(words), bool)
+        is_new[old_places] = False
+        is_plain = np.asarray(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+        plain, others = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
+        answers = map(self._ask, batched(words.take(others).to_pylist(), _WORDS_AT_ONCE))
+        new_ids = pa.concat_arrays([self._ask_model(words.take(plain).to_pylist()), *answers])
+        new_places = np.concatenate([plain, others])
+
+        ids = pa.concat_arrays([*self._known["ids"].filter(asked_as.is_valid()).chunks, new_ids])
+        learned = pa.table([words.take(new_places), new_ids], schema=_MEMORY)
+        self._known = pa.concat_tables([self._known, learned])
+        order = np.empty(len(words), np.int64)
+        order[np.concatenate([old_places, new_places])] = np.arange(len(words))
+        return ids.take(order)
+
+    def _ask_model(self, words: list[str]) -> pa.Array:
+        """Encode words of the letters a to z, which reach the tokenizer's model unchanged."""
+        ids, ends = [], [0]
+        for tokens in map(self.tokenizer.model.tokenize, words):
+            ids += [token.id for token in tokens]
+            ends.append(4 * len(ids))
+        return cut_bytes(np.array(ids, np.int32), np.array(ends))
 
     def _ask(self, words: tuple[str, ...]) -> pa.Array:
         """Encode ``words`` in one call, cut apart at a separator, unless one of them holds it."""
