@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxsettle.operators.latest import latest_by
+from rxsettle.operators.sizes import is_broadcast_size
 from rxsettle.operators.skew import estimated_sizes, has_key_among, hot_keys
 
 # The years 1 to 9999 have fewer than 2**22 days.
@@ -41,7 +42,10 @@ def salted_lookup(
 
     Spark measures skew by compressed bytes, so it underrates a key whose rows are near copies.
     ``sizes`` give each key's ``group_size`` if that is known; otherwise ``rows`` are sampled.
+    Entries that Spark broadcasts leave ``rows`` where they are, so then no key needs to be found.
     """
+    if is_broadcast_size(entries):
+        return rows.join(entries, list(keys), how)
     hot = hot_keys(estimated_sizes(rows, keys) if sizes is None else sizes, keys)
     if not hot:
         return lookup(rows, entries, keys, how)

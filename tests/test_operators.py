@@ -11,7 +11,7 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from rxsettle.operators import skew
+from rxsettle.operators import joins, skew
 from rxsettle.operators.graph import chain_roots, connected_groups
 from rxsettle.operators.joins import lookup_as_of, lookup_covering
 from rxsettle.operators.layout import Field, LayoutError, conform, require_none, violations
@@ -33,6 +33,7 @@ def rng():
 def many_partitions(configured, monkeypatch):
     """Small inputs take the same paths as large ones."""
     configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(joins, "is_broadcast_size", lambda rows: False)
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
 

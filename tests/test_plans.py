@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxsettle import Tables, Workspace
 from rxsettle.cli import commands
-from rxsettle.operators.joins import lookup
+from rxsettle.operators.joins import lookup, salted_lookup
 from rxsettle.operators.repeats import mark_repeats
 from rxsettle.operators.skew import even_bounds, with_slots
 from rxsettle.plans.notices.lines import first_notice_rows, renotice_rows
@@ -97,6 +97,19 @@ def test_a_lookup_in_an_aggregate_lets_spark_split_the_hot_key(spark, configured
     assert "skew=true" in plan_of(looked_up) and "skew=true" not in plan_of(plain)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_hot_keys_are_sought_only_where_the_entries_are_not_broadcast(spark, configured, how):
+    rows, entries = with_hot_key(spark, 60_000), spark.range(50).selectExpr("id AS k", "-id AS v")
+    unreadable = rows.where("assert_true(id < 0) IS NULL")
+    assert "BroadcastHashJoin" in plan_of(salted_lookup(unreadable, entries, ["k"], ["id"], how))
+
+    broadcast = salted_lookup(rows, entries, ["k"], ["id"], how).collect()
+    configured({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    salted = salted_lookup(rows, entries, ["k"], ["id"], how)
+    assert "_salt" in plan_of(salted)
+    assert sorted(salted.collect()) == sorted(broadcast)
+
+
 def test_a_large_group_of_repeats_is_spread_over_tasks(spark, configured):
     configured({**AS_IF_LARGE, "spark.sql.adaptive.skewJoin.enabled": "false"})
     marked = mark_repeats(with_hot_key(spark, 30_000), ["k"], ["id"], only_repeated=True)
