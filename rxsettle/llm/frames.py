@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxsettle.operators.joins import salted_lookup
+from rxsettle.operators.sizes import planned_bytes
 from rxsettle.session import materialize_counting
 
 # White space is ASCII's: the space, and tab to carriage return.
@@ -16,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_ROW_BYTES = 256
+# Parquet's usual row group, the least that a task can read.
+ROW_GROUP_BYTES = 128 << 20
 
 
 def text_of(column: str) -> Column:
@@ -37,6 +40,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a table whose files have too few row groups to give every core some.
+
+    Work on a text costs far more than moving it. Any other table is left where it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if planned_bytes(rows) >= cores * ROW_GROUP_BYTES or 2 * len(rows.inputFiles()) > cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def attach(
     rows: DataFrame,
     entries: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rxsettle.llm.exact_dedup import exact_duplicates
 from rxsettle.llm.extraction import MainText
-from rxsettle.llm.frames import least_hashes
+from rxsettle.llm.frames import least_hashes, on_all_cores
 from rxsettle.llm.language import LanguageModel
 from rxsettle.llm.mixing import FairMix, cyclic_weights
 from rxsettle.llm.pieces import encode_sampled
@@ -33,13 +33,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``read_table`` for operators whose main work comes before any shuffle."""
+    return on_all_cores(read_table(spark, folder, name))
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page."""
-    return MainText().extract(read_table(spark, folder, "pages"))
+    return MainText().extract(read_texts(spark, folder, "pages"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,20 +64,20 @@ def token_files(
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language and spans, by a model that has not seen a quarter of them."""
-    docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=4)
+    docs, held_out = read_texts(spark, folder, "documents"), _in_fold(2, of=4)
     found = LanguageModel.fit(docs.where(~held_out)).identify(docs)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
 def sampled_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the text."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder, "documents")
     return encode_sampled(docs, tokenizer_file(PIECE_MODEL, tokenizer_dir))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen a third of them or their labels."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder, "documents")
     scores = toxicity_model(docs, read_table(spark, folder, "labels")).score(docs)
     predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     return scores.select("doc_id", _in_fold(1, of=3).alias("held_out"), "score", predicted)
@@ -102,7 +107,7 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash of three-word shingles, and its group at two bits' distance."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_texts(spark, folder, "documents")
     found = near_duplicates(docs, shingle_words=3, max_distance=2)
     return found.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
