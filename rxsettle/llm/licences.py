@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rxsettle.llm.frames import attach, let, text_of
 from rxsettle.llm.licence_templates import RESERVED, TEMPLATES
+from rxsettle.operators.skew import part_count
 from rxsettle.session import materialize
 
 # The finding for a licence file that matches no template. It hides the licences further up.
@@ -150,9 +151,10 @@ def _with_unit_weights(counts: DataFrame, *vector: str) -> DataFrame:
 
 def _best_matches(files: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """The ``licence`` and ``cosine`` of each ``file`` that matches a template. One shuffle."""
+    # Passages swell into terms after the shuffle, so Spark must not merge tasks by their bytes.
     terms = (
         files.where(F.isnotnull("passages"))
-        .repartition("file")
+        .repartition(part_count(files.sparkSession), "file")
         .select("file", F.posexplode("passages").alias("passage", "text"))
         .select("file", "passage", F.explode(_terms(F.col("text"))).alias("term"))
         .groupBy("file", "passage", "term")
