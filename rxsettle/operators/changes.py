@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rxsettle.operators.joins import lookup, salted_lookup
 
@@ -17,16 +18,27 @@ def absent_from(offered: DataFrame, existing: DataFrame, keys: Sequence[str]) ->
     return offered.join(existing.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def without_keys(
-    existing: DataFrame, removed: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()
+def without_keys(existing: DataFrame, removed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``existing`` after deleting every row whose key occurs in ``removed``."""
+    return lookup(existing, removed.select(*keys), keys, "left_anti").selectExpr(*existing.columns)
+
+
+def newest_entries(
+    log: DataFrame, wanted: DataFrame, keys: Sequence[str], time: str, mark: str
+) -> DataFrame:
+    """For each key of ``wanted`` that ``log`` has, its greatest ``time`` there, named ``mark``."""
+    entries = salted_lookup(log, wanted.select(*keys), keys, [time], "left_semi")
+    return entries.groupBy(*keys).agg(F.max(time).alias(mark))
+
+
+def logged_since(
+    log: DataFrame, marks: DataFrame, keys: Sequence[str], time: str, mark: str
 ) -> DataFrame:
-    """``existing`` after deleting every row whose key occurs in ``removed``.
+    """``log`` without the rows of each key in ``marks`` up to its ``mark``. Hot keys are salted.
 
-    Where a key may have very many rows, ``spread_by`` names columns to salt it by.
+    A null time or mark comes before all others.
     """
-    removed = removed.select(*keys)
-    if spread_by:
-        kept = salted_lookup(existing, removed, keys, spread_by, "left_anti")
-    else:
-        kept = lookup(existing, removed, keys, "left_anti")
-    return kept.selectExpr(*existing.columns)
+    marks = marks.groupBy(*keys).agg(F.struct(F.max(mark).alias(time)).alias("_mark"))
+    marked = salted_lookup(log, marks, keys, [time])
+    is_later = F.isnull("_mark") | (F.struct(time) > F.col("_mark"))
+    return marked.where(is_later).selectExpr(*log.columns)

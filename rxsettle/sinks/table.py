@@ -11,14 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rxsettle.operators.changes import without_keys
+from rxsettle.operators.changes import logged_since, newest_entries, without_keys
 from rxsettle.operators.joins import lookup
 from rxsettle.sinks.loads import APPEND, REPLACE, UPSERT, Load, LoadFolder
 from rxsettle.storage import Storage
 
 log = logging.getLogger(__name__)
 
-# In a stored row, the version of the origin's row that it was made from; null if there was none.
+# In a stored row, the version of the origin's row that it was made from, or the time of the newest
+# one that it replaced; null if there was none.
 BASIS = "_basis"
 
 
@@ -28,8 +29,9 @@ class Table:
 
     So copying a table is free, changing it writes the changed rows only, and rows that the origin
     gains are always seen. If keys are unique, the columns ``version`` tell when the origin changes
-    a row; a stored row then gives way to it. Otherwise an upsert replaces its keys for good, and
-    ``spread_by`` may name columns by which a key with very many rows is salted.
+    a row; a stored row then gives way to it. If the origin is a log, ``logged_at`` names the time
+    of its rows; an upsert then replaces what its keys have logged so far, and later rows are seen.
+    With neither, an upsert replaces its keys for good.
 
     An append or upsert under a label that the table has seen does nothing, which makes jobs safe
     to restart. After ``max_loads`` loads, a write first merges the small ones; that never changes
@@ -42,13 +44,14 @@ class Table:
     key: Sequence[str] = ()
     origin: Callable[[], DataFrame] | None = None
     version: Sequence[str] = ()
-    spread_by: Sequence[str] = ()
+    logged_at: str | None = None
     partition_by: Sequence[str] = ()
     max_loads: int = 50
 
     def __post_init__(self) -> None:
         self.schema = self.schema.toNullable()
-        hidden = [StructField(BASIS, LongType())] if self.version else []
+        basis = self.schema[self.logged_at].dataType if self.logged_at else LongType()
+        hidden = [StructField(BASIS, basis)] if self.version or self.logged_at else []
         self._stored_schema = StructType([*self.schema, *hidden])
         self._folder = LoadFolder(self.storage, self.path)
 
@@ -63,6 +66,7 @@ class Table:
         if not self.origin:
             return stored
         origin = self.origin().to(self.schema)
+        upserts = [load for load in loads if load.kind == UPSERT]
         if self.version:
             origin = origin.withColumn(BASIS, self._version())
         if self.version and loads:
@@ -70,9 +74,12 @@ class Table:
             origin = without_keys(origin, stored, [*self.key, BASIS])
             stored = stored.join(current, list(self.key), "left")
             stored = stored.where(f"_current IS NULL OR _current = {BASIS}").drop("_current")
-        elif upserts := [load for load in loads if load.kind == UPSERT]:
-            origin = without_keys(origin, self._scan(upserts), self.key, self.spread_by)
-        return origin.unionByName(stored) if loads else origin
+        elif upserts and self.logged_at:
+            marks = self._standing(loads, upserted=True)
+            origin = logged_since(origin, marks, self.key, self.logged_at, BASIS)
+        elif upserts:
+            origin = without_keys(origin, self._scan(upserts), self.key)
+        return origin.unionByName(stored, allowMissingColumns=True) if loads else origin
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were written under ``label``."""
@@ -98,6 +105,10 @@ class Table:
         """Delete all rows of the keys in ``rows`` and insert ``rows``, in one step."""
         if self.version and BASIS not in rows.columns:
             raise ValueError(f"changes to {self.path} must be made from read_for_update()")
+        if self.logged_at and self.origin:
+            origin = self.origin().to(self.schema)
+            replaced = newest_entries(origin, rows, self.key, self.logged_at, BASIS)
+            rows = lookup(rows.drop(BASIS), replaced, self.key)
         self._add(UPSERT, rows, label)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:

@@ -34,7 +34,7 @@ _COPIES = {
         "start": "claim_history",
         "schema": _MESSAGE_SCHEMA,
         "key": CLAIM_KEY,
-        "spread_by": ["insert_ts"],
+        "logged_at": "insert_ts",
     },
     "payee_banks": {},
     "bank_feedback": {},

@@ -79,6 +79,27 @@ def test_a_stored_row_gives_way_once_the_origin_changes_its_own(spark, table):
         table.upsert(table.read(), "blind")
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_an_upsert_replaces_only_what_its_keys_have_logged_so_far(
+    spark, table, configured, broadcast_limit
+):
+    configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    log = [(1, "day 1"), (1, "day 5"), (1, None), (2, "day 2"), (2, "day 2"), (2, None)]
+    table = replace(table, logged_at="v", origin=lambda: frame(spark, SCHEMA, log))
+    untouched = [(2, None), (2, "day 2"), (2, "day 2")]
+    table.upsert(frame(spark, SCHEMA, [(1, "day 3"), (3, "day 3")]), "first")
+    assert values(table.read(), "k", "v") == [(1, "day 3"), *untouched, (3, "day 3")]
+
+    log += [(1, "day 6"), (3, "day 1")]
+    others = [*untouched, (3, "day 1"), (3, "day 3")]
+    assert values(table.read(), "k", "v") == [(1, "day 3"), (1, "day 6"), *others]
+    table.upsert(frame(spark, SCHEMA, [(1, "day 7")]), "second")
+    log.append((1, "day 8"))
+    assert values(table.read(), "k", "v") == [(1, "day 7"), (1, "day 8"), *others]
+    table.compact()
+    assert values(table.read(), "k", "v") == [(1, "day 7"), (1, "day 8"), *others]
+
+
 def test_numbered_paths_are_counted(spark, tmp_path):
     storage = Storage(spark, str(tmp_path))
     for count in range(20):
