@@ -37,6 +37,8 @@ COMMON_WORDS = tuple(
 _BUCKET_PART = 1_000
 # Guards the pruning bounds against rounding; the exact check follows.
 _SLACK = 1e-9
+# A set in a bucket. ``tail`` counts its signatures from the bucket's on, rarest first.
+_ENTRY = "struct(node, size, tail)"
 
 
 def jaccard(left: Column, right: Column, floor: float = 0.0) -> Column:
@@ -111,11 +113,12 @@ class SpotSigs:
         sets = materialize(rows.select("node", "signatures").dropDuplicates(["node"]))
         entries = materialize(_bucket_entries(sets, threshold))
 
-        leaders = entries.groupBy("bucket").agg(F.min("node").alias("b"))
-        led = attach(entries, leaders, ["bucket"], ["node"]).selectExpr("node AS a", "b")
+        leaders = entries.groupBy("bucket").agg(F.min(F.expr(_ENTRY)).alias("b"))
+        led = attach(entries, leaders, ["bucket"], ["node"]).selectExpr(f"{_ENTRY} AS a", "b")
         links = materialize(_verified(led, sets, threshold))
         rest = _pairs_across_classes(_labelled(entries, links, "bucket"))
-        members = _labelled(rows, links.union(_verified(rest, sets, threshold)), "key")
+        links = links.union(_verified(rest, sets, threshold))
+        members = _labelled(rows.drop("signatures"), links, "key")
 
         names = members.groupBy("label").agg(F.min("key.id").alias("class_id"))
         named = attach(members, names, ["label"], ["key"])
@@ -160,17 +163,18 @@ def _bucket_entries(sets: DataFrame, threshold: float) -> DataFrame:
     partition = F.floor(F.log(size) / -math.log(loose))
     rarest = F.slice("ranked", 1, (size - F.ceil(size * loose) + 1).cast("int"))
     return (
-        ranked.select("node", partition.alias("partition"), F.inline(rarest))
-        .where("count IS NOT NULL")
-        .withColumn("partition", F.explode(F.array("partition", F.col("partition") + 1)))
-        .select(F.xxhash64("partition", "signature").alias("bucket"), "node")
+        ranked.select("node", size.alias("size"), partition.alias("range"), F.posexplode(rarest))
+        .where("col.count IS NOT NULL")
+        .withColumn("range", F.explode(F.array("range", F.col("range") + 1)))
+        .withColumn("bucket", F.xxhash64("range", "col.signature"))
+        .selectExpr("bucket", "node", "size", "size - pos AS tail")
     )
 
 
 def _labelled(rows: DataFrame, links: DataFrame, row_id: str) -> DataFrame:
     """``rows`` with the ``label`` of their node's class."""
     labelled = attach(rows, connected_groups(links), ["node"], [row_id])
-    return materialize(labelled.select(row_id, "node", F.coalesce("label", "node").alias("label")))
+    return materialize(labelled.withColumn("label", F.coalesce("label", "node")))
 
 
 def _pairs_across_classes(entries: DataFrame) -> DataFrame:
@@ -183,16 +187,28 @@ def _pairs_across_classes(entries: DataFrame) -> DataFrame:
     )
     mixed = attach(entries, buckets.where("classes > 1"), ["bucket"], ["node"], "inner")
     members = mixed.selectExpr(
-        "bucket", "pmod(xxhash64(node), parts) AS part", "node AS b", "label"
+        "bucket", "pmod(xxhash64(node), parts) AS part", f"{_ENTRY} AS b", "label"
     )
     probes = mixed.where("label <> largest").selectExpr(
-        "bucket", "explode(sequence(0L, parts - 1)) AS part", "node AS a", "label AS own"
+        "bucket", "explode(sequence(0L, parts - 1)) AS part", f"{_ENTRY} AS a", "label AS own"
     )
     return probes.join(members, ["bucket", "part"]).where("label <> own").select("a", "b")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    pairs = pairs.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+def _promising(meetings: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs of nodes that may be alike, from entries ``a`` and ``b`` of one bucket.
+
+    Two sets also meet at the rarest signature that they share, and there all that they share lies
+    in both tails (Xiao, Wang, Lin and Yu, 2008). So short tails rule a meeting out unseen.
+    """
+    needed = (threshold / (1 + threshold) - _SLACK) * F.expr("a.size + b.size")
+    may_match = F.expr("a.node <> b.node") & (F.least("a.tail", "b.tail") >= needed)
+    ends = "least(a.node, b.node) AS a", "greatest(a.node, b.node) AS b"
+    return meetings.where(may_match).selectExpr(*ends).distinct()
+
+
+def _verified(meetings: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    pairs = materialize(_promising(meetings, threshold))
     for end, other in ("ab", "ba"):
         named = sets.selectExpr(f"node AS {end}", f"signatures AS of_{end}")
         pairs = salted_lookup(pairs, named, [end], [other], "inner")

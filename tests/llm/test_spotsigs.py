@@ -1,12 +1,13 @@
 from __future__ import annotations
 
+import random
 import re
 from itertools import combinations
 
 import pytest
 import regex
 
-from rxsettle.llm.spotsigs import COMMON_WORDS, SpotSigs
+from rxsettle.llm.spotsigs import COMMON_WORDS, SpotSigs, _bucket_entries, _promising
 from tests.builders import frame, values
 from tests.comparison import plan_of
 from tests.llm import corpus
@@ -74,6 +75,23 @@ def test_classes_agree_with_brute_force(spark):
     assert len(found) == len(rows) and dict(found) == least
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_pruning_spares_comparisons_and_loses_no_link(spark, threshold):
+    rng = random.Random(0)
+    sets = [rng.sample(range(14), rng.randint(1, 12)) for _ in range(150)]
+    rows = frame(spark, "node long, signatures array<long>", list(enumerate(sets)))
+    entries = _bucket_entries(rows, threshold)
+    left, right = (entries.selectExpr("bucket", f"struct(*) AS {end}") for end in "ab")
+    meetings = left.join(right, "bucket").where("a.node < b.node")
+    links = {
+        (a, b)
+        for a, b in combinations(range(len(sets)), 2)
+        if plain_jaccard(set(sets[a]), set(sets[b])) >= threshold
+    }
+    met = set(meetings.select("a.node", "b.node").collect())
+    assert set() < links <= set(_promising(meetings, threshold).collect()) < met
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert SpotSigs().fingerprints(documents(spark, [])).collect() == []
     assert SpotSigs().near_duplicates(documents(spark, [])).collect() == []
