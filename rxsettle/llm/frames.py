@@ -70,6 +70,20 @@ def attach(
     return salted_lookup(rows, stored, keys, row_id, how)
 
 
+def distinct_texts(rows: DataFrame) -> DataFrame:
+    """Each ``text`` once. While few texts have copies, only those are shuffled."""
+    hashed = rows.select("text", F.xxhash64("text").alias("hash"))
+    repeated = hashed.groupBy("hash").count().where("count > 1").select("hash")
+    repeated, counts = materialize_counting(repeated, total="true")
+    if counts["total"] > MAX_BROADCAST_ROWS:
+        return rows.select("text").distinct()
+    single, copied = (
+        hashed.join(F.broadcast(repeated), "hash", how).select("text")
+        for how in ("left_anti", "left_semi")
+    )
+    return single.union(copied.distinct())
+
+
 def least_hashes(rows: DataFrame, size: int) -> DataFrame:
     """The at most ``size`` least distinct values of a 64-bit ``hash``, for a repeatable sample.
 

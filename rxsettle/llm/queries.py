@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from rxsettle.llm.exact_dedup import exact_duplicates
 from rxsettle.llm.extraction import MainText
-from rxsettle.llm.frames import least_hashes, on_all_cores
+from rxsettle.llm.frames import least_hashes, on_all_cores, text_of
 from rxsettle.llm.language import LanguageModel
 from rxsettle.llm.mixing import FairMix, cyclic_weights
 from rxsettle.llm.pieces import encode_sampled
 from rxsettle.llm.simhash import near_duplicates
 from rxsettle.llm.token_store import TokenStore, with_checksums
 from rxsettle.llm.toxicity import THRESHOLD, ToxicityModel, Training
-from rxsettle.session import scratch_folder
+from rxsettle.session import materialize_measuring, scratch_folder
 
 SOURCE_MIX = FairMix(cyclic_weights([5, 2, 1]), max_passes=3)
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -88,15 +88,21 @@ def toxicity_model(
 ) -> ToxicityModel:
     """Learn from two thirds of ``docs``. Their labels give the toxic examples and the prior.
 
-    Documents labelled clean count as unlabelled. At most ``training.max_examples`` ids of toxic
-    ones are drawn, which bounds their broadcast.
+    A text counts once, and as toxic if any of its copies is labelled so. Documents labelled clean
+    count as unlabelled. At most ``training.max_examples`` toxic texts are drawn, which bounds the
+    broadcast of their hashes.
     """
     docs, labels = (rows.where(~_in_fold(1, of=3)) for rows in (docs, labels))
-    prior = labels.select(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
-    id_hash = F.xxhash64(F.col("doc_id").cast("string")).alias("hash")
-    drawn = least_hashes(labels.where("toxic = 1").select(id_hash), training.max_examples)
-    named = docs.dropna(subset="doc_id").select(id_hash, "text")
-    toxic = named.join(F.broadcast(drawn), "hash", "left_semi")
+    key, text_hash = F.col("doc_id").cast("string").alias("key"), F.xxhash64(text_of("text"))
+    hashed = docs.select(key, text_hash.alias("hash"), "text")
+    verdicts = labels.groupBy(key).agg(F.max(F.col("toxic") == 1).alias("is_toxic"))
+    labelled, measured = materialize_measuring(
+        hashed.join(verdicts, "key").groupBy("hash").agg(F.max("is_toxic").alias("is_toxic")),
+        prior="avg(int(is_toxic))",
+    )
+    prior = measured["prior"] or 0.0
+    drawn = least_hashes(labelled.where("is_toxic"), training.max_examples)
+    toxic = hashed.join(F.broadcast(drawn), "hash", "left_semi")
     return ToxicityModel.fit(toxic, docs, prior, training)
 
 

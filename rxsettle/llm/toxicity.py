@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxsettle.llm.frames import least_hashes, text_of
+from rxsettle.llm.frames import distinct_texts, least_hashes, text_of
 from rxsettle.llm.letters import Letters
 from rxsettle.llm.tasks import Words, offsets_of, ship_library, text_slices
 from rxsettle.session import materialize, scratch_scope
@@ -93,8 +93,8 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from ``toxic`` texts and ``unlabelled`` ones, of which a share ``prior`` is toxic.
 
-        Repeated texts count once in the samples. If either table is empty, or nothing sets the
-        examples apart, every text scores ``prior``.
+        Repeated texts count once, so ``prior`` is a share of the distinct ones. If either table is
+        empty, or nothing sets the examples apart, every text scores ``prior``.
         """
         if not 0 <= prior <= 1:
             raise ValueError("prior must be from 0 to 1")
@@ -105,7 +105,8 @@ class ToxicityModel:
         )
         with scratch_scope():
             examples = materialize(_sample(toxic, training.max_examples))
-            vocabulary, start = _telling_features(examples, unlabelled, prior, training)
+            corpus = distinct_texts(unlabelled)
+            vocabulary, start = _telling_features(examples, corpus, prior, training)
             if not len(vocabulary):
                 return cls(vocabulary, start, float(np.log(prior / (1 - prior))))
             others = _sample(unlabelled, training.max_unlabelled)

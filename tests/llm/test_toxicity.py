@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -32,6 +33,23 @@ def test_unseen_texts_are_told_apart_without_any_clean_label(spark, model):
     assert values(model.drop_toxic(docs), "doc_id") == list(range(50, 150))
 
 
+@pytest.mark.parametrize(("copies", "broadcasts"), [(19, True), (300, True), (300, False)])
+def test_copies_of_a_toxic_text_do_not_change_the_model(spark, request, copies, broadcasts):
+    def fitted(texts: list[str]) -> ToxicityModel:
+        verdicts = [(n, int(not 60 <= n < 600)) for n in range(len(texts)) if n < 600 or n % 2]
+        labels = frame(spark, "doc_id long, toxic int", verdicts)
+        return toxicity_model(documents(spark, texts), labels, Training(max_examples=60))
+
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+    texts = [*map(toxic_text, range(60)), *map(prose, range(60, 600))]
+    copied = next(texts[n] for n in range(60) if zlib.crc32(b"%d" % n) % 3 != 1)
+    plain, swollen = fitted(texts), fitted([*texts, *[copied] * copies])
+    assert values(swollen.drop_toxic(documents(spark, [copied, prose(700)])), "doc_id") == [1]
+    assert swollen.vocabulary.tolist() == plain.vocabulary.tolist()
+    assert (swollen.weights.tolist(), swollen.bias) == (plain.weights.tolist(), plain.bias)
+
+
 def test_the_prior_corrects_for_the_toxic_texts_among_the_unlabelled():
     def texts(marked: int, count: int) -> Features:
         return Features(count, np.arange(marked), np.zeros(marked, int), np.ones(marked))
