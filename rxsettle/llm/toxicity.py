@@ -42,16 +42,14 @@ FULL_WEIGHT = 4.0
 class Training:
     """Bounds on what the fit holds in memory, and the settings of its gradient descent.
 
-    The examples and the unlabelled texts are samples of distinct texts, drawn by their hashes. Of
-    the examples' ``max_candidates`` commonest features, which are counted in the whole corpus, the
-    ``max_features`` most telling are kept. ``shrinkage`` holds each weight near what those counts
-    suggest, so that a word keeps its weight even if every example also has another.
+    The examples and the unlabelled texts are samples of distinct texts, drawn by their hashes. All
+    features that examples share are counted in the whole corpus, and all telling ones are kept.
+    ``shrinkage`` holds each weight near what those counts suggest, so that a word keeps its weight
+    even if every example also has another.
     """
 
     max_examples: int = 10_000
     max_unlabelled: int = 40_000
-    max_candidates: int = 200_000
-    max_features: int = 10_000
     steps: int = 300
     step_size: float = 0.1
     shrinkage: float = 1e-4
@@ -106,7 +104,7 @@ class ToxicityModel:
         with scratch_scope():
             examples = materialize(_sample(toxic, training.max_examples))
             corpus = distinct_texts(unlabelled)
-            vocabulary, start = _telling_features(examples, corpus, prior, training)
+            vocabulary, start = _telling_features(examples, corpus, prior)
             if not len(vocabulary):
                 return cls(vocabulary, start, float(np.log(prior / (1 - prior))))
             others = _sample(unlabelled, training.max_unlabelled)
@@ -170,11 +168,10 @@ def _sample(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _telling_features(
-    examples: DataFrame, corpus: DataFrame, prior: float, training: Training
+    examples: DataFrame, corpus: DataFrame, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the features that set the examples apart, and their starting weights."""
     common = _text_counts(examples).where(F.col("texts") >= MIN_EXAMPLES)
-    common = common.orderBy(F.desc("texts"), "feature").limit(training.max_candidates)
     candidates, in_examples = (column.to_numpy() for column in common.toArrow().sort_by("feature"))
     example_count, corpus_count = examples.count(), corpus.count()
     if not len(candidates) or not corpus_count:
@@ -186,9 +183,7 @@ def _telling_features(
     expected = example_count * in_corpus / corpus_count
     significance = (in_examples - expected) / np.sqrt(expected)
     seems_toxic = prior * in_examples >= MIN_PRECISION * expected
-    telling = np.flatnonzero(seems_toxic & (significance >= MIN_SIGNIFICANCE))
-    best_first = telling[np.argsort(-significance[telling], kind="stable")]
-    kept = np.sort(best_first[: training.max_features])
+    kept = np.flatnonzero(seems_toxic & (significance >= MIN_SIGNIFICANCE))
     # Three imagined clean texts temper the precision of rare features.
     precision = np.minimum(prior * in_examples / (expected + 3 * prior), 1)
     return candidates[kept], FULL_WEIGHT * precision[kept] ** 2

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -50,6 +52,17 @@ def test_copies_of_a_toxic_text_do_not_change_the_model(spark, request, copies,
     assert (swollen.weights.tolist(), swollen.bias) == (plain.weights.tolist(), plain.bias)
 
 
+def test_a_rare_telling_word_is_kept_beside_any_number_of_commoner_ones(spark):
+    def fitted(shared: str) -> set[int]:
+        toxic = documents(spark, [f"zwark {shared}", f"{shared} zwark", shared])
+        return set(ToxicityModel.fit(toxic, others, prior=0.3).vocabulary)
+
+    others = documents(spark, map(prose, range(100)))
+    words = map("".join, islice(product(ascii_lowercase, repeat=4), 210_000))
+    alone, crowded = fitted(""), fitted(" ".join(words))
+    assert alone and alone <= crowded and len(crowded) > 210_000
+
+
 def test_the_prior_corrects_for_the_toxic_texts_among_the_unlabelled():
     def texts(marked: int, count: int) -> Features:
         return Features(count, np.arange(marked), np.zeros(marked, int), np.ones(marked))
