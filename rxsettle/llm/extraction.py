@@ -1,7 +1,8 @@
 """The main text of web pages, with each host's template found by suffix array.
 
 The token streams of a host's pages, tags and words, are concatenated, and a suffix array finds the
-long substrings that distinct pages share. Blocks that those cover are the template and go.
+long substrings that distinct pages share. Blocks that those cover are the template and go. A host
+that is too large for one task sums the pages of each run over all its shards, to the same effect.
 
 Repetition alone cannot decide everything: reader comments never repeat, and a copied article does.
 So the unique runs that remain are checked against the markup, and a repeat in the place where the
@@ -12,19 +13,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
 from rxsettle.llm.frames import attach, text_of
 from rxsettle.llm.html_blocks import BLOCK_SCHEMA, parse_blocks
-from rxsettle.llm.suffix_array import repeat_spread
+from rxsettle.llm.suffix_array import repeat_spread, widest_cover
 from rxsettle.llm.tasks import Words, offsets_of, ship_library, text_slices
 from rxsettle.operators.skew import part_count
 
@@ -33,6 +35,21 @@ _FINDINGS = "text string, n_chars long, template_chars long"
 _PARAGRAPH_TAGS = "p li dd blockquote pre h1 h2 h3 h4 h5 h6".split()
 # Text that the markup declares as the content counts this many times in the choice of the body.
 _DECLARED_BONUS = 20
+# Novel characters are summed in whole parts, so that the order of the sum cannot change a verdict.
+_PARTS = 1 << 16
+# The runs of a host are summed in buckets that hold about as many as this many shards.
+_SHARDS_PER_BUCKET = 8
+# Stands for a run that every page with text has, so its sum is the number of distinct pages.
+_ANY_PAGE = 0
+_HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+
+# Blocks of a host that agree in these share their verdict.
+_KIND = ["slot", "may_be_body", "is_declared", "is_own_title", "is_everywhere"]
+_TOTALS = """
+    host long, shard long, slot long, may_be_body boolean, is_declared boolean,
+    is_own_title boolean, is_everywhere boolean, novel long, chars long
+"""
+_RUNS = "host long, shard long, runs array<long>, pages array<int>"
 
 
 @dataclass(frozen=True)
@@ -45,8 +62,8 @@ class MainText:
     surrounds it.
 
     A host that is too large for one task is dealt by hash into shards of about ``shard_pages``
-    pages and ``shard_bytes`` bytes. Every page is in one, and each is a fair sample of the host, so
-    it shows the same template.
+    pages and ``shard_bytes`` bytes. These only bound memory: repeats and slots are summed over the
+    whole host, so the result does not depend on them.
     """
 
     min_run: int = 8
@@ -82,8 +99,9 @@ class MainText:
         )
         large = rows.groupBy("host").agg(F.ceil(shard_count).alias("shards")).where("shards > 1")
         sharded = attach(rows, large, ["host"], ["id", "url"])
-        shard = F.pmod(F.xxhash64("id", "url", "html"), F.coalesce("shards", F.lit(1)))
-        sharded = sharded.select("id", "url", "host", shard.alias("shard"), "html")
+        shards = F.coalesce("shards", F.lit(1))
+        shard = F.pmod(F.xxhash64("id", "url", "html"), shards).alias("shard")
+        sharded = sharded.select("id", "url", "host", shard, shards.alias("shards"), "html")
 
         blocks_field = StructField("blocks", DataType.fromDDL(f"array<{BLOCK_SCHEMA}>"))
         blocks_type = to_arrow_type(blocks_field.dataType)
@@ -95,29 +113,106 @@ class MainText:
                     blocks = pa.array(list(map(parse_blocks, sources)), blocks_type)
                     yield part.drop_columns("html").append_column("blocks", blocks)
 
-        def strip(shard: pa.Table) -> pa.Table:
-            findings = self._strip(shard["blocks"].combine_chunks())
-            return pa.table({"id": shard["id"], "url": shard["url"], **findings})
+        def strip(shard: pa.Table, news: pa.Table) -> pa.Table:
+            return pa.table({"id": shard["id"], "url": shard["url"], **self._strip(shard, news)})
 
         parsed = sharded.mapInArrow(parse, StructType([*sharded.drop("html").schema, blocks_field]))
+        # Pages with one ``stream`` of tokens share their runs; with one ``layout``, also the slots.
+        parsed = parsed.withColumns(
+            {"stream": F.xxhash64("blocks.tag", "blocks.text"), "layout": F.xxhash64("blocks")}
+        )
+        # A shard takes long for its size, so many small tasks share the work more evenly. Every
+        # pass below reads this one shuffle, so pages are parsed and moved once.
+        parts = part_count(pages.sparkSession)
+        dealt = parsed.repartition(parts, "host", "shard")
+
+        def with_shards(news: DataFrame):
+            return _by_shard(dealt).cogroup(_by_shard(news.repartition(parts, "host", "shard")))
+
+        keys = _by_shard(dealt).applyInArrow(_page_keys, "host long, shard long, key long")
+        owners = keys.groupBy("host", "key").agg(F.min("shard").alias("shard"))
+        runs = with_shards(owners).applyInArrow(
+            lambda shard, news: self._count_runs(shard, news), f"{_RUNS}, bucket long"
+        )
+        buckets = runs.repartition(parts, "host", "bucket").groupBy("host", "bucket")
+        repeats = buckets.applyInArrow(_sum_runs, _RUNS)
+        totals = with_shards(repeats.unionByName(owners, allowMissingColumns=True)).applyInArrow(
+            lambda shard, news: self._count_kinds(shard, news), _TOTALS
+        )
+        news = repeats.unionByName(self._verdicts(totals), allowMissingColumns=True)
         schema = StructType([*rows.select("id", "url").schema, *StructType.fromDDL(_FINDINGS)])
-        # A shard takes long for its size, so many small tasks share the work more evenly.
-        dealt = parsed.repartition(part_count(pages.sparkSession), "host", "shard")
-        stripped = dealt.groupBy("host", "shard").applyInArrow(strip, schema)
+        stripped = with_shards(news).applyInArrow(strip, schema)
         return stripped.toDF(id_col, url_col, *schema.names[2:])
 
-    def _strip(self, pages: pa.ListArray) -> dict[str, pa.Array]:
-        """The findings for the pages of one shard."""
-        flat = pa.Table.from_struct_array(pages.flatten())
-        texts = flat["text"].combine_chunks()
-        blocks = flat.drop_columns("text").to_pandas()
-        blocks["page"] = pages.value_parent_indices()
-        blocks["chars"] = pc.utf8_length(texts)
-        blocks["spread"], blocks["novel"], page_count = self._repeats(texts, blocks, len(pages))
-        blocks["is_template"] = self._is_template(blocks, page_count)
+    def _count_runs(self, shard: pa.Table, owned: pa.Table) -> pa.Table:
+        """By bucket, the hashes of a shard's runs and how many of the pages it owns have each."""
+        runs, pages, count = np.zeros(0, np.int64), np.zeros(0), 0
+        if (shards := shard["shards"][0].as_py()) > 1:
+            streams = _Streams.of(shard["blocks"].combine_chunks())
+            starts, hashes = streams.runs(self.min_run)
+            filled = np.unique(streams.pages)
+            codes, runs = pd.factorize(np.append(hashes, np.full(len(filled), _ANY_PAGE)))
+            cells = pd.unique(codes * len(shard) + np.append(streams.pages[starts], filled))
+            codes, numbers = np.divmod(cells, len(shard))
+            pages = np.bincount(codes, _is_counted(shard["stream"], owned)[numbers], len(runs))
+            count = -(-shards // _SHARDS_PER_BUCKET)
+        buckets, lists = _listed(runs % max(count, 1), runs, pages)
+        return pa.table({**_place(shard, len(buckets)), **lists, "bucket": buckets})
+
+    def _count_kinds(self, shard: pa.Table, news: pa.Table) -> pa.Table:
+        """For every kind of block in a shard, its characters on the pages that the shard owns."""
+        blocks = self._measured(shard, news)
+        is_counted = _is_counted(shard["layout"], news)[blocks.page.to_numpy()]
+        blocks = blocks.assign(novel=blocks.novel * is_counted, chars=blocks.chars * is_counted)
+        totals = blocks.groupby(_KIND, as_index=False)[["novel", "chars"]].sum()
+        columns = {name: totals[name].to_numpy(blocks[name].dtype) for name in totals}
+        return pa.table({**_place(shard, len(totals)), **columns})
+
+    def _verdicts(self, totals: DataFrame) -> DataFrame:
+        """Tells each shard which of its kinds are template, and the unique prose in their slots."""
+        kinds = totals.groupBy("host", *_KIND).agg(
+            F.sum("novel").alias("novel"),
+            F.sum("chars").alias("chars"),
+            F.collect_list("shard").alias("shards"),
+        )
+        host, slot = Window.partitionBy("host"), Window.partitionBy("host", "slot")
+        may_be_body, is_body, everywhere = map(F.col, ["may_be_body", "is_body", "is_everywhere"])
+        novel, chars = F.col("slot_novel"), F.sum("chars").over(slot)
+        richest = F.max(F.when(may_be_body, novel)).over(host)
+        kinds = kinds.withColumn("slot_novel", F.sum("novel").over(slot)).withColumn(
+            "is_body", F.col("is_declared") | (novel >= richest).eqNullSafe(True)
+        )
+
+        def in_body(amount: Column) -> Column:
+            return F.sum(F.when(is_body & may_be_body, amount).otherwise(0)).over(host)
+
+        body_chars = in_body(F.col("chars"))
+        # Measured against the articles, so that a host full of copies does not look like template.
+        usual = F.coalesce(F.try_divide(in_body(F.col("novel")), body_chars), F.lit(_PARTS))
+        in_stale_slot = (2 * novel <= usual * chars) & ~is_body & ~F.col("is_own_title")
+        shared_chars = in_body(F.col("chars") * everywhere.cast("int"))
+        are_copies = shared_chars > self.template_share * body_chars
+        is_template = in_stale_slot | (everywhere & ~(is_body & are_copies))
+        prose = F.when(may_be_body & ~F.col("is_template"), F.col("novel")).otherwise(0)
+        return (
+            kinds.withColumn("is_template", is_template)
+            .withColumn("weight", F.sum(prose).over(slot) / _PARTS)
+            .select("host", F.explode("shards").alias("shard"), *_KIND, "is_template", "weight")
+        )
+
+    def _strip(self, shard: pa.Table, news: pa.Table) -> dict[str, pa.Array]:
+        """The findings for the pages of one shard, given its host's repeats and verdicts."""
+        pages = shard["blocks"].combine_chunks()
+        texts = pages.flatten().field("text")
+        verdicts = news.select([*_KIND, "is_template", "weight"]).drop_null().to_pandas()
+        blocks = self._measured(shard, news).merge(verdicts, "left", _KIND)
+        blocks["is_left"] = ~blocks.is_template & ~blocks.is_furniture
+        blocks["is_prose"] = ~blocks.is_template & blocks.may_be_body
+        blocks["is_title"] = blocks.is_left & (blocks.tag == "h1")
+        blocks["is_paragraph"] = blocks.tag.isin(_PARAGRAPH_TAGS)
 
         kept = np.zeros(len(blocks), bool)
-        records = self._weighed(blocks).to_records(index=False)
+        records = blocks.drop(columns="tag").to_records(index=False)
         ends = offsets_of(pc.list_value_length(pages).to_numpy())
         for first, last in zip(ends, ends[1:]):
             kept[first:last] = _article(records[first:last].view(np.ndarray))
@@ -130,50 +225,131 @@ class MainText:
             "template_chars": pa.array(template.astype(np.int64)),
         }
 
-    def _repeats(
-        self, texts: pa.Array, blocks: pd.DataFrame, pages: int
-    ) -> tuple[np.ndarray, np.ndarray, int]:
-        """How many distinct pages share all of each block, its characters if shared ones are split
-        among their pages, and the number of distinct pages."""
-        words = Words.of(texts)
-        tags = len(words.distinct) + pd.factorize(blocks.tag)[0]
-        tokens = np.insert(words.codes, words.offsets[:-1], tags)
+    def _measured(self, shard: pa.Table, news: pa.Table) -> pd.DataFrame:
+        """A shard's blocks with their kind. ``novel`` splits shared characters among their pages."""
+        pages = shard["blocks"].combine_chunks()
+        streams = _Streams.of(pages)
+        if shard["shards"][0].as_py() > 1:
+            spread, page_count = streams.spread_in_host(news, self.min_run)
+        else:
+            spread, page_count = streams.own_spread(len(pages), self.min_run)
+        starts = streams.block_ends[:-1]
+        novelty = np.add.reduceat(1 / spread, starts) / np.diff(streams.block_ends)
+        least = np.minimum.reduceat(spread, starts)
+
+        flat = pa.Table.from_struct_array(pages.flatten())
+        blocks = flat.drop_columns("text").to_pandas()
+        chars = pc.utf8_length(flat["text"]).to_numpy().astype(np.int64)
+        return blocks.assign(
+            page=pages.value_parent_indices().to_numpy(),
+            chars=chars,
+            novel=np.ceil(novelty * chars * _PARTS).astype(np.int64),
+            may_be_body=~blocks.is_furniture & (blocks.link_share <= self.max_link_share),
+            is_declared=blocks.article_depth > 0,
+            is_own_title=(blocks.tag == "h1") & (least == 1),
+            is_everywhere=least >= max(self.min_pages, self.template_share * page_count),
+        )
+
+
+class _Streams(NamedTuple):
+    """Pages as ``tokens``, a tag and then the words for each block, which index ``names``."""
+
+    tokens: np.ndarray
+    names: np.ndarray
+    pages: np.ndarray
+    block_ends: np.ndarray
+
+    @classmethod
+    def of(cls, pages: pa.ListArray) -> _Streams:
+        blocks = pages.flatten()
+        words, tags = Words.of(blocks.field("text")), blocks.field("tag").dictionary_encode()
+        tag_codes = len(words.distinct) + tags.indices.to_numpy()
+        # No word has a space, so none is taken for a tag.
+        tag_names = np.array([f" {tag}" for tag in tags.dictionary.to_pylist()], object)
         block_ends = words.offsets + np.arange(len(words.offsets))
-        streams = np.split(tokens, block_ends[np.searchsorted(blocks.page, range(1, pages))])
+        return cls(
+            np.insert(words.codes, words.offsets[:-1], tag_codes),
+            np.append(words.distinct.to_numpy(zero_copy_only=False), tag_names),
+            np.repeat(pages.value_parent_indices().to_numpy(), np.diff(block_ends)),
+            block_ends,
+        )
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where runs of ``length`` tokens start within a page, and hashes that all shards share."""
+        tokens = pd.util.hash_array(self.names, categorize=False)[self.tokens]
+        count = max(len(tokens) - length + 1, 0)
+        hashes = np.zeros(count, np.uint64)
+        for step in range(length):
+            hashes *= _HASH_BASE
+            hashes += tokens[step : step + count]
+        starts = np.flatnonzero(self.pages[:count] == self.pages[length - 1 :])
+        return starts, hashes[starts].view(np.int64)
 
+    def own_spread(self, pages: int, run: int) -> tuple[np.ndarray, int]:
+        """How many distinct pages share each token, and how many there are, in a whole host."""
+        streams = np.split(self.tokens, np.searchsorted(self.pages, range(1, pages)))
         numbers, distinct = pd.factorize(pd.Series([stream.tobytes() for stream in streams]))
-        lengths = np.array([len(stream) // tokens.itemsize for stream in distinct])
-        joined = np.frombuffer(b"".join(distinct), tokens.dtype)
-        spread = repeat_spread(joined, np.repeat(np.arange(len(distinct)), lengths), self.min_run)
+        lengths = np.array([len(stream) // self.tokens.itemsize for stream in distinct])
+        joined = np.frombuffer(b"".join(distinct), self.tokens.dtype)
+        spread = repeat_spread(joined, np.repeat(np.arange(len(distinct)), lengths), run)
         by_page = np.split(spread, np.cumsum(lengths)[:-1])
-        spread = np.concatenate([by_page[number] for number in numbers])
+        return np.concatenate([by_page[number] for number in numbers]), np.count_nonzero(lengths)
 
-        novelty = np.add.reduceat(1 / spread, block_ends[:-1]) / np.diff(block_ends)
-        least = np.minimum.reduceat(spread, block_ends[:-1])
-        return least, novelty * blocks.chars, np.count_nonzero(lengths)
+    def spread_in_host(self, repeats: pa.Table, run: int) -> tuple[np.ndarray, int]:
+        """``own_spread`` for a part of a host, from the runs that repeat anywhere in it."""
+        known, pages = (repeats[name].combine_chunks().flatten() for name in ("runs", "pages"))
+        starts, hashes = self.runs(run)
+        places = pc.index_in(np.append(hashes, _ANY_PAGE), known)
+        counts = pages.take(places).fill_null(1).to_numpy()
+        starting_here = np.ones(len(self.tokens), np.int64)
+        starting_here[starts] = counts[:-1]
+        return widest_cover(starting_here, run), int(counts[-1])
 
-    def _is_template(self, blocks: pd.DataFrame, page_count: int) -> pd.Series:
-        slots = blocks.groupby("slot")[["novel", "chars"]].transform("sum")
-        may_be_body = ~blocks.is_furniture & (blocks.link_share <= self.max_link_share)
-        is_body = (blocks.article_depth > 0) | (slots.novel >= slots.novel[may_be_body].max())
-        body = blocks[is_body & may_be_body]
-        # Measured against the articles, so that a host full of copies does not look like template.
-        usual = body.novel.sum() / body.chars.sum() if len(body) else 1
-        is_own_title = (blocks.tag == "h1") & (blocks.spread == 1)
-        in_stale_slot = (2 * slots.novel <= usual * slots.chars) & ~is_body & ~is_own_title
-        everywhere = blocks.spread >= max(self.min_pages, self.template_share * page_count)
-        are_copies = body.chars[everywhere].sum() > self.template_share * body.chars.sum()
-        return in_stale_slot | (everywhere & ~(is_body & are_copies))
-
-    def _weighed(self, blocks: pd.DataFrame) -> pd.DataFrame:
-        """Adds what ``_article`` needs; ``weight`` is the unique text in a slot on all pages."""
-        is_left = ~blocks.is_template & ~blocks.is_furniture
-        is_prose = is_left & (blocks.link_share <= self.max_link_share)
-        weight = (blocks.novel * is_prose).groupby(blocks.slot).transform("sum")
-        is_title = is_left & (blocks.tag == "h1")
-        described = blocks.assign(is_left=is_left, is_prose=is_prose, is_title=is_title)
-        is_paragraph = blocks.tag.isin(_PARAGRAPH_TAGS)
-        return described.assign(weight=weight, is_paragraph=is_paragraph).drop(columns="tag")
+
+def _by_shard(rows: DataFrame) -> GroupedData:
+    """The columns are named anew, so that Spark tells two uses of one table apart."""
+    return rows.toDF(*rows.columns).groupBy("host", "shard")
+
+
+def _place(shard: pa.Table, rows: int) -> dict[str, pa.Array]:
+    return {name: pa.repeat(shard[name][0], rows) for name in ("host", "shard")}
+
+
+def _page_keys(shard: pa.Table) -> pa.Table:
+    """The streams and layouts in a shard. Of the shards that have one, the first owns it."""
+    keys = np.union1d(shard["stream"].to_numpy(), shard["layout"].to_numpy())
+    return pa.table({**_place(shard, len(keys)), "key": keys})
+
+
+def _is_counted(keys: pa.ChunkedArray, owned: pa.Table) -> np.ndarray:
+    """Marks the one page that stands for each key in the whole host."""
+    is_owned = pc.is_in(keys, owned["key"].combine_chunks()).to_numpy()
+    return is_owned & ~keys.to_pandas().duplicated().to_numpy()
+
+
+def _sum_runs(bucket: pa.Table) -> pa.Table:
+    """Tells each shard which of its runs in this bucket repeat in the host, on how many pages."""
+    lists, pages = (bucket[name].combine_chunks() for name in ("runs", "pages"))
+    runs = lists.flatten().to_numpy()
+    codes = pd.factorize(runs)[0]
+    totals = np.bincount(codes, pages.flatten().to_numpy()).astype(np.int32)[codes]
+    repeated = np.flatnonzero(totals > 1)
+    rows = np.searchsorted(offsets_of(pc.list_value_length(lists).to_numpy()), repeated, "right")
+    shards, found = _listed(bucket["shard"].to_numpy()[rows - 1], runs[repeated], totals[repeated])
+    return pa.table({**_place(bucket, len(shards)), "shard": shards, **found})
+
+
+def _listed(
+    groups: np.ndarray, runs: np.ndarray, pages: np.ndarray
+) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The distinct ``groups``, and for each the lists of its ``runs`` and their ``pages``."""
+    order = np.argsort(groups.astype(np.min_scalar_type(groups.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(np.diff(groups[order], prepend=-1))
+    offsets = np.append(starts, len(order))
+    return groups[order[starts]], {
+        "runs": pa.ListArray.from_arrays(offsets, runs[order]),
+        "pages": pa.ListArray.from_arrays(offsets, pages[order].astype(np.int32)),
+    }
 
 
 def host_of(url: Column) -> Column:

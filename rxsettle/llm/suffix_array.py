@@ -37,7 +37,12 @@ def repeat_spread(tokens: np.ndarray, pages: np.ndarray, run: int) -> np.ndarray
     is_new_page = (np.diff(ranks, prepend=-1) != 0) | (np.diff(pages[order], prepend=-1) != 0)
     starting_here = np.ones(len(tokens), np.int64)
     starting_here[order] = np.bincount(ranks[is_new_page])[ranks]
+    return widest_cover(starting_here, run)
+
+
+def widest_cover(starting_here: np.ndarray, run: int) -> np.ndarray:
+    """For each token, the greatest count of the runs that cover it, given those by their start."""
     spread = starting_here.copy()
-    for back in range(1, min(run, len(tokens))):
+    for back in range(1, min(run, len(spread))):
         np.maximum(spread[back:], starting_here[:-back], out=spread[back:])
     return spread

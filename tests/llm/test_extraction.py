@@ -68,6 +68,22 @@ def test_repeats_alone_remove_a_template_that_the_markup_does_not_name(spark, sh
     assert found == [" ".join([f"Title {n}", *paragraphs(n)]) for n in range(45)]
 
 
+def test_a_notice_that_repeats_only_across_shards_goes(spark):
+    def page(n: int) -> str:
+        notice = f"<div>{prose(5_000 + n % 20, 15)}</div>"
+        return f"<div>{marked([prose(n, 60)])}{notice}{marked([prose(100 + n, 60)])}</div>"
+
+    found = extract(spark, list(map(page, range(80))), MainText(shard_pages=5))
+    assert found == [f"{prose(n, 60)} {prose(100 + n, 60)}" for n in range(80)]
+
+
+def test_copies_and_empty_pages_do_not_hide_a_sign_off(spark):
+    numbers = [*range(8), *[0] * 100]
+    pages = [f"<div>{marked([*paragraphs(n), prose(5_000, 20)])}</div>" for n in numbers]
+    found = extract(spark, [*pages, *[None] * 60], MainText(shard_pages=3))
+    assert found == [*(" ".join(paragraphs(n)) for n in numbers), *[""] * 60]
+
+
 def test_unique_comments_and_teasers_beside_the_article_go(spark):
     def page(n: int) -> str:
         return f"""<div class=a><h1>Title {n}</h1><div class=b>Lead {prose(n + 700, 9)}</div>
