@@ -7,7 +7,9 @@ above it that has a licence file.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,8 +24,6 @@ UNRECOGNISED = "NOASSERTION"
 MIN_COSINE = 0.7
 # Bounds the broadcast of the templates' vectors.
 MAX_TEMPLATE_CHARACTERS = 4 << 20
-# A passage is scored if it has one of these, and every template must.
-CUES = ("licen", "rights reserved", "permission", "redistribut", "public domain")
 
 _LICENCE_FILE = r"(?i)^((un)?licen[sc]e|copying|copyright)([-_][\w.-]*|\.(md|rst|txt|lesser|lib))?$"
 _SENTENCE_END = r"\n|(?<=[.!?])\s"
@@ -34,6 +34,56 @@ _BLOCK_HEADER = r"(?s)\A\s*(/\*.*?\*/|<!--.*?-->|\"\"\".*?\"\"\")"
 _FIRST_CODE_LINE = r"(?m)^[ \t]*+(?!#|//|--|;|%)\S"
 
 
+class _Screen(NamedTuple):
+    """Skips only passages whose squared cosine to every template is provably below ``bound``.
+
+    The ``cues`` are such that a template's terms without any have a squared length below that, and
+    by Cauchy-Schwarz so has the cosine of a passage without any. ``known`` are all templates' words.
+    """
+
+    cues: list[str]
+    known: list[str]
+    bound: float
+
+    @classmethod
+    def of(
+        cls, templates: Sequence[tuple[str, str]], vectors: DataFrame, min_cosine: float
+    ) -> _Screen:
+        # Cosines are rounded to six places before they are compared.
+        bound = max(min_cosine - 1e-6, 0) ** 2
+        terms, cues, known = defaultdict(list), set(), set()
+        for row in vectors.select("term", F.inline("uses")).collect():
+            terms[row.template].append((row.term.split(" "), row.template_weight**2))
+            known.update(row.term.split(" "))
+        for number, (licence, _) in enumerate(templates):
+            if not (left := sorted(terms[number])):
+                raise ValueError(f"a template of {licence} has no words, so it cannot match")
+            while left := [(words, mass) for words, mass in left if cues.isdisjoint(words)]:
+                if sum(mass for _, mass in left) < bound:
+                    break
+                # Any choice is exact. Long words are preferred because prose has them less often.
+                gains = Counter()
+                for words, mass in left:
+                    gains.update({word: mass * len(word) for word in words})
+                cues.add(max(gains, key=gains.get))
+        return cls(sorted(cues), sorted(known), bound)
+
+    def has_cue(self, words: Column) -> Column:
+        return F.exists(words, lambda word: word.isin(self.cues))
+
+    def may_match(self, words: Column) -> Column:
+        """True if ``words`` have a cue, and words that no template has do not drown the others.
+
+        A term that occurs n times adds at most (1 + ln n)^2 < 1.5 n to the squared length, and there
+        are fewer known pairs than known words. Each distinct unknown word adds at least 1, and so
+        does the pair that it starts, unless it comes last.
+        """
+        shared = 3 * F.size(F.filter(words, lambda word: word.isin(self.known))).cast("long")
+        unknown = F.array_distinct(F.filter(words, lambda word: ~word.isin(self.known)))
+        foreign = 2 * F.size(unknown) - 1
+        return self.has_cue(words) & (shared * (1 - self.bound) >= foreign * self.bound)
+
+
 def scan_licences(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
@@ -53,6 +103,7 @@ def scan_licences(
     directory, inherits nothing. Repeated rows are each reported; an empty table gives no rows.
     """
     vectors = _template_vectors(files.sparkSession, templates)
+    screen = _Screen.of(templates, vectors, min_cosine)
     parts = F.filter(F.split(path_col, "/"), lambda part: ~part.isin("", "."))
     is_licence_file = F.try_element_at(parts, F.lit(-1)).rlike(_LICENCE_FILE).eqNullSafe(True)
     stored = materialize(
@@ -62,7 +113,7 @@ def scan_licences(
             F.col(path_col).alias("path"),
             F.regexp_replace(F.array_join(parts, "/"), r"(^|/)[^/]*\z", "").alias("directory"),
             is_licence_file.alias("is_licence_file"),
-            _passages(text_of(text_col), is_licence_file).alias("passages"),
+            _passages(text_of(text_col), is_licence_file, screen).alias("passages"),
         )
     )
     matches = _best_matches(stored, vectors, min_cosine)
@@ -85,26 +136,27 @@ def scan_licences(
     )
 
 
-def _has_cue(text: Column) -> Column:
-    cues = F.lit(list(CUES))
-    return let(F.lower(text), lambda lower: F.exists(cues, lambda cue: lower.contains(cue)))
-
-
-def _passages(text: Column, is_licence_file: Column) -> Column:
+def _passages(text: Column, is_licence_file: Column, screen: _Screen) -> Column:
     """What may state a licence: a whole licence file, a header, any paragraph or any sentence."""
     wholes = F.array(
         F.when(is_licence_file, text).otherwise(""),
         F.regexp_extract(text, _BLOCK_HEADER, 1),
         F.split(text, _FIRST_CODE_LINE, 2)[0],
     )
-    passages = F.concat(wholes, F.split(text, _BLANK_LINE), F.split(text, _SENTENCE_END))
-    return F.when(_has_cue(text), F.array_distinct(F.filter(passages, _has_cue)))
+    parts = F.array_distinct(F.concat(F.split(text, _BLANK_LINE), F.split(text, _SENTENCE_END)))
+    likely = F.filter(parts, lambda part: let(_words(part), screen.may_match))
+    likely = F.when(screen.has_cue(_words(text)), likely).otherwise(F.array())
+    return F.array_remove(F.array_union(wholes, likely), "")
 
 
-def _terms(text: Column) -> Column:
-    """The words of a text and its pairs of neighbouring words. Version numbers stay whole."""
+def _words(text: Column) -> Column:
+    """In lower case. Version numbers stay whole."""
     plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(plain, F.lit(r"\d+\.\d+|\d+|\p{L}+"), 0)
+    return F.regexp_extract_all(plain, F.lit(r"\d+\.\d+|\d+|\p{L}+"), 0)
+
+
+def _terms(text: Column) -> Column:
+    """The words of a text and its pairs of neighbouring words."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(
@@ -112,7 +164,7 @@ def _terms(text: Column) -> Column:
         )
         return F.concat(words, F.array_compact(pairs))
 
-    return let(words, with_pairs)
+    return let(_words(text), with_pairs)
 
 
 def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -123,9 +175,6 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     """
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
-    for licence, text in templates:
-        if not any(cue in text.lower() for cue in CUES):
-            raise ValueError(f"a template of {licence} has none of {CUES}, so it cannot match")
     licences = F.lit([licence for licence, _ in templates])
     texts = spark.range(1, numPartitions=1).select(
         F.posexplode(F.lit([text for _, text in templates])).alias("template", "text")
@@ -153,7 +202,7 @@ def _best_matches(files: DataFrame, vectors: DataFrame, min_cosine: float) -> Da
     """The ``licence`` and ``cosine`` of each ``file`` that matches a template. One shuffle."""
     # Passages swell into terms after the shuffle, so Spark must not merge tasks by their bytes.
     terms = (
-        files.where(F.isnotnull("passages"))
+        files.where(F.size("passages") > 0)
         .repartition(part_count(files.sparkSession), "file")
         .select("file", F.posexplode("passages").alias("passage", "text"))
         .select("file", "passage", F.explode(_terms(F.col("text"))).alias("term"))

@@ -4,7 +4,9 @@ import math
 import textwrap
 
 import pytest
+from pyspark.sql import functions as F
 
+from rxsettle.llm import licences
 from rxsettle.llm.licence_templates import RESERVED, TEMPLATES
 from rxsettle.llm.licences import UNRECOGNISED, scan_licences
 from tests.builders import frame, values
@@ -91,4 +93,34 @@ def test_odd_and_repeated_rows_are_each_reported(spark):
 
 def test_a_template_that_could_never_match_is_refused(spark):
     with pytest.raises(ValueError, match="Odd"):
-        scan(spark, [], templates=[("Odd", "do as you please")])
+        scan(spark, [], templates=[("Odd", "--- !!! ---")])
+
+
+def test_a_template_may_have_any_wording(spark):
+    found = scan(spark, [("r/a", "Do as you please.")], templates=[("Odd", "do as you please")])
+    assert values(found, "licence") == ["Odd"]
+
+
+def test_a_notice_need_not_call_itself_a_licence(spark):
+    files = [
+        ("r/LICENSE", MIT),
+        ("r/a.txt", f"{prose(1)}. Released under CC BY-NC 4.0. {prose(2)}"),
+        ("r/b.py", "# Creative Commons Attribution-NonCommercial 4.0 International\nimport os"),
+        ("r/data/LICENSE", "CC BY-NC 4.0"),
+        ("r/data/c.txt", prose(3)),
+    ]
+    assert [row.licence for row in scan(spark, files).collect()] == ["MIT", *["CC-BY-NC-4.0"] * 4]
+
+
+@pytest.mark.parametrize("min_cosine", [0.3, 0.7])
+def test_skipping_passages_changes_no_finding(spark, monkeypatch, min_cosine):
+    wordings = [text.split() for _, text in TEMPLATES[::3]]
+    files = [
+        ("r/file", f"{prose(n, 20)}\n{' '.join(words[part])} {prose(n, n % 5)}")
+        for n, words in enumerate(wordings)
+        for part in (slice(1, -1), slice(3, None), slice(-4, None), slice(6))
+    ]
+    screened = scan(spark, files, min_cosine=min_cosine).collect()
+    for test in ("has_cue", "may_match"):
+        monkeypatch.setattr(licences._Screen, test, lambda self, words: F.lit(True))
+    assert screened == scan(spark, files, min_cosine=min_cosine).collect()
