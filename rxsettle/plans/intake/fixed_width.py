@@ -15,7 +15,7 @@ from rxsettle.operators.columns import project, tally
 from rxsettle.operators.repeats import mark_repeats
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import together
-from rxsettle.sinks.file_ledger import FileLedger, file_outcomes, unless_changed
+from rxsettle.sinks.file_ledger import FileLedger, file_outcomes, row_hash, unless_changed
 from rxsettle.sources.fixed_width import CLAIM_LINE, Slice, parse_fixed_width
 from rxsettle.sources.tables import Source, Tables
 from rxsettle.workspace import Workspace
@@ -23,7 +23,7 @@ from rxsettle.workspace import Workspace
 CONTROL_NUMBER = "claim_control_no"
 
 _PLACE = ["file_name", "line_no"]
-_VERDICT = ["reason", "field_name", "body", "repeated", "is_changed"]
+_VERDICT = ["reason", "field_name", "body", "repeated", "is_changed", "row_hash"]
 _REFUSAL = [*_PLACE, "reason", "field_name", "body"]
 
 
@@ -71,7 +71,8 @@ class FixedWidthLoad(Job):
 
     def select(self) -> DataFrame:
         lines = FileLedger(self).pending_rows(self.tables.feed("claim"), "line_no", F.lit(True))
-        screened = screen_lines(lines, self.layout, self.allowed, ["is_changed"])
+        lines = lines.withColumn("row_hash", row_hash("line_no"))
+        screened = screen_lines(lines, self.layout, self.allowed, ["is_changed", "row_hash"])
         return screened.withColumn("reason", unless_changed("reason"))
 
     def rows(self, condition: str) -> DataFrame:

@@ -13,7 +13,7 @@ from rxsettle.job import Job, Summary, repeatable
 from rxsettle.operators.columns import project, tally
 from rxsettle.run import DEFAULT_RUN, Run
 from rxsettle.session import together
-from rxsettle.sinks.file_ledger import FileLedger, file_outcomes, unless_changed
+from rxsettle.sinks.file_ledger import FileLedger, file_outcomes, row_hash, unless_changed
 from rxsettle.sources.feedback_files import FEEDBACK_FIELDS, screen_feedback
 from rxsettle.sources.file_names import FEEDBACK_FILE
 from rxsettle.sources.tables import Source, Tables
@@ -35,7 +35,8 @@ class FeedbackLoad(Job):
     def select(self) -> DataFrame:
         landed = self.tables.feed("feedback")
         lines = FileLedger(self).pending_rows(landed, "line_no", FEEDBACK_FILE.accepted)
-        screened = screen_feedback(lines, self.tables["payee_banks"], "is_changed")
+        lines = lines.withColumn("row_hash", row_hash("line_no"))
+        screened = screen_feedback(lines, self.tables["payee_banks"], "is_changed", "row_hash")
         return screened.withColumn("outcome", unless_changed("outcome")).drop("body")
 
     @property

@@ -12,7 +12,7 @@ from rxsettle.job import Job, Summary, repeatable
 from rxsettle.operators.latest import latest_by
 from rxsettle.operators.running import number_in_order
 from rxsettle.run import DEFAULT_RUN, Run
-from rxsettle.sinks.file_ledger import COMPLETED, FAILED, FileLedger, count_statuses, row_digest
+from rxsettle.sinks.file_ledger import COMPLETED, FAILED, FileLedger, count_statuses, digests
 from rxsettle.sinks.table import Table
 from rxsettle.sources.price_files import (
     PRICE_SCHEMA,
@@ -40,7 +40,8 @@ class PriceLoad(Job):
         return self.workspace.table(self.target, PRICE_SCHEMA)
 
     def select(self) -> DataFrame:
-        verdicts = price_file_verdicts(self.tables.feed("price"), row_digest("line_no"))
+        lines = self.tables.feed("price")
+        verdicts = price_file_verdicts(lines, *digests(lines, "line_no"))
         status = F.when(F.col("sound"), COMPLETED).otherwise(FAILED)
         return FileLedger(self).pending(verdicts.withColumn("status", status))
 

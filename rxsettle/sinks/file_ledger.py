@@ -9,6 +9,7 @@ from rxsettle.job import Job, Summary
 from rxsettle.operators.columns import tally
 from rxsettle.operators.joins import salted_lookup
 from rxsettle.session import materialize
+from rxsettle.sources.schemas import LANDING_FIELDS
 
 COMPLETED, REJECTED, FAILED = "completed", "rejected", "failed"
 # The status of a delivery that has other rows than the completed file of its name.
@@ -18,6 +19,8 @@ _SCHEMA = """
     file_name string, status string, record_count bigint, row_digest bigint,
     handled_ts timestamp_ntz
 """
+# What the sender wrote in a landed record or line, by the column that numbers it.
+_CONTENT = {"row_no": LANDING_FIELDS, "line_no": ["body"]}
 
 
 class FileLedger:
@@ -32,17 +35,22 @@ class FileLedger:
         self.table = job.workspace.table(f"{job.name}_files", _SCHEMA)
 
     def pending(self, files: DataFrame) -> DataFrame:
-        """Those of ``files`` (name, status, row digest) that are news; some become ``CHANGED``."""
+        """Those of ``files`` (name, status, ``digests``) that are news; some become ``CHANGED``.
+
+        An older entry whose digest covers only row numbers is compared by those.
+        """
         if self.table.is_unwritten():
             return files
         known = self.table.read()
         completed = known.where(F.col("status") == COMPLETED)
         completed = completed.selectExpr("file_name", "row_digest AS loaded")
+        older = known.selectExpr("file_name", "status", "row_digest AS position_digest")
         return (
             files.join(completed, "file_name", "left")
-            .where("row_digest IS DISTINCT FROM loaded")
+            .where("row_digest IS DISTINCT FROM loaded AND position_digest IS DISTINCT FROM loaded")
             .withColumn("status", F.when(F.isnull("loaded"), F.col("status")).otherwise(CHANGED))
             .join(known, ["file_name", "status", "row_digest"], "left_anti")
+            .join(older, older.columns, "left_anti")
             .drop("loaded")
         )
 
@@ -77,9 +85,18 @@ def count_statuses(files: DataFrame) -> Summary:
     return tally(files, **{status: f"status = '{status}'" for status in statuses})
 
 
-def row_digest(position: str) -> Column:
-    """An aggregate that tells deliveries with different row numbers apart."""
-    return F.bit_xor(F.xxhash64(position)).alias("row_digest")
+def row_hash(position: str) -> Column:
+    """Hashes a row's number and content. As JSON, since hashing fields would skip the null ones."""
+    return F.xxhash64(F.to_json(F.struct(position, *_CONTENT[position])))
+
+
+def digests(rows: DataFrame, position: str) -> list[Column]:
+    """Aggregates that tell deliveries apart. ``rows`` have their content, or its ``row_hash``."""
+    hashes = F.col("row_hash") if "row_hash" in rows.columns else row_hash(position)
+    return [
+        F.bit_xor(hashes).alias("row_digest"),
+        F.bit_xor(F.xxhash64(position)).alias("position_digest"),
+    ]
 
 
 def file_outcomes(
@@ -92,7 +109,7 @@ def file_outcomes(
     """
     files = landed.groupBy("file_name", *about).agg(
         F.count("*").alias("record_count"),
-        row_digest(position),
+        *digests(landed, position),
         *(total.alias(name) for name, total in totals.items()),
     )
     return files.withColumn("status", F.when(accepted, COMPLETED).otherwise(REJECTED))

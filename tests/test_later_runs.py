@@ -12,7 +12,7 @@ from rxsettle import Run, Workspace
 from rxsettle.plans.banks.records import payee_bank_merge
 from rxsettle.plans.intake.final_action import landing_final_action_merge
 from rxsettle.plans.intake.fixed_width import fixed_width_claim_load
-from rxsettle.plans.intake.ingest import claim_file_ingest
+from rxsettle.plans.intake.ingest import ClaimIngest, claim_file_ingest
 from rxsettle.plans.intake.intake import claim_intake_job, new_claim_adjudication
 from rxsettle.plans.intake.reports import landing_resent_claims
 from rxsettle.plans.messages.queue import claim_message_consume, claim_message_publish
@@ -27,6 +27,7 @@ from rxsettle.plans.prices.list_prices import catalog_price_refresh
 from rxsettle.plans.prices.negotiated import price_file_load
 from rxsettle.plans.results.job import claim_result_job
 from rxsettle.run import DEFAULT_RUN
+from rxsettle.sinks.file_ledger import FileLedger
 from tests import builders as build
 from tests.builders import DAY, NEXT_RUN, all_values, claim, file_rows, record, text_file, values
 from tests.parallel import cases_in_parallel
@@ -193,3 +194,16 @@ def test_new_claims_go_on_to_their_notice_or_are_suspended(spark, tables, output
     ]
     assert values(workspace["claim_details"], "sort_key") == [None, None, 1, 5]
     assert values(workspace["claim_history"], "claim_msg_cd") == ["001", "021", "022", "023"]
+
+
+def test_other_values_under_a_completed_name_and_the_same_row_numbers_are_quarantined(
+    spark, tmp_path, output
+):
+    for day, holder in enumerate(["first", "first", "second"]):
+        landed = [record(1, cardhldr_id=holder)]
+        source = build.write_tables(tmp_path / f"day-{day}", claim_landing=landed)
+        claim_file_ingest(spark, source, str(output), Run(DEFAULT_RUN.time + timedelta(days=day)))
+    ledger = FileLedger(ClaimIngest(Workspace(spark, source, str(output)), DEFAULT_RUN))
+    assert values(ledger.table.read(), "status") == ["changed_file", "completed"]
+    refused = spark.read.option("recursiveFileLookup", True).parquet(str(output / "quarantine"))
+    assert values(refused, "cardhldr_id", "reason") == [("second", "changed_file")]
