@@ -13,6 +13,7 @@ from rxsettle.plans.notices.job import NoticeJob
 from rxsettle.plans.payments.job import PaymentJob
 from rxsettle.plans.results.job import ResultJob
 from rxsettle.run import DEFAULT_RUN, Run
+from rxsettle.session import release_finished_work, scratch_scope
 from rxsettle.sources.tables import Source
 from rxsettle.workspace import Workspace
 
@@ -42,15 +43,18 @@ def settlement_day_run(
     workspace = Workspace(spark, source, output)
     for stage in STAGES:
         stage(workspace, run).finish_earlier_runs()
-    at_start = workspace.frozen()
     completed: dict[str, Summary] = {}
-    for stage in STAGES:
-        try:
-            completed[stage.name] = stage(workspace, run, at_start).execute()
-        except Exception as error:
-            failure = StageFailed(stage.name, completed)
-            log.error("%s: %s", run.id, failure)
-            raise failure from error
+    with scratch_scope():
+        at_start = workspace.snapshot()
+        for stage in STAGES:
+            release_finished_work(spark)
+            try:
+                completed[stage.name] = stage(workspace, run, at_start).execute()
+            except Exception as error:
+                failure = StageFailed(stage.name, completed)
+                log.error("%s: %s", run.id, failure)
+                raise failure from error
+    release_finished_work(spark)
     report = _report(spark, completed).withColumn("run_ts", run.now)
     days = workspace.table("settlement_days", report.schema)
     days.append(report, run.id)

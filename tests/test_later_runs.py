@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from rxsettle import Run, Workspace
+from rxsettle.job import Job
 from rxsettle.plans.banks.records import payee_bank_merge
 from rxsettle.plans.intake.final_action import landing_final_action_merge
 from rxsettle.plans.intake.fixed_width import fixed_width_claim_load
@@ -18,6 +21,7 @@ from rxsettle.plans.intake.reports import landing_resent_claims
 from rxsettle.plans.messages.queue import claim_message_consume, claim_message_publish
 from rxsettle.plans.notices.job import claim_notice_job
 from rxsettle.plans.notices.lines import first_notice_rows
+from rxsettle.plans.operations import settlement_day
 from rxsettle.plans.operations.maintenance import compact_table
 from rxsettle.plans.operations.progress import claim_progress, landed_file_status
 from rxsettle.plans.payments.feedback import feedback_file_load
@@ -30,6 +34,7 @@ from rxsettle.run import DEFAULT_RUN
 from rxsettle.sinks.file_ledger import FileLedger
 from tests import builders as build
 from tests.builders import DAY, NEXT_RUN, all_values, claim, file_rows, record, text_file, values
+from tests.comparison import plan_of
 from tests.parallel import cases_in_parallel
 
 # For each loading job, a column of its second call's result and the marks that it should hold.
@@ -207,3 +212,30 @@ def test_other_values_under_a_completed_name_and_the_same_row_numbers_are_quaran
     assert values(ledger.table.read(), "status") == ["changed_file", "completed"]
     refused = spark.read.option("recursiveFileLookup", True).parquet(str(output / "quarantine"))
     assert values(refused, "cardhldr_id", "reason") == [("second", "changed_file")]
+
+
+def test_a_later_day_applies_earlier_moves_once_for_all_stages(spark, tables, output, monkeypatch):
+    source, seen, files = tables(claims=[claim(1, "011"), claim(2, "041")]), [], set()
+    stored = Workspace(spark, source, output).table("claims")
+    stored.upsert(stored.read_for_update().where("received_id = 1").replace("011", "020"), "moved")
+
+    class Probe(Job):
+        name = "probe"
+
+        def select(self):
+            return self.tables["claims"]
+
+        def deliver(self):
+            claims = self.select()
+            seen.append(("Join" in plan_of(claims), values(claims, "received_id", "curr_loctn_cd")))
+            files.update(Path(urlparse(file).path) for file in claims.inputFiles())
+            return dict.fromkeys(settlement_day.FIGURES, 0)
+
+    class LaterProbe(Probe):
+        name = "later_probe"
+
+    monkeypatch.setattr(settlement_day, "STAGES", (Probe, LaterProbe))
+    settlement_day.settlement_day_run(spark, source, output, NEXT_RUN)
+    assert seen == [(False, [(1, "020"), (2, "041")])] * 2
+    (scratch,) = {file.parent for file in files}
+    assert not scratch.exists()
