@@ -6,9 +6,12 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import pyarrow as pa
+
 # HTML's elements by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
@@ -46,6 +49,10 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Such a number names no character, and Python refuses to read the longest of them.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+# Most tags are this plain, and are read without the general rules unless raw text follows them.
+_PLAIN_START = re.compile(r'<([a-z][a-z0-9]*)(?: ([a-z]+)="([^"&]*)")?>')
+_PLAIN_END = re.compile(r"</([a-z][a-z0-9]*)>")
+_RAW = set("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
 
 
 class Block(NamedTuple):
@@ -66,10 +73,18 @@ class Block(NamedTuple):
     is_furniture: bool
 
 
-BLOCK_SCHEMA = """
-    struct<text: string, tag: string, slot: long, depth: int, shared_depth: int,
-           article_depth: int, link_share: double, is_furniture: boolean>
-"""
+BLOCK_TYPE = pa.struct(
+    [
+        ("text", pa.string()),
+        ("tag", pa.string()),
+        ("slot", pa.int64()),
+        ("depth", pa.int32()),
+        ("shared_depth", pa.int32()),
+        ("article_depth", pa.int32()),
+        ("link_share", pa.float64()),
+        ("is_furniture", pa.bool_()),
+    ]
+)
 
 
 def parse_blocks(html: str) -> list[Block]:
@@ -154,25 +169,43 @@ class _BlockParser(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data.strip()) * self._in_link
 
+    def parse_starttag(self, start: int) -> int:
+        plain = _PLAIN_START.match(self.rawdata, start)
+        if not plain or plain[1] in _RAW:
+            return super().parse_starttag(start)
+        tag, name, value = plain.groups()
+        self.handle_starttag(tag, [(name, value)] if name else [])
+        return plain.end()
+
+    def parse_endtag(self, start: int) -> int:
+        plain = _PLAIN_END.match(self.rawdata, start)
+        if not plain or self.cdata_elem:
+            return super().parse_endtag(start)
+        self.handle_endtag(plain[1])
+        return plain.end()
+
+    def updatepos(self, start: int, end: int) -> int:
+        """Nothing here reports line numbers, so they are not counted."""
+        return end
+
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers take ``<![...>`` as a comment; the base class would raise on most of them."""
         return self.parse_bogus_comment(start, report)
 
     def _describe(self, tag: str, values: dict[str, str]) -> _Element:
-        parent, role, names = self._open[-1], values.get("role"), []
+        parent, role, naming = self._open[-1], values.get("role"), ""
         if values and tag not in ("html", "body"):
-            naming = _DESCRIPTIVE_CLASS.sub("", f"{values.get('class', '')} {values.get('id', '')}")
-            names = [part.lower() for part in _NAME_PART.findall(naming)]
+            naming = f"{values.get('class', '')} {values.get('id', '')}"
+        step, is_named = _read_names(tag, naming)
         is_main = tag == "main" or role == "main" or values.get("itemprop") == "articleBody"
         furniture = parent.furniture
-        is_named = not _FURNITURE_NAMES.isdisjoint(names) or set(names) - {"site"} == {"header"}
         if is_named or tag in _FURNITURE or role in _FURNITURE_ROLES:
             furniture = _Furniture(tag, furniture)
         elif tag in ("h1", "h2") and parent.article_depth and furniture:
             furniture = furniture.outer if furniture.tag == "header" else furniture
         element = _Element(
             tag,
-            zlib.crc32(" ".join(["/", tag, *names]).encode(errors="replace"), parent.slot),
+            zlib.crc32(step, parent.slot),
             len(self._open) if is_main or tag == "article" else parent.article_depth,
             parent.is_hidden,
             furniture,
@@ -200,7 +233,10 @@ class _BlockParser(HTMLParser):
     def _end_block(self) -> None:
         if not self._pieces:
             return
-        text, linked = " ".join("".join(self._pieces).split()), self._linked
+        text, linked = "".join(self._pieces).strip(), self._linked
+        # No white space but the space is printable, so most texts need not be split.
+        if "  " in text or not text.isprintable():
+            text = " ".join(text.split())
         self._pieces, self._linked = [], 0
         if text:
             element, depth = self._open[-1], len(self._open) - 1
@@ -211,5 +247,13 @@ class _BlockParser(HTMLParser):
             self._shared_depth = depth
 
 
+@lru_cache(maxsize=4096)
+def _read_names(tag: str, naming: str) -> tuple[bytes, bool]:
+    """An element's step in the path of a slot, and whether its class or id names furniture."""
+    names = [part.lower() for part in _NAME_PART.findall(_DESCRIPTIVE_CLASS.sub("", naming))]
+    is_named = not _FURNITURE_NAMES.isdisjoint(names) or set(names) - {"site"} == {"header"}
+    return " ".join(["/", tag, *names]).encode(errors="replace"), is_named
+
+
 def _hides(values: dict[str, str]) -> bool:
     return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))

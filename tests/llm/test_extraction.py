@@ -163,3 +163,34 @@ def test_sample_pages_give_exactly_their_articles(spark, data_dir):
     for page in read_table(spark, folder, "pages").collect():
         article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
         assert found[page.page_id] == " ".join(html.unescape(re.sub("<.*?>", " ", article)).split())
+
+
+def test_sharing_runs_between_shards_shuffles_less_than_the_pages_hold(spark):
+    texts = [prose(n, 4_000) for n in range(40)]
+    rows = [(n, f"https://site.example/{n}", marked([text])) for n, text in enumerate(texts)]
+    context = spark.sparkContext._jsc.sc()
+
+    def bytes_shuffled() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = bytes_shuffled()
+    found = MainText(shard_pages=10).extract(frame(spark, PAGES, rows)).collect()
+    assert [page.text for page in sorted(found)] == texts
+    assert 0 < bytes_shuffled() - before < 0.75 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("min_run", [3, 8])
+def test_many_small_shards_agree_with_the_suffix_array_over_the_whole_host(spark, min_run):
+    def page(n: int) -> str:
+        # Each notice is one run, with its tag, and stands on three pages only.
+        notice = " ".join(f"notice{n % 24}word{place}" for place in range(min_run - 1))
+        return f"<div>{marked([prose(n, 60)])}<div>{notice}</div><p>{prose(n + 99, 60)}</div>"
+
+    sources = [*map(page, [*range(72), 0, 0]), None, "<p>short"]
+    rows = frame(spark, PAGES, [(n, "site.example", source) for n, source in enumerate(sources)])
+    whole, sharded = (
+        sorted(MainText(min_run, shard_pages=size).extract(rows).collect()) for size in (200, 2)
+    )
+    assert sharded == whole
+    assert all(row.template_chars and "notice" not in row.text for row in whole[:74])
