page_main_text: stop repeating work on each page

Symptom: Extracting main text took 1319 CPU seconds per GB of pages (JVM 282, Python 1017, GC 16).
Evidence: Five passes read the parsed pages, the last one tokenized and measured them again, the bucket steps ran two or three times, and Python paid its overhead for every tag and page.
Fix: Share each bucket result, list page keys in the marks pass, hand the measured kinds to the last pass, choose a shard's articles at once and read runs of plain tags in one loop.
Effect: at 0.6 GB of input CPU 1006 -> 800 s, shuffle 0.65 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3401 -> 2315 s, shuffle 2.92 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 42 -> 33 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 868 -> 658 s, shuffle 0.26 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -50,8 +51,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Such a number names no character, and Python refuses to read the longest of them.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # Most tags are this plain, and are read without the general rules unless raw text follows them.
-_PLAIN_START = re.compile(r'<([a-z][a-z0-9]*)(?: ([a-z]+)="([^"&]*)")?>')
-_PLAIN_END = re.compile(r"</([a-z][a-z0-9]*)>")
+_TEXT_AND_PLAIN_TAG = re.compile(
+    r'([^<]*+)<(?:/([a-z][a-z0-9]*)|([a-z][a-z0-9]*)(?: ([a-z]+)="([^"&]*)")?)>'
+)
 _RAW = set("iframe noembed noframes noscript plaintext script style textarea title xmp".split())
 
 
@@ -105,7 +107,8 @@ class _Furniture:
     holds_title: bool = False
 
 
-class _Element(NamedTuple):
+@dataclass(slots=True)
+class _Element:
     tag: str
     slot: int = 0
     article_depth: int = 0
@@ -114,12 +117,15 @@ class _Element(NamedTuple):
     characters_before: int = 0
     titles_before: int = 0
 
+    def hidden_child(self, tag: str) -> _Element:
+        return _Element(tag, self.slot, self.article_depth, True, self.furniture)
+
 
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self._open, self._open_tags = [_Element("")], Counter()
-        self._found: list[tuple[Block, _Furniture | None]] = []
+        self._open, self._open_tags = [_Element("")], defaultdict(int)
+        self._found: list[tuple[tuple, _Furniture | None]] = []
         self._pieces: list[str] = []
         self._in_link = False
         self._linked = self._characters = self._titles = self._shared_depth = 0
@@ -133,8 +139,8 @@ class _BlockParser(HTMLParser):
             return not (around.holds_title and 2 * around.characters > self._characters)
 
         return [
-            block._replace(is_furniture=True) if around and is_furniture(around) else block
-            for block, around in self._found
+            Block(*fields, around is not None and is_furniture(around))
+            for fields, around in self._found
         ]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -142,7 +148,7 @@ class _BlockParser(HTMLParser):
         self._in_link |= tag == "a" and "href" in values
         if tag in _INVISIBLE or (values and _hides(values)):
             if tag not in _VOID:
-                self._push(self._open[-1]._replace(tag=tag, is_hidden=True))
+                self._push(self._open[-1].hidden_child(tag))
         elif tag not in _INLINE:
             if tag not in _VOID:
                 for closed in ["p", *_CLOSES.get(tag, [])]:
@@ -153,7 +159,7 @@ class _BlockParser(HTMLParser):
             if tag not in _VOID:
                 self._push(self._describe(tag, values))
         elif self._open[-1].is_hidden and tag not in _VOID:
-            self._push(self._open[-1]._replace(tag=tag))
+            self._push(self._open[-1].hidden_child(tag))
 
     def handle_endtag(self, tag: str) -> None:
         self._in_link &= tag != "a"
@@ -167,22 +173,16 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_hidden:
             self._pieces.append(data)
-            self._linked += len(data.strip()) * self._in_link
+            if self._in_link:
+                self._linked += len(data.strip())
 
     def parse_starttag(self, start: int) -> int:
-        plain = _PLAIN_START.match(self.rawdata, start)
-        if not plain or plain[1] in _RAW:
-            return super().parse_starttag(start)
-        tag, name, value = plain.groups()
-        self.handle_starttag(tag, [(name, value)] if name else [])
-        return plain.end()
+        end = self._read_plain_tags(start)
+        return end if end > start else super().parse_starttag(start)
 
     def parse_endtag(self, start: int) -> int:
-        plain = _PLAIN_END.match(self.rawdata, start)
-        if not plain or self.cdata_elem:
-            return super().parse_endtag(start)
-        self.handle_endtag(plain[1])
-        return plain.end()
+        end = start if self.cdata_elem else self._read_plain_tags(start)
+        return end if end > start else super().parse_endtag(start)
 
     def updatepos(self, start: int, end: int) -> int:
         """Nothing here reports line numbers, so they are not counted."""
@@ -192,6 +192,21 @@ class _BlockParser(HTMLParser):
         """Browsers take ``<![...>`` as a comment; the base class would raise on most of them."""
         return self.parse_bogus_comment(start, report)
 
+    def _read_plain_tags(self, at: int) -> int:
+        """Read on for as long as tags are plain, with the text between them; returns how far."""
+        while plain := _TEXT_AND_PLAIN_TAG.match(self.rawdata, at):
+            text, closed, opened, name, value = plain.groups()
+            if opened in _RAW:
+                break
+            if text:
+                self.handle_data(unescape(text))
+            if closed:
+                self.handle_endtag(closed)
+            else:
+                self.handle_starttag(opened, [(name, value)] if name else [])
+            at = plain.end()
+        return at
+
     def _describe(self, tag: str, values: dict[str, str]) -> _Element:
         parent, role, naming = self._open[-1], values.get("role"), ""
         if values and tag not in ("html", "body"):
@@ -241,8 +256,8 @@ class _BlockParser(HTMLParser):
         if text:
             element, depth = self._open[-1], len(self._open) - 1
             place = element.slot, depth, self._shared_depth, element.article_depth
-            block = Block(text, element.tag, *place, min(linked / len(text), 1.0), False)
-            self._found.append((block, element.furniture))
+            fields = text, element.tag, *place, min(linked / len(text), 1.0)
+            self._found.append((fields, element.furniture))
             self._characters += len(text)
             self._shared_depth = depth
 
@@ -256,4 +271,4 @@ def _read_names(tag: str, naming: str) -> tuple[bytes, bool]:
 
 
 def _hides(values: dict[str, str]) -> bool:
-    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    return "hidden" in values or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from rxsettle.llm.html_blocks import parse_blocks
 from rxsettle.llm.queries import page_main_text, read_table
 from rxsettle.llm.suffix_array import repeat_spread, suffix_array
 from tests.builders import frame, values
+from tests.comparison import plan_of
 from tests.llm.corpus import prose, with_clashes
 
 PAGES = "page_id long, url string, html string"
@@ -194,3 +196,46 @@ def test_many_small_shards_agree_with_the_suffix_array_over_the_whole_host(spark
     )
     assert sharded == whole
     assert all(row.template_chars and "notice" not in row.text for row in whole[:74])
+
+
+def test_each_pass_over_shards_and_buckets_runs_once(spark, configured):
+    configured({"spark.sql.shuffle.partitions": "1"})
+    rows = [(n, "site.example", marked(paragraphs(n))) for n in range(12)]
+    found = MainText(shard_pages=4).extract(frame(spark, PAGES, rows))
+    assert len(found.collect()) == len(rows)
+    executed = plan_of(found).partition("== Initial Plan ==")[0]
+    assert Counter(re.findall(r"\w+InArrow", executed)) == {
+        "MapInArrow": 1,
+        "FlatMapGroupsInArrow": 3,
+        "FlatMapCoGroupsInArrow": 3,
+    }
+
+
+def test_nulls_and_repeated_ids_keep_their_own_articles_in_shards(spark, configured):
+    configured({"spark.sql.shuffle.partitions": "1"})
+    sign_off = prose(5_000, 20)
+    numbers, ids = [*range(70), 3, 3], [None, 1, 1, 2]
+    rows = [(ids[n % 4], None, marked([*paragraphs(n), sign_off])) for n in numbers]
+    rows += [(1, None, None), (None, None, ""), (2, None, "<br>")]
+    found = MainText(shard_pages=2).extract(frame(spark, PAGES, rows))
+    expected = [(ids[n % 4], " ".join(paragraphs(n)), len(sign_off)) for n in numbers]
+    expected += [(1, "", 0), (None, "", 0), (2, "", 0)]
+    assert Counter(values(found, "page_id", "text", "template_chars")) == Counter(expected)
+
+
+@EXAMPLES
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["<{}>", "</{}>", '<{} class="ad">', '<{} href="x">', "<{} hidden>"]),
+            st.sampled_from("a article b br div h1 li nav p script style svg".split()),
+            st.sampled_from(["", "one", " two &amp; three ", "&#x57", "1 < 2", "<!-- no -->"]),
+        )
+    )
+)
+def test_plain_tags_read_like_capital_ones_which_take_the_general_rules(pieces):
+    plain, capital = (
+        "".join(form.format(case(tag)) + text for form, tag, text in pieces)
+        for case in (str.lower, str.upper)
+    )
+    assert parse_blocks(plain) == parse_blocks(capital)
