@@ -22,6 +22,10 @@ log = logging.getLogger(__name__)
 STAGES = (NoticeJob, PaymentJob, ResultJob, BankExtract)
 FIGURES = ("rows_written", "claims_moved", "manifest_rows")
 
+# What the stages select from. The message table is not among these, and even planning a read of it
+# may scan the whole history for hot keys.
+_TABLES_READ = "claims claim_details claim_replies payee_banks bank_feedback file_log".split()
+
 
 class StageFailed(RuntimeError):
     """``stage`` failed after the ``completed`` ones. Running the day again goes on from there."""
@@ -45,7 +49,7 @@ def settlement_day_run(
         stage(workspace, run).finish_earlier_runs()
     completed: dict[str, Summary] = {}
     with scratch_scope():
-        at_start = workspace.snapshot()
+        at_start = workspace.snapshot(*_TABLES_READ)
         for stage in STAGES:
             release_finished_work(spark)
             try:
